@@ -1,0 +1,70 @@
+"""Small path operations on whatever file system Spark is configured to use."""
+
+import re
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``."""
+    return "/".join([folder.removesuffix("/"), *names])
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers treat every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the fully qualified Hadoop path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme."""
+    return resolve(spark, path)[1].toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, sorted."""
+    system, location = resolve(spark, join(escape_glob(folder), pattern))
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file. It is an error if the file exists."""
+    system, location = resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> str:
+    """Create a new folder that is removed when this process ends, and return its absolute path."""
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return location.toString()
