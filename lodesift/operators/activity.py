@@ -41,7 +41,8 @@ def _keep_common(rows: DataFrame, keys: Sequence[str], minimum: int) -> DataFram
     """Count first and join back. A window would sort the hottest key's rows in one task."""
     if minimum <= 1:
         return rows
-    return skew_join(rows, _sizes(rows, keys).where(F.col("n") >= minimum), keys, "semi")
+    # Not a semi join, which Spark would push below a preceding distinct and so compute that twice.
+    return skew_join(rows, _sizes(rows, keys).where(F.col("n") >= minimum).drop("n"), keys)
 
 
 def drop_rare_items(pairs: DataFrame, min_users: int, scope: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import materialize
 
 # Intersecting two shingle sets takes about as long as counting this many pairs of numbers.
-_COMPARISON_COST = 64
+COMPARISON_COST = 64
 
 
 def text_digest() -> Column:
@@ -79,7 +79,7 @@ def _collection_pairs(documents: DataFrame, signatures: DataFrame, length: int)
     sets = members.select(
         "collection_id", F.col("doc_id").alias("doc"), shingles("text", length).alias("shingles"), "signature"
     )
-    return _with_jaccard(Groups.of(sets, ["collection_id"], "doc", _COMPARISON_COST).pairs())
+    return _with_jaccard(Groups.of(sets, ["collection_id"], "doc", COMPARISON_COST).pairs())
 
 
 def compare_collections(

@@ -22,7 +22,7 @@ from lodesift.scale.joins import every_piece, join_both_sides, skew_join, tile_s
 from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import materialize, materialize_with
 
-_MAX_SET_ASIDE = 32
+MAX_SET_ASIDE = 32
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class Groups:
         ``wanted`` names the members as ``<member>_a`` and ``<member>_b``, the lower one first.
         """
         first, second = f"{self.member}_a", f"{self.member}_b"
-        others, longest, _ = self._set_aside(_MAX_SET_ASIDE)
+        others, longest, _ = self._set_aside(MAX_SET_ASIDE)
         found = skew_join(others.pairs().select(*self.keys, first, second), wanted, [first, second])
         if longest is None:
             return found
@@ -107,7 +107,7 @@ class Groups:
         if self.long is None or limit < 1:
             return self, None, 0
         by_size = self.long.orderBy(F.desc("_size"), *self.keys).select(*self.keys)
-        chosen, totals = materialize_with(by_size.limit(min(limit, _MAX_SET_ASIDE)), n=F.count("*"))
+        chosen, totals = materialize_with(by_size.limit(min(limit, MAX_SET_ASIDE)), n=F.count("*"))
         others, longest = (
             self.rows.join(F.broadcast(chosen), list(self.keys), how) for how in ("anti", "semi")
         )

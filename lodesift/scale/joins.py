@@ -30,8 +30,8 @@ def skew_join(
     enough is still broadcast. ``how`` is inner, left, semi or anti.
     """
     renamed = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
-    equal = [F.greatest(key, key) == F.greatest(other, other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    equal = " AND ".join(f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
 def with_suffix(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodesift.scale.joins import skew_join
+from lodesift.scale.scratch import materialize
 from lodesift.sources import filesystem
 from lodesift.sources.steps import Steps
 
@@ -39,9 +41,13 @@ class BatchTable:
 
     def add(self, batch: int, increments: DataFrame) -> DataFrame:
         """Add a batch to the stored numbers of its keys, and return those keys' new totals."""
-        both = increments.unionByName(self.before(batch, increments, matching=self.keys))
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in self.keys]
-        return self.write(batch, both.groupBy(*self.keys).agg(*sums))
+        totals = increments.groupBy(*self.keys).agg(*sums)
+        if self._current_folders(below=batch):
+            totals = materialize(totals)
+            both = totals.union(self.before(batch, totals, matching=self.keys))
+            totals = both.groupBy(*self.keys).agg(*sums)
+        return self.write(batch, totals)
 
     def read(self) -> DataFrame:
         """The table as of its latest batch."""
@@ -60,8 +66,10 @@ class BatchTable:
         if not folders:
             return like.limit(0)
         rows = self._scan(folders, like)
-        if matching:
-            rows = rows.join(like.select(*matching), list(matching), "semi")
+        if matching and list(matching) == self.keys:
+            rows = rows.join(like.select(*matching), self.keys, "semi")
+        elif matching:
+            rows = skew_join(rows, like.select(*matching).distinct(), matching, "semi")
         return self._merge(rows, len(folders)).select(*like.columns)
 
     def compact(self) -> None:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from lodesift.operators.activity import distinct_interactions, drop_rare_items
 from lodesift.operators.containment import candidate_support
 from lodesift.operators.itemsets import MIN_SUPPORT
-from lodesift.scale.joins import tiled_join
+from lodesift.scale.groups import MAX_SET_ASIDE, add_shared_groups
+from lodesift.scale.joins import tile_size, tiled_join
 from lodesift.scale.scratch import materialize
 from lodesift.sources.baskets import parse_basket_items
+from lodesift.sources.batch_table import BatchTable
 from lodesift.streaming.sink import Maintained, start, table_in
 
 
@@ -31,28 +33,60 @@ def track_frequent_pairs(
     """Keep ``frequent_pairs``: ``item_a`` < ``item_b`` with a ``support`` of at least the minimum.
 
     An item's interactions wait until it has that many users, since it can be in no frequent pair
-    before. A batch then counts only the pairs that its newly admitted interactions complete.
+    before. A batch then counts only the pairs that its newly admitted interactions complete. Users
+    with enormous baskets, fewer than the minimum, are set aside: they cannot make a pair frequent
+    on their own, so they are only asked about the pairs of the others.
     """
-    seen, admitted = (table_in(ratings, folder, name) for name in ("seen", "admitted"))
-    pair = ["item_a", "item_b"]
-    counts, frequent = (table_in(ratings, folder, name, pair) for name in ("pairs", "frequent_pairs"))
+    seen, admitted, aside = (table_in(ratings, folder, name) for name in ("seen", "admitted", "aside"))
+    counts = table_in(ratings, folder, "pairs", ["item_a", "item_b"])
+    frequent = table_in(ratings, folder, "frequent_pairs", ["item_a", "item_b"])
 
-    def apply(batch: int, rows: DataFrame) -> None:
-        arrived = materialize(distinct_interactions(rows))
-        new = seen.write(batch, arrived.subtract(seen.before(batch, arrived, arrived.columns)))
+    def admit(batch: int, rows: DataFrame) -> DataFrame:
+        arrived = distinct_interactions(rows)
+        new = seen.write(batch, _not_in(materialize(arrived), seen, batch))
         ready = drop_rare_items(seen.before(batch + 1, new, matching=["item_id"]), min_support)
-        fresh = admitted.write(batch, ready.subtract(admitted.before(batch, new, ["item_id"])))
+        known = admitted.before(batch, new, matching=["item_id"])
+        return admitted.write(batch, ready.join(known, ready.columns, "anti"))
+
+    def apply(batch: int, rows: DataFrame) -> None:
+        fresh = admit(batch, rows)
         earlier = admitted.before(batch, fresh, matching=["user_id"])
-        totals = counts.add(batch, _completed_pairs(fresh, earlier))
-        frequent.write(batch, totals.where(F.col("support") >= min_support))
+        newly_aside = _set_aside(fresh.union(earlier), aside, batch, min_support - 1)
+        giants = aside.before(batch + 1, newly_aside)
+        if not (n_giants := giants.count()):
+            totals = counts.add(batch, _completed_pairs(fresh, earlier))
+        else:
+            gained = _completed_pairs(fresh.join(F.broadcast(giants), "user_id", "anti"), earlier)
+            counted_before = earlier.join(F.broadcast(newly_aside), "user_id", "semi")
+            taken_back = _completed_pairs(counted_before, earlier.limit(0), weight=-1)
+            touched = counts.add(batch, gained.union(taken_back))
+            hopeful = counts.before(batch + 1, touched).where(F.col("n") >= min_support - n_giants)
+            held = admitted.before(batch + 1, fresh).join(F.broadcast(giants), "user_id", "semi")
+            totals = add_shared_groups(hopeful, held.toDF("user_id", "item"), ["user_id"], "item")
+        frequent.write(batch, totals.where(F.col("n") >= min_support).withColumnRenamed("n", "support"))
 
     return start(ratings.select("user_id", "item_id"), folder, apply, frequent, interval)
 
 
-def _completed_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per item pair, the users who hold it thanks to at least one ``fresh`` interaction."""
-    partners = fresh.withColumn("is_fresh", F.lit(True)).union(earlier.withColumn("is_fresh", F.lit(False)))
-    met = tiled_join(fresh, partners.withColumnRenamed("item_id", "other"), ["user_id"])
-    ends = F.least("item_id", "other").alias("item_a"), F.greatest("item_id", "other").alias("item_b")
-    completed = met.where("NOT is_fresh OR item_id < other").groupBy(*ends)
-    return materialize(completed.agg(F.count("*").alias("support")))
+def _not_in(rows: DataFrame, table: BatchTable, batch: int) -> DataFrame:
+    return rows.join(table.before(batch, rows, matching=["user_id"]), rows.columns, "anti")
+
+
+def _set_aside(baskets: DataFrame, aside: BatchTable, batch: int, places: int) -> DataFrame:
+    """Give the free places to the longest of the baskets that exceed a tile, and return their users."""
+    sizes = baskets.groupBy("user_id").count().where(F.col("count") > tile_size(baskets.sparkSession))
+    taken = aside.before(batch, sizes.select("user_id"))
+    waiting = sizes.join(taken, "user_id", "anti").orderBy(F.desc("count"), "user_id")
+    free = min(places, MAX_SET_ASIDE) - taken.count()
+    return aside.write(batch, waiting.limit(free).select("user_id"))
+
+
+def _completed_pairs(fresh: DataFrame, earlier: DataFrame, weight: int = 1) -> DataFrame:
+    """A row of ``weight`` for each pair that a user holds thanks to a ``fresh`` interaction."""
+    partners = fresh.selectExpr("user_id", "item_id AS other", "true AS is_fresh").union(
+        earlier.selectExpr("user_id", "item_id", "false")
+    )
+    met = tiled_join(fresh, partners, ["user_id"]).where("NOT is_fresh OR item_id < other")
+    return met.selectExpr(
+        "least(item_id, other) AS item_a", "greatest(item_id, other) AS item_b", f"{weight} AS n"
+    )

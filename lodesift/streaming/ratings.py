@@ -31,7 +31,8 @@ def ingest_rating_files(lines: DataFrame, folder: str, interval: str | None = No
         parsed = _parse_batch(rows)
         quarantine.write(batch, rejected_lines(parsed))
         arrived = valid_ratings(parsed).distinct()
-        ratings.write(batch, arrived.subtract(ratings.before(batch, arrived, matching=PAIR)))
+        known = ratings.before(batch, arrived, matching=["user_id"])
+        ratings.write(batch, arrived.join(known, arrived.columns, "anti"))
 
     return start(lines, folder, apply, ratings, interval)
 
