@@ -5,6 +5,7 @@ loop element by element, so it runs in NumPy on Arrow batches instead.
 """
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -41,17 +42,15 @@ def _count_shingles(places: list[np.ndarray], base: int) -> int:
 
 
 def _hash_shingles(places: list[np.ndarray], mixers: np.ndarray) -> np.ndarray:
+    """One well-mixed, odd 32-bit number per distinct shingle."""
     mixed = sum((place * mixer for place, mixer in zip(places, mixers[1:])), start=mixers[0])
-    return _distinct((((mixed ^ (mixed >> 32)) * mixers[0]) >> 32).astype(np.uint32))
+    return _distinct((((mixed ^ (mixed >> 32)) * mixers[0]) >> 32).astype(np.uint32) | 1)
 
 
-def _least_values(hashes: np.ndarray, slopes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    least = np.full(len(slopes), 2**32, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_BLOCK):
-        permuted = slopes * hashes[start : start + _SHINGLES_PER_BLOCK]
-        permuted += offsets
-        np.minimum(least, permuted.min(axis=1), out=least)
-    return least
+def _least_values(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """Each multiplier permutes the odd 32-bit numbers. Blocks keep the products in the cache."""
+    blocks = np.split(hashes, range(_SHINGLES_PER_BLOCK, len(hashes), _SHINGLES_PER_BLOCK))
+    return reduce(np.minimum, (np.outer(multipliers, block).min(axis=1) for block in blocks))
 
 
 def minhash(
@@ -62,15 +61,14 @@ def minhash(
     A shorter signature is the start of a longer one with the same seed.
     """
     mixers = _odd_numbers("shingle", length + 1, "<u8")
-    slopes = _odd_numbers(f"slope {seed}", n_hashes, "<u4")[:, None]
-    offsets = _odd_numbers(f"offset {seed}", n_hashes, "<u4")[:, None]
+    multipliers = _odd_numbers(f"permutation {seed}", n_hashes, "<u4")
 
     def sign(value: str | None) -> tuple[int, np.ndarray | None]:
         if pd.isna(value) or len(value) < length:
             return 0, None
         points = np.frombuffer(value.encode("utf-32-le"), "<u4").astype(np.uint64)
         places = [points[at : len(points) - length + 1 + at] for at in range(length)]
-        signature = _least_values(_hash_shingles(places, mixers), slopes, offsets)
+        signature = _least_values(_hash_shingles(places, mixers), multipliers).astype(np.int64)
         return _count_shingles(places, int(points.max()) + 1), signature
 
     @F.pandas_udf("n_shingles long, signature array<long>")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodesift.functions.numeric import at_ranking_precision
 from lodesift.operators.neighbors import N_NEIGHBORS, co_occurrences
 from lodesift.scale.joins import skew_join
-from lodesift.scale.partitions import spread
+from lodesift.scale.links import follow_links
 from lodesift.scale.ranking import number_rows, top_per_group
 from lodesift.scale.scratch import materialize
 
@@ -24,7 +24,7 @@ class NextItemModel(NamedTuple):
     """Conditional probabilities between items, with popularity to fall back on."""
 
     links: DataFrame
-    """``item_id``, ``other_id`` and the ``probability`` that a user of the first has the second."""
+    """``item_id``, ``target_id`` and the ``probability`` that a user of the one has the other."""
     popularity: DataFrame
     """``item_id``, ``n_users`` and its ``place`` from 1 (ties: the lower id)."""
 
@@ -35,12 +35,8 @@ class NextItemModel(NamedTuple):
         popular items, whose score is their negated place.
         """
         pairs, order = pairs.select(*_PAIR), [F.desc("score"), "item_id"]
-        scored = (
-            skew_join(spread(pairs, *_PAIR), self.links, "item_id")
-            .groupBy("user_id", F.col("other_id").alias("item_id"))
-            .agg(at_ranking_precision(F.sum("probability")).alias("score"))
-            .join(pairs, _PAIR, "anti")
-        )
+        score = at_ranking_precision(F.sum("probability")).alias("score")
+        scored = follow_links(pairs, self.links, score).withColumnRenamed("target_id", "item_id")
         learned = materialize(top_per_group(scored, ["user_id"], order, limit))
         served = learned.where(F.col("rank") == limit)
         short = pairs.groupBy("user_id").count().join(served, "user_id", "anti")
@@ -80,6 +76,6 @@ def fit_next_items(pairs: DataFrame, n_links: int = N_NEIGHBORS) -> NextItemMode
     best = top_per_group(together, ["item_id"], [F.desc("n_common"), "other_id"], n_links)
     counts = pairs.groupBy("item_id").agg(F.count("*").alias("n_users"))
     return NextItemModel(
-        best.selectExpr("item_id", "other_id", "n_common / n_item AS probability"),
+        best.selectExpr("item_id", "other_id AS target_id", "n_common / n_item AS probability"),
         number_rows(counts, [F.desc("n_users"), "item_id"], "place"),
     )

@@ -74,32 +74,25 @@ def nearest_items(similarities: DataFrame, limit: int = N_NEIGHBORS) -> DataFram
 
 
 def sampled_neighbor_pairs(
-    matrix: RatingMatrix, min_sim: float = 0.3, oversampling: float = 64.0, seed: int = 0
+    matrix: RatingMatrix, min_sim: float = 0.3, oversampling: float = 100.0, seed: int = 0
 ) -> DataFrame:
-    """Nearly all of :func:`neighbor_pairs` with ``sim`` from ``min_sim``, without pairing all cells.
+    """Nearly all of :func:`neighbor_pairs` from ``min_sim`` on, without pairing all cells.
 
-    Cells are sampled in proportion to their share of their item's norm (Zadeh and Carlsson 2013),
-    which thins out popular items most, and only cells of the same sign are paired. Pairs that
-    look promising in the sample are then computed exactly.
+    Cells are sampled in proportion to their share of their item's norm (Zadeh and Carlsson 2013).
+    That thins out popular items most, so the work per pair of items stops growing with their users.
+    Pairs that come within two standard deviations in the sample are then computed exactly.
     """
-    unit = F.col("centred") / F.col("norm")
+    unit = F.try_divide("centred", "norm")
     chance = F.least(F.lit(1.0), F.abs(unit) * oversampling**0.5)
-    # One user alone can carry two items to the threshold, but only through cells this large. They
-    # appear a second time without weight, so that such pairs pass the demand for two shared users.
-    echoes = F.when(F.abs(unit) >= min_sim, F.lit([False, True])).otherwise(F.lit([False]))
     sample = materialize(
         skew_join(matrix.cells, matrix.items.where("norm > 0").select("item_no", "norm"), "item_no")
         .where(uniform_hash("user_id", "item_id", seed=seed) < chance)
-        .withColumn("is_echo", F.explode(echoes))
-        .select(
-            *["user_id", "is_echo", "item_no", (unit > 0).alias("is_liked")],
-            F.when(F.col("is_echo"), 0.0).otherwise(unit / chance).alias("weight"),
-        )
+        .select("user_id", "item_no", (unit / chance).alias("weight"))
     )
-    estimates = Groups.of(sample, ["user_id", "is_liked", "is_echo"], "item_no").pair_counts(
-        MIN_COMMON_USERS, weight="weight"
-    )
-    promising = estimates.where(F.col("dot") >= min_sim / 2).select("item_no_a", "item_no_b")
+    users = Groups.of(sample, ["user_id"], "item_no")
+    estimates = users.pair_counts(1, weight="weight", set_aside=MIN_COMMON_USERS - 1)
+    lowest = max(min_sim - 2 * (min_sim / oversampling) ** 0.5, 0.0)
+    promising = estimates.where(F.col("dot") > lowest).select("item_no_a", "item_no_b")
     cells = matrix.cells.select("user_id", "item_no", "centred")
     dots = (
         skew_join(with_suffix(cells, "_a", keep=["user_id"]), materialize(promising), "item_no_a")

@@ -18,7 +18,7 @@ from lodesift.scale.joins import skew_join
 from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import materialize, materialize_with, release
 
-MAX_ENTRIES_PER_TASK = 200_000
+MAX_ENTRIES_PER_TASK = 1_000_000
 
 # The most steps give 1% on any spectrum with overwhelming probability (Kuczynski and Wozniakowski
 # 1992). The fewest keep a poor start vector from passing off the second value as the first.

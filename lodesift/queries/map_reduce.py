@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from lodesift.operators.map_reduce import Values, map_reduce
-from lodesift.sources.tables import load_text_table
+from lodesift.sources.tables import load_widened
 
 _WORD = re.compile(r"\S+", re.ASCII)
 
@@ -26,7 +26,7 @@ def _total(_word: str, counts: Values) -> int:
 def collection_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the collection documents with its count, summed in parts by a combiner."""
     return map_reduce(
-        load_text_table(spark, data_dir, "collection_docs").select("text"),
+        load_widened(spark, data_dir, "collection_docs").select("text"),
         _words_with_counts,
         _total,
         combiner=_total,
@@ -49,7 +49,7 @@ def _posting_list(_key: tuple[int, str], postings: Values) -> tuple[str, int, in
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collection and word: the documents that hold it, their number, and its occurrences."""
-    documents = load_text_table(spark, data_dir, "collection_docs")
+    documents = load_widened(spark, data_dir, "collection_docs")
     return map_reduce(
         documents.select("collection_id", "doc_id", "text"),
         _postings,
@@ -76,7 +76,7 @@ def _count_median_mode(_item_id: str, values: Values) -> tuple[int, float, float
 def rating_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's number of ratings, their exact median and the most frequent one."""
     return map_reduce(
-        load_text_table(spark, data_dir, "ratings").select("item_id", "rating"),
+        load_widened(spark, data_dir, "ratings").select("item_id", "rating"),
         _item_rating,
         _count_median_mode,
         key_schema="item_id string",

@@ -6,7 +6,7 @@ from lodesift.operators import matrices
 from lodesift.operators.spectral_norm import spectral_norms
 from lodesift.plans.matrices import multiply_dense, multiply_sparse
 from lodesift.queries.common import scratch_run
-from lodesift.sources.tables import load_table
+from lodesift.sources.tables import load_table, load_widened
 
 
 def _sparse_operands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +38,8 @@ def dense_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every valid dense product."""
-    rows, shapes = (load_table(spark, data_dir, name) for name in ("matrix_rows", "matrix_shapes"))
+    rows = load_widened(spark, data_dir, "matrix_rows")
+    shapes = load_table(spark, data_dir, "matrix_shapes")
     return multiply_dense(rows, shapes, scratch_run(spark, "matrix_rows"))
 
 

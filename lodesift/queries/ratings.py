@@ -8,11 +8,11 @@ from lodesift.operators.ratings import PAIR
 from lodesift.plans.ratings import latest_ratings_table, load_rating_lines, upsert_ratings
 from lodesift.queries.common import rating_matrix, scratch_run
 from lodesift.sources.ratings import audit_rating_files, parse_once, parse_ratings, quarantine
-from lodesift.sources.tables import load_table, load_text_table
+from lodesift.sources.tables import load_table, load_widened
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_text_table(spark, data_dir, "rating_lines").select("file_name", "line_no", "line_text")
+    return load_widened(spark, data_dir, "rating_lines").select("file_name", "line_no", "line_text")
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,16 @@ from lodesift.operators import contexts, pages, words
 from lodesift.operators.itemsets import frequent_itemsets
 from lodesift.queries.common import show_itemsets
 from lodesift.scale.scratch import materialize_with
-from lodesift.sources.tables import load_table, load_text_table
+from lodesift.sources.tables import load_table, load_widened
 
 
 def _crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_text_table(spark, data_dir, "crawl_lines")
+    return load_widened(spark, data_dir, "crawl_lines")
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the documents with its number of occurrences, ignoring case."""
-    return words.word_count(load_text_table(spark, data_dir, "documents"))
+    return words.word_count(load_widened(spark, data_dir, "documents"))
 
 
 def common_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def combined_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document with their counts."""
-    return words.term_counts(load_text_table(spark, data_dir, "documents"))
+    return words.term_counts(load_widened(spark, data_dir, "documents"))
 
 
 def heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:

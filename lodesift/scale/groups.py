@@ -62,12 +62,15 @@ class Groups:
         paired = with_suffix(rows, "_a", keep=on).join(with_suffix(rows, "_b", keep=on), on)
         return paired.where(wanted).drop("_low", "_high", "_piece_a", "_piece_b")
 
-    def pair_counts(self, min_count: int, weight: str | None = None) -> DataFrame:
+    def pair_counts(
+        self, min_count: int, weight: str | None = None, set_aside: int | None = None
+    ) -> DataFrame:
         """The member pairs that at least ``min_count`` groups share, with that count as ``n``.
 
-        With a ``weight`` column, ``dot`` sums the products of the two members' weights.
+        With a ``weight`` column, ``dot`` sums the products of the two members' weights. A caller
+        with no use for pairs that only a few long groups hold may ``set_aside`` that many.
         """
-        others, longest, n_longest = self._set_aside(min_count - 1)
+        others, longest, n_longest = self._set_aside(set_aside or min_count - 1)
         totals = [F.count("*").alias("n")]
         if weight:
             totals.append(F.sum(F.col(f"{weight}_a") * F.col(f"{weight}_b")).alias("dot"))

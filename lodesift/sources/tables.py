@@ -11,6 +11,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
 
-def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_widened(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`load_table`, on all cores, for tables whose rows are costly to process."""
     return widen(load_table(spark, data_dir, name))

@@ -15,6 +15,7 @@ from lodesift.operators.ratings import (
 )
 from lodesift.queries.common_sql import item_model
 from lodesift.queries.neighbors import strong_item_pairs
+from lodesift.scale import links
 from lodesift.scale.scratch import materialize
 from tests.comparison import connect
 from tests.helpers import RATINGS, keyed, rows, table
@@ -76,6 +77,13 @@ def test_requests_without_evidence_or_already_rated_get_null(spark, matrix, simi
     assert found == dict.fromkeys(asked) | {("u4", "T"): pytest.approx(PREDICTION_FOR_U4)}
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000], ids=["shuffled", "broadcast"])
+def test_recommendations_leave_out_rated_items(matrix, small_tiles, monkeypatch, max_broadcast):
+    monkeypatch.setattr(links, "MAX_BROADCAST_LINKS", max_broadcast)
+    found = prediction.recommend(matrix, neighbors.nearest_items(neighbors.all_similarities(matrix)))
+    assert keyed(found) == pytest.approx({("u4", 1, "T"): PREDICTION_FOR_U4, ("u2", 1, "B"): 3.0})
+
+
 def test_non_raters_keep_all_their_ratings(spark, matrix):
     found = prediction.unrated_user_ratings(matrix, targets(spark, "T"))
     expected = sorted((user, item) for user, item, _, _ in STARS if user in ("u4", "u5", "u6"))
