@@ -222,10 +222,10 @@ def watch_files(
     if job == "contexts":
         running = text_streams.count_context_words(lines, output, phrase, interval)
     elif job == "ingest":
-        running = rating_streams.ingest_rating_files(lines, output, interval)
+        running = rating_streams.ingest_rating_lines(lines, output, interval)
     else:
         saved = load_model(spark, recommenders.ItemModel, _required(model, "--model"))
-        running = rating_streams.score_rating_files(lines, output, saved, interval)
+        running = rating_streams.score_rating_lines(lines, output, saved, interval)
     running.query.awaitTermination()
 
 

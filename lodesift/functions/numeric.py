@@ -17,7 +17,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def at_ranking_precision(score: Column | str) -> Column:
-    """A score at ``RANKING_DECIMALS``, without the slow decimal arithmetic of ``round``."""
+    """A score at ``RANKING_DECIMALS``, computed in doubles because decimals are slow."""
     scale = F.lit(10.0**RANKING_DECIMALS)
     return F.rint(F.try_multiply(score, scale)) / scale
 

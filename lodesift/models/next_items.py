@@ -60,7 +60,8 @@ class NextItemModel(NamedTuple):
         places = self.popularity.select("item_id", "place")
         wanted = skew_join(held_out.select(*_PAIR), places, "item_id", "left")
         own = skew_join(pairs, places, "item_id").selectExpr("user_id", "place AS own_place")
-        ahead = skew_join(own, wanted, "user_id").where("own_place < place").groupBy("user_id").count()
+        more_popular = skew_join(own, wanted, "user_id").where("own_place < place")
+        ahead = more_popular.groupBy("user_id").count()
         outcomes = wanted.join(ahead, "user_id", "left").join(recommended, _PAIR, "left")
         is_popular = F.col("place") - F.zeroifnull("count") <= limit
         return outcomes.agg(

@@ -30,7 +30,8 @@ def _nearby_counts(lines: DataFrame, window: int) -> DataFrame:
         .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window))))
         .select(F.inline(F.arrays_zip("words", F.expr(shifted))).alias("first", "second"))
         .dropna()
-        .groupBy(F.least("first", "second").alias("word_a"), F.greatest("first", "second").alias("word_b"))
+        .selectExpr("least(first, second) AS word_a", "greatest(first, second) AS word_b")
+        .groupBy("word_a", "word_b")
         .agg(F.count("*").alias("n"))
     )
 
@@ -42,7 +43,8 @@ def fit_word_vectors(
     pairs = materialize(_nearby_counts(lines, window))
     contexts = both_directions(pairs, "word", ("word", "other")).groupBy("word")
     common = contexts.agg(F.sum("n").alias("total")).where(F.col("total") >= min_contexts)
-    vocabulary, totals = materialize_with(common.withColumn("no", F.xxhash64("word")), all=F.sum("total"))
+    numbered = common.withColumn("no", F.xxhash64("word"))
+    vocabulary, totals = materialize_with(numbered, all=F.sum("total"))
     information = F.log(F.col("n") / F.col("total_a") * F.lit(totals["all"]) / F.col("total_b"))
     positive = (
         join_both_sides(pairs.where("word_a != word_b"), vocabulary, "word")

@@ -46,12 +46,12 @@ def _keep_common(rows: DataFrame, keys: Sequence[str], minimum: int) -> DataFram
 
 
 def drop_rare_items(pairs: DataFrame, min_users: int, scope: Sequence[str] = ()) -> DataFrame:
-    """Drop items with fewer users than ``min_users`` from rows that are unique per user and item."""
+    """Drop items with too few users from rows that are unique per user and item."""
     return _keep_common(pairs, ["item_id", *scope], min_users)
 
 
 def drop_inactive_users(pairs: DataFrame, min_items: int, scope: Sequence[str] = ()) -> DataFrame:
-    """Drop users with fewer items than ``min_items`` from rows that are unique per user and item."""
+    """Drop users with too few items from rows that are unique per user and item."""
     return _keep_common(pairs, ["user_id", *scope], min_items)
 
 

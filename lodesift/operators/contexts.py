@@ -65,7 +65,9 @@ def _search_each(lowered: DataFrame, phrases: list[str]) -> DataFrame:
         for phrase in phrases
     ]
     found = lowered.select(F.array(*searches).alias("searches"))
-    return found.select(F.inline_outer("searches")).select("phrase", F.explode("words").alias("word"))
+    # The outer form keeps Spark from adding a filter that would run every search a second time.
+    per_phrase = found.select(F.inline_outer("searches"))
+    return per_phrase.select("phrase", F.explode("words").alias("word"))
 
 
 def _join_by_length(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -101,9 +103,10 @@ def following_words(lines: DataFrame, min_count: int = MIN_COUNT, limit: int = 5
             "n",
         )
     )
-    common = counts.groupBy("word").agg(F.sum("n").alias("total")).where(F.col("total") >= min_count)
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    common = totals.where(F.col("total") >= min_count)
     best = top_per_group(counts, ["word"], [F.desc("n"), "next_word"], limit).join(common, "word")
-    return best.select("word", "next_word", "rank", "n", (F.col("n") / F.col("total")).alias("share"))
+    return best.selectExpr("word", "next_word", "rank", "n", "n / total AS share")
 
 
 def context_word_lift(
@@ -113,15 +116,17 @@ def context_word_lift(
 
     ``n_after`` counts the word after the phrase, and ``n_all`` counts it everywhere.
     """
+    is_match = F.col("is_match")
     both = F.create_map(F.lit(True), matches(phrase), F.lit(False), word_runs("line_text"))
     counts, totals = materialize_with(
         lines.select(F.explode(both).alias("is_match", "words"))
         .select("is_match", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.count_if("is_match").alias("n_after"), F.count_if(~F.col("is_match")).alias("n_all")),
+        .agg(F.count_if(is_match).alias("n_after"), F.count_if(~is_match).alias("n_all")),
         after=F.sum("n_after"),
         anywhere=F.sum("n_all"),
     )
     share_after = F.col("n_after") / F.lit(totals["after"])
     share_anywhere = F.col("n_all") / F.lit(totals["anywhere"])
-    return counts.where(F.col("n_after") >= min_count).withColumn("lift", share_after / share_anywhere)
+    common = counts.where(F.col("n_after") >= min_count)
+    return common.withColumn("lift", share_after / share_anywhere)

@@ -26,7 +26,8 @@ def char_shingles(
     documents: DataFrame, length: int = SHINGLE_LENGTH, skip_first: bool = False
 ) -> DataFrame:
     """One row per ``doc_id`` and distinct ``shingle``: the cells of the characteristic matrix."""
-    return documents.select("doc_id", F.explode(shingles("text", length, skip_first)).alias("shingle"))
+    shingle = F.explode(shingles("text", length, skip_first))
+    return documents.select("doc_id", shingle.alias("shingle"))
 
 
 def shingle_vocabulary(cells: DataFrame) -> DataFrame:
@@ -46,15 +47,18 @@ def minhash_signatures(
 
 def _with_jaccard(pairs: DataFrame) -> DataFrame:
     """Replace ``shingles_a`` and ``shingles_b`` by ``n_shared``, ``n_either`` and ``jaccard``."""
+    shared = F.array_intersect("shingles_a", "shingles_b")
     return (
-        pairs.withColumn("n_shared", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long"))
+        pairs.withColumn("n_shared", F.size(shared).cast("long"))
         .withColumn("n_either", F.size("shingles_a") - F.col("n_shared") + F.size("shingles_b"))
         .withColumn("jaccard", F.try_divide("n_shared", "n_either"))
         .drop("shingles_a", "shingles_b")
     )
 
 
-def jaccard_exact(pairs: DataFrame, documents: DataFrame, length: int = SHINGLE_LENGTH) -> DataFrame:
+def jaccard_exact(
+    pairs: DataFrame, documents: DataFrame, length: int = SHINGLE_LENGTH
+) -> DataFrame:
     """Add ``n_shared``, ``n_either`` and their ratio ``jaccard`` to pairs ``id_a`` and ``id_b``.
 
     It is null if neither document has a shingle. Texts travel to the pairs and are shingled
@@ -67,7 +71,8 @@ def jaccard_exact(pairs: DataFrame, documents: DataFrame, length: int = SHINGLE_
 
 def jaccard_estimate(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Add the signatures' ``estimate`` to pairs ``id_a`` and ``id_b``; null without a signature."""
-    signed = join_both_sides(pairs, signatures.selectExpr("doc_id AS id", "signature"), "id", "left")
+    by_id = signatures.selectExpr("doc_id AS id", "signature")
+    signed = join_both_sides(pairs, by_id, "id", "left")
     return signed.select(*pairs.columns, agreement("signature_a", "signature_b").alias("estimate"))
 
 
@@ -77,7 +82,10 @@ def _collection_pairs(documents: DataFrame, signatures: DataFrame, length: int)
         signatures.select("doc_id", "signature"), "doc_id", "left"
     )
     sets = members.select(
-        "collection_id", F.col("doc_id").alias("doc"), shingles("text", length).alias("shingles"), "signature"
+        "collection_id",
+        F.col("doc_id").alias("doc"),
+        shingles("text", length).alias("shingles"),
+        "signature",
     )
     return _with_jaccard(Groups.of(sets, ["collection_id"], "doc", COMPARISON_COST).pairs())
 
@@ -85,7 +93,7 @@ def _collection_pairs(documents: DataFrame, signatures: DataFrame, length: int)
 def compare_collections(
     documents: DataFrame, signatures: DataFrame, length: int = SHINGLE_LENGTH
 ) -> DataFrame:
-    """The full comparison table of each ``collection_id``: exact ``jaccard`` beside its ``estimate``.
+    """Each ``collection_id``'s comparison table: the exact ``jaccard`` beside its ``estimate``.
 
     The table has a row for every pair ``doc_a`` < ``doc_b``, so a large collection is worked off in
     tiles. To get only the similar pairs, use :mod:`lodesift.operators.near_duplicates`.
@@ -98,7 +106,7 @@ def compare_collections(
 def minhash_accuracy(
     documents: DataFrame, lengths: Sequence[int] = (25, 50, 100), length: int = SHINGLE_LENGTH
 ) -> DataFrame:
-    """The ``rmse`` of estimates within collections, per signature length and tenth of similarity."""
+    """The ``rmse`` of estimates in collections, per signature length and tenth of similarity."""
     signatures = materialize(minhash_signatures(documents, max(lengths), length))
     pairs = _collection_pairs(documents.where(F.length("text") >= length), signatures, length)
     estimates = [
@@ -121,7 +129,7 @@ def minhash_accuracy(
 
 
 def document_cosine(documents: DataFrame) -> DataFrame:
-    """The ``dot`` product and ``cosine`` of word counts, for documents of a collection that share words."""
+    """The ``dot`` and ``cosine`` of word counts, where documents of a collection share a word."""
     counts = term_counts(documents.dropna(subset="collection_id"), by=["doc_id", "collection_id"])
     norm = F.sqrt(F.sum(F.col("n") * F.col("n")).over(Window.partitionBy("doc_id")))
     terms = materialize(counts.withColumn("norm", norm).withColumnRenamed("doc_id", "doc"))

@@ -10,7 +10,7 @@ _ITERATIONS_PER_TABLE = 5
 
 
 def _neighborhoods(links: DataFrame) -> DataFrame:
-    """Per ``node``: the ``least`` of it and its neighbours, and whether it is part of a plain star."""
+    """Per ``node``: the ``least`` of it and its neighbours, and whether it could be in a star."""
     node, other = F.col("node"), F.col("other")
     return (
         both_directions(links, "node", ("node", "other"))

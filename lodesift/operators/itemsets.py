@@ -40,7 +40,7 @@ def _in_scratch(_name: str, build: Callable[[], DataFrame]) -> DataFrame:
 
 @dataclass
 class Level:
-    """The frequent ``sets`` of size ``k``, each with a ``set_no`` and its parent's ``parent_no``."""
+    """The frequent ``sets`` of size ``k``. Each has a ``set_no`` and extends set ``parent_no``."""
 
     k: int
     sets: DataFrame
@@ -123,7 +123,7 @@ def next_itemset_level(level: Level) -> Level:
     def locate_sets() -> DataFrame:
         wanted = sets.selectExpr("parent_no AS set_no_a", "sibling_no AS set_no_b", "set_no")
         held = level.holdings.holders(wanted)
-        return held.select("basket_id", F.col("set_no_a").alias("parent_no"), *level.scope, "set_no")
+        return held.selectExpr("basket_id", "set_no_a AS parent_no", *level.scope, "set_no")
 
     def find_holdings() -> Groups:
         held = level.store(f"holdings-{k}", locate_sets)

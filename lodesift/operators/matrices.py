@@ -37,7 +37,7 @@ def _is_inside() -> Column:
 
 
 def check_shapes(shapes: DataFrame) -> DataFrame:
-    """Add ``status``: bad_shape (a size is null or under 1), mismatch (inner sizes differ) or ok."""
+    """Add ``status``: bad_shape (a size is null or under 1), mismatch (of inner sizes) or ok."""
     status = (
         F.when(F.least(*map(F.zeroifnull, SIZES)) < 1, "bad_shape")
         .when(F.col("m_cols") != F.col("n_rows"), "mismatch")
@@ -47,7 +47,8 @@ def check_shapes(shapes: DataFrame) -> DataFrame:
 
 
 def _with_shapes(rows: DataFrame, shapes: DataFrame) -> DataFrame:
-    return skew_join(rows, check_shapes(shapes), "product_id", "left").fillna({"status": "no_shape"})
+    checked = skew_join(rows, check_shapes(shapes), "product_id", "left")
+    return checked.fillna({"status": "no_shape"})
 
 
 def invalid_products(operands: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def invalid_products(operands: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def audit_operands(cells: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Per product: its ``status`` and how many cells are unusable, outside the shape or repeated."""
+    """Per product: its ``status``, and its cells that are unusable, out of shape or repeated."""
     is_usable, n = F.col("is_usable"), F.col("count")
     places = cells.groupBy(
         "product_id", _side().alias("side"), "i", "j", _is_usable().alias("is_usable")
@@ -113,7 +114,9 @@ def sparse_products(entries: DataFrame) -> DataFrame:
     return matrix_multiply(entries.where("side = 'm'"), entries.where("side = 'n'"), ["product_id"])
 
 
-def dense_products(entries: DataFrame, shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def dense_products(
+    entries: DataFrame, shapes: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Every product's cells whose row of M or column of N has an entry, zeros included.
 
     A join would make one row per multiplication. Here the operands are cut into square blocks,
@@ -137,7 +140,8 @@ def dense_products(entries: DataFrame, shapes: DataFrame, block_size: int = BLOC
         shown[i[in_m], :] = shown[:, j[~in_m]] = True
         rows, columns = shown.nonzero()
         ids = np.full(len(rows), product_id)
-        return pa.table({"product_id": ids, "i": rows + top, "j": columns + left, "value": (m @ n)[shown]})
+        places = {"product_id": ids, "i": rows + top, "j": columns + left}
+        return pa.table({**places, "value": (m @ n)[shown]})
 
     tile = ["product_id", "row_block", "column_block", "inner_block", "m_rows", "n_cols"]
     copies = (

@@ -13,7 +13,13 @@ from lodesift.functions.numeric import at_ranking_precision, highest_first, unif
 from lodesift.operators.graphs import label_components
 from lodesift.operators.ratings import RatingMatrix, item_row
 from lodesift.scale.groups import Groups
-from lodesift.scale.joins import both_directions, join_both_sides, skew_join, tiled_join, with_suffix
+from lodesift.scale.joins import (
+    both_directions,
+    join_both_sides,
+    skew_join,
+    tiled_join,
+    with_suffix,
+)
 from lodesift.scale.ranking import top_per_group
 from lodesift.scale.scratch import materialize
 
@@ -30,7 +36,7 @@ def _keep_neighbors(pairs: DataFrame) -> DataFrame:
 
 
 def co_rating_dot(matrix: RatingMatrix, targets: DataFrame) -> DataFrame:
-    """Per ``target_id`` and ``item_id``: their shared users ``n_common`` and their ``dot`` product."""
+    """Per ``target_id`` and ``item_id``: their shared users ``n_common`` and ``dot`` product."""
     rows = item_row(matrix, targets).selectExpr("target_id", "user_id", "centred AS target_centred")
     cells = matrix.cells.select("user_id", "item_id", "centred")
     product = F.col("centred") * F.col("target_centred")
@@ -106,7 +112,8 @@ def sampled_neighbor_pairs(
 def item_families(matrix: RatingMatrix, min_sim: float = 0.3) -> DataFrame:
     """Group items that chains of strong similarity connect: ``family_id`` and ``family_size``."""
     links = neighbor_pairs(matrix).where(at_ranking_precision("sim") >= min_sim)
-    families = label_components(matrix.items.select("item_id"), links.select("item_id_a", "item_id_b"))
+    nodes, edges = matrix.items.select("item_id"), links.select("item_id_a", "item_id_b")
+    families = label_components(nodes, edges)
     return families.toDF("item_id", "family_id", "family_size")
 
 
@@ -128,6 +135,7 @@ def co_occurrences(baskets: DataFrame, min_common: int = MIN_COMMON_USERS) -> Da
 
 def also_rated(baskets: DataFrame, limit: int = 10) -> DataFrame:
     """For each item, the others most often in its baskets, with ``rank`` and their ``jaccard``."""
-    best = top_per_group(co_occurrences(baskets), ["item_id"], [F.desc("n_common"), "other_id"], limit)
+    order = [F.desc("n_common"), "other_id"]
+    best = top_per_group(co_occurrences(baskets), ["item_id"], order, limit)
     jaccard = F.expr("n_common / (n_item + n_other - n_common)").alias("jaccard")
     return best.select("item_id", "other_id", "rank", "n_common", jaccard)

@@ -94,7 +94,7 @@ def top_words_by_host(page_words: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def daily_word_shares(page_words: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """For words with ``min_count`` matches in all, each day's count ``n`` and ``share`` of the day."""
+    """For words with ``min_count`` matches in all, each day's count ``n`` and ``share``."""
     dated = page_words.dropna(subset="fetch_date")
     daily = materialize(dated.groupBy("fetch_date", "word").agg(F.count("*").alias("n")))
     days = daily.groupBy("fetch_date").agg(F.sum("n").alias("that_day"))

@@ -26,7 +26,8 @@ def latest_rating(ratings: DataFrame, *extra: Column) -> DataFrame:
     """
     usable = ratings.dropna(subset=[*PAIR, "ts"]).where(is_finite("rating"))
     latest = F.max(F.struct("ts", "rating"))
-    return usable.groupBy(*PAIR).agg(latest["rating"].alias("rating"), latest["ts"].alias("ts"), *extra)
+    winner = [latest[name].alias(name) for name in ("rating", "ts")]
+    return usable.groupBy(*PAIR).agg(*winner, *extra)
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -55,9 +56,8 @@ def hold_out_latest(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     Held-out rows carry their rating as ``actual``.
     """
     last = F.max(F.struct("ts", "item_id", "rating"))
-    held_out = materialize(
-        ratings.groupBy("user_id").agg(last["item_id"].alias("item_id"), last["rating"].alias("actual"))
-    )
+    chosen = last["item_id"].alias("item_id"), last["rating"].alias("actual")
+    held_out = materialize(ratings.groupBy("user_id").agg(*chosen))
     return materialize(ratings.join(held_out, list(PAIR), "anti")), held_out
 
 
@@ -67,7 +67,7 @@ def _unless_constant(if_constant: Column, otherwise: Column) -> Column:
 
 
 def item_statistics(ratings: DataFrame) -> DataFrame:
-    """Per item ``n_ratings``, ``mean_rating`` and the ``norm`` of its centred ratings, in one pass."""
+    """Per item: ``n_ratings``, ``mean_rating`` and its centred ratings' ``norm``, in one pass."""
     return ratings.groupBy("item_id").agg(
         F.count("*").alias("n_ratings"),
         _unless_constant(F.min("rating"), F.avg("rating")).alias("mean_rating"),
@@ -110,7 +110,7 @@ def item_norms(centred: DataFrame) -> DataFrame:
 
 
 class RatingMatrix(NamedTuple):
-    """A user-item matrix centred on item means. ``item_no`` is a compact stand-in for the item id."""
+    """A user-item matrix centred on item means. ``item_no`` is a compact stand-in for the id."""
 
     cells: DataFrame
     """``user_id``, ``item_id``, ``item_no``, ``rating`` and ``centred``."""
@@ -121,7 +121,8 @@ class RatingMatrix(NamedTuple):
     def of(cls, ratings: DataFrame) -> RatingMatrix:
         """Build the matrix from ratings that are unique per user and item."""
         ratings = materialize(ratings)
-        items = materialize(item_statistics(ratings).withColumn("item_no", rare_first_id("n_ratings")))
+        numbered = item_statistics(ratings).withColumn("item_no", rare_first_id("n_ratings"))
+        items = materialize(numbered)
         cells = center_ratings(ratings, items).select(*PAIR, "item_no", "rating", "centred")
         return cls(materialize(cells), items)
 

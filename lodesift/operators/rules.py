@@ -88,9 +88,10 @@ def support_sweep(
 
 
 def complete_baskets(rules: DataFrame, carts: DataFrame, limit: int = 3) -> DataFrame:
-    """Suggest the best items that a cart lacks, by the highest ``confidence`` of a rule that fires."""
+    """Suggest the best items that a cart lacks, by the top ``confidence`` of a rule that fires."""
     carts = materialize(carts)
-    rules = materialize(rules.selectExpr("antecedent AS items", "consequent AS item_id", "confidence"))
+    renamed = rules.selectExpr("antecedent AS items", "consequent AS item_id", "confidence")
+    rules = materialize(renamed)
     antecedents = number_sets(rules)
     offers = materialize(skew_join(rules, antecedents, "items").drop("items"))
     firing = spread(containing_baskets(antecedents, carts), "basket_id", "set_no")
@@ -124,4 +125,5 @@ def backtest_rules(rules: DataFrame, baskets: DataFrame, later: DataFrame) -> Da
     outcomes = rules.withColumn("items", F.array_append(had, tagged(F.col("consequent"), True)))
     outcomes = outcomes.withColumn("n_open", F.col("antecedent_support") - F.col("support"))
     counted = candidate_support(materialize(outcomes.drop("support")), history)
-    return counted.selectExpr("antecedent", "consequent", "confidence", "n_open", "support AS n_hits")
+    n_hits = F.col("support").alias("n_hits")
+    return counted.select("antecedent", "consequent", "confidence", "n_open", n_hits)

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import uniform_hash
@@ -95,43 +95,58 @@ def _normal_product(entries: DataFrame, vectors: DataFrame, keys: list[str]) ->
     return result
 
 
-def _judge(diagonal: Column, couplings: Column) -> Column:
-    @F.pandas_udf("norm double, is_done boolean")
-    def judge(diagonals: pd.Series, all_couplings: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_estimate, diagonals, all_couplings), columns=["norm", "is_done"])
+def _advance(
+    entries: DataFrame, vectors: DataFrame, running: DataFrame, keys: list[str]
+) -> DataFrame:
+    """One Lanczos step: the next unit vector ``current``, and its ``image`` less the last one."""
+    moved = skew_join(vectors, running.select(*keys, "alpha", "beta"), keys).withColumns(
+        {
+            "current": F.expr("try_divide(image - alpha * current, beta)"),
+            "carried": F.expr("beta * current"),
+        }
+    )
+    mapped = moved.drop("image").join(_normal_product(entries, moved, keys), [*keys, "j"])
+    return mapped.select(*keys, "j", "current", F.expr("image - carried AS image"))
+
+
+def _record_step(vectors: DataFrame, running: DataFrame, keys: list[str]) -> DataFrame:
+    """Append the step's coefficients to each tridiagonal matrix, and add its ``verdict``."""
 
-    return judge(diagonal, couplings)
+    @F.pandas_udf("norm double, is_done boolean")
+    def judge(diagonals: pd.Series, couplings: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_estimate, diagonals, couplings), columns=["norm", "is_done"])
+
+    current, image = F.col("current"), F.col("image")
+    along = F.sum(current * image) / F.sum(current**2)
+    across = F.sqrt(F.greatest(F.sum(image**2) - along * F.sum(current * image), F.lit(0.0)))
+    return (
+        vectors.groupBy(*keys)
+        .agg(along.alias("alpha"), across.alias("beta"))
+        .join(running.select(*keys, "diagonal", "couplings"), keys)
+        .withColumn("diagonal", F.array_append("diagonal", F.col("alpha")))
+        .withColumn("couplings", F.array_append("couplings", F.col("beta")))
+        .withColumn("verdict", judge("diagonal", "couplings"))
+    )
 
 
 def _large_norms(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Vectors and coefficients stay in tables, and each matrix leaves once it has converged."""
-    current, image, alpha, beta = map(F.col, ("current", "image", "alpha", "beta"))
-    start = entries.select(*keys, "j").distinct().withColumn("image", uniform_hash("j") - 0.5)
-    lengths = start.groupBy(*keys).agg(F.sqrt(F.sum(image**2)).alias("beta"))
-    nothing = F.array().cast("array<double>")
-    vectors = start.withColumn("current", F.lit(0.0))
-    running = lengths.withColumns({"alpha": F.lit(0.0), "diagonal": nothing, "couplings": nothing})
+    start = {"current": F.lit(0.0), "image": uniform_hash("j") - 0.5}
+    vectors = materialize(entries.select(*keys, "j").distinct().withColumns(start))
+    running = vectors.groupBy(*keys).agg(
+        F.lit(0.0).alias("alpha"),
+        F.sqrt(F.sum(F.col("image") ** 2)).alias("beta"),
+        *[F.array().cast("array<double>").alias(name) for name in ("diagonal", "couplings")],
+    )
     finished = []
     while True:
-        advanced = skew_join(vectors, running.select(*keys, alpha, beta), keys).withColumns(
-            {"current": F.try_divide(image - alpha * current, beta), "carried": beta * current}
-        )
-        mapped = advanced.drop("image").join(_normal_product(entries, advanced, keys), [*keys, "j"])
-        mapped = materialize(mapped.select(*keys, "j", current, (image - F.col("carried")).alias("image")))
-        release(vectors)
-        vectors = mapped
-        along = F.sum(current * image) / F.sum(current**2)
-        across = F.sqrt(F.greatest(F.sum(image**2) - along * F.sum(current * image), F.lit(0.0)))
-        step = vectors.groupBy(*keys).agg(along.alias("alpha"), across.alias("beta"))
-        history = step.join(running.drop("alpha", "beta"), keys).withColumns(
-            {"diagonal": F.array_append("diagonal", alpha), "couplings": F.array_append("couplings", beta)}
-        )
-        history, totals = materialize_with(
-            history.withColumn("verdict", _judge(F.col("diagonal"), F.col("couplings"))),
-            n_running=F.count_if(~F.col("verdict.is_done")),
+        last, vectors = vectors, materialize(_advance(entries, vectors, running, keys))
+        judged, totals = materialize_with(
+            _record_step(vectors, running, keys), n_running=F.count_if(~F.col("verdict.is_done"))
         )
-        finished.append(history.where("verdict.is_done").select(*keys, "verdict.norm"))
-        running = history.where("NOT verdict.is_done").drop("verdict")
+        release(last)
+        finished.append(judged.where("verdict.is_done").select(*keys, "verdict.norm"))
+        running = judged.where("NOT verdict.is_done")
         if not totals["n_running"]:
             release(vectors)
             return reduce(DataFrame.union, finished)

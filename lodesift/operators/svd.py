@@ -72,7 +72,8 @@ def truncated_svd(
     columns = materialize(table.select("j", right))
     release(table)
     inverse = np.diag(np.divide(1, values, out=np.zeros(rank), where=values > 0))
-    rows = _multiply(cells, columns.withColumn("vector", times_matrix("vector", inverse)), "j", rank)
+    scaled = columns.withColumn("vector", times_matrix("vector", inverse))
+    rows = _multiply(cells, scaled, "j", rank)
     return Decomposition(values.tolist(), rows, columns)
 
 
@@ -87,7 +88,9 @@ def _grow(cells: DataFrame, table: DataFrame, size: int, to_block: np.ndarray) -
     """Replace the image by the next block of the basis, and append that block's own image."""
     width = to_block.shape[1]
     parts = table.select(
-        "j", F.slice("vector", 1, size).alias("basis"), times_matrix("vector", to_block).alias("block")
+        "j",
+        F.slice("vector", 1, size).alias("basis"),
+        times_matrix("vector", to_block).alias("block"),
     )
     halfway = _multiply(cells, parts.selectExpr("j", "block AS vector"), "j", width)
     both = parts.join(_multiply(cells, halfway, "i", width), "j")

@@ -26,7 +26,7 @@ def term_counts(
 
 
 def merge_counts(*counts: DataFrame) -> DataFrame:
-    """Add up tables of ``word`` and ``n``. Apply thresholds afterwards, so that 20 + 15 passes 30."""
+    """Add up tables of ``word`` and ``n``. Apply thresholds afterwards: 20 + 15 passes 30."""
     return reduce(DataFrame.unionByName, counts).groupBy("word").agg(F.sum("n").alias("n"))
 
 

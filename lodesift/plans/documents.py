@@ -17,7 +17,7 @@ MATCH_THRESHOLD = 0.7
 def compare_documents(
     documents: DataFrame, run: Run, n_hashes: int = N_HASHES, length: int = SHINGLE_LENGTH
 ) -> DataFrame:
-    """Save the documents' ``signatures`` and each collection's table of ``pairs``, and return it."""
+    """Save the documents' ``signatures``, then save and return each collection's ``pairs``."""
     signatures = run.save("signatures", minhash_signatures(documents, n_hashes, length))
     return run.save("pairs", compare_collections(documents, signatures, length))
 

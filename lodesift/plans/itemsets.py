@@ -51,7 +51,7 @@ class Mined(NamedTuple):
 def mine_baskets(
     baskets: DataFrame, run: Run, mining: Mining = Mining(), scopes: DataFrame | None = None
 ) -> Mined:
-    """Save the tables ``itemsets`` and ``rules``, and a text ``report`` of counts per size and rules.
+    """Save the tables ``itemsets`` and ``rules``, and a text ``report`` of both.
 
     ``scopes`` lists the separate inputs among the baskets. Each gets its own subfolder of every
     output.
@@ -92,7 +92,7 @@ def count_frequent_sets(
     activity: Activity = BASKET_ACTIVITY,
     strict: bool = False,
 ) -> DataFrame:
-    """A first look at rating files: their small itemsets and a report of how many, without rules."""
+    """A first look at rating files: their small itemsets and a report of how many there are."""
     mining = Mining(min_support, max_size, rules=None)
     return mine_rating_files(spark, path, output, mining, activity, strict).itemsets
 
@@ -131,7 +131,8 @@ def mine_all_sizes(
     """
     steps = Steps(baskets.sparkSession, output)
     steps.require_settings(min_support=min_support)
-    return itemsets_of(levels_from(first_level(baskets, min_support, store=steps.table), stop_after))
+    items = first_level(baskets, min_support, store=steps.table)
+    return itemsets_of(levels_from(items, stop_after))
 
 
 def stored_itemsets(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ def _report_invalid(operands: DataFrame, shapes: DataFrame, run: Run) -> None:
 
 
 def multiply_sparse(cells: DataFrame, shapes: DataFrame, run: Run) -> DataFrame:
-    """Save and return the ``products`` of coordinate matrices, beside a table of ``invalid`` ones."""
+    """Save and return the ``products`` of coordinate matrices, and save the ``invalid`` ones."""
     _report_invalid(cells, shapes, run)
     return run.save("products", sparse_products(operand_entries(cells, shapes)))
 

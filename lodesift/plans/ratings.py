@@ -16,8 +16,10 @@ def accept_ratings(
     return quarantine(read_ratings(spark, path, check_numbers), run.path("quarantine"), strict)
 
 
-def load_rating_files(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
-    """Save the files' valid lines as a typed ``ratings`` table beside a quarantine, and return it."""
+def load_rating_files(
+    spark: SparkSession, path: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Save and return the files' valid lines as a typed table, with a quarantine beside it."""
     run = Run.start(output, path)
     return run.save("ratings", accept_ratings(spark, path, run, strict))
 

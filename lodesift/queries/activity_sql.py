@@ -44,5 +44,6 @@ SELECT category, n_raw, count(user_id) AS n_pairs,
     count(*) FILTER (stays) AS pairs_left,
     count(DISTINCT user_id) FILTER (stays) AS users_left,
     count(DISTINCT item_id) FILTER (stays) AS items_left
-FROM (SELECT category, count(*) AS n_raw FROM ratings GROUP BY ALL) LEFT JOIN judged USING (category)
+FROM (SELECT category, count(*) AS n_raw FROM ratings GROUP BY ALL)
+LEFT JOIN judged USING (category)
 GROUP BY ALL"""

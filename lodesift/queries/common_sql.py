@@ -34,7 +34,9 @@ def mining(min_support: int = 10, max_size: int = 4) -> str:
         WHERE len(items) < {max_size} AND item_id > items[-1]
         QUALIFY count(*) OVER (PARTITION BY scope, items, item_id) >= {min_support}
     ),
-    itemsets AS (SELECT scope, len(items)::INT AS k, items, count(*) AS support FROM held GROUP BY ALL)"""
+    itemsets AS (
+        SELECT scope, len(items)::INT AS k, items, count(*) AS support FROM held GROUP BY ALL
+    )"""
 
 
 RULES = """

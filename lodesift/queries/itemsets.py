@@ -60,7 +60,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itemset_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of frequent sets of each size from one to four."""
-    return itemsets.itemset_level_counts(itemsets.frequent_itemsets(rating_baskets(spark, data_dir)))
+    found = itemsets.frequent_itemsets(rating_baskets(spark, data_dir))
+    return itemsets.itemset_level_counts(found)
 
 
 def all_size_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,4 +172,5 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = user_baskets(ratings.where(is_early))
     mined = rules.association_rules(itemsets.frequent_itemsets(baskets), baskets)
     later = ratings.where(~is_early).selectExpr("user_id AS basket_id", "item_id").dropna()
-    return rules.backtest_rules(mined, baskets, later).withColumn("antecedent", joined("antecedent"))
+    tested = rules.backtest_rules(mined, baskets, later)
+    return tested.withColumn("antecedent", joined("antecedent"))

@@ -71,7 +71,8 @@ counts AS (
     SELECT list_append(items, item_id) AS items, count(*) AS n
     FROM held JOIN baskets USING (basket_id) WHERE len(items) > 1 AND item_id > items[-1] GROUP BY 1
 )
-SELECT k, array_to_string(items, ',') AS items, coalesce(n, 0) AS support, support >= 10 AS is_frequent
+SELECT k, array_to_string(items, ',') AS items, coalesce(n, 0) AS support,
+    support >= 10 AS is_frequent
 FROM candidates LEFT JOIN counts USING (items)"""
 
 CANDIDATE_LEVEL_COUNTS = f"""{_mined()}, {_CANDIDATES},
@@ -93,7 +94,8 @@ live AS (
     SELECT 3, x.basket_id FROM pairs x JOIN pairs y ON x.basket_id = y.basket_id AND x.b = y.a
     JOIN pairs z ON z.basket_id = x.basket_id AND z.a = x.a AND z.b = y.b
 ),
-kept AS (FROM baskets JOIN (SELECT DISTINCT k, unnest(items) AS item_id FROM itemsets) USING (item_id))
+useful AS (SELECT DISTINCT k, unnest(items) AS item_id FROM itemsets),
+kept AS (FROM baskets JOIN useful USING (item_id))
 SELECT k, basket_id AS user_id, coalesce(string_agg(item_id, ',' ORDER BY item_id), '') AS items,
     count(item_id)::INT AS n_items
 FROM live LEFT JOIN kept USING (k, basket_id) GROUP BY k, basket_id"""
@@ -124,13 +126,16 @@ SELECT size::BIGINT AS line_no,
 FROM (SELECT unnest([1, 2, 3, 4]) AS size)
 UNION ALL
 SELECT 4 + row_number() OVER (ORDER BY line), line FROM (
-    SELECT '(' || array_to_string(rest, ', ') || ') --> ' || consequent AS line FROM rules WHERE k = 4)"""
+    SELECT '(' || array_to_string(rest, ', ') || ') --> ' || consequent AS line
+    FROM rules WHERE k = 4)"""
 
 SUPPORT_SWEEP = f"""{_mined()}
 SELECT min_support, size AS k,
     (SELECT count(*) FROM itemsets WHERE k = size AND support >= min_support) AS n_itemsets,
     (SELECT count(*) FROM rules WHERE k = size AND support >= min_support) AS n_rules
-FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM (SELECT unnest([10, 20, 50, 100]) AS min_support))"""
+FROM (
+    SELECT *, unnest([1, 2, 3, 4]) AS size FROM (SELECT unnest([10, 20, 50, 100]) AS min_support)
+)"""
 
 BASKET_COMPLETION = f"""{_mined()},
 carts AS {CARTS},

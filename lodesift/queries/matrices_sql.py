@@ -7,7 +7,8 @@ _INSIDE = """i >= 0 AND j >= 0
 def _products(cells: str) -> str:
     return f"""
     entries AS (
-        SELECT *, matrix_label IN ('m', 'M') AS in_m FROM {cells} JOIN matrix_shapes USING (product_id)
+        SELECT *, matrix_label IN ('m', 'M') AS in_m
+        FROM {cells} JOIN matrix_shapes USING (product_id)
         WHERE m_rows > 0 AND m_cols > 0 AND n_cols > 0 AND m_cols = n_rows
             AND matrix_label IS NOT NULL AND isfinite(value) AND value <> 0 AND {_INSIDE}
     ),
@@ -21,10 +22,11 @@ def _products(cells: str) -> str:
 OPERAND_AUDIT = f"""
 WITH judged AS (
     SELECT c.product_id, i, j, matrix_label IN ('m', 'M') AS in_m, {_INSIDE} AS is_inside,
-        coalesce(matrix_label NOT NULL AND i NOT NULL AND j NOT NULL AND isfinite(cell_value), false)
+        (matrix_label NOT NULL AND i NOT NULL AND j NOT NULL AND isfinite(cell_value)) IS TRUE
             AS is_usable,
         CASE WHEN s.product_id IS NULL THEN 'no_shape'
-            WHEN (m_rows > 0 AND m_cols > 0 AND n_rows > 0 AND n_cols > 0) IS NOT TRUE THEN 'bad_shape'
+            WHEN (m_rows > 0 AND m_cols > 0 AND n_rows > 0 AND n_cols > 0) IS NOT TRUE
+                THEN 'bad_shape'
             WHEN m_cols <> n_rows THEN 'mismatch' ELSE 'ok' END AS status
     FROM matrix_cells c LEFT JOIN matrix_shapes s ON c.product_id = s.product_id
 )

@@ -21,7 +21,9 @@ def _for_targets(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, Data
     return matrix, neighbors.item_similarity(matrix, load_table(spark, data_dir, "target_items"))
 
 
-def _without_latest(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, DataFrame, DataFrame]:
+def _without_latest(
+    spark: SparkSession, data_dir: str
+) -> tuple[RatingMatrix, DataFrame, DataFrame]:
     """A matrix that lacks each user's latest rating, all its neighbours, and those ratings."""
     training, held_out = hold_out_latest(active_ratings(load_table(spark, data_dir, "ratings")))
     matrix = RatingMatrix.of(training)
@@ -29,7 +31,7 @@ def _without_latest(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, D
 
 
 def co_rating_dots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared users and dot product of each target with every item that it shares a user with."""
+    """Each target's shared users and dot product with every item that it shares a user with."""
     targets = load_table(spark, data_dir, "target_items")
     return neighbors.co_rating_dot(rating_matrix(spark, data_dir), targets)
 
@@ -41,7 +43,8 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target and non-rater, the 50 most similar items that the user rated."""
-    best = prediction.top_neighbors(prediction.evidence_for_non_raters(*_for_targets(spark, data_dir)))
+    evidence = prediction.evidence_for_non_raters(*_for_targets(spark, data_dir))
+    best = prediction.top_neighbors(evidence)
     return best.select("target_id", "user_id", "rank", "item_id", "sim", "centred")
 
 
@@ -67,7 +70,8 @@ def completed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's given and predicted ratings together."""
     matrix, similarities = _for_targets(spark, data_dir)
     predicted = prediction.predict_ratings(matrix, similarities)
-    return prediction.complete_item_row(matrix, load_table(spark, data_dir, "target_items"), predicted)
+    targets = load_table(spark, data_dir, "target_items")
+    return prediction.complete_item_row(matrix, targets, predicted)
 
 
 def all_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +94,8 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_count_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of several neighbourhood sizes, beside that of the item mean."""
-    return prediction.error_by_neighbor_count(*_without_latest(spark, data_dir), TUNED_NEIGHBOR_COUNTS)
+    matrix, similarities, held_out = _without_latest(spark, data_dir)
+    return prediction.error_by_neighbor_count(matrix, similarities, held_out, TUNED_NEIGHBOR_COUNTS)
 
 
 def strong_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

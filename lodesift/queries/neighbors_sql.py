@@ -45,7 +45,8 @@ ITEM_SIMILARITY = f"{_FOR_TARGETS} SELECT * FROM sims"
 
 TOP_NEIGHBORS = f"{_FOR_TARGETS} SELECT * FROM evidence WHERE rank <= 50"
 
-PREDICT_RATINGS = f"{_FOR_TARGETS} SELECT target_id, user_id, n_neighbors, prediction FROM predictions"
+PREDICT_RATINGS = f"""{_FOR_TARGETS}
+SELECT target_id, user_id, n_neighbors, prediction FROM predictions"""
 
 NON_RATER_RATINGS = f"""
 WITH {item_model(targets=MOST_RATED_ITEM)}
@@ -103,7 +104,8 @@ links AS MATERIALIZED (
     FROM together WHERE n_common >= 10
 ),
 scores AS (
-    SELECT 0 AS step, item_id, count(*) AS n_links, 1 / max(n_items) AS score FROM links GROUP BY item_id
+    SELECT 0 AS step, item_id, count(*) AS n_links, 1 / max(n_items) AS score
+    FROM links GROUP BY item_id
     UNION ALL
     SELECT step + 1, other_id, count(*), 0.15 / max(n_items) + 0.85 * sum(score * share)
     FROM scores JOIN links USING (item_id) WHERE step < 20 GROUP BY step, other_id

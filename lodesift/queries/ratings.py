@@ -69,4 +69,5 @@ def item_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The given and the centred ratings of the ``target_items``."""
-    return ratings.item_row(rating_matrix(spark, data_dir), load_table(spark, data_dir, "target_items"))
+    targets = load_table(spark, data_dir, "target_items")
+    return ratings.item_row(rating_matrix(spark, data_dir), targets)

@@ -58,6 +58,7 @@ SELECT node AS doc_id, component AS group_id, size AS group_size FROM components
 SIMILAR_BASKETS = f"""
 WITH {user_baskets()},
 sized AS (SELECT *, count(*) OVER (PARTITION BY basket_id) AS size FROM baskets)
-SELECT a.basket_id AS user_a, b.basket_id AS user_b, count(*) / (a.size + b.size - count(*)) AS jaccard
+SELECT a.basket_id AS user_a, b.basket_id AS user_b,
+    count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM sized a JOIN sized b USING (item_id) WHERE a.basket_id < b.basket_id
 GROUP BY user_a, user_b, a.size, b.size HAVING jaccard >= 0.5"""

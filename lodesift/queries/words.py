@@ -32,7 +32,8 @@ def crawl_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of the documents and of the crawl, added up."""
-    return words.merge_counts(document_word_count(spark, data_dir), crawl_word_count(spark, data_dir))
+    counts = document_word_count(spark, data_dir), crawl_word_count(spark, data_dir)
+    return words.merge_counts(*counts)
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word after "i feel" with its file, line and number within the line."""
-    return contexts.context_words(_crawl(spark, data_dir).select("file_path", "line_no", "line_text"))
+    lines = _crawl(spark, data_dir).select("file_path", "line_no", "line_text")
+    return contexts.context_words(lines)
 
 
 def context_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,7 @@ def context_word_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     A word is common there if it has at least 30 matches and a ten-thousandth of all matches.
     """
     lines = _crawl(spark, data_dir)
-    counts, totals = materialize_with(contexts.context_word_count(lines), n=F.zeroifnull(F.sum("n")))
+    n_matches = F.zeroifnull(F.sum("n"))
+    counts, totals = materialize_with(contexts.context_word_count(lines), n=n_matches)
     common = words.min_count_filter(counts, max(contexts.MIN_COUNT, totals["n"] / MAX_QUERY_WORDS))
     return nearest_words(fit_word_vectors(lines), common)

@@ -52,7 +52,7 @@ class Groups:
         return Groups.of(rows, self.keys, self.member)
 
     def pairs(self) -> DataFrame:
-        """The keys, then the other columns of two rows as ``*_a`` and ``*_b``, lower member first."""
+        """The keys, then two rows' other columns as ``*_a`` and ``*_b``, the lower member first."""
         rows, on = self.rows, list(self.keys)
         wanted = F.col(f"{self.member}_a") < F.col(f"{self.member}_b")
         if self.long is not None:

@@ -30,7 +30,8 @@ def skew_join(
     enough is still broadcast. ``how`` is inner, left, semi or anti.
     """
     renamed = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
-    equal = " AND ".join(f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in renamed.items())
+    tests = [f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in renamed.items()]
+    equal = " AND ".join(tests)
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
@@ -39,7 +40,9 @@ def with_suffix(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataF
     return rows.toDF(*[name if name in keep else name + suffix for name in rows.columns])
 
 
-def join_both_sides(pairs: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_both_sides(
+    pairs: DataFrame, details: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
     """Add the ``details`` of a pair's members ``<key>_a`` and ``<key>_b``, suffixed likewise."""
     for side in ("_a", "_b"):
         pairs = skew_join(pairs, with_suffix(details, side), key + side, how)
@@ -79,14 +82,17 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], cost: int =
         left = _salt(left, hot, on, own="_row", other="_column")
         right = _salt(right, hot, on, own="_column", other="_row")
         tile += ["_row", "_column"]
-    return spread(left, *tile).join(spread(right, *tile).hint("merge"), tile).drop("_row", "_column")
+    joined = spread(left, *tile).join(spread(right, *tile).hint("merge"), tile)
+    return joined.drop("_row", "_column")
 
 
 def _salt(rows: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row into one piece of its own side and copy it to every piece of the other."""
     own_pieces, other_pieces = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+    # A float sum can differ when a lost task is run again, and a row must keep its piece.
+    stable = [name for name, kind in rows.dtypes if name in on or kind not in ("float", "double")]
     return skew_join(rows, hot, on, "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), own_pieces).alias(own),
+        F.pmod(F.xxhash64(*stable), own_pieces).alias(own),
         every_piece(other_pieces).alias(other),
     )

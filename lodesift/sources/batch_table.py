@@ -72,6 +72,10 @@ class BatchTable:
             rows = skew_join(rows, like.select(*matching).distinct(), matching, "semi")
         return self._merge(rows, len(folders)).select(*like.columns)
 
+    def through(self, batch: int, like: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`before`, with ``batch`` itself included."""
+        return self.before(batch + 1, like, matching)
+
     def compact(self) -> None:
         """Store the merged table, after which readers no longer open the folders before it."""
         if (last := self.last_batch()) is not None:
@@ -99,4 +103,5 @@ class BatchTable:
         if not self.keys or n_folders == 1:
             return rows.drop(_BATCH)
         values = [name for name in rows.columns if name not in (*self.keys, _BATCH)]
-        return rows.groupBy(*self.keys).agg(*[F.max_by(name, _BATCH).alias(name) for name in values])
+        latest = [F.max_by(name, _BATCH).alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*latest)

@@ -13,14 +13,16 @@ from lodesift.sources.lines import number_lines, read_text_lines, source_file
 # Spark plans a scan from a list of its files, so a batch is what bounds that list.
 MAX_FILES_PER_BATCH = 200_000
 
+_REDUNDANT_SEPARATORS = r"(?<![:/])/(?:\.?/)+"
+
 
 class ListedFiles(NamedTuple):
     """What a set of manifest entries leads to."""
 
     lines: DataFrame
-    """``file_path``, ``line_text`` and ``times_listed``. A file is read once however often listed."""
+    """``file_path``, ``line_text`` and ``times_listed``. Each file is read once."""
     missing: DataFrame
-    """The ``file_path`` of every listed file that is absent or has no bytes."""
+    """The ``file_path`` of every listed file that is absent, empty or hidden from Spark."""
 
 
 def read_manifest(
@@ -49,9 +51,8 @@ def read_listed_files(entries: DataFrame) -> ListedFiles:
     object store. Other files in those folders are not opened.
     """
     spark = entries.sparkSession
-    listed = entries.groupBy(F.col("path").alias("file_path")).agg(
-        F.count("*").alias("times_listed")
-    )
+    plain = F.regexp_replace("path", _REDUNDANT_SEPARATORS, "/").alias("file_path")
+    listed = entries.groupBy(plain).agg(F.count("*").alias("times_listed"))
     bounded = listed.limit(MAX_FILES_PER_BATCH + 1).toArrow()
     if len(bounded) > MAX_FILES_PER_BATCH:
         raise ValueError(f"a batch may list {MAX_FILES_PER_BATCH} files; use more batches")

@@ -37,7 +37,7 @@ def read_text_lines(
 def stream_text_lines(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of files as they land in ``folder``, with the columns of :func:`read_text_lines`."""
+    """Like :func:`read_text_lines`, as a stream of the files that land in ``folder``."""
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

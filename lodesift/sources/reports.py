@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import joined
+from lodesift.sources.results import with_scope_folder
 
 # The layouts of report lines.
 COUNT_LINE = "%s\t%d"
@@ -22,8 +23,9 @@ def write_report(
     report: DataFrame, path: str, order: Sequence[str], scope: Sequence[str] = ()
 ) -> None:
     """Write the ``line`` column as part files that read in order, in one folder per scope."""
-    lines = report.orderBy(*scope, *order).select(*scope, "line")
-    lines.write.partitionBy(list(scope)).text(path)
+    foldered, folders = with_scope_folder(report, scope)
+    lines = foldered.orderBy(*folders, *order).select(*folders, "line")
+    lines.write.partitionBy(folders).text(path)
 
 
 def write_counts(counts: DataFrame, path: str, single_file: bool = True) -> None:

@@ -9,17 +9,31 @@ from datetime import UTC, datetime
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodesift.sources import filesystem
 
 Model = TypeVar("Model", bound=NamedTuple)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def with_scope_folder(rows: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows and their partition columns, for a subfolder ``scope=<values>`` per scope.
+
+    The folder's name is derived from the values, because not every text survives as a path.
+    """
+    if not scope:
+        return rows, []
+    values = [F.url_encode(F.col(name).cast("string")) for name in scope]
+    name = F.coalesce(F.nullif(F.concat_ws(",", *values), F.lit("")), F.lit("(empty)"))
+    return rows.withColumn("scope", name), ["scope"]
+
+
+def save_table(rows: DataFrame, path: str, scope: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored, so that it is not computed again."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
-    return stored.select(*rows.columns)
+    foldered, folders = with_scope_folder(rows, scope)
+    foldered.write.partitionBy(folders).parquet(path)
+    stored = rows.sparkSession.read.schema(foldered.schema).parquet(filesystem.escape_glob(path))
+    return stored.drop(*folders)
 
 
 def save_model(model: Model, folder: str) -> Model:
@@ -53,9 +67,9 @@ class Run:
         name = f"{kind}_{self.input_name}_{self.started:%Y%m%dT%H%M%S.%fZ}"
         return filesystem.join(self.folder, name)
 
-    def save(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, kind: str, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """Write one result as a table and return it as stored."""
-        return save_table(rows, self.path(kind), partition_by)
+        return save_table(rows, self.path(kind), scope)
 
 
 def write_results(run: Run, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

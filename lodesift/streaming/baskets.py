@@ -10,14 +10,13 @@ from lodesift.scale.groups import MAX_SET_ASIDE, add_shared_groups
 from lodesift.scale.joins import tile_size, tiled_join
 from lodesift.scale.scratch import materialize
 from lodesift.sources.baskets import parse_basket_items
-from lodesift.sources.batch_table import BatchTable
 from lodesift.streaming.sink import Maintained, start, table_in
 
 
 def track_candidate_support(
     lines: DataFrame, folder: str, candidates: DataFrame, interval: str | None = None
 ) -> Maintained:
-    """Keep ``supports``: per ``candidate_id``, how many basket lines have held all its ``items``."""
+    """Keep ``supports``: per ``candidate_id``, the basket lines that held all its ``items``."""
     supports = table_in(lines, folder, "supports", ["candidate_id"])
 
     def apply(batch: int, items: DataFrame) -> None:
@@ -37,48 +36,58 @@ def track_frequent_pairs(
     with enormous baskets, fewer than the minimum, are set aside: they cannot make a pair frequent
     on their own, so they are only asked about the pairs of the others.
     """
-    seen, admitted, aside = (table_in(ratings, folder, name) for name in ("seen", "admitted", "aside"))
-    counts = table_in(ratings, folder, "pairs", ["item_a", "item_b"])
-    frequent = table_in(ratings, folder, "frequent_pairs", ["item_a", "item_b"])
-
-    def admit(batch: int, rows: DataFrame) -> DataFrame:
-        arrived = distinct_interactions(rows)
-        new = seen.write(batch, _not_in(materialize(arrived), seen, batch))
-        ready = drop_rare_items(seen.before(batch + 1, new, matching=["item_id"]), min_support)
-        known = admitted.before(batch, new, matching=["item_id"])
-        return admitted.write(batch, ready.join(known, ready.columns, "anti"))
-
-    def apply(batch: int, rows: DataFrame) -> None:
-        fresh = admit(batch, rows)
-        earlier = admitted.before(batch, fresh, matching=["user_id"])
-        newly_aside = _set_aside(fresh.union(earlier), aside, batch, min_support - 1)
-        giants = aside.before(batch + 1, newly_aside)
-        if not (n_giants := giants.count()):
-            totals = counts.add(batch, _completed_pairs(fresh, earlier))
+    pairs = _PairTables(ratings, folder, min_support)
+    interactions = ratings.select("user_id", "item_id")
+    return start(interactions, folder, pairs.apply, pairs.frequent, interval, support=min_support)
+
+
+class _PairTables:
+    """The tables behind :func:`track_frequent_pairs`, and how a batch updates them."""
+
+    def __init__(self, stream: DataFrame, folder: str, min_support: int):
+        self.min_support = min_support
+        self.seen = table_in(stream, folder, "seen")
+        self.admitted = table_in(stream, folder, "admitted")
+        self.aside = table_in(stream, folder, "users_set_aside")
+        self.counts = table_in(stream, folder, "pair_counts", ["item_a", "item_b"])
+        self.frequent = table_in(stream, folder, "frequent_pairs", ["item_a", "item_b"])
+
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        fresh = self._admit(batch, materialize(distinct_interactions(rows)))
+        earlier = self.admitted.before(batch, fresh, matching=["user_id"])
+        newly_aside = self._set_aside(batch, fresh.union(earlier))
+        aside = F.broadcast(self.aside.through(batch, newly_aside))
+        if aside.isEmpty():
+            totals = self.counts.add(batch, _completed_pairs(fresh, earlier))
         else:
-            gained = _completed_pairs(fresh.join(F.broadcast(giants), "user_id", "anti"), earlier)
+            gained = _completed_pairs(fresh.join(aside, "user_id", "anti"), earlier)
             counted_before = earlier.join(F.broadcast(newly_aside), "user_id", "semi")
             taken_back = _completed_pairs(counted_before, earlier.limit(0), weight=-1)
-            touched = counts.add(batch, gained.union(taken_back))
-            hopeful = counts.before(batch + 1, touched).where(F.col("n") >= min_support - n_giants)
-            held = admitted.before(batch + 1, fresh).join(F.broadcast(giants), "user_id", "semi")
+            touched = self.counts.add(batch, gained.union(taken_back))
+            within_reach = F.col("n") >= self.min_support - aside.count()
+            hopeful = self.counts.through(batch, touched).where(within_reach)
+            held = self.admitted.through(batch, fresh).join(aside, "user_id", "semi")
             totals = add_shared_groups(hopeful, held.toDF("user_id", "item"), ["user_id"], "item")
-        frequent.write(batch, totals.where(F.col("n") >= min_support).withColumnRenamed("n", "support"))
-
-    return start(ratings.select("user_id", "item_id"), folder, apply, frequent, interval)
-
-
-def _not_in(rows: DataFrame, table: BatchTable, batch: int) -> DataFrame:
-    return rows.join(table.before(batch, rows, matching=["user_id"]), rows.columns, "anti")
-
-
-def _set_aside(baskets: DataFrame, aside: BatchTable, batch: int, places: int) -> DataFrame:
-    """Give the free places to the longest of the baskets that exceed a tile, and return their users."""
-    sizes = baskets.groupBy("user_id").count().where(F.col("count") > tile_size(baskets.sparkSession))
-    taken = aside.before(batch, sizes.select("user_id"))
-    waiting = sizes.join(taken, "user_id", "anti").orderBy(F.desc("count"), "user_id")
-    free = min(places, MAX_SET_ASIDE) - taken.count()
-    return aside.write(batch, waiting.limit(free).select("user_id"))
+        frequent = totals.where(F.col("n") >= self.min_support)
+        self.frequent.write(batch, frequent.withColumnRenamed("n", "support"))
+
+    def _admit(self, batch: int, arrived: DataFrame) -> DataFrame:
+        """The interactions that take part from this batch on, whether new or kept waiting."""
+        repeats = self.seen.before(batch, arrived, matching=["user_id"])
+        new = self.seen.write(batch, arrived.join(repeats, arrived.columns, "anti"))
+        of_same_items = self.seen.through(batch, new, matching=["item_id"])
+        ready = drop_rare_items(of_same_items, self.min_support)
+        known = self.admitted.before(batch, new, matching=["item_id"])
+        return self.admitted.write(batch, ready.join(known, ready.columns, "anti"))
+
+    def _set_aside(self, batch: int, baskets: DataFrame) -> DataFrame:
+        """Give the free places to the users whose baskets exceed a tile the most."""
+        sizes = baskets.groupBy("user_id").count()
+        long = sizes.where(F.col("count") > tile_size(baskets.sparkSession))
+        taken = self.aside.before(batch, sizes.select("user_id"))
+        waiting = long.join(taken, "user_id", "anti").orderBy(F.desc("count"), "user_id")
+        free = min(self.min_support - 1, MAX_SET_ASIDE) - taken.count()
+        return self.aside.write(batch, waiting.limit(free).select("user_id"))
 
 
 def _completed_pairs(fresh: DataFrame, earlier: DataFrame, weight: int = 1) -> DataFrame:

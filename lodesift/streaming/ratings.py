@@ -16,10 +16,13 @@ SECONDS_PER_WEEK = 604_800
 
 
 def _parse_batch(lines: DataFrame) -> DataFrame:
+    """Lines straight from text files are numbered. Rows of a table of lines keep their numbers."""
+    if "line_no" in lines.columns:
+        return parse_once(lines)
     return with_line_numbers(parse_once(with_read_order(lines)))
 
 
-def ingest_rating_files(lines: DataFrame, folder: str, interval: str | None = None) -> Maintained:
+def ingest_rating_lines(lines: DataFrame, folder: str, interval: str | None = None) -> Maintained:
     """Append each valid rating to ``ratings`` once, and each rejected line to ``quarantine``.
 
     The table itself is the memory of what has been seen, so a repeat is dropped however late it
@@ -43,7 +46,9 @@ def keep_latest_ratings(ratings: DataFrame, folder: str, interval: str | None =
     return upsert(latest, folder, "latest", PAIR, interval)
 
 
-def track_item_statistics(ratings: DataFrame, folder: str, interval: str | None = None) -> Maintained:
+def track_item_statistics(
+    ratings: DataFrame, folder: str, interval: str | None = None
+) -> Maintained:
     """Keep ``statistics``: each item's count, mean and norm over its users' latest ratings.
 
     A revision has to take back the rating that it replaces. Doing so in running float sums would
@@ -57,13 +62,15 @@ def track_item_statistics(ratings: DataFrame, folder: str, interval: str | None
         changes = upsert_ratings(rows, latest, batch)
         moves = changes.selectExpr("item_id", "stack(2, rating, 1L, replaced, -1L) AS (rating, n)")
         touched = counts.add(batch, moves.dropna())
-        histograms = counts.before(batch + 1, touched, matching=["item_id"])
+        histograms = counts.through(batch, touched, matching=["item_id"])
         statistics.write(batch, item_statistics_from_counts(histograms))
 
     return start(ratings.select(*PAIR, "rating", "ts"), folder, apply, statistics, interval)
 
 
-def track_weekly_ratings(ratings: DataFrame, folder: str, interval: str | None = None) -> Maintained:
+def track_weekly_ratings(
+    ratings: DataFrame, folder: str, interval: str | None = None
+) -> Maintained:
     """Keep ``weeks``: the count and mean of ratings per category and ``week_start`` of their time.
 
     ``n_late`` counts the ratings that were loaded more than a week after they were given.
@@ -82,15 +89,15 @@ def track_weekly_ratings(ratings: DataFrame, folder: str, interval: str | None =
     return upsert(weeks, folder, "weeks", ["category", "week_start"], interval)
 
 
-def score_rating_files(
+def score_rating_lines(
     lines: DataFrame, folder: str, model: ItemModel, interval: str | None = None
 ) -> Maintained:
-    """Append to ``scores`` every valid line that a saved model can predict, with its ``prediction``."""
+    """Append to ``scores`` each valid line for which a saved model has a ``prediction``."""
     scores = table_in(lines, folder, "scores")
 
     def apply(batch: int, rows: DataFrame) -> None:
         valid = _parse_batch(rows).where(F.col("status") == VALID)
-        requests = valid.select("file_path", "line_no", *PAIR, "rating")
+        requests = valid.drop("line_text", "status", "ts")
         predicted = predict_requests(model.matrix, model.neighbors, requests)
         scores.write(batch, predicted.where("prediction IS NOT NULL"))
 

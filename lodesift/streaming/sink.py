@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lodesift.scale.scratch import scratch_scope
 from lodesift.sources import filesystem
 from lodesift.sources.batch_table import BatchTable
+from lodesift.sources.steps import Steps
 
 
 class Maintained(NamedTuple):
@@ -34,13 +35,17 @@ def start(
     apply: Callable[[int, DataFrame], object],
     result: BatchTable,
     interval: str | None,
+    **settings: object,
 ) -> Maintained:
     """Call ``apply(batch number, new or changed rows)`` for each micro-batch.
 
     ``apply`` must write ``result`` last. Spark replays the batch that was under way at a stop, and
     batch tables skip what they already hold. With an ``interval`` such as "1 minute" the query runs
-    until it is stopped; without, it ends after the input that is there.
+    until it is stopped; without, it ends after the input that is there. A folder can only be
+    resumed with the ``settings`` that it was begun with.
     """
+    if settings:
+        Steps(stream.sparkSession, folder).require_settings(**settings)
 
     def handle(rows: DataFrame, batch: int) -> None:
         if result.last_batch() == batch:
@@ -62,8 +67,13 @@ def start(
 
 
 def upsert(
-    stream: DataFrame, folder: str, name: str, keys: Sequence[str], interval: str | None
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    keys: Sequence[str],
+    interval: str | None,
+    **settings: object,
 ) -> Maintained:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the changed keys."""
     table = table_in(stream, folder, name, keys)
-    return start(stream, folder, table.write, table, interval)
+    return start(stream, folder, table.write, table, interval, **settings)

@@ -13,7 +13,8 @@ def count_context_words(
     lines: DataFrame, folder: str, phrase: str = PHRASE, interval: str | None = None
 ) -> Maintained:
     """Keep ``counts`` of every ``word`` after the phrase. Readers apply their own threshold."""
-    return upsert(context_word_count(lines, phrase), folder, "counts", ["word"], interval)
+    counts = context_word_count(lines, phrase)
+    return upsert(counts, folder, "counts", ["word"], interval, phrase=phrase)
 
 
 def match_arriving_documents(
@@ -35,4 +36,4 @@ def match_arriving_documents(
         pairs.write(batch, marked.select(collection, "doc_a", "doc_b", "jaccard").dropna())
 
     members = documents.select("collection_id", "doc_id", "text").dropna()
-    return start(members, folder, apply, pairs, interval)
+    return start(members, folder, apply, pairs, interval, threshold=threshold)

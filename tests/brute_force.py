@@ -34,7 +34,8 @@ def shingles(text: str | None, length: int = 5) -> set[str]:
 def jaccard_pairs(sets: Mapping[int, set], threshold: float) -> dict[tuple[int, int], float]:
     """Every two non-empty sets that are at least that similar."""
     filled = sorted(key for key in sets if sets[key])
-    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(filled, 2)}
+    pairs = combinations(filled, 2)
+    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
     return {pair: score for pair, score in scores.items() if score >= threshold}
 
 

@@ -57,7 +57,7 @@ def only(folder: Path, pattern: str) -> Path:
 
 def report_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def final_plan(frame: DataFrame) -> str:

@@ -1,6 +1,6 @@
 """A made-up rating matrix whose results can be worked out by hand.
 
-Every item has the mean 3, but for the one that all rate alike. A and B are the neighbours of T; C is
+Every item has the mean 3, but for the one that all rate alike. A and B are T's neighbours; C is
 its opposite, and D shares one user with it. Only u4 has rated two neighbours but not T.
 """
 

@@ -16,6 +16,7 @@ from tests.comparison import connect
 from tests.helpers import rows, table
 
 TWO_EACH = Activity(min_item_users=2, min_user_items=2)
+PAIRS = "user_id string, item_id string"
 SQUARE = [("p", "x"), ("p", "y"), ("q", "x"), ("q", "y")]
 CHAIN = [(f"u{n}", f"i{n + step}") for n in range(5) for step in (0, 1)]
 
@@ -23,7 +24,7 @@ CHAIN = [(f"u{n}", f"i{n + step}") for n in range(5) for step in (0, 1)]
 @pytest.fixture
 def pairs(spark):
     odd = [(None, "x"), ("p", None), ("u0", "i0")]
-    return distinct_interactions(table(spark, "user_id string, item_id string", SQUARE + CHAIN + odd))
+    return distinct_interactions(table(spark, PAIRS, SQUARE + CHAIN + odd))
 
 
 def test_each_filter_runs_once(pairs):
@@ -37,7 +38,8 @@ def test_the_core_unravels_a_chain_to_its_end(pairs):
 def test_the_funnel_counts_zero_where_nothing_is_left(spark):
     ratings = [("full", *pair) for pair in [*SQUARE, ("p", "rare"), ("idle", "x")]]
     schema = "category string, user_id string, item_id string"
-    funnel = activity_funnel(table(spark, schema, [*ratings, ("void", None, "x")]), "category", TWO_EACH)
+    stored = table(spark, schema, [*ratings, ("void", None, "x")])
+    funnel = activity_funnel(stored, "category", TWO_EACH)
     assert rows(funnel) == [("full", 6, 6, 1, 5, 1, 4, 2, 2), ("void", 1, 0, 0, 0, 0, 0, 0, 0)]
 
 

@@ -16,7 +16,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     hub = [(300, leaf) for leaf in range(200, 260)]
     edges = [*pairwise(chain), *hub, (400, 400), (401, 402), (402, 401), (401, 402)]
     nodes = sorted({node for edge in edges for node in edge} | {999})
-    found = label_components(table(spark, "n long", zip(nodes)), table(spark, "a long, b long", edges))
+    links = table(spark, "a long, b long", edges)
+    found = label_components(table(spark, "n long", zip(nodes)), links)
     assert rows(found) == brute_force.components(nodes, edges)
 
 

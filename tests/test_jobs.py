@@ -78,17 +78,19 @@ def test_a_strict_load_fails_but_leaves_the_quarantine_and_earlier_runs(spark, t
 
 
 def test_rerunning_one_category_leaves_all_earlier_files_untouched(spark, tmp_path):
-    history = [(c, user, item) for c in ("007", "toys") for user in "pq" for item in "ab"]
-    stored = table(spark, "category string, user_id string, item_id string", [*history, ("idle", "p", "a")])
+    history = [(c, user, item) for c in ("", "007", "é/=", "toys") for user in "pq" for item in "ab"]
+    history.append(("idle", "p", "a"))
+    stored = table(spark, "category string, user_id string, item_id string", history)
     options = {"mining": itemsets.Mining(min_support=2, max_size=2), "activity": EVERYONE}
     mined = itemsets.mine_categories(stored, str(tmp_path), **options)
-    assert rows(mined.itemsets.where("k = 2"), "category") == [("007",), ("toys",)]
-    assert report_lines(only(tmp_path, "report_*/category=idle")) == ["1-set count: 0", "2-set count: 0"]
+    assert rows(mined.itemsets.where("k = 2"), "category") == [("",), ("007",), ("toys",), ("é/=",)]
+    idle_report = report_lines(only(tmp_path, "report_*/scope=idle"))
+    assert idle_report == ["1-set count: 0", "2-set count: 0"]
 
     before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
     itemsets.mine_categories(stored, str(tmp_path), ["toys"], **options)
     assert all(path.stat().st_mtime_ns == time for path, time in before.items())
-    assert [len(list(tmp_path.glob(f"report_*/category={c}"))) for c in ("007", "toys")] == [1, 2]
+    assert [len(list(tmp_path.glob(f"report_*/scope={c}"))) for c in ("007", "toys")] == [1, 2]
 
 
 def test_mining_all_sizes_resumes_without_the_baskets(spark, tmp_path):
@@ -139,5 +141,6 @@ def test_a_target_row_is_saved_with_its_scores_and_report(spark, tmp_path):
     *given, predicted = report_lines(only(tmp_path, "report_*"))
     assert given == ["u1 - 5.0", "u2 - 3.0", "u3 - 1.0"]
     assert float(predicted.removeprefix("u4 - ")) == pytest.approx(PREDICTION_FOR_U4)
-    counts = [saved(spark, tmp_path, f"{kind}_*").count() for kind in ("scores", "predictions", "row")]
+    kinds = ("scores", "predictions", "row")
+    counts = [saved(spark, tmp_path, f"{kind}_*").count() for kind in kinds]
     assert counts == [3, 1, 4]

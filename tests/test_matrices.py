@@ -45,11 +45,13 @@ def test_both_products_equal_numpy_across_tiles_and_blocks(spark, small_tiles):
 
 def test_dirty_cells_are_ignored_and_invalid_products_reported(spark, tmp_path):
     far = 3_999_999_999
-    good = [("m", far, 0, 1.0), ("m", far, 0, 1.0), ("m", far, 1, -1.0), ("n", 0, 5, 1.0), ("n", 1, 5, 2.0)]
-    dirty = [("m", 0, 0, 0.0), ("m", 1, 0, math.nan), (None, 0, 1, 1.0), ("m", -1, 0, 1.0), ("n", 0, 6, 1.0)]
-    cells = table(spark, CELLS, [(product, *cell) for product in (1, 2, 3, 4) for cell in good + dirty])
+    given = [("m", far, 0, 1.0), ("m", far, 0, 1.0), ("m", far, 1, -1.0)]
+    given += [("n", 0, 5, 1.0), ("n", 1, 5, 2.0), ("m", 0, 0, 0.0)]
+    given += [("m", 1, 0, math.nan), (None, 0, 1, 1.0), ("m", -1, 0, 1.0), ("n", 0, 6, 1.0)]
+    cells = table(spark, CELLS, [(product, *cell) for product in (1, 2, 3, 4) for cell in given])
     shapes = table(spark, SHAPES, [(1, far + 1, 2, 2, 6), (2, 9, 2, 3, 6), (3, None, 2, 2, 6)])
-    assert rows(multiply_sparse(cells, shapes, Run.start(str(tmp_path), "cells"))) == [(1, far, 5, 0.0)]
+    product = multiply_sparse(cells, shapes, Run.start(str(tmp_path), "cells"))
+    assert rows(product) == [(1, far, 5, 0.0)]
     invalid = spark.read.parquet(str(only(tmp_path, "invalid_*")))
     assert keyed(invalid, "product_id", "status") == {2: "mismatch", 3: "bad_shape", 4: "no_shape"}
     audit = rows(matrices.audit_operands(cells, shapes))
@@ -58,7 +60,8 @@ def test_dirty_cells_are_ignored_and_invalid_products_reported(spark, tmp_path):
 
 def test_a_dense_product_keeps_the_zeros_of_rows_and_columns_with_entries(spark, tmp_path):
     given = [(1, "m", 0, [1.0, None, 9.0]), (1, "m", 1, None), (1, "n", 1, [math.nan, 2.0])]
-    operands = table(spark, "product_id long, matrix_label string, i long, row_values array<double>", given)
+    schema = "product_id long, matrix_label string, i long, row_values array<double>"
+    operands = table(spark, schema, given)
     shapes = table(spark, SHAPES, [(1, 2, 2, 2, 2)])
     product = multiply_dense(operands, shapes, Run.start(str(tmp_path), "rows"))
     assert keyed(product, "i", "j", "value") == {(0, 0): 0.0, (0, 1): 0.0, (1, 1): 0.0}
@@ -88,7 +91,6 @@ def test_spectral_norms_are_within_one_percent(spark, max_entries_per_task):
 
 def test_singular_values_and_vectors_match_a_full_decomposition(spark):
     matrix = sparse(3, 200, 150, 0.15)
-    many_files = {"spark.sql.files.maxRecordsPerFile": "4", "spark.sql.files.maxPartitionBytes": "4m"}
     cells = table(spark, COORDINATES, coordinates(matrix))
     svd = truncated_svd(cells, rank=3)
     assert svd.values == pytest.approx(np.linalg.svd(matrix)[1][:3], rel=0.01)
@@ -96,6 +98,12 @@ def test_singular_values_and_vectors_match_a_full_decomposition(spark):
     np.testing.assert_allclose(u.T @ matrix @ v, np.diag(svd.values), atol=1e-8)
     np.testing.assert_allclose([u.T @ u, v.T @ v], [np.eye(3)] * 2, atol=1e-8)
 
+
+def test_a_basis_in_many_partitions_is_reduced_as_a_tree(spark):
+    many_files = {
+        "spark.sql.files.maxRecordsPerFile": "4",
+        "spark.sql.files.maxPartitionBytes": "4m",
+    }
     with settings(spark, many_files):
         wide = truncated_svd(table(spark, COORDINATES, coordinates(np.ones((1, 144)))), rank=1)
     assert wide.values == pytest.approx([12.0])
@@ -110,4 +118,5 @@ def test_singular_values_and_vectors_match_a_full_decomposition(spark):
     ],
 )
 def test_singular_values_beyond_the_rank_are_zero(spark, cells, values):
-    assert truncated_svd(table(spark, COORDINATES, cells), 4).values == pytest.approx(values, rel=1e-4)
+    svd = truncated_svd(table(spark, COORDINATES, cells), rank=4)
+    assert svd.values == pytest.approx(values, rel=1e-4)

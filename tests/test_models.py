@@ -23,7 +23,7 @@ def two_camps(n_users=60, n_items=12, density=0.7):
     """Even users like even items and odd users odd ones, with some noise."""
     rng = random.Random(0)
     return [
-        (f"u{user}", f"i{item}", (4.5 if (user + item) % 2 == 0 else 1.5) + rng.uniform(-0.5, 0.5), 1)
+        (f"u{user}", f"i{item}", (1.5 if (user + item) % 2 else 4.5) + rng.uniform(-0.5, 0.5), 1)
         for user in range(n_users)
         for item in range(n_items)
         if rng.random() < density
@@ -32,19 +32,28 @@ def two_camps(n_users=60, n_items=12, density=0.7):
 
 def held_out_split(data_dir):
     with connect(data_dir) as database:
-        return [database.sql(f"WITH {HELD_OUT_SPLIT} FROM {name}").df() for name in ("training", "held_out")]
+        names = ("training", "held_out")
+        return [database.sql(f"WITH {HELD_OUT_SPLIT} FROM {name}").df() for name in names]
 
 
 def test_biases_equal_the_direct_ridge_solution(spark):
     history = [*two_camps(25, 8, 0.4), ("loner", "own", 9.0, 1), ("i0", "u0", 0.0, 1)]
-    ids = sorted({(kind, row[place]) for row in history for place, kind in enumerate(("user", "item"))})
-    design = np.array([[key in (("user", u), ("item", i)) for key in ids] for u, i, _, _ in history], float)
+    involved = [{("user", user), ("item", item)} for user, item, _, _ in history]
+    ids = sorted(set().union(*involved))
+    design = np.array([[key in both for key in ids] for both in involved], float)
     stars = np.array([row[2] for row in history])
-    biases = np.linalg.solve(design.T @ design + 5 * np.eye(len(ids)), design.T @ (stars - stars.mean()))
+    normal = design.T @ design + 5 * np.eye(len(ids))
+    biases = np.linalg.solve(normal, design.T @ (stars - stars.mean()))
     found = keyed(fit_biases(table(spark, RATINGS, history)).baselines(), "kind", "id", "baseline")
     assert found == pytest.approx(dict(zip(ids, stars.mean() + biases)), abs=1e-8, rel=0)
 
 
+def test_a_wild_rating_does_not_keep_the_biases_from_converging(spark):
+    model = fit_biases(table(spark, RATINGS, [("p", "a", 7e300, 1), ("q", "b", -7e300, 1)]))
+    expected = {"p": 1e300, "a": 1e300, "q": -1e300, "b": -1e300}
+    assert keyed(model.biases, "id", "bias") == pytest.approx(expected)
+
+
 def test_neighbour_weights_equal_the_direct_ridge_solution(spark):
     matrix = RatingMatrix.of(table(spark, RATINGS, two_camps()))
     centred = matrix.cells.toPandas().pivot(index="user_id", columns="item_id", values="centred")
@@ -53,7 +62,8 @@ def test_neighbour_weights_equal_the_direct_ridge_solution(spark):
     for target, weights in found.groupby("target_id"):
         raters = centred.dropna(subset=target).fillna(0)
         x, y = raters[weights["item_id"]].to_numpy(), raters[target].to_numpy()
-        assert list(weights["weight"]) == pytest.approx(np.linalg.solve(x.T @ x + 10 * np.eye(3), x.T @ y))
+        expected = np.linalg.solve(x.T @ x + 10 * np.eye(3), x.T @ y)
+        assert list(weights["weight"]) == pytest.approx(expected)
 
 
 def test_factors_beat_the_item_mean_on_held_out_ratings(spark, data_dir, tmp_path):
@@ -87,7 +97,7 @@ def test_models_of_no_ratings_are_empty(spark):
 
 def test_next_items_beat_popular_items_on_held_out_pairs(spark, data_dir, tmp_path):
     ratings = spark.read.parquet(f"{data_dir}/ratings.parquet")
-    lists = train_next_item_model(ratings, str(tmp_path)).toPandas().sort_values(["user_id", "rank"])
+    lists = train_next_item_model(ratings, str(tmp_path)).orderBy("user_id", "rank").toPandas()
     training, held_out = held_out_split(data_dir)
     assert list(lists.groupby("user_id")["item_id"].nunique()) == [10] * len(held_out)
     assert lists.merge(training).empty
@@ -101,7 +111,8 @@ def test_next_items_beat_popular_items_on_held_out_pairs(spark, data_dir, tmp_pa
     )
     n, hits = len(held_out), len(lists.merge(held_out))
     assert hits > 2 * popular_hits
-    assert rows(spark.read.parquet(str(tmp_path / "evaluation"))) == [(n, hits / n, popular_hits / n)]
+    reported = rows(spark.read.parquet(str(tmp_path / "evaluation")))
+    assert reported == [(n, hits / n, popular_hits / n)]
 
 
 def test_short_lists_are_filled_with_popular_items(spark):
@@ -120,7 +131,7 @@ def test_words_used_alike_become_neighbours(spark):
         "please paint {} walls there": ["red", "blue", "green"],
         "three hungry {} ran off": ["cats", "dogs", "goats"],
     }
-    texts = [(frame.format(rng.choice(words)),) for frame, words in kinds.items() for _ in range(90)]
+    texts = [(frame.format(rng.choice(kinds[frame])),) for frame in kinds for _ in range(90)]
     vectors = fit_word_vectors(table(spark, "line_text string", [*texts, ("",)]), size=12)
     asked = table(spark, "word string", [("sad",), ("blue",), ("unheard",)])
     assert rows(nearest_words(vectors, asked, limit=2), "word", "neighbor") == [

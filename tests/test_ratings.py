@@ -34,7 +34,8 @@ def matrix(spark):
 
 @pytest.fixture(scope="module")
 def similarities(spark, matrix):
-    return materialize(neighbors.item_similarity(matrix, targets(spark, "T", "T", "flat", "?", None)))
+    asked = targets(spark, "T", "T", "flat", "unknown", None)
+    return materialize(neighbors.item_similarity(matrix, asked))
 
 
 def test_the_latest_usable_rating_wins_and_the_higher_on_a_tie(spark):
@@ -59,7 +60,8 @@ def test_neighbours_are_positive_and_share_two_users(similarities):
 def test_the_whole_model_agrees_with_asking_for_every_target(matrix, small_tiles):
     asked = neighbors.item_similarity(matrix, matrix.items).where("target_id != item_id")
     columns = ("target_id", "item_id", "n_common", "sim")
-    assert keyed(neighbors.all_similarities(matrix), *columns) == pytest.approx(keyed(asked, *columns))
+    whole = neighbors.all_similarities(matrix)
+    assert keyed(whole, *columns) == pytest.approx(keyed(asked, *columns))
 
 
 def test_a_row_is_completed_for_users_with_two_neighbours(spark, matrix, similarities):
@@ -80,7 +82,8 @@ def test_requests_without_evidence_or_already_rated_get_null(spark, matrix, simi
 @pytest.mark.parametrize("max_broadcast", [0, 1000], ids=["shuffled", "broadcast"])
 def test_recommendations_leave_out_rated_items(matrix, small_tiles, monkeypatch, max_broadcast):
     monkeypatch.setattr(links, "MAX_BROADCAST_LINKS", max_broadcast)
-    found = prediction.recommend(matrix, neighbors.nearest_items(neighbors.all_similarities(matrix)))
+    nearest = neighbors.nearest_items(neighbors.all_similarities(matrix))
+    found = prediction.recommend(matrix, nearest)
     assert keyed(found) == pytest.approx({("u4", 1, "T"): PREDICTION_FOR_U4, ("u2", 1, "B"): 3.0})
 
 

@@ -1,4 +1,4 @@
-"""The building blocks for skew: same rows as the plain way, and plans that really split hot keys."""
+"""The building blocks for skew: the same rows as the plain way, and plans that split hot keys."""
 
 import random
 from collections import defaultdict
@@ -71,7 +71,7 @@ def test_tiled_join_spreads_a_hot_key_and_keeps_every_row(spark, small_tiles):
 
 
 def test_tiles_give_each_pair_once(groups, weights):
-    expected = [(g, *pair) for g, group in weights.items() for pair in combinations(sorted(group), 2)]
+    expected = [(g, *pair) for g in weights for pair in combinations(sorted(weights[g]), 2)]
     assert groups.long is not None
     assert rows(groups.pairs(), "g", "m_a", "m_b") == sorted(expected)
 
@@ -95,13 +95,14 @@ def test_an_enormous_group_does_not_list_its_pairs(spark):
 
 def test_holders_are_found_in_short_and_long_groups(spark, groups, weights):
     wanted = [(a, b) for a, b in combinations(range(40), 2) if (a + b) % 5 == 0]
-    expected = [(g, a, b) for g, group in weights.items() for a, b in wanted if {a, b} <= set(group)]
+    expected = [(g, a, b) for g in weights for a, b in wanted if {a, b} <= weights[g].keys()]
     found = groups.holders(table(spark, "m_a long, m_b long", wanted))
     assert rows(found, "g", "m_a", "m_b") == sorted(expected)
 
 
 def test_top_per_group_cuts_groups_before_the_shuffle(spark):
-    best = top_per_group(spark.range(1000).selectExpr("id % 2 AS g", "id"), ["g"], [F.desc("id")], 2)
+    numbers = spark.range(1000).selectExpr("id % 2 AS g", "id")
+    best = top_per_group(numbers, ["g"], [F.desc("id")], 2)
     assert rows(best) == [(0, 996, 2), (0, 998, 1), (1, 997, 2), (1, 999, 1)]
     assert "row_number(), 2, Partial" in final_plan(best)
 

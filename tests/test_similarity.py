@@ -31,7 +31,7 @@ def made_up_texts() -> list[str | None]:
             for _ in range(1 + n_words // 25):
                 words[rng.randrange(n_words)] += rng.choice("xyz")
     template = " ".join(word() for _ in range(30))
-    texts += [f"{template} {number}" for number in range(15)] + [template[:cut] for cut in (90, 110)]
+    texts += [f"{template} {number}" for number in range(15)] + [template[:90], template[:110]]
     tiny = ["abcdefgh", "abcdefghi", "abcde", "abcde", "aaaaaa", "aaaaaaaaa", "abcd", "abcd"]
     return [*texts, texts[30], texts[30], texts[31], *tiny, "ABCDE", "a\nb\u0301 c", "", None]
 
@@ -43,7 +43,8 @@ COLLECTIONS = [None if number % 11 == 0 else number // 45 for number in SETS]
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    return table(spark, "doc_id long, collection_id long, text string", zip(SETS, COLLECTIONS, TEXTS))
+    schema = "doc_id long, collection_id long, text string"
+    return table(spark, schema, zip(SETS, COLLECTIONS, TEXTS))
 
 
 def test_shingles_are_the_substrings_by_code_point(corpus):
@@ -84,7 +85,8 @@ def test_collections_are_compared_in_full_with_close_estimates(corpus, small_til
 def test_longer_signatures_stay_within_their_error_bound(corpus):
     measured = rows(documents.minhash_accuracy(corpus))
     filled = [n for n in SETS if SETS[n] and COLLECTIONS[n] is not None]
-    pairs = [(SETS[a], SETS[b]) for a, b in combinations(filled, 2) if COLLECTIONS[a] == COLLECTIONS[b]]
+    together = [(a, b) for a, b in combinations(filled, 2) if COLLECTIONS[a] == COLLECTIONS[b]]
+    pairs = [(SETS[a], SETS[b]) for a, b in together]
     assert sum(row[2] for row in measured) == 3 * len(pairs)
     for n_hashes, band, n_pairs, mean_jaccard, rmse in measured:
         inside = [(a, b) for a, b in pairs if min(10 * len(a & b) // len(a | b), 9) == band]

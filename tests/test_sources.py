@@ -38,7 +38,8 @@ def test_rating_lines_get_a_status_and_typed_fields(spark, tmp_path):
 
 def test_numbers_can_be_left_unchecked(spark, tmp_path):
     path = write_lines(tmp_path / "r.csv", ["u,b,five,", "u,b,4,1,extra"])
-    assert keyed(read_ratings(spark, path, False), "line_no", "status") == {1: "valid", 2: "field_count"}
+    parsed = read_ratings(spark, path, check_numbers=False)
+    assert keyed(parsed, "line_no", "status") == {1: "valid", 2: "field_count"}
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -66,19 +66,24 @@ def run_on_rows(spark, tmp_path, run):
             table(spark, schema, records).coalesce(1).write.parquet(landing, mode="append")
 
         landing = str(tmp_path / "landing")
-        return run(job, lambda: spark.readStream.schema(schema).parquet(landing), land, arrivals, **options)
+        stream = partial(spark.readStream.schema(schema).parquet, landing)
+        return run(job, stream, land, arrivals, **options)
 
     return feed
 
 
 def test_context_counts_add_up_over_files(run_on_files):
     arrivals = [["i feel good", "i feel sad"], ["I feel good"], ["i feel good i feel new"]]
-    assert keyed(run_on_files(text.count_context_words, arrivals)) == {"good": 3, "sad": 1, "new": 1}
+    counts = run_on_files(text.count_context_words, arrivals)
+    assert keyed(counts) == {"good": 3, "sad": 1, "new": 1}
 
 
 def test_ingest_drops_late_repeats_and_quarantines_bad_lines_once(spark, tmp_path, run_on_files):
-    arrivals = [["u,a,4,1", "u,a,4.0,1", "u,b,0,1"], [" u,a,04,01", "broken", "u,a,4,2", "u,b,-0,1"]]
-    assert rows(run_on_files(ratings.ingest_rating_files, arrivals)) == [
+    arrivals = [
+        ["u,a,4,1", "u,a,4.0,1", "u,b,0,1"],
+        [" u,a,04,01", "broken", "u,a,4,2", "u,b,-0,1"],
+    ]
+    assert rows(run_on_files(ratings.ingest_rating_lines, arrivals)) == [
         ("u", "a", 4.0, 1),
         ("u", "a", 4.0, 2),
         ("u", "b", 0.0, 1),
@@ -133,14 +138,16 @@ def test_bundle_supports_add_up_over_batches(spark, run_on_rows):
     bundles = table(spark, "candidate_id long, items array<string>", watched)
     job = partial(baskets.track_candidate_support, candidates=bundles)
     arrivals = [[(1, "b, a"), (2, "c")], [(3, "a,b,a"), (4, "")]]
-    assert keyed(run_on_rows(job, "basket_id long, line_text string", arrivals)) == {1: 2, 2: 2, 3: 1}
+    supports = run_on_rows(job, "basket_id long, line_text string", arrivals)
+    assert keyed(supports) == {1: 2, 2: 2, 3: 1}
 
 
 def test_arriving_lines_are_scored_by_the_saved_model(spark, tmp_path, run_on_files):
-    model = build_item_model(table(spark, RATINGS, STARS), str(tmp_path / "m"), Activity(2, 0), None)
+    history = table(spark, RATINGS, STARS)
+    model = build_item_model(history, str(tmp_path / "model"), Activity(2, 0), n_neighbors=None)
     arrivals = [["u1,T,1,9", "u4,T,2,9"], ["broken", "u5,T,3,9", "u4,T,2,9"]]
-    found = run_on_files(partial(ratings.score_rating_files, model=model), arrivals)
-    assert rows(found) == [
+    found = run_on_files(partial(ratings.score_rating_lines, model=model), arrivals)
+    assert rows(found, "file_path", "line_no", "user_id", "item_id", "rating", "prediction") == [
         (f"file:{tmp_path}/landing/{n}.gz", 2 + n, "u4", "T", 2.0, pytest.approx(PREDICTION_FOR_U4))
         for n in (0, 1)
     ]

@@ -38,7 +38,8 @@ def lines_of(spark, texts):
 def test_words_keep_punctuation_and_split_at_ascii_white_space_only(spark):
     texts = [(1, "Rain, rain\v\tRAIN\r\nÉté"), (2, "rain\u00a0rain  rain"), (3, None), (4, " \f ")]
     documents = table(spark, "doc_id long, text string", texts)
-    assert keyed(words.word_count(documents)) == {"rain,": 1, "rain": 3, "été": 1, "rain\u00a0rain": 1}
+    expected = {"rain,": 1, "rain": 3, "été": 1, "rain rain": 1}
+    assert keyed(words.word_count(documents)) == expected
     assert keyed(words.term_counts(documents))[1, "rain"] == 2
 
 
@@ -111,7 +112,8 @@ def test_records_give_their_body_words_a_host_and_a_date(spark, lines_per_block)
             *["filler"] * 9,
             "i feel far",
         ],
-        ["WARC/1.0", "WARC-Date: 2024-02-30T00:00:00Z", "", "WARC-Target-URI: x://late", "i feel lost"],
+        ["WARC/1.0", "WARC-Date: 2024-02-30T00:00:00Z", ""],
+        ["WARC-Target-URI: http://in-the-body.example", "i feel lost"],
         ["WARC/1.0", "WARC-Target-URI: http://four.example", "i feel bodiless"],
     ]
     texts = [text for record in records for text in record]
@@ -127,7 +129,8 @@ def test_records_give_their_body_words_a_host_and_a_date(spark, lines_per_block)
 def test_the_crawl_audit_names_each_kind_of_discrepancy(spark):
     listed = table(spark, "file_path string", [("ok",), ("twice",), ("twice",), ("gone",)])
     texts = [("ok", "WARC/1.0"), ("ok", "😀"), ("twice", ""), ("stray", "ab")]
-    assert rows(pages.audit_crawl(listed, table(spark, "file_path string, line_text string", texts))) == [
+    lines = table(spark, "file_path string, line_text string", texts)
+    assert rows(pages.audit_crawl(listed, lines)) == [
         ("gone", 1, 0, 0, 0, "missing"),
         ("ok", 1, 2, 9, 1, "ok"),
         ("stray", 0, 1, 2, 0, "unlisted"),
