@@ -30,7 +30,9 @@ def context_words(
     lines: DataFrame, phrase: str = PHRASE, non_ascii: NonAscii = "truncate"
 ) -> DataFrame:
     """One row per match: the line's other columns, ``match_no`` from 1, and the ``word``."""
-    found = lines.select("*", F.posexplode(matches(phrase, non_ascii)).alias("match_no", "word"))
+    # As a filter of its own, this test moves below any join or shuffle that feeds the lines.
+    relevant = lines.where(F.lower("line_text").contains(phrase.lower()))
+    found = relevant.select("*", F.posexplode(matches(phrase, non_ascii)).alias("match_no", "word"))
     return found.withColumn("match_no", F.col("match_no") + 1).drop("line_text")
 
 

@@ -1,6 +1,7 @@
 """Shingles, signatures and pairwise scores of documents, which have a ``doc_id`` and a ``text``."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lodesift.scale.joins import join_both_sides
 from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import materialize
 
-# Intersecting two shingle sets takes about as long as counting this many pairs of numbers.
+# Comparing two documents takes at least as long as counting this many pairs of numbers.
 COMPARISON_COST = 64
 
 
@@ -46,14 +47,17 @@ def minhash_signatures(
 
 
 def _with_jaccard(pairs: DataFrame) -> DataFrame:
-    """Replace ``shingles_a`` and ``shingles_b`` by ``n_shared``, ``n_either`` and ``jaccard``."""
-    shared = F.array_intersect("shingles_a", "shingles_b")
-    return (
-        pairs.withColumn("n_shared", F.size(shared).cast("long"))
-        .withColumn("n_either", F.size("shingles_a") - F.col("n_shared") + F.size("shingles_b"))
-        .withColumn("jaccard", F.try_divide("n_shared", "n_either"))
-        .drop("shingles_a", "shingles_b")
-    )
+    """Derive ``n_either`` and ``jaccard`` from ``n_shared`` and the summed sizes ``n_both``."""
+    united = pairs.withColumn("n_either", F.col("n_both") - F.col("n_shared")).drop("n_both")
+    return united.withColumn("jaccard", F.try_divide("n_shared", "n_either"))
+
+
+def _attach(pairs: DataFrame, per_document: DataFrame, column: str, how: str) -> DataFrame:
+    """Add a bulky column for both ids of each pair, moving it only for the documents involved."""
+    pairs = materialize(pairs)
+    ids = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    involved = per_document.selectExpr("doc_id AS id", column).join(ids, "id", "semi")
+    return join_both_sides(pairs, materialize(involved), "id", how)
 
 
 def jaccard_exact(
@@ -64,30 +68,42 @@ def jaccard_exact(
     It is null if neither document has a shingle. Texts travel to the pairs and are shingled
     there, since a text is a tenth of the size of its shingles.
     """
-    texts = join_both_sides(pairs, documents.selectExpr("doc_id AS id", "text"), "id")
-    sets = {f"shingles_{side}": shingles(f"text_{side}", length) for side in "ab"}
-    return _with_jaccard(spread(texts, "id_a", "id_b").withColumns(sets).drop("text_a", "text_b"))
+    texts = spread(_attach(pairs, documents, "text", "inner"), "id_a", "id_b")
+    sets = texts.withColumns({side: shingles(f"text_{side}", length) for side in "ab"})
+    sizes = ["bigint(size(array_intersect(a, b))) AS n_shared", "size(a) + size(b) AS n_both"]
+    return _with_jaccard(sets.selectExpr(*pairs.columns, *sizes))
 
 
 def jaccard_estimate(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Add the signatures' ``estimate`` to pairs ``id_a`` and ``id_b``; null without a signature."""
-    by_id = signatures.selectExpr("doc_id AS id", "signature")
-    signed = join_both_sides(pairs, by_id, "id", "left")
+    signed = _attach(pairs, signatures, "signature", "left")
     return signed.select(*pairs.columns, agreement("signature_a", "signature_b").alias("estimate"))
 
 
-def _collection_pairs(documents: DataFrame, signatures: DataFrame, length: int) -> DataFrame:
-    """Every two documents of a collection, scored where they meet, so no pair is shuffled."""
-    members = documents.dropna(subset="collection_id").join(
-        signatures.select("doc_id", "signature"), "doc_id", "left"
+def _collection_pairs(
+    documents: DataFrame, signatures: DataFrame, length: int, estimate: Column
+) -> DataFrame:
+    """Every two documents of a collection, with exact scores and an ``estimate`` from signatures.
+
+    Shared shingles are counted shingle by shingle, so a pair costs what it shares rather than the
+    length of its texts.
+    """
+    members = documents.dropna(subset="collection_id").withColumnRenamed("doc_id", "doc")
+    signed = members.select("collection_id", "doc").join(
+        signatures.selectExpr("doc_id AS doc", "n_shingles", "signature"), "doc", "left"
     )
-    sets = members.select(
-        "collection_id",
-        F.col("doc_id").alias("doc"),
-        shingles("text", length).alias("shingles"),
-        "signature",
+    collections = Groups.of(signed, ["collection_id"], "doc", COMPARISON_COST)
+    shingle = F.explode(shingles("text", length)).alias("shingle")
+    cells = members.select("collection_id", "doc", shingle)
+    shared = collections.narrowed(cells, ["shingle", "collection_id"]).pair_counts(1)
+    n_both = (F.zeroifnull("n_shingles_a") + F.zeroifnull("n_shingles_b")).alias("n_both")
+    return (
+        collections.pairs()
+        .select("collection_id", "doc_a", "doc_b", n_both, estimate.alias("estimate"))
+        .join(shared, ["doc_a", "doc_b"], "left")
+        .withColumn("n_shared", F.zeroifnull("n"))
+        .transform(_with_jaccard)
     )
-    return _with_jaccard(Groups.of(sets, ["collection_id"], "doc", COMPARISON_COST).pairs())
 
 
 def compare_collections(
@@ -98,27 +114,23 @@ def compare_collections(
     The table has a row for every pair ``doc_a`` < ``doc_b``, so a large collection is worked off in
     tiles. To get only the similar pairs, use :mod:`lodesift.operators.near_duplicates`.
     """
-    estimate = agreement("signature_a", "signature_b").alias("estimate")
-    pairs = _collection_pairs(documents, signatures, length)
-    return pairs.select("collection_id", "doc_a", "doc_b", "jaccard", estimate)
+    estimate = agreement("signature_a", "signature_b")
+    pairs = _collection_pairs(documents, signatures, length, estimate)
+    return pairs.select("collection_id", "doc_a", "doc_b", "jaccard", "estimate")
 
 
 def minhash_accuracy(
-    documents: DataFrame, lengths: Sequence[int] = (25, 50, 100), length: int = SHINGLE_LENGTH
+    documents: DataFrame, hash_counts: Sequence[int] = (25, 50, 100), length: int = SHINGLE_LENGTH
 ) -> DataFrame:
     """The ``rmse`` of estimates in collections, per signature length and tenth of similarity."""
-    signatures = materialize(minhash_signatures(documents, max(lengths), length))
-    pairs = _collection_pairs(documents.where(F.length("text") >= length), signatures, length)
-    estimates = [
-        F.struct(
-            F.lit(n).alias("n_hashes"),
-            agreement(F.slice("signature_a", 1, n), F.slice("signature_b", 1, n)).alias("estimate"),
-        )
-        for n in sorted(set(lengths))
-    ]
+    signatures = materialize(minhash_signatures(documents, max(hash_counts), length))
+    starts = [(F.slice("signature_a", 1, n), F.slice("signature_b", 1, n)) for n in hash_counts]
+    estimates = F.map_from_arrays(F.lit(list(hash_counts)), F.array(*starmap(agreement, starts)))
+    with_shingles = documents.where(F.length("text") >= length)
+    pairs = _collection_pairs(with_shingles, signatures, length, estimates)
     band = F.expr("CAST(least(10 * n_shared div n_either, 9) AS int)").alias("band")
     return (
-        pairs.select(band, "jaccard", F.inline(F.array(*estimates)))
+        pairs.select(band, "jaccard", F.explode_outer("estimate").alias("n_hashes", "estimate"))
         .groupBy("n_hashes", "band")
         .agg(
             F.count("*").alias("n_pairs"),

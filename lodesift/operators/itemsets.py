@@ -25,7 +25,7 @@ from lodesift.functions.itemsets import rare_first_id
 from lodesift.functions.numeric import uniform_hash
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import join_both_sides, skew_join
-from lodesift.scale.scratch import materialize
+from lodesift.scale.scratch import materialize, release
 
 MIN_SUPPORT = 10
 MAX_SIZE = 4
@@ -127,7 +127,7 @@ def next_itemset_level(level: Level) -> Level:
 
     def find_holdings() -> Groups:
         held = level.store(f"holdings-{k}", locate_sets)
-        return level.holdings.narrowed(held)
+        return level.holdings.narrowed(held, level.holdings.keys)
 
     sets = level.store(f"size-{k}", count_siblings)
     return Level(k, sets, level.min_support, level.scope, level.store, find_holdings)
@@ -153,7 +153,9 @@ def frequent_itemsets(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Every set of up to ``max_size`` items (None for any) that ``min_support`` baskets hold."""
-    return itemsets_of(levels_from(first_level(materialize(baskets), min_support, scope), max_size))
+    levels = list(levels_from(first_level(materialize(baskets), min_support, scope), max_size))
+    release(*[level.holdings.rows for level in levels[:-1]])
+    return itemsets_of(levels)
 
 
 def itemset_level_counts(

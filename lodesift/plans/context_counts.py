@@ -7,11 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodesift import filesystem
 from lodesift.functions.text import NonAscii
 from lodesift.operators.contexts import MIN_COUNT, PHRASE, context_word_count
 from lodesift.operators.words import merge_counts, min_count_filter
 from lodesift.scale.scratch import materialize
-from lodesift.sources import filesystem
 from lodesift.sources.crawl import read_listed_files, read_manifest
 from lodesift.sources.reports import write_counts
 from lodesift.sources.results import save_table
@@ -53,11 +53,14 @@ def count_contexts(
     entries = materialize(read_manifest(spark, manifest, root, batch_sizes))
 
     def write_batch(batch: int, earlier: list[DataFrame], folder: str) -> None:
-        files = read_listed_files(entries.where(F.col("batch") == batch))
-        counts = context_word_count(files.lines, phrase, non_ascii, weight="times_listed")
-        totals = save_table(merge_counts(counts, *earlier), filesystem.join(folder, "totals"))
+        counts, missing = [], []
+        for files in read_listed_files(entries.where(F.col("batch") == batch)):
+            counts.append(context_word_count(files.lines, phrase, non_ascii, "times_listed"))
+            missing.append(files.missing)
+        totals = save_table(merge_counts(*counts, *earlier), filesystem.join(folder, "totals"))
         write_counts(min_count_filter(totals, min_count), filesystem.join(folder, "counts"))
-        if not save_table(files.missing, filesystem.join(folder, "missing")).isEmpty():
+        absent = save_table(reduce(DataFrame.union, missing), filesystem.join(folder, "missing"))
+        if not absent.isEmpty():
             log.warning("Batch %d lists files that do not exist; see %s/missing", batch, folder)
 
     running: list[DataFrame] = []

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lodesift.operators.ratings import PAIR, latest_rating, rating_changes
 from lodesift.scale.scratch import materialize
 from lodesift.sources.batch_table import BatchTable
-from lodesift.sources.ratings import parse_once, quarantine, read_ratings
+from lodesift.sources.lines import read_text_lines, with_line_numbers
+from lodesift.sources.ratings import parse_once, quarantine
 from lodesift.sources.results import Run
 
 
@@ -13,7 +14,8 @@ def accept_ratings(
     spark: SparkSession, path: str, run: Run, strict: bool = False, check_numbers: bool = True
 ) -> DataFrame:
     """The valid ratings of the files at ``path``. Rejected lines go to the run's quarantine."""
-    return quarantine(read_ratings(spark, path, check_numbers), run.path("quarantine"), strict)
+    parsed = parse_once(read_text_lines(spark, path), check_numbers)
+    return quarantine(parsed, run.path("quarantine"), strict)
 
 
 def load_rating_files(
@@ -28,7 +30,7 @@ def load_rating_lines(lines: DataFrame, run: Run, strict: bool = False) -> DataF
     """Like :func:`load_rating_files` for a table of ``line_text``. Returns every line's outcome."""
     parsed = parse_once(lines)
     run.save("ratings", quarantine(parsed, run.path("quarantine"), strict))
-    return parsed.drop("line_text")
+    return with_line_numbers(parsed).drop("line_text")
 
 
 def latest_ratings_table(spark: SparkSession, path: str) -> BatchTable:

@@ -45,11 +45,11 @@ class Groups:
         long = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > tile)
         return cls(rows, keys, member, tile, None if long.isEmpty() else materialize(long))
 
-    def narrowed(self, rows: DataFrame) -> Groups:
+    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Like :meth:`of` for rows whose groups are known to be no longer than these."""
         if self.long is None:
-            return replace(self, rows=rows)
-        return Groups.of(rows, self.keys, self.member)
+            return replace(self, rows=rows, keys=keys)
+        return Groups.of(rows, keys, self.member)
 
     def pairs(self) -> DataFrame:
         """The keys, then two rows' other columns as ``*_a`` and ``*_b``, the lower member first."""

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from lodesift.sources import filesystem
+from lodesift import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

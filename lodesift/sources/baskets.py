@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import as_itemset
 from lodesift.functions.text import trim_field
-from lodesift.sources.lines import number_lines, read_text_lines
+from lodesift.scale.scratch import materialize
+from lodesift.sources.lines import read_text_lines, with_read_order
 
 
 def _items() -> Column:
@@ -24,6 +25,6 @@ def parse_basket_items(lines: DataFrame) -> DataFrame:
 
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
-    """The basket items of the files at ``path``. A basket's id is its file and line number."""
-    lines = number_lines(read_text_lines(spark, path))
-    return parse_basket_items(lines.withColumn("basket_id", F.struct("line_no", "file_path")))
+    """The basket items of the files at ``path`` as a stored table, with an id made up per line."""
+    lines = with_read_order(read_text_lines(spark, path))
+    return materialize(parse_basket_items(lines.withColumnRenamed("read_order", "basket_id")))

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodesift import filesystem
 from lodesift.scale.joins import skew_join
 from lodesift.scale.scratch import materialize
-from lodesift.sources import filesystem
 from lodesift.sources.steps import Steps
 
 _BATCH = "_batch"

@@ -1,17 +1,18 @@
 """A web crawl: many text files under a root, and a manifest that lists them in order."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodesift.scale.joins import skew_join
-from lodesift.sources import filesystem
+from lodesift import filesystem
 from lodesift.sources.lines import number_lines, read_text_lines, source_file
 
-# Spark plans a scan from a list of its files, so a batch is what bounds that list.
-MAX_FILES_PER_BATCH = 200_000
+# Spark plans a scan from a list of its files. Longer listings are read in several scans.
+MAX_FILES_PER_SCAN = 50_000
 
 _REDUNDANT_SEPARATORS = r"(?<![:/])/(?:\.?/)+"
 
@@ -44,28 +45,39 @@ def read_manifest(
     )
 
 
-def read_listed_files(entries: DataFrame) -> ListedFiles:
-    """Open the files that one batch of manifest entries names by absolute ``path``.
+def read_listed_files(
+    entries: DataFrame, files_per_scan: int = MAX_FILES_PER_SCAN
+) -> Iterator[ListedFiles]:
+    """Open the files that manifest entries name by absolute ``path``, in one or more scans.
 
     Their folders are listed rather than each file looked up, which takes far fewer requests on an
     object store. Other files in those folders are not opened.
     """
-    spark = entries.sparkSession
     plain = F.regexp_replace("path", _REDUNDANT_SEPARATORS, "/").alias("file_path")
-    listed = entries.groupBy(plain).agg(F.count("*").alias("times_listed"))
-    bounded = listed.limit(MAX_FILES_PER_BATCH + 1).toArrow()
-    if len(bounded) > MAX_FILES_PER_BATCH:
-        raise ValueError(f"a batch may list {MAX_FILES_PER_BATCH} files; use more batches")
-    listed, paths = spark.createDataFrame(bounded), bounded["file_path"].to_pylist()
-    parents = sorted({path.rpartition("/")[0] for path in paths})
+    last_position = -1
+    while True:
+        waiting = entries.where(F.col("position") > last_position).select("position", plain)
+        chosen = waiting.orderBy("position").limit(files_per_scan).toArrow()
+        yield _open(entries.sparkSession, Counter(chosen["file_path"].to_pylist()))
+        if len(chosen) < files_per_scan:
+            return
+        last_position = chosen["position"][-1].as_py()
+
+
+def _open(spark: SparkSession, times_listed: Counter[str]) -> ListedFiles:
+    columns = {"file_path": list(times_listed), "times_listed": list(times_listed.values())}
+    listed = spark.createDataFrame(pa.table(columns), "file_path string, times_listed long")
+    parents = sorted({path.rpartition("/")[0] for path in times_listed})
     folders = [filesystem.escape_glob(path) for path in parents if filesystem.exists(spark, path)]
     if not folders:
         no_lines = listed.limit(0).withColumn("line_text", F.lit(""))
         return ListedFiles(no_lines, listed.select("file_path"))
-    lines = read_text_lines(spark, folders, recursive=False).where(F.col("file_path").isin(paths))
+    # One SQL text, because Column.isin would call into the JVM several times for every path.
+    paths = ", ".join(f"string(X'{path.encode().hex()}')" for path in times_listed)
+    lines = read_text_lines(spark, folders, recursive=False).where(f"file_path IN ({paths})")
     present = spark.read.format("binaryFile").load(folders).select(source_file().alias("file_path"))
     return ListedFiles(
-        skew_join(lines.drop("split_start"), F.broadcast(listed), "file_path"),
+        lines.drop("split_start").join(F.broadcast(listed), "file_path"),
         listed.select("file_path").join(present, "file_path", "anti"),
     )
 

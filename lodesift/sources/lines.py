@@ -11,7 +11,9 @@ from lodesift.scale.scratch import materialize
 
 def source_file() -> Column:
     """The absolute path of the file that a scanned row came from, without URL escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
 def _located(scan: DataFrame) -> DataFrame:
@@ -53,13 +55,16 @@ def with_line_numbers(stored: DataFrame) -> DataFrame:
     """Turn ``read_order`` into ``line_no``, which counts from 1 in each file.
 
     Only one summary per split is ordered by file, so the largest file is numbered in parallel.
+    Rows that come with a ``line_no`` keep it.
     """
+    if "line_no" in stored.columns:
+        return stored.drop("read_order")
     split = ["file_path", "split_start"]
     splits = stored.groupBy(*split).agg(F.min("read_order").alias("first"), F.count("*").alias("n"))
     so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select(*split, (so_far - F.col("n") + 1 - F.col("first")).alias("shift"))
     return (
-        skew_join(stored, shifts, split)
+        skew_join(stored, materialize(shifts), split)
         .withColumn("line_no", F.col("read_order") + F.col("shift"))
         .drop("split_start", "read_order", "shift")
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodesift.sources import filesystem
+from lodesift import filesystem
 
 Model = TypeVar("Model", bound=NamedTuple)
 

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodesift.sources import filesystem
+from lodesift import filesystem
 
 _MARKER = "_FINISHED"
 

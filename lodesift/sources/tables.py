@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodesift import filesystem
 from lodesift.scale.partitions import widen
-from lodesift.sources import filesystem
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,20 +8,13 @@ from lodesift.operators.prediction import predict_requests
 from lodesift.operators.ratings import PAIR, item_statistics_from_counts, latest_rating
 from lodesift.plans.ratings import upsert_ratings
 from lodesift.plans.recommenders import ItemModel
-from lodesift.sources.lines import with_line_numbers, with_read_order
+from lodesift.sources.lines import with_line_numbers
 from lodesift.sources.ratings import VALID, parse_once, rejected_lines, valid_ratings
 from lodesift.streaming.sink import Maintained, start, table_in, upsert
 
 SECONDS_PER_WEEK = 604_800
 
 
-def _parse_batch(lines: DataFrame) -> DataFrame:
-    """Lines straight from text files are numbered. Rows of a table of lines keep their numbers."""
-    if "line_no" in lines.columns:
-        return parse_once(lines)
-    return with_line_numbers(parse_once(with_read_order(lines)))
-
-
 def ingest_rating_lines(lines: DataFrame, folder: str, interval: str | None = None) -> Maintained:
     """Append each valid rating to ``ratings`` once, and each rejected line to ``quarantine``.
 
@@ -31,7 +24,7 @@ def ingest_rating_lines(lines: DataFrame, folder: str, interval: str | None = No
     ratings, quarantine = (table_in(lines, folder, name) for name in ("ratings", "quarantine"))
 
     def apply(batch: int, rows: DataFrame) -> None:
-        parsed = _parse_batch(rows)
+        parsed = parse_once(rows)
         quarantine.write(batch, rejected_lines(parsed))
         arrived = valid_ratings(parsed).distinct()
         known = ratings.before(batch, arrived, matching=["user_id"])
@@ -96,7 +89,7 @@ def score_rating_lines(
     scores = table_in(lines, folder, "scores")
 
     def apply(batch: int, rows: DataFrame) -> None:
-        valid = _parse_batch(rows).where(F.col("status") == VALID)
+        valid = with_line_numbers(parse_once(rows)).where(F.col("status") == VALID)
         requests = valid.drop("line_text", "status", "ts")
         predicted = predict_requests(model.matrix, model.neighbors, requests)
         scores.write(batch, predicted.where("prediction IS NOT NULL"))

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lodesift import filesystem
 from lodesift.scale.scratch import scratch_scope
-from lodesift.sources import filesystem
 from lodesift.sources.batch_table import BatchTable
 from lodesift.sources.steps import Steps
 

@@ -78,7 +78,8 @@ def test_a_strict_load_fails_but_leaves_the_quarantine_and_earlier_runs(spark, t
 
 
 def test_rerunning_one_category_leaves_all_earlier_files_untouched(spark, tmp_path):
-    history = [(c, user, item) for c in ("", "007", "é/=", "toys") for user in "pq" for item in "ab"]
+    categories = ("", "007", "é/=", "toys")
+    history = [(name, user, item) for name in categories for user in "pq" for item in "ab"]
     history.append(("idle", "p", "a"))
     stored = table(spark, "category string, user_id string, item_id string", history)
     options = {"mining": itemsets.Mining(min_support=2, max_size=2), "activity": EVERYONE}

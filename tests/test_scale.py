@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lodesift import filesystem
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import skew_join, tiled_join
 from lodesift.scale.ranking import number_rows, top_per_group
 from lodesift.scale.scratch import materialize, release, scratch_scope, shared_folder
-from lodesift.sources import filesystem
 from tests.helpers import final_plan, keyed, rows, settings, table
 
 EAGER_SKEW_HANDLING = {

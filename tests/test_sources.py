@@ -4,7 +4,7 @@ import pytest
 
 from lodesift.sources.baskets import parse_baskets
 from lodesift.sources.batch_table import BatchTable
-from lodesift.sources.crawl import read_crawl, read_manifest
+from lodesift.sources.crawl import read_crawl, read_listed_files, read_manifest
 from lodesift.sources.lines import number_lines, read_text_lines
 from lodesift.sources.ratings import audit_rating_files, read_ratings
 from lodesift.sources.steps import Steps
@@ -59,6 +59,17 @@ def test_a_manifest_fills_its_batches_in_file_order(spark, tmp_path):
     ]
 
 
+def test_a_long_listing_is_read_in_several_scans(spark, tmp_path):
+    for name in ("a", "b", "it's"):
+        write_lines(tmp_path / "crawl" / name, [name])
+    manifest = write_lines(tmp_path / "paths", ["a", "./a", "gone", "it's", "a"])
+    entries = read_manifest(spark, manifest, f"file:{tmp_path}/crawl", [5])
+    scans = list(read_listed_files(entries, files_per_scan=2))
+    lines = [rows(scan.lines, "line_text", "times_listed") for scan in scans]
+    assert lines == [[("a", 2)], [("it's", 1)], [("a", 1)]]
+    assert [scan.missing.count() for scan in scans] == [0, 1, 0]
+
+
 def test_crawl_paths_come_back_as_they_are_on_disk(spark, tmp_path):
     names = ["day=1/a b+c%20.gz", "deep/er/é[1].txt"]
     for name in names:
