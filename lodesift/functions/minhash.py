@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lodesift.functions.shingle_arrays import code_points, distinct, shifted, shingle_numbers
 from lodesift.functions.text import SHINGLE_LENGTH
 
 N_HASHES = 100
@@ -25,26 +26,10 @@ def _odd_numbers(purpose: str, count: int, dtype: str) -> np.ndarray:
     return np.frombuffer(stream, dtype) | 1
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-
-def _count_shingles(places: list[np.ndarray], base: int) -> int:
-    """Count distinct shingles exactly, by reading each as a number in the given base."""
-    numbers, bound = places[0], base
-    for place in places[1:]:
-        if bound * base >= 2**64:
-            kinds, ranks = np.unique(numbers, return_inverse=True)
-            numbers, bound = ranks.astype(np.uint64), len(kinds)
-        numbers, bound = numbers * base + place, bound * base
-    return len(_distinct(numbers))
-
-
 def _hash_shingles(places: list[np.ndarray], mixers: np.ndarray) -> np.ndarray:
     """One well-mixed, odd 32-bit number per distinct shingle."""
     mixed = sum((place * mixer for place, mixer in zip(places, mixers[1:])), start=mixers[0])
-    return _distinct((((mixed ^ (mixed >> 32)) * mixers[0]) >> 32).astype(np.uint32) | 1)
+    return distinct((((mixed ^ (mixed >> 32)) * mixers[0]) >> 32).astype(np.uint32) | 1)
 
 
 def _least_values(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -66,10 +51,9 @@ def minhash(
     def sign(value: str | None) -> tuple[int, np.ndarray | None]:
         if pd.isna(value) or len(value) < length:
             return 0, None
-        points = np.frombuffer(value.encode("utf-32-le"), "<u4").astype(np.uint64)
-        places = [points[at : len(points) - length + 1 + at] for at in range(length)]
-        signature = _least_values(_hash_shingles(places, mixers), multipliers).astype(np.int64)
-        return _count_shingles(places, int(points.max()) + 1), signature
+        points = code_points(value)
+        signature = _least_values(_hash_shingles(shifted(points, length), mixers), multipliers)
+        return len(distinct(shingle_numbers(points, length))), signature.astype(np.int64)
 
     @F.pandas_udf("n_shingles long, signature array<long>")
     def sign_batch(texts: pd.Series) -> pd.DataFrame:

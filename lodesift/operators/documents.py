@@ -1,13 +1,17 @@
 """Shingles, signatures and pairwise scores of documents, which have a ``doc_id`` and a ``text``."""
 
 from collections.abc import Sequence
-from itertools import starmap
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodesift.functions.minhash import N_HASHES, agreement, minhash
+from lodesift.functions.shingle_arrays import shared_shingles
 from lodesift.functions.text import SHINGLE_LENGTH, shingles
+from lodesift.functions.vectors import to_matrix
 from lodesift.operators.words import term_counts
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import join_both_sides
@@ -17,6 +21,9 @@ from lodesift.scale.scratch import materialize
 # Comparing two documents takes at least as long as counting this many pairs of numbers.
 COMPARISON_COST = 64
 
+# A long text counts as several rows of a tile, which keeps a tile's texts to a few megabytes.
+_BYTES_PER_ROW = 16_384
+
 
 def text_digest() -> Column:
     """A ``digest`` that is equal for equal texts."""
@@ -80,57 +87,71 @@ def jaccard_estimate(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return signed.select(*pairs.columns, agreement("signature_a", "signature_b").alias("estimate"))
 
 
-def _collection_pairs(
-    documents: DataFrame, signatures: DataFrame, length: int, estimate: Column
+def collections_of(documents: DataFrame) -> Groups:
+    """The documents that have a ``collection_id``, as groups of members ``doc``."""
+    members = documents.dropna(subset="collection_id").withColumnRenamed("doc_id", "doc")
+    bulk = 1 + F.zeroifnull(F.octet_length("text")) / _BYTES_PER_ROW
+    return Groups.of(members, ["collection_id"], "doc", COMPARISON_COST, bulk)
+
+
+def score_collections(
+    collections: Groups, length: int = SHINGLE_LENGTH, hash_counts: Sequence[int] = ()
 ) -> DataFrame:
-    """Every two documents of a collection, with exact scores and an ``estimate`` from signatures.
+    """``n_shared``, ``n_either`` and ``jaccard`` of every two documents of a collection.
 
-    Shared shingles are counted shingle by shingle, so a pair costs what it shares rather than the
-    length of its texts.
+    For each of the ``hash_counts``, ``estimate_<count>`` compares that many values of their
+    ``signature``. Only texts are shuffled, and a task scores a tile of them as one matrix product.
     """
-    members = documents.dropna(subset="collection_id").withColumnRenamed("doc_id", "doc")
-    signed = members.select("collection_id", "doc").join(
-        signatures.selectExpr("doc_id AS doc", "n_shingles", "signature"), "doc", "left"
-    )
-    collections = Groups.of(signed, ["collection_id"], "doc", COMPARISON_COST)
-    shingle = F.explode(shingles("text", length)).alias("shingle")
-    cells = members.select("collection_id", "doc", shingle)
-    shared = collections.narrowed(cells, ["shingle", "collection_id"]).pair_counts(1)
-    n_both = (F.zeroifnull("n_shingles_a") + F.zeroifnull("n_shingles_b")).alias("n_both")
-    return (
-        collections.pairs()
-        .select("collection_id", "doc_a", "doc_b", n_both, estimate.alias("estimate"))
-        .join(shared, ["doc_a", "doc_b"], "left")
-        .withColumn("n_shared", F.zeroifnull("n"))
-        .transform(_with_jaccard)
-    )
+
+    def score(rows: pa.Table, first: np.ndarray, second: np.ndarray) -> dict[str, np.ndarray]:
+        shared = shared_shingles(rows["text"].fill_null("").to_pylist(), length)
+        size_a, size_b = shared[first, first], shared[second, second]
+        scores = {"n_shared": shared[first, second], "n_both": size_a + size_b}
+        if hash_counts:
+            signatures = to_matrix(rows["signature"].combine_chunks())
+            agree, is_unsigned = signatures[first] == signatures[second], size_a * size_b == 0
+            for n in hash_counts:
+                scores[f"estimate_{n}"] = np.ma.array(agree[:, :n].sum(1) / n, mask=is_unsigned)
+        return scores
+
+    schema = ["n_shared long", "n_both long", *[f"estimate_{n} double" for n in hash_counts]]
+    return _with_jaccard(collections.score_pairs(score, ", ".join(schema)))
 
 
 def compare_collections(
-    documents: DataFrame, signatures: DataFrame, length: int = SHINGLE_LENGTH
+    documents: DataFrame,
+    signatures: DataFrame,
+    n_hashes: int = N_HASHES,
+    length: int = SHINGLE_LENGTH,
 ) -> DataFrame:
     """Each ``collection_id``'s comparison table: the exact ``jaccard`` beside its ``estimate``.
 
     The table has a row for every pair ``doc_a`` < ``doc_b``, so a large collection is worked off in
     tiles. To get only the similar pairs, use :mod:`lodesift.operators.near_duplicates`.
     """
-    estimate = agreement("signature_a", "signature_b")
-    pairs = _collection_pairs(documents, signatures, length, estimate)
-    return pairs.select("collection_id", "doc_a", "doc_b", "jaccard", "estimate")
+    collections = collections_of(documents.select("collection_id", "doc_id", "text"))
+    by_member = signatures.selectExpr("doc_id AS doc", "signature")
+    signed = replace(collections, rows=collections.rows.join(by_member, "doc", "left"))
+    pairs = score_collections(signed, length, [n_hashes])
+    estimate = F.col(f"estimate_{n_hashes}").alias("estimate")
+    return pairs.select("collection_id", "doc_a", "doc_b", "jaccard", estimate)
 
 
 def minhash_accuracy(
     documents: DataFrame, hash_counts: Sequence[int] = (25, 50, 100), length: int = SHINGLE_LENGTH
 ) -> DataFrame:
     """The ``rmse`` of estimates in collections, per signature length and tenth of similarity."""
-    signatures = materialize(minhash_signatures(documents, max(hash_counts), length))
-    starts = [(F.slice("signature_a", 1, n), F.slice("signature_b", 1, n)) for n in hash_counts]
-    estimates = F.map_from_arrays(F.lit(list(hash_counts)), F.array(*starmap(agreement, starts)))
-    with_shingles = documents.where(F.length("text") >= length)
-    pairs = _collection_pairs(with_shingles, signatures, length, estimates)
+    collections = collections_of(
+        documents.select("collection_id", "doc_id", "text").where(F.length("text") >= length)
+    )
+    signature = minhash("text", max(hash_counts), length)["signature"]
+    signed = replace(collections, rows=collections.rows.withColumn("signature", signature))
+    pairs = score_collections(signed, length, hash_counts)
+    names = [f"estimate_{n}" for n in hash_counts]
+    estimates = F.map_from_arrays(F.lit(list(hash_counts)), F.array(*names))
     band = F.expr("CAST(least(10 * n_shared div n_either, 9) AS int)").alias("band")
     return (
-        pairs.select(band, "jaccard", F.explode_outer("estimate").alias("n_hashes", "estimate"))
+        pairs.select(band, "jaccard", F.explode(estimates).alias("n_hashes", "estimate"))
         .groupBy("n_hashes", "band")
         .agg(
             F.count("*").alias("n_pairs"),

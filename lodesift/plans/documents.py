@@ -19,7 +19,7 @@ def compare_documents(
 ) -> DataFrame:
     """Save the documents' ``signatures``, then save and return each collection's ``pairs``."""
     signatures = run.save("signatures", minhash_signatures(documents, n_hashes, length))
-    return run.save("pairs", compare_collections(documents, signatures, length))
+    return run.save("pairs", compare_collections(documents, signatures, n_hashes, length))
 
 
 class SignatureIndex:

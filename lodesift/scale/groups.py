@@ -12,10 +12,12 @@ bucket can outweigh all the others. Two measures deal with that, and neither dro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.scale.joins import every_piece, join_both_sides, skew_join, tile_size, with_suffix
@@ -24,6 +26,8 @@ from lodesift.scale.scratch import materialize, materialize_with
 
 MAX_SET_ASIDE = 32
 
+PairScorer = Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -39,10 +43,21 @@ class Groups:
     long: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], member: str, cost: int = 1) -> Groups:
-        """Measure the groups of ``rows``, which are read again by every method."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        member: str,
+        cost: int = 1,
+        bulk: Column | None = None,
+    ) -> Groups:
+        """Measure the groups of ``rows``, which are read again by every method.
+
+        Tiles shrink for pairs that ``cost`` more, and a row fills them as ``bulk`` rows would.
+        """
         tile = tile_size(rows.sparkSession, cost)
-        long = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > tile)
+        size = (F.count("*") if bulk is None else F.sum(bulk)).alias("_size")
+        long = rows.groupBy(*keys).agg(size).where(F.col("_size") > tile)
         return cls(rows, keys, member, tile, None if long.isEmpty() else materialize(long))
 
     def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> Groups:
@@ -62,6 +77,27 @@ class Groups:
         paired = with_suffix(rows, "_a", keep=on).join(with_suffix(rows, "_b", keep=on), on)
         return paired.where(wanted).drop("_low", "_high", "_piece_a", "_piece_b")
 
+    def score_pairs(self, score: PairScorer, scores: str) -> DataFrame:
+        """The keys and the two members of every pair, with ``scores`` (DDL) computed tile by tile.
+
+        ``score(rows, first, second)`` gets a tile and the row numbers of its pairs, and returns one
+        array per score.
+        """
+        keys, member = list(self.keys), self.member
+
+        def score_tile(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by(member)
+            piece, low, high = (rows[name].to_numpy() for name in ("_piece", "_low", "_high"))
+            first, second = np.triu(piece[:, None] + piece == low + high, 1).nonzero()
+            names = {key: rows[key].take(first) for key in keys}
+            names[f"{member}_a"], names[f"{member}_b"] = map(rows[member].take, (first, second))
+            return pa.table({**names, **score(rows, first, second)})
+
+        named = self.rows.selectExpr(*keys, f"{member} AS {member}_a", f"{member} AS {member}_b")
+        tile = [*keys, "_low", "_high"]
+        tiles = spread(self._in_tiles(), *tile).groupBy(*tile)
+        return tiles.applyInArrow(score_tile, f"{named.schema.toNullable().toDDL()}, {scores}")
+
     def pair_counts(
         self, min_count: int, weight: str | None = None, set_aside: int | None = None
     ) -> DataFrame:
@@ -96,6 +132,9 @@ class Groups:
         return found.unionByName(with_first.join(seconds, [*self.keys, second], "semi"))
 
     def _in_tiles(self) -> DataFrame:
+        """Each row once per tile, named by its pieces ``_low`` and ``_high``, of its ``_piece``."""
+        if self.long is None:
+            return self.rows.selectExpr("*", "0L AS _piece", "0L AS _low", "0L AS _high")
         pieces = F.coalesce(F.ceil(F.col("_size") / self.tile), F.lit(1))
         copies = skew_join(self.rows, self.long, self.keys, "left").select(
             *self.rows.columns,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.operators.contexts import PHRASE, context_word_count
-from lodesift.operators.near_duplicates import similar_pairs_exact
+from lodesift.operators.near_duplicates import similar_within_collections
 from lodesift.scale.joins import join_both_sides
 from lodesift.streaming.sink import Maintained, start, table_in, upsert
 
@@ -29,7 +29,7 @@ def match_arriving_documents(
     def apply(batch: int, rows: DataFrame) -> None:
         new = seen.write(batch, rows)
         known = new.union(seen.before(batch, new, matching=["collection_id"]))
-        similar = similar_pairs_exact(known, threshold, scope=["collection_id"])
+        similar = similar_within_collections(known, threshold)
         arrivals = new.selectExpr("doc_id AS doc", "collection_id")
         collection = F.coalesce("collection_id_a", "collection_id_b").alias("collection_id")
         marked = join_both_sides(similar, arrivals, "doc", "left")

@@ -5,15 +5,18 @@ from itertools import combinations
 from statistics import mean
 
 import pytest
+from hypothesis import given, strategies
 
 from lodesift.functions.minhash import band_width
+from lodesift.functions.shingle_arrays import shared_shingles
 from lodesift.functions.text import shingles
 from lodesift.operators import documents, near_duplicates
 from lodesift.operators.set_similarity import similar_baskets
 from lodesift.plans.documents import SignatureIndex, compare_documents
+from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.sources.results import Run
 from tests import brute_force
-from tests.helpers import basket_table, keyed, only, rows, table
+from tests.helpers import basket_table, keyed, only, rows, settings, table
 
 
 def made_up_texts() -> list[str | None]:
@@ -101,6 +104,23 @@ def test_the_exact_search_misses_no_pair(corpus, small_tiles, threshold):
     assert keyed(found, "doc_a", "doc_b", "jaccard") == brute_force.jaccard_pairs(SETS, threshold)
 
 
+def test_small_and_large_collections_give_the_same_kind_of_pairs(spark, corpus):
+    similar = brute_force.jaccard_pairs(SETS, 0.5).items()
+    expected = {(a, b): score for (a, b), score in similar if min(a // 4, 5) == min(b // 4, 5)}
+    regrouped = corpus.selectExpr("doc_id", "text", "least(doc_id div 4, 5) AS collection_id")
+    with settings(spark, {TILE_SIZE_SETTING: "80"}):
+        assert keyed(near_duplicates.similar_within_collections(regrouped, 0.5)) == expected
+
+
+@given(
+    texts=strategies.lists(strategies.text("ab\0\n嶜😀", max_size=12), min_size=1, max_size=6),
+    length=strategies.integers(1, 6),
+)
+def test_shared_shingles_equal_set_intersections(texts, length):
+    sets = [brute_force.shingles(text, length) for text in texts]
+    assert shared_shingles(texts, length).tolist() == [[len(a & b) for b in sets] for a in sets]
+
+
 def test_the_banded_search_finds_nearly_all_pairs_and_no_others(corpus):
     true = brute_force.jaccard_pairs(SETS, 0.8)
     found = keyed(near_duplicates.similar_pairs_approx(corpus), "doc_a", "doc_b", "jaccard")
