@@ -10,12 +10,13 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodesift.functions.text import NonAscii
-from lodesift.operators import near_duplicates
+from lodesift.operators import near_duplicates, pages
 from lodesift.operators.activity import BASKET_ACTIVITY, RATING_ACTIVITY, Activity, user_baskets
 from lodesift.operators.containment import clean_candidates
 from lodesift.operators.contexts import MIN_COUNT, PHRASE
@@ -25,8 +26,9 @@ from lodesift.operators.rules import RuleFilter
 from lodesift.operators.words import min_count_filter, word_count
 from lodesift.plans import context_counts, documents, itemsets, matrices, ratings, recommenders
 from lodesift.session import get_session
+from lodesift.sources.crawl import read_crawl
 from lodesift.sources.lines import read_text_lines, stream_text_lines
-from lodesift.sources.ratings import MalformedRatingsError
+from lodesift.sources.ratings import MalformedRatingsError, audit_rating_files, read_ratings
 from lodesift.sources.reports import write_counts
 from lodesift.sources.results import Run, load_model
 from lodesift.streaming import baskets as basket_streams
@@ -67,6 +69,19 @@ def count_contexts(
     )
 
 
+@_command
+def audit_crawl(spark: SparkSession, *, manifest: str, root: str, output: str) -> None:
+    """List the crawl files that are missing, unlisted, listed repeatedly or in order."""
+    listed = read_text_lines(spark, manifest).selectExpr("line_text AS file_path")
+    Run.start(output, root).save("audit", pages.audit_crawl(listed, read_crawl(spark, root)))
+
+
+@_command
+def audit_ratings(spark: SparkSession, *, files: str, output: str) -> None:
+    """Tell which rating files a strict read would reject, why and where."""
+    Run.start(output, files).save("audit", audit_rating_files(read_ratings(spark, files)))
+
+
 @_command
 def load_ratings(
     spark: SparkSession, *, files: str, output: str, table: str | None = None, strict: bool = False
@@ -163,7 +178,7 @@ def train(
     """Train and save a model on a Parquet table of ratings."""
     trainers = {
         "neighbors": recommenders.build_item_model,
-        "all-neighbors": lambda *paths: recommenders.build_item_model(*paths, n_neighbors=None),
+        "all-neighbors": partial(recommenders.build_item_model, n_neighbors=None),
         "biases": recommenders.train_bias_model,
         "factors": recommenders.train_factor_model,
         "next-items": recommenders.train_next_item_model,
@@ -196,6 +211,22 @@ def find_similar(
     Run.start(output, table).save(result, searches[result](spark.read.parquet(table), threshold))
 
 
+@_command
+def match_documents(
+    spark: SparkSession,
+    *,
+    new: str,
+    corpus: str,
+    index: str,
+    output: str,
+    threshold: float = documents.MATCH_THRESHOLD,
+) -> None:
+    """Look up --new documents in a signature --index and add them. --corpus has all the texts."""
+    tables = spark.read.parquet(new), spark.read.parquet(corpus)
+    matches = documents.SignatureIndex(spark, index).match_and_add(*tables, threshold)
+    Run.start(output, new).save("matches", matches)
+
+
 @_command
 def multiply(
     spark: SparkSession, *, operands: str, shapes: str, output: str, dense: bool = False

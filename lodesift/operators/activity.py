@@ -7,7 +7,7 @@ are processed side by side without affecting each other.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import utc_year
@@ -118,18 +118,26 @@ def activity_funnel(
 
 
 def activity_quantiles(
-    pairs: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99), accuracy: int = 10_000
+    pairs: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99)
 ) -> DataFrame:
-    """Quantiles of items per user and of users per item, within 1 / ``accuracy`` in rank."""
+    """Exact quantiles of items per user and of users per item.
+
+    They are read off a histogram, which is short: it takes a trillion pairs to make a million and
+    a half different counts.
+    """
     sides = F.create_map(F.lit("user"), "user_id", F.lit("item"), "item_id")
     counts = _sizes(pairs.select(F.explode(sides).alias("side", "id")), ["side", "id"])
-    quantiles = F.percentile_approx("n", [percent / 100 for percent in percents], accuracy)
-    summary = counts.groupBy("side").agg(
-        F.count("*").alias("population"),
-        F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"),
+    side = Window.partitionBy("side")
+    return (
+        counts.groupBy("side", "n")
+        .count()
+        .withColumn("population", F.sum("count").over(side))
+        .withColumn("at_most", F.sum("count").over(side.orderBy("n")))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("100 * at_most >= percent * population")
+        .groupBy("side", "percent", "population")
+        .agg(F.min("n").alias("activity"))
     )
-    rows = summary.select("side", "population", F.explode("quantiles").alias("percent", "activity"))
-    return rows.select("side", "percent", "population", "activity")
 
 
 def distinct_raters(ratings: DataFrame, by: str, precision: int = 14) -> DataFrame:

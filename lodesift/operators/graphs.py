@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.scale.joins import both_directions, skew_join
+from lodesift.scale.pinned import Pinned
 from lodesift.scale.scratch import materialize, materialize_with, release
 
 _ITERATIONS_PER_TABLE = 5
@@ -71,11 +72,12 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     even_share = 1 / max(totals["n"], 1)
     inflow = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     scores = stored = nodes.select("node", F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
-        arriving = skew_join(flows, scores, "node").groupBy(F.col("other").alias("node"))
-        scores = arriving.agg(inflow.alias("score"))
-        if iteration % _ITERATIONS_PER_TABLE == 0:
-            scores = materialize(scores)
-            release(stored)
-            stored = scores
+    with Pinned(flows, ["node"], salt="other") as outgoing:
+        for iteration in range(1, iterations + 1):
+            arriving = outgoing.join(scores).groupBy(F.col("other").alias("node"))
+            scores = arriving.agg(inflow.alias("score"))
+            if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
+                scores = materialize(scores)
+                release(stored)
+                stored = scores
     return nodes.join(scores, "node").select("node", "n_links", "score")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lodesift.functions.numeric import uniform_hash
 from lodesift.scale.joins import skew_join
 from lodesift.scale.partitions import spread
+from lodesift.scale.pinned import Pinned
 from lodesift.scale.scratch import materialize, materialize_with, release
 
 MAX_ENTRIES_PER_TASK = 1_000_000
@@ -86,17 +87,12 @@ def _small_norm(i: pd.Series, j: pd.Series, value: pd.Series) -> float:
     return _estimate(diagonal, couplings)[0]
 
 
-def _normal_product(entries: DataFrame, vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """Each matrix's transpose times the matrix times its vector ``current``, as ``image``."""
-    result = vectors.select(*keys, "j", F.col("current").alias("image"))
-    for along, onto in ("ji", "ij"):
-        terms = skew_join(entries, result, [along, *keys]).groupBy(*keys, onto)
-        result = terms.agg(F.sum(F.col("value") * F.col("image")).alias("image"))
-    return result
+def _multiply(entries: Pinned, vectors: DataFrame, onto: list[str]) -> DataFrame:
+    return entries.join(vectors).groupBy(*onto).agg(F.expr("sum(value * image) AS image"))
 
 
 def _advance(
-    entries: DataFrame, vectors: DataFrame, running: DataFrame, keys: list[str]
+    by_column: Pinned, by_row: Pinned, vectors: DataFrame, running: DataFrame, keys: list[str]
 ) -> DataFrame:
     """One Lanczos step: the next unit vector ``current``, and its ``image`` less the last one."""
     moved = skew_join(vectors, running.select(*keys, "alpha", "beta"), keys).withColumns(
@@ -105,7 +101,8 @@ def _advance(
             "carried": F.expr("beta * current"),
         }
     )
-    mapped = moved.drop("image").join(_normal_product(entries, moved, keys), [*keys, "j"])
+    halfway = _multiply(by_column, moved.selectExpr(*keys, "j", "current AS image"), ["i", *keys])
+    mapped = moved.drop("image").join(_multiply(by_row, halfway, ["j", *keys]), ["j", *keys])
     return mapped.select(*keys, "j", "current", F.expr("image - carried AS image"))
 
 
@@ -138,15 +135,18 @@ def _large_norms(entries: DataFrame, keys: list[str]) -> DataFrame:
         F.sqrt(F.sum(F.col("image") ** 2)).alias("beta"),
         *[F.array().cast("array<double>").alias(name) for name in ("diagonal", "couplings")],
     )
-    finished = []
-    while True:
-        last, vectors = vectors, materialize(_advance(entries, vectors, running, keys))
-        judged, totals = materialize_with(
-            _record_step(vectors, running, keys), n_running=F.count_if(~F.col("verdict.is_done"))
-        )
-        release(last)
-        finished.append(judged.where("verdict.is_done").select(*keys, "verdict.norm"))
-        running = judged.where("NOT verdict.is_done")
-        if not totals["n_running"]:
+    finished, n_running = [], 1
+    with (
+        Pinned(entries, ["j", *keys], salt="i") as by_column,
+        Pinned(entries, ["i", *keys], salt="j") as by_row,
+    ):
+        while n_running:
+            advanced = materialize(_advance(by_column, by_row, vectors, running, keys))
+            judged, totals = materialize_with(
+                _record_step(advanced, running, keys), n=F.count_if(~F.col("verdict.is_done"))
+            )
             release(vectors)
-            return reduce(DataFrame.union, finished)
+            finished.append(judged.where("verdict.is_done").select(*keys, "verdict.norm"))
+            vectors, running, n_running = advanced, judged.where("NOT verdict.is_done"), totals["n"]
+    release(vectors)
+    return reduce(DataFrame.union, finished)

@@ -6,7 +6,7 @@ joins. All that is collected is a triangular factor as wide as the basis, so nei
 matrix has to fit on one machine.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import uniform_hash
 from lodesift.functions.vectors import from_matrix, times_matrix, to_matrix
-from lodesift.scale.joins import skew_join
+from lodesift.scale.pinned import Pinned
 from lodesift.scale.scratch import materialize, release
 
 _SPARE_DIRECTIONS = 11
 _MAX_COLLECTED_FACTORS = 32
 _NEGLIGIBLE = 1e-13
 
+_Operator = Callable[[DataFrame, int], DataFrame]
+
 
 class Decomposition(NamedTuple):
     """Singular values, largest first, with a ``vector`` per row ``i`` and per column ``j``.
@@ -48,15 +50,33 @@ def truncated_svd(
         nothing = F.array().cast("array<double>").alias("vector")
         return Decomposition([], cells.select("i", nothing), cells.select("j", nothing))
     directions = F.sequence(F.lit(1), F.lit(rank + _SPARE_DIRECTIONS))
-    start = F.transform(directions, lambda direction: uniform_hash("j", direction, seed=seed) - 0.5)
+    random = F.transform(directions, lambda number: uniform_hash("j", number, seed=seed) - 0.5)
+    start = materialize(cells.select("j").distinct().withColumn("vector", random))
+    with Pinned(cells, ["j"], salt="i") as by_column, Pinned(cells, ["i"], salt="j") as by_row:
+
+        def image_of(block: DataFrame, width: int) -> DataFrame:
+            return _multiply(by_row, _multiply(by_column, block, "i", width), "j", width)
+
+        squares, columns = _block_lanczos(image_of, start, rank, tolerance, max_passes)
+        values = np.sqrt(squares)
+        inverse = np.diag(np.divide(1, values, out=np.zeros(rank), where=values > 0))
+        scaled = columns.withColumn("vector", times_matrix("vector", inverse))
+        rows = _multiply(by_column, scaled, "i", rank)
+    return Decomposition(values.tolist(), rows, columns)
+
+
+def _block_lanczos(
+    image_of: _Operator, table: DataFrame, rank: int, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, DataFrame]:
+    """The leading eigenvalues and eigenvectors of a symmetric operator, from a random ``table``."""
     # Each vector holds `size` entries of the basis, then those of the image of its newest block.
-    table, size = materialize(cells.select("j").distinct().withColumn("vector", start)), 0
+    size = 0
     factor, projected = _triangular_factor(table), np.zeros((0, 0))
     for _ in range(max_passes):
         to_block = _new_directions(factor, size)
         if not (width := to_block.shape[1]):
             break
-        grown = materialize(_grow(cells, table, size, to_block))
+        grown = materialize(_grow(image_of, table, size, to_block))
         release(table)
         table, size = grown, size + width
         factor = _triangular_factor(table)
@@ -67,24 +87,19 @@ def truncated_svd(
         residuals = np.linalg.norm(factor[size:, size:] @ weights[-width:], axis=0)
         if np.all(residuals <= tolerance * squares):
             break
-    values = np.sqrt(squares)
-    right = times_matrix(F.slice("vector", 1, size), weights).alias("vector")
-    columns = materialize(table.select("j", right))
+    vector = times_matrix(F.slice("vector", 1, size), weights).alias("vector")
+    vectors = materialize(table.select("j", vector))
     release(table)
-    inverse = np.diag(np.divide(1, values, out=np.zeros(rank), where=values > 0))
-    scaled = columns.withColumn("vector", times_matrix("vector", inverse))
-    rows = _multiply(cells, scaled, "j", rank)
-    return Decomposition(values.tolist(), rows, columns)
+    return squares, vectors
 
 
-def _multiply(cells: DataFrame, vectors: DataFrame, along: str, width: int) -> DataFrame:
-    """The matrix (along ``j``) or its transpose (along ``i``) times a block of vectors."""
+def _multiply(cells: Pinned, vectors: DataFrame, onto: str, width: int) -> DataFrame:
+    """The matrix (onto ``i``) or its transpose (onto ``j``) times a block of vectors."""
     sums = ", ".join(f"sum(value * vector[{place}])" for place in range(width))
-    terms = skew_join(cells, vectors, along).groupBy("i" if along == "j" else "j")
-    return terms.agg(F.expr(f"array({sums})").alias("vector"))
+    return cells.join(vectors).groupBy(onto).agg(F.expr(f"array({sums})").alias("vector"))
 
 
-def _grow(cells: DataFrame, table: DataFrame, size: int, to_block: np.ndarray) -> DataFrame:
+def _grow(image_of: _Operator, table: DataFrame, size: int, to_block: np.ndarray) -> DataFrame:
     """Replace the image by the next block of the basis, and append that block's own image."""
     width = to_block.shape[1]
     parts = table.select(
@@ -92,8 +107,7 @@ def _grow(cells: DataFrame, table: DataFrame, size: int, to_block: np.ndarray) -
         F.slice("vector", 1, size).alias("basis"),
         times_matrix("vector", to_block).alias("block"),
     )
-    halfway = _multiply(cells, parts.selectExpr("j", "block AS vector"), "j", width)
-    both = parts.join(_multiply(cells, halfway, "i", width), "j")
+    both = parts.join(image_of(parts.selectExpr("j", "block AS vector"), width), "j")
     return both.select("j", F.concat("basis", "block", "vector").alias("vector"))
 
 

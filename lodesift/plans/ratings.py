@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodesift.operators.ratings import PAIR, latest_rating, rating_changes
 from lodesift.scale.scratch import materialize
 from lodesift.sources.batch_table import BatchTable
-from lodesift.sources.lines import read_text_lines, with_line_numbers
+from lodesift.sources.lines import read_lines_to_parse, with_line_numbers
 from lodesift.sources.ratings import parse_once, quarantine
 from lodesift.sources.results import Run
 
@@ -14,7 +14,7 @@ def accept_ratings(
     spark: SparkSession, path: str, run: Run, strict: bool = False, check_numbers: bool = True
 ) -> DataFrame:
     """The valid ratings of the files at ``path``. Rejected lines go to the run's quarantine."""
-    parsed = parse_once(read_text_lines(spark, path), check_numbers)
+    parsed = parse_once(read_lines_to_parse(spark, path), check_numbers)
     return quarantine(parsed, run.path("quarantine"), strict)
 
 

@@ -66,6 +66,13 @@ class Groups:
             return replace(self, rows=rows, keys=keys)
         return Groups.of(rows, keys, self.member)
 
+    def split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the groups that fit a tile, and those of the others if there are any."""
+        if self.long is None:
+            return self.rows, None
+        short, long = (skew_join(self.rows, self.long, self.keys, how) for how in ("anti", "semi"))
+        return short, long
+
     def pairs(self) -> DataFrame:
         """The keys, then two rows' other columns as ``*_a`` and ``*_b``, the lower member first."""
         rows, on = self.rows, list(self.keys)

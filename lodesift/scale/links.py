@@ -35,8 +35,6 @@ def follow_links(rows: DataFrame, links: DataFrame, *totals: Column) -> DataFram
         sums = terms.groupBy("user_id", "target_id").agg(*totals, F.max("_own").alias("_own"))
         return sums.where("_own IS NULL").drop("_own")
 
-    long = Groups.of(rows, ["user_id"], "item_id").long
-    if long is None:
-        return aggregate(rows, "user_id")
-    short_rows, long_rows = (skew_join(rows, long, "user_id", how) for how in ("anti", "semi"))
-    return aggregate(short_rows, "user_id").union(aggregate(long_rows, "user_id", "item_id"))
+    short, long = Groups.of(rows, ["user_id"], "item_id").split()
+    sums = aggregate(short, "user_id")
+    return sums if long is None else sums.union(aggregate(long, "user_id", "item_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodesift.functions.itemsets import as_itemset
 from lodesift.functions.text import trim_field
 from lodesift.scale.scratch import materialize
-from lodesift.sources.lines import read_text_lines, with_read_order
+from lodesift.sources.lines import read_lines_to_parse
 
 
 def _items() -> Column:
@@ -26,5 +26,5 @@ def parse_basket_items(lines: DataFrame) -> DataFrame:
 
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     """The basket items of the files at ``path`` as a stored table, with an id made up per line."""
-    lines = with_read_order(read_text_lines(spark, path))
+    lines = read_lines_to_parse(spark, path)
     return materialize(parse_basket_items(lines.withColumnRenamed("read_order", "basket_id")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodesift.scale.joins import skew_join
+from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import materialize
 
 
@@ -47,10 +48,25 @@ def stream_text_lines(
 
 
 def with_read_order(lines: DataFrame) -> DataFrame:
-    """Add ``read_order`` to freshly scanned lines. Store them before :func:`with_line_numbers`."""
+    """Give freshly scanned lines a ``read_order``. Store them before :func:`with_line_numbers`."""
+    if "read_order" in lines.columns:
+        return lines
     return lines.withColumn("read_order", F.monotonically_increasing_id())
 
 
+def read_lines_to_parse(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_text_lines` with a ``read_order``, balanced for costly work on each line.
+
+    A gzip file is unpacked by a single task. If one holds far more than a core's share of the
+    bytes, the lines are dealt out afresh.
+    """
+    lines = with_read_order(read_text_lines(spark, path))
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    share = files.selectExpr("max(IF(endswith(path, '.gz'), length, 0)) / sum(length)").first()[0]
+    is_lopsided = (share or 0) * spark.sparkContext.defaultParallelism > 2
+    return spread(lines, "read_order") if is_lopsided else lines
+
+
 def with_line_numbers(stored: DataFrame) -> DataFrame:
     """Turn ``read_order`` into ``line_no``, which counts from 1 in each file.
 

@@ -16,9 +16,10 @@ from lodesift.operators.ratings import (
 from lodesift.queries.common_sql import item_model
 from lodesift.queries.neighbors import strong_item_pairs
 from lodesift.scale import links
+from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.scale.scratch import materialize
 from tests.comparison import connect
-from tests.helpers import RATINGS, keyed, rows, table
+from tests.helpers import RATINGS, keyed, rows, settings, table
 from tests.samples import PREDICTION_FOR_U4, STARS
 
 
@@ -72,10 +73,12 @@ def test_a_row_is_completed_for_users_with_two_neighbours(spark, matrix, similar
     )
 
 
-def test_requests_without_evidence_or_already_rated_get_null(spark, matrix, similarities):
+@pytest.mark.parametrize("tile", ["2", "1024"], ids=["by neighbours", "by own items"])
+def test_requests_without_evidence_or_already_rated_get_null(spark, matrix, similarities, tile):
     asked = [("u4", "T"), ("u5", "T"), ("u1", "T"), ("nobody", "T"), ("u6", "?")]
     requests = table(spark, "user_id string, item_id string", asked)
-    found = keyed(prediction.predict_requests(matrix, similarities, requests))
+    with settings(spark, {TILE_SIZE_SETTING: tile}):
+        found = keyed(prediction.predict_requests(matrix, similarities, requests))
     assert found == dict.fromkeys(asked) | {("u4", "T"): pytest.approx(PREDICTION_FOR_U4)}
 
 

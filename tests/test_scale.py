@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lodesift import filesystem
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import skew_join, tiled_join
+from lodesift.scale.pinned import Pinned
 from lodesift.scale.ranking import number_rows, top_per_group
 from lodesift.scale.scratch import materialize, release, scratch_scope, shared_folder
 from tests.helpers import final_plan, keyed, rows, settings, table
@@ -70,6 +71,17 @@ def test_tiled_join_spreads_a_hot_key_and_keeps_every_row(spark, small_tiles):
     assert max(per_task.values()) < sum(per_task.values()) / 3
 
 
+def test_pinned_rows_are_joined_without_being_shuffled_again(spark, small_tiles):
+    facts = spark.range(300).selectExpr("IF(id < 200, 0, id % 7) AS k", "id")
+    vector = spark.range(5).selectExpr("id AS k", "id * 10 AS v")
+    with Pinned(facts, ["k"], salt="id") as pinned:
+        joined = pinned.join(vector)
+        assert rows(joined) == rows(facts.join(vector, "k"))
+        above_cache, found, _ = final_plan(joined).partition("InMemoryTableScan")
+        assert found and "Exchange" not in above_cache
+        assert joined.where("k = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_tiles_give_each_pair_once(groups, weights):
     expected = [(g, *pair) for g in weights for pair in combinations(sorted(weights[g]), 2)]
     assert groups.long is not None

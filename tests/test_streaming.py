@@ -133,11 +133,11 @@ def test_pairs_stay_exact_while_some_baskets_grow_enormous(run_on_rows, small_ti
     assert keyed(found) == {items: n for items, n in expected.items() if len(items) == 2}
 
 
-def test_bundle_supports_add_up_over_batches(spark, run_on_rows):
-    watched = [(1, ["a", "b"]), (2, ["a", "b"]), (3, ["c"]), (4, ["a", "z"])]
+def test_bundle_supports_add_up_over_batches(spark, run_on_rows, small_tiles):
+    watched = [(1, ["a", "b"]), (2, ["a", "b"]), (3, ["c"]), (4, list("auvwxyz"))]
     bundles = table(spark, "candidate_id long, items array<string>", watched)
     job = partial(baskets.track_candidate_support, candidates=bundles)
-    arrivals = [[(1, "b, a"), (2, "c")], [(3, "a,b,a"), (4, "")]]
+    arrivals = [[(1, "b, a"), (2, "c")], [(3, "a,b,a,u,v,w,x,y"), (4, "")]]
     supports = run_on_rows(job, "basket_id long, line_text string", arrivals)
     assert keyed(supports) == {1: 2, 2: 2, 3: 1}
 
