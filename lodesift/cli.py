@@ -34,6 +34,7 @@ from lodesift.sources.results import Run, load_model
 from lodesift.streaming import baskets as basket_streams
 from lodesift.streaming import ratings as rating_streams
 from lodesift.streaming import text as text_streams
+from lodesift.streaming.sink import Maintained
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -272,7 +273,7 @@ def watch_table(
 ) -> None:
     """Process Parquet files as they land. Bundles need a table of --candidates."""
 
-    def track_bundles(lines: DataFrame, folder: str, interval: str | None):
+    def track_bundles(lines: DataFrame, folder: str, interval: str | None) -> Maintained:
         bundles = clean_candidates(spark.read.parquet(_required(candidates, "--candidates")))
         return basket_streams.track_candidate_support(lines, folder, bundles, interval)
 

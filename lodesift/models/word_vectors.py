@@ -21,6 +21,9 @@ from lodesift.scale.scratch import materialize, materialize_with
 
 MAX_QUERY_WORDS = 10_000
 
+# Cosines depend on the space that the vectors span, which settles long before each vector does.
+_SVD_TOLERANCE = 0.2
+
 
 def _nearby_counts(lines: DataFrame, window: int) -> DataFrame:
     """How often (``n``) ``word_a`` <= ``word_b`` stand at most ``window`` words apart in a line."""
@@ -37,7 +40,7 @@ def _nearby_counts(lines: DataFrame, window: int) -> DataFrame:
 
 
 def fit_word_vectors(
-    lines: DataFrame, size: int = 24, window: int = 2, min_contexts: int = 20, passes: int = 3
+    lines: DataFrame, size: int = 24, window: int = 2, min_contexts: int = 20
 ) -> DataFrame:
     """A ``vector`` of length 1 for each ``word`` that is seen beside ``min_contexts`` words."""
     pairs = materialize(_nearby_counts(lines, window))
@@ -51,7 +54,7 @@ def fit_word_vectors(
         .select("no_a", "no_b", information.alias("value"))
         .where("value > 0")
     )
-    svd = truncated_svd(both_directions(positive, "no", ("i", "j")), size, max_passes=passes)
+    svd = truncated_svd(both_directions(positive, "no", ("i", "j")), size, _SVD_TOLERANCE)
     weighted = times_matrix("vector", np.diag(np.sqrt(svd.values))).alias("vector")
     named = vocabulary.join(svd.columns.select(F.col("j").alias("no"), weighted), "no")
     return materialize(named.select("word", unit_vector("vector").alias("vector"))).dropna()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.operators.containment import candidate_support, containing_baskets, number_sets
@@ -113,7 +113,7 @@ def backtest_rules(rules: DataFrame, baskets: DataFrame, later: DataFrame) -> Da
     support of one more set.
     """
 
-    def tagged(item, gained):
+    def tagged(item: Column, gained: bool) -> Column:
         return F.struct(item.alias("item"), F.lit(gained).alias("gained"))
 
     pair = ["basket_id", "item_id"]

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from lodesift.functions.numeric import uniform_hash
 from lodesift.functions.vectors import from_matrix, times_matrix, to_matrix
 from lodesift.scale.pinned import Pinned
-from lodesift.scale.scratch import materialize, release
+from lodesift.scale.scratch import materialize, materialize_with, release
 
+# Directions beyond the wanted ones save passes, and a pass costs far more than a wider block.
 _SPARE_DIRECTIONS = 11
 _MAX_COLLECTED_FACTORS = 32
+# Relative to the largest of its kind, anything below this is float noise.
 _NEGLIGIBLE = 1e-13
 
 _Operator = Callable[[DataFrame, int], DataFrame]
@@ -45,10 +47,13 @@ def truncated_svd(
     It stops once every squared singular value is within ``tolerance`` of a true one by its
     residual. The values are then usually far closer than that.
     """
-    cells = materialize(cells.select("i", "j", "value"))
-    if cells.isEmpty():
+    cells, totals = materialize_with(cells.select("i", "j", "value"), largest=F.max(F.abs("value")))
+    if totals["largest"] is None:
         nothing = F.array().cast("array<double>").alias("vector")
         return Decomposition([], cells.select("i", nothing), cells.select("j", nothing))
+    # Working in units of the largest cell keeps the squares of a wild one from overflowing.
+    unit = totals["largest"] or 1.0
+    cells = cells.withColumn("value", F.col("value") / unit)
     directions = F.sequence(F.lit(1), F.lit(rank + _SPARE_DIRECTIONS))
     random = F.transform(directions, lambda number: uniform_hash("j", number, seed=seed) - 0.5)
     start = materialize(cells.select("j").distinct().withColumn("vector", random))
@@ -62,7 +67,7 @@ def truncated_svd(
         inverse = np.diag(np.divide(1, values, out=np.zeros(rank), where=values > 0))
         scaled = columns.withColumn("vector", times_matrix("vector", inverse))
         rows = _multiply(by_column, scaled, "i", rank)
-    return Decomposition(values.tolist(), rows, columns)
+    return Decomposition((unit * values).tolist(), rows, columns)
 
 
 def _block_lanczos(
@@ -87,6 +92,8 @@ def _block_lanczos(
         residuals = np.linalg.norm(factor[size:, size:] @ weights[-width:], axis=0)
         if np.all(residuals <= tolerance * squares):
             break
+    else:
+        raise RuntimeError(f"the decomposition did not converge in {max_passes} passes")
     vector = times_matrix(F.slice("vector", 1, size), weights).alias("vector")
     vectors = materialize(table.select("j", vector))
     release(table)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodesift.functions.minhash import N_HASHES
 from lodesift.functions.text import SHINGLE_LENGTH
-from lodesift.operators.documents import compare_collections, minhash_signatures
+from lodesift.operators.document_collections import compare_collections
+from lodesift.operators.documents import minhash_signatures
 from lodesift.operators.near_duplicates import SEARCH_HASHES, match_signatures
 from lodesift.scale.scratch import materialize
 from lodesift.sources.batch_table import BatchTable

@@ -2,11 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 
 def task_count(spark: SparkSession) -> int:
-    """The shuffle width chosen for the session, and at least one task per core."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+    """The session's shuffle width, and at least one task per core.
+
+    Spark's default of 200 counts on a cluster, whose executors may be yet to come, but not locally.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_SETTING)))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -11,6 +11,7 @@ from lodesift.functions.minhash import band_width
 from lodesift.functions.shingle_arrays import shared_shingles
 from lodesift.functions.text import shingles
 from lodesift.operators import documents, near_duplicates
+from lodesift.operators.document_collections import minhash_accuracy
 from lodesift.operators.set_similarity import similar_baskets
 from lodesift.plans.documents import SignatureIndex, compare_documents
 from lodesift.scale.joins import TILE_SIZE_SETTING
@@ -86,7 +87,7 @@ def test_collections_are_compared_in_full_with_close_estimates(corpus, small_til
 
 
 def test_longer_signatures_stay_within_their_error_bound(corpus):
-    measured = rows(documents.minhash_accuracy(corpus))
+    measured = rows(minhash_accuracy(corpus))
     filled = [n for n in SETS if SETS[n] and COLLECTIONS[n] is not None]
     together = [(a, b) for a, b in combinations(filled, 2) if COLLECTIONS[a] == COLLECTIONS[b]]
     pairs = [(SETS[a], SETS[b]) for a, b in together]
