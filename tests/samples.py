@@ -1,9 +1,9 @@
-"""A made-up rating matrix whose results can be worked out by hand.
+"""Made-up ratings and texts that several tests share."""
 
-Every item has the mean 3, but for the one that all rate alike. A and B are T's neighbours; C is
-its opposite, and D shares one user with it. Only u4 has rated two neighbours but not T.
-"""
+import random
 
+# Every item has the mean 3, but for the one that all rate alike. A and B are T's neighbours; C is
+# its opposite, and D shares one user with it. Only u4 has rated two neighbours but not T.
 _BY_ITEM = {
     "T": {"u1": 5, "u2": 3, "u3": 1},
     "A": {"u1": 5, "u2": 3, "u3": 1, "u4": 4, "u5": 2},
@@ -17,3 +17,23 @@ _BY_ITEM = {
 STARS = [(user, item, float(n), 1) for item, given in _BY_ITEM.items() for user, n in given.items()]
 STAR_LINES = [",".join(map(str, rating)) for rating in STARS]
 PREDICTION_FOR_U4 = 3 + 20 / 14
+
+
+def made_up_texts() -> list[str | None]:
+    """Chains of revisions of many lengths, a mass of near-copies, exact copies and odd texts."""
+    rng = random.Random(0)
+
+    def word() -> str:
+        return "".join(rng.choices("abcdeé😀", k=rng.randint(2, 7)))
+
+    texts = []
+    for n_words in (2, 3, 5, 9, 14, 22, 40, 90, 300):
+        words = [word() for _ in range(n_words)]
+        for _ in range(7):
+            texts.append(" ".join(words))
+            for _ in range(1 + n_words // 25):
+                words[rng.randrange(n_words)] += rng.choice("xyz")
+    template = " ".join(word() for _ in range(30))
+    texts += [f"{template} {number}" for number in range(15)] + [template[:90], template[:110]]
+    tiny = ["abcdefgh", "abcdefghi", "abcde", "abcde", "aaaaaa", "aaaaaaaaa", "abcd", "abcd"]
+    return [*texts, texts[30], texts[30], texts[31], *tiny, "ABCDE", "a\nb\u0301 c", "", None]

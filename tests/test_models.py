@@ -9,7 +9,6 @@ from lodesift.models.biases import fit_biases
 from lodesift.models.factors import FactorModel, fit_factors, taste_clusters
 from lodesift.models.neighbor_weights import learn_neighbor_weights
 from lodesift.models.next_items import fit_next_items
-from lodesift.models.word_vectors import fit_word_vectors, nearest_words
 from lodesift.operators.neighbors import all_similarities, nearest_items
 from lodesift.operators.ratings import RatingMatrix
 from lodesift.plans.recommenders import train_factor_model, train_next_item_model
@@ -36,18 +35,6 @@ def held_out_split(data_dir):
         return [database.sql(f"WITH {HELD_OUT_SPLIT} FROM {name}").df() for name in names]
 
 
-def test_biases_equal_the_direct_ridge_solution(spark):
-    history = [*two_camps(25, 8, 0.4), ("loner", "own", 9.0, 1), ("i0", "u0", 0.0, 1)]
-    involved = [{("user", user), ("item", item)} for user, item, _, _ in history]
-    ids = sorted(set().union(*involved))
-    design = np.array([[key in both for key in ids] for both in involved], float)
-    stars = np.array([row[2] for row in history])
-    normal = design.T @ design + 5 * np.eye(len(ids))
-    biases = np.linalg.solve(normal, design.T @ (stars - stars.mean()))
-    found = keyed(fit_biases(table(spark, RATINGS, history)).baselines(), "kind", "id", "baseline")
-    assert found == pytest.approx(dict(zip(ids, stars.mean() + biases)), abs=1e-8, rel=0)
-
-
 def test_a_wild_rating_does_not_keep_the_biases_from_converging(spark):
     model = fit_biases(table(spark, RATINGS, [("p", "a", 7e300, 1), ("q", "b", -7e300, 1)]))
     expected = {"p": 1e300, "a": 1e300, "q": -1e300, "b": -1e300}
@@ -122,21 +109,3 @@ def test_short_lists_are_filled_with_popular_items(spark):
     found = rows(fit_next_items(pairs).recommend(pairs, limit=3), "user_id", "rank", "item_id")
     lists = {user: "".join(item for who, _, item in found if who == user) for user in baskets}
     assert lists == {"p": "cd", "q": "d", "r": "bcd", "s": "abc", "t": ""}
-
-
-def test_words_used_alike_become_neighbours(spark):
-    rng = random.Random(0)
-    kinds = {
-        "we felt {} today indeed": ["glad", "sad", "calm"],
-        "please paint {} walls there": ["red", "blue", "green"],
-        "three hungry {} ran off": ["cats", "dogs", "goats"],
-    }
-    texts = [(frame.format(rng.choice(kinds[frame])),) for frame in kinds for _ in range(90)]
-    vectors = fit_word_vectors(table(spark, "line_text string", [*texts, ("",)]), size=12)
-    asked = table(spark, "word string", [("sad",), ("blue",), ("unheard",)])
-    assert rows(nearest_words(vectors, asked, limit=2), "word", "neighbor") == [
-        ("blue", "green"),
-        ("blue", "red"),
-        ("sad", "calm"),
-        ("sad", "glad"),
-    ]

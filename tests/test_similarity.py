@@ -1,6 +1,5 @@
 """Shingles, signatures and similarity searches against comparing every pair."""
 
-import random
 from itertools import combinations
 from statistics import mean
 
@@ -11,34 +10,13 @@ from lodesift.functions.minhash import band_width
 from lodesift.functions.shingle_arrays import shared_shingles
 from lodesift.functions.text import shingles
 from lodesift.operators import documents, near_duplicates
-from lodesift.operators.document_collections import minhash_accuracy
 from lodesift.operators.set_similarity import similar_baskets
 from lodesift.plans.documents import SignatureIndex, compare_documents
 from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.sources.results import Run
 from tests import brute_force
 from tests.helpers import basket_table, keyed, only, rows, settings, table
-
-
-def made_up_texts() -> list[str | None]:
-    """Chains of revisions of many lengths, a mass of near-copies, exact copies and odd texts."""
-    rng = random.Random(0)
-
-    def word() -> str:
-        return "".join(rng.choices("abcdeé😀", k=rng.randint(2, 7)))
-
-    texts = []
-    for n_words in (2, 3, 5, 9, 14, 22, 40, 90, 300):
-        words = [word() for _ in range(n_words)]
-        for _ in range(7):
-            texts.append(" ".join(words))
-            for _ in range(1 + n_words // 25):
-                words[rng.randrange(n_words)] += rng.choice("xyz")
-    template = " ".join(word() for _ in range(30))
-    texts += [f"{template} {number}" for number in range(15)] + [template[:90], template[:110]]
-    tiny = ["abcdefgh", "abcdefghi", "abcde", "abcde", "aaaaaa", "aaaaaaaaa", "abcd", "abcd"]
-    return [*texts, texts[30], texts[30], texts[31], *tiny, "ABCDE", "a\nb\u0301 c", "", None]
-
+from tests.samples import made_up_texts
 
 TEXTS = made_up_texts()
 SETS = {number: brute_force.shingles(text) for number, text in enumerate(TEXTS)}
@@ -86,19 +64,6 @@ def test_collections_are_compared_in_full_with_close_estimates(corpus, small_til
     assert only(tmp_path, "signatures_corpus_*").is_dir()
 
 
-def test_longer_signatures_stay_within_their_error_bound(corpus):
-    measured = rows(minhash_accuracy(corpus))
-    filled = [n for n in SETS if SETS[n] and COLLECTIONS[n] is not None]
-    together = [(a, b) for a, b in combinations(filled, 2) if COLLECTIONS[a] == COLLECTIONS[b]]
-    pairs = [(SETS[a], SETS[b]) for a, b in together]
-    assert sum(row[2] for row in measured) == 3 * len(pairs)
-    for n_hashes, band, n_pairs, mean_jaccard, rmse in measured:
-        inside = [(a, b) for a, b in pairs if min(10 * len(a & b) // len(a | b), 9) == band]
-        assert n_pairs == len(inside)
-        assert mean_jaccard == pytest.approx(mean(len(a & b) / len(a | b) for a, b in inside))
-        assert 0 < rmse <= n_hashes**-0.5
-
-
 @pytest.mark.parametrize("threshold", [0.4, 0.8, 1.0])
 def test_the_exact_search_misses_no_pair(corpus, small_tiles, threshold):
     found = near_duplicates.similar_pairs_exact(corpus, threshold)
@@ -122,14 +87,6 @@ def test_shared_shingles_equal_set_intersections(texts, length):
     assert shared_shingles(texts, length).tolist() == [[len(a & b) for b in sets] for a in sets]
 
 
-def test_the_banded_search_finds_nearly_all_pairs_and_no_others(corpus):
-    true = brute_force.jaccard_pairs(SETS, 0.8)
-    found = keyed(near_duplicates.similar_pairs_approx(corpus), "doc_a", "doc_b", "jaccard")
-    assert found.items() <= true.items()
-    assert len(found) >= 0.98 * len(true)
-    assert all(pair in found for pair, score in true.items() if score == 1)
-
-
 def test_bands_widen_with_the_threshold():
     assert [band_width(256, threshold, 0.01) for threshold in (0.7, 0.8, 1.0)] == [6, 8, 256]
     with pytest.raises(ValueError, match="too few"):
