@@ -11,6 +11,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from functools import partial
+from importlib import import_module
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -238,6 +239,17 @@ def multiply(
     job(rows, spark.read.parquet(shapes), Run.start(output, operands))
 
 
+@_command
+def analyse(spark: SparkSession, *, name: str, data_dir: str, output: str) -> None:
+    """Save a ready-made analysis of a folder of tables, such as itemsets.closed_itemsets."""
+    area, _, function = name.partition(".")
+    try:
+        analysis = getattr(import_module(f"lodesift.queries.{area}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise SystemExit(f"lodesift: there is no analysis {name} in lodesift.queries") from error
+    Run.start(output, data_dir).save(function, analysis(spark, data_dir))
+
+
 @_command
 def watch_files(
     spark: SparkSession,

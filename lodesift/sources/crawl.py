@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodesift import filesystem
-from lodesift.sources.lines import number_lines, read_text_lines, source_file
+from lodesift.sources.lines import read_text_lines, source_file, with_read_order
 
 # Spark plans a scan from a list of its files. Longer listings are read in several scans.
 MAX_FILES_PER_SCAN = 50_000
@@ -31,16 +31,18 @@ def read_manifest(
 ) -> DataFrame:
     """The entries of a manifest file as ``position`` (from 0), ``batch`` (from 1) and ``path``.
 
-    Entries fill the batches in the order of the file. Those beyond the last batch are left out.
+    Entries fill the batches in the order of the file, or of several files by name. Those beyond
+    the last batch are left out.
     """
     if not batch_sizes or min(batch_sizes) < 0:
         raise ValueError("batch_sizes must hold at least one size, and no negative one")
     ends = [sum(batch_sizes[: batch + 1]) for batch in range(len(batch_sizes))]
-    line_no = F.col("line_no")
-    entries = number_lines(read_text_lines(spark, manifest)).where(line_no <= ends[-1])
-    return entries.select(
-        (line_no - 1).alias("position"),
-        (F.size(F.filter(F.lit(ends), lambda end: end < line_no)) + 1).alias("batch"),
+    lines = materialize(with_read_order(read_text_lines(spark, manifest)))
+    entries = number_rows(lines, ["file_path", "split_start", "read_order"], "entry_no")
+    entry_no = F.col("entry_no")
+    return entries.where(entry_no <= ends[-1]).select(
+        (entry_no - 1).alias("position"),
+        (F.size(F.filter(F.lit(ends), lambda end: end < entry_no)) + 1).alias("batch"),
         F.concat(F.lit(filesystem.join(root, "")), "line_text").alias("path"),
     )
 

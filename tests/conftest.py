@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,9 @@ from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.session import get_session
 from tests.helpers import settings
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,7 +21,8 @@ def spark() -> SparkSession:
         "lodesift tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -59,6 +59,15 @@ def test_scoring_asks_for_its_model(some_table):
         cli.main(["watch-files", "--job", "scores", "--landing", some_table, "--output", "out"])
 
 
+def test_an_analysis_is_saved_by_name(spark, tmp_path):
+    table(spark, "text string", [("a A",)]).write.parquet(str(tmp_path / "documents.parquet"))
+    folders = ["--data-dir", str(tmp_path), "--output", str(tmp_path)]
+    cli.main(["analyse", "--name", "words.document_word_count", *folders])
+    assert rows(spark.read.parquet(str(only(tmp_path, "document_word_count_*")))) == [("a", 2)]
+    with pytest.raises(SystemExit, match="no analysis"):
+        cli.main(["analyse", "--name", "words.unheard_of", *folders])
+
+
 def test_text_files_are_counted_and_audited(spark, tmp_path):
     write_lines(tmp_path / "texts" / "a.gz", ["b A", "a"])
     files, output = str(tmp_path / "texts"), ["--output", str(tmp_path)]

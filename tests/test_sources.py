@@ -51,8 +51,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_a_manifest_fills_its_batches_in_file_order(spark, tmp_path):
-    manifest = write_lines(tmp_path / "paths.gz", ["z", "a", "z", "beyond"])
-    assert rows(read_manifest(spark, manifest, "root/", [1, 0, 2])) == [
+    write_lines(tmp_path / "paths-1.gz", ["z", "a"])
+    write_lines(tmp_path / "paths-2.gz", ["z", "beyond the last batch"])
+    assert rows(read_manifest(spark, str(tmp_path), "root/", [1, 0, 2])) == [
         (0, 1, "root/z"),
         (1, 3, "root/a"),
         (2, 3, "root/z"),

@@ -74,7 +74,7 @@ def test_accented_words_can_be_dropped_instead_of_cut(spark):
 
 
 @pytest.mark.parametrize("max_searched", [64, 0], ids=["searched", "joined"])
-@hypothesis_settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@hypothesis_settings(max_examples=4)
 @given(seed=strategies.integers(0, 1000))
 def test_phrase_counts_equal_trying_every_position(spark, max_searched, seed):
     phrases = ["very very", "Very Very", "e.g.", "a+", ":)", " so", "\\E", "même", "😀", "", None]
