@@ -60,11 +60,11 @@ class Groups:
         long = rows.groupBy(*keys).agg(size).where(F.col("_size") > tile)
         return cls(rows, keys, member, tile, None if long.isEmpty() else materialize(long))
 
-    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> Groups:
+    def narrowed(self, rows: DataFrame) -> Groups:
         """Like :meth:`of` for rows whose groups are known to be no longer than these."""
         if self.long is None:
-            return replace(self, rows=rows, keys=keys)
-        return Groups.of(rows, keys, self.member)
+            return replace(self, rows=rows)
+        return Groups.of(rows, self.keys, self.member)
 
     def split(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the groups that fit a tile, and those of the others if there are any."""
@@ -166,15 +166,22 @@ class Groups:
 def add_shared_groups(
     counts: DataFrame, rows: DataFrame, keys: Sequence[str], member: str, weight: str | None = None
 ) -> DataFrame:
-    """Add to pair counts what a handful of further groups contribute, without listing their pairs.
+    """Add to pair counts what a few further groups contribute, without listing their pairs.
 
-    Each member is tagged with those of the groups that hold it, and a pair intersects its two tags.
+    ``rows`` may hold ``MAX_SET_ASIDE`` groups. Each gets one bit, each member is tagged with the
+    bits of its groups, and a pair intersects its two tags.
     """
-    entry = F.struct(F.struct(*keys), F.col(weight) if weight else F.lit(1.0))
-    tags = rows.groupBy(member).agg(F.map_from_entries(F.collect_list(entry)).alias("_tags"))
-    products = F.map_zip_with("_tags_a", "_tags_b", lambda _, a, b: a * b)
-    shared = F.coalesce(F.array_compact(F.map_values(products)), F.array())
-    totals = {"n": F.col("n") + F.size(shared)}
+    groups = rows.select(*keys).distinct().repartition(1)
+    bits, size = materialize_with(
+        groups.withColumn("_bit", F.monotonically_increasing_id().cast("int")), n=F.count("*")
+    )
+    tags = ["bit_or(shiftleft(1L, _bit)) AS _bits"]
+    totals = {"n": "n + zeroifnull(bit_count(_bits_a & _bits_b))"}
     if weight:
-        totals["dot"] = F.aggregate(shared, F.col("dot"), lambda total, term: total + term)
-    return join_both_sides(counts, tags, member, "left").withColumns(totals).select(*counts.columns)
+        used = range(size["n"])
+        tags += [f"max(IF(_bit = {bit}, {weight}, NULL)) AS _weight{bit}" for bit in used]
+        products = [f"zeroifnull(_weight{bit}_a * _weight{bit}_b)" for bit in used]
+        totals["dot"] = " + ".join(["dot", *products])
+    tagged = rows.join(F.broadcast(bits), list(keys)).groupBy(member).agg(*map(F.expr, tags))
+    updated = [f"{totals.get(name, name)} AS {name}" for name in counts.columns]
+    return join_both_sides(counts, materialize(tagged), member, "left").selectExpr(*updated)

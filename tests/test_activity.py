@@ -13,7 +13,7 @@ from lodesift.operators.activity import (
 )
 from lodesift.queries import activity
 from tests.comparison import connect
-from tests.helpers import rows, table
+from tests.helpers import final_plan, rows, table
 
 TWO_EACH = Activity(min_item_users=2, min_user_items=2)
 PAIRS = "user_id string, item_id string"
@@ -31,6 +31,12 @@ def test_each_filter_runs_once(pairs):
     assert rows(keep_active(pairs, TWO_EACH)) == SQUARE + CHAIN[2:-2]
 
 
+def test_both_filters_share_one_scan_of_two_columns(spark, data_dir):
+    plan = final_plan(activity.without_inactive_users(spark, data_dir))
+    assert plan.count("FileScan") == 1
+    assert "ReadSchema: struct<user_id:string,item_id:string>" in plan
+
+
 def test_the_core_unravels_a_chain_to_its_end(pairs):
     assert rows(activity_core(pairs, TWO_EACH)) == SQUARE
 

@@ -88,6 +88,12 @@ def test_tiles_give_each_pair_once(groups, weights):
     assert rows(groups.pairs(), "g", "m_a", "m_b") == sorted(expected)
 
 
+def test_pairing_shuffles_the_rows_once_for_both_sides(spark):
+    members = materialize(spark.range(100).selectExpr("id % 9 AS g", "id AS m"))
+    plan = final_plan(Groups.of(members, ["g"], "m").pairs())
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("min_count", [1, 2, 4])
 def test_pair_counts_include_the_groups_that_were_set_aside(groups, weights, min_count):
     products = defaultdict(list)
