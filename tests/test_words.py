@@ -63,6 +63,11 @@ def test_heavy_words_hold_their_bounds_when_the_sketch_overflows(spark):
     assert all(abs(estimate - true[word]) <= threshold / 4 for word, estimate in found.items())
 
 
+@pytest.mark.parametrize("texts", [[], ["", None]])
+def test_without_words_none_is_heavy(spark, texts):
+    assert rows(words.heavy_words(lines_of(spark, texts), text="line_text")) == []
+
+
 def test_words_after_the_phrase(spark):
     found = lines_of(spark, WORDS_AFTER_I_FEEL).withColumn("words", contexts.matches())
     assert keyed(found) == WORDS_AFTER_I_FEEL
