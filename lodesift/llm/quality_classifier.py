@@ -1,9 +1,10 @@
 """A text classifier on averaged embeddings of hashed words and n-grams (Joulin et al. 2017).
 
 A text is the mean of the vectors of its words, its word pairs and the character n-grams within its
-words. A softmax over that mean gives the classes' probabilities. Shards of the examples are trained
-side by side by stochastic gradient descent, and averaged after each round (McDonald et al. 2010).
-The model's size is fixed by its settings, so scoring is one scan without a shuffle.
+words, with the same weight for each kind. A softmax over that mean gives the classes'
+probabilities. Shards of the examples are trained side by side by stochastic gradient descent, and
+averaged after each round (McDonald et al. 2010). The model's size is fixed by its settings, so
+scoring is one scan without a shuffle.
 """
 
 import math
@@ -55,20 +56,28 @@ class Classifier(NamedTuple):
     training: Training
 
 
-def _features(texts: Texts, training: Training) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the buckets of all occurrences and each text's bounds in them."""
+class _Features(NamedTuple):
+    """The occurrences of one kind of feature, and the ``share`` of one in each text's mean."""
 
-    def buckets(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes * arrays.GOLDEN_RATIO) >> (64 - training.bucket_bits)).view(np.int64)
+    buckets: np.ndarray
+    bounds: np.ndarray
+    share: np.ndarray
+
+
+def _features(texts: Texts, training: Training) -> Iterator[_Features]:
+    def hashed(hashes: np.ndarray, bounds: np.ndarray) -> _Features:
+        buckets = ((hashes * arrays.GOLDEN_RATIO) >> (64 - training.bucket_bits)).view(np.int64)
+        n_kinds = 2 + len(training.char_ngrams)
+        return _Features(buckets, bounds, 1 / n_kinds / np.maximum(np.diff(bounds), 1))
 
     words = texts.words()
     hashes = words.hashes()
-    yield buckets(np.full(texts.n_texts, _END_OF_TEXT)), np.arange(texts.n_texts + 1)
-    yield buckets(hashes), words.bounds
+    ended = np.insert(hashes, words.bounds[1:], _END_OF_TEXT)
+    yield hashed(ended, arrays.bounds_of(words.counts() + 1))
     # A word said twice is the same sign whichever word it is.
     pairs = np.where(hashes[1:] == hashes[:-1], _SAME_WORD_AGAIN, arrays.window_hashes(hashes, 2))
     starts, bounds = arrays.window_starts(words.bounds, 2)
-    yield buckets(pairs[starts]), bounds
+    yield hashed(pairs[starts], bounds)
 
     points, bounds = Texts(texts.data.translate(_TO_SPACES), texts.bounds).code_points(margin=" ")
     in_word = points != ord(" ")
@@ -77,7 +86,7 @@ def _features(texts: Texts, training: Training) -> Iterator[tuple[np.ndarray, np
         hashes, known = arrays.window_hashes(hashes, size, known), size
         letters = [in_word[at : at + len(hashes)] for at in range(size)]
         starts = np.flatnonzero(np.all(letters[1:-1], 0) if size > 2 else np.any(letters, 0))
-        yield buckets(hashes[starts]), np.searchsorted(starts, bounds)
+        yield hashed(hashes[starts], np.searchsorted(starts, bounds))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -89,11 +98,14 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     """The ``label``, random ``lot`` and the ``buckets`` and ``shares`` of each chosen document."""
 
     def bag_features(texts: Texts) -> Columns:
-        kinds = _features(texts, training)
-        cells = [arrays.owners(bounds) << training.bucket_bits | found for found, bounds in kinds]
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        row, bucket = np.divmod(cells, 1 << training.bucket_bits)
-        shares, bounds = counts / np.bincount(row, counts)[row], arrays.run_bounds(row)
+        kinds, bits = [], training.bucket_bits
+        for buckets, bounds, share in _features(texts, training):
+            cells, counts = np.unique(arrays.owners(bounds) << bits | buckets, return_counts=True)
+            kinds.append((cells, counts * share[cells >> bits]))
+        cells, shares = map(np.concatenate, zip(*kinds))
+        cells, merged = np.unique(cells, return_inverse=True)
+        row, bucket = np.divmod(cells, 1 << bits)
+        shares, bounds = np.bincount(merged, shares), arrays.run_bounds(row)
         return {"buckets": to_lists(bucket, bounds), "shares": to_lists(shares, bounds)}
 
     lot = F.xxhash64("doc_id", "label", F.lit(training.seed)).alias("lot")
@@ -189,13 +201,13 @@ def _probabilities(docs: DataFrame, model: Classifier) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(by_class)
 
     def classify_texts(texts: Texts) -> Columns:
-        sums, sizes = np.zeros((texts.n_texts, training.n_classes)), np.zeros(texts.n_texts)
-        for buckets, bounds in _features(texts, training):
+        means = np.zeros((texts.n_texts, training.n_classes))
+        for buckets, bounds, share in _features(texts, training):
             filled = np.flatnonzero(np.diff(bounds))
-            sizes += np.diff(bounds)
             for label, logits in enumerate(shared.value):
-                sums[filled, label] += np.add.reduceat(logits[buckets], bounds[filled], dtype=float)
-        flat = _softmax(sums / sizes[:, None] + biases).ravel()
+                sums = np.add.reduceat(logits[buckets], bounds[filled], dtype=float)
+                means[filled, label] += sums * share[filled]
+        flat = _softmax(means + biases).ravel()
         return {"probabilities": to_lists(flat, np.arange(texts.n_texts + 1) * training.n_classes)}
 
     return per_text(classify_texts, "probabilities array<double>", "text")
