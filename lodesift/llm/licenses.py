@@ -45,6 +45,14 @@ class _Pattern(NamedTuple):
     is_base: bool
 
 
+class _Notice(NamedTuple):
+    start: int
+    n_words: int
+    label: str
+    is_base: bool
+    score: float
+
+
 def _words(texts: Texts) -> Words:
     return texts.lower().words(ALPHANUMERIC)
 
@@ -117,9 +125,9 @@ class _Index:
             return None
         return blocks[0].b, blocks[-1].b + blocks[-1].size, score
 
-    def notices(self, ids: np.ndarray, bounds: np.ndarray) -> list[list[tuple]]:
+    def notices(self, ids: np.ndarray, bounds: np.ndarray) -> list[list[_Notice]]:
         """The notices of each text of a ragged array of word numbers, -1 for an unknown word."""
-        found: list[list[tuple]] = [[] for _ in bounds[1:]]
+        found: list[list[_Notice]] = [[] for _ in bounds[1:]]
         reached: dict[tuple[int, int], int] = {}
         for row, number, start in self._candidates(ids, bounds):
             pattern, slack = self._patterns[number], self._slack[number]
@@ -128,10 +136,23 @@ class _Index:
             if match := self._verify(pattern, ids[first:last].tolist()):
                 begin, end, score = match
                 place = first + begin - bounds[row]
-                found[row].append((place, end - begin, pattern.label, pattern.is_base, score))
+                notice = _Notice(place, end - begin, pattern.label, pattern.is_base, score)
+                found[row].append(notice)
                 if not pattern.is_base:
                     reached[row, number] = first + end
-        return [sorted(own) for own in found]
+        return [_without_echoes(own) for own in found]
+
+
+def _without_echoes(notices: list[_Notice]) -> list[_Notice]:
+    """The notices in order, less the templates that begin inside another of the same label."""
+    kept, ends = [], {}
+    for notice in sorted(notices, key=lambda each: (each.start, -each.n_words, each.label)):
+        if notice.is_base:
+            kept.append(notice)
+        elif notice.start >= ends.get(notice.label, 0):
+            kept.append(notice)
+            ends[notice.label] = notice.start + notice.n_words
+    return kept
 
 
 def scan_licenses(
