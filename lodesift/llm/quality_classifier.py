@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodesift.functions.numeric import uniform_hash
 from lodesift.llm import arrays
 from lodesift.llm.batches import Columns, from_lists, per_text, to_lists
 from lodesift.llm.corpus import doc_id, store_counted, text_bytes
@@ -109,15 +110,16 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
         return {"buckets": to_lists(bucket, bounds), "shares": to_lists(shares, bounds)}
 
     lot = F.xxhash64("doc_id", "label", F.lit(training.seed)).alias("lot")
-    chosen = (
+    usable, n_usable = store_counted(
         labels.select(doc_id(), F.col("label").cast("int"))
         .where(F.col("label").between(0, training.n_classes - 1))
         .distinct()
         .join(docs.select(doc_id()).groupBy("doc_id").count().where("count = 1"), "doc_id", "semi")
         .select("doc_id", "label", lot)
-        .orderBy("lot")
-        .limit(training.max_examples)
     )
+    # Thinned first, or every task would send its own lowest lots to the one that ranks them.
+    thinned = usable.where(uniform_hash("lot") * n_usable < 2 * training.max_examples)
+    chosen = thinned.orderBy("lot").limit(training.max_examples)
     bags = per_text(bag_features, "buckets array<int>, shares array<float>", "text")
     texts = docs.select(doc_id(), text_bytes())
     return texts.join(F.broadcast(chosen), "doc_id").select("lot", "label", bags)
