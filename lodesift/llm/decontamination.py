@@ -27,7 +27,6 @@ from lodesift.llm.corpus import (
     store,
     store_counted,
     store_with,
-    text_bytes,
 )
 from lodesift.llm.texts import ALPHANUMERIC, ALPHANUMERIC_PATTERN, Texts, Words
 from lodesift.scale.joins import skew_join

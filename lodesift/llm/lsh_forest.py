@@ -85,8 +85,8 @@ def _prefix_postings(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def remaining_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Every pair ``node_a``, ``node_b`` from different components that can reach the threshold.
 
-    ``texts`` has ``node``, ``component``, ``size`` and ``text``. This is a prefix-filtered join with
-    a positional bound, and so misses nothing. Under each shingle, the component with the most
+    ``texts`` has ``node``, ``component``, ``size`` and ``text``. This is a prefix-filtered join
+    with a positional bound, and so misses nothing. Under each shingle, the component with the most
     postings only answers and never asks, so a mass of near copies is not joined with itself.
     """
     percent = likeness.percent

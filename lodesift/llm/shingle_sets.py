@@ -72,7 +72,8 @@ def sketch(text: Column | str, likeness: Likeness) -> Column:
 
     def sketch_texts(texts: Texts) -> Columns:
         sets = list(shingle_sets(texts, likeness.shingle))
-        values = arrays.mix(np.array([min_hashes(own) for own in sets]) + seeds).reshape(-1, depth).T
+        signatures = np.array([min_hashes(own) for own in sets])
+        values = arrays.mix(signatures + seeds).reshape(-1, depth).T
         roots = values[: likeness.root_depth].sum(0)
         digits = values[likeness.root_depth :] >> (64 - BRANCH_BITS)
         branches = reduce(lambda path, digit: path << BRANCH_BITS | digit, digits)
