@@ -17,7 +17,7 @@ from lodesift.sources.reports import write_counts
 from lodesift.sources.results import save_table
 from lodesift.sources.steps import Steps
 
-BATCH_SIZES = (1000, 4000)
+BATCH_SIZES = (1000,)
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ def count_contexts(
 ) -> DataFrame:
     """Return each ``batch``'s running totals ``n`` of the words that reach ``min_count``.
 
+    The manifest is worked off in batches of ``batch_sizes``, and a last one of all other entries.
     Every batch leaves a folder in ``output`` with ``counts`` (those totals as one text file),
     ``totals`` (a table of all running totals, rare words included) and ``missing`` (a table of its
     listed files that do not exist). The next batch adds to ``totals``, so no file is read twice.
@@ -64,7 +65,7 @@ def count_contexts(
             log.warning("Batch %d lists files that do not exist; see %s/missing", batch, folder)
 
     running: list[DataFrame] = []
-    for batch in range(1, len(batch_sizes[:stop_after]) + 1):
+    for batch in range(1, len(batch_sizes) + 2)[:stop_after]:
         folder = steps.run(f"batch-{batch:05d}", partial(write_batch, batch, running[-1:]))
         totals = filesystem.join(filesystem.escape_glob(folder), "totals")
         running.append(spark.read.schema("word string, n long").parquet(totals))

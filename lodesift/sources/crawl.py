@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,18 +34,18 @@ def read_manifest(
 ) -> DataFrame:
     """The entries of a manifest file as ``position`` (from 0), ``batch`` (from 1) and ``path``.
 
-    Entries fill the batches in the order of the file, or of several files by name. Those beyond
-    the last batch are left out.
+    Entries fill batches of ``batch_sizes`` in the order of the file, or of several files by name.
+    One more batch takes all the rest.
     """
-    if not batch_sizes or min(batch_sizes) < 0:
-        raise ValueError("batch_sizes must hold at least one size, and no negative one")
-    ends = [sum(batch_sizes[: batch + 1]) for batch in range(len(batch_sizes))]
+    if any(size < 0 for size in batch_sizes):
+        raise ValueError("a batch size cannot be negative")
+    ends = F.lit(list(accumulate(batch_sizes))).cast("array<long>")
     lines = materialize(with_read_order(read_text_lines(spark, manifest)))
     entries = number_rows(lines, ["file_path", "split_start", "read_order"], "entry_no")
     entry_no = F.col("entry_no")
-    return entries.where(entry_no <= ends[-1]).select(
+    return entries.select(
         (entry_no - 1).alias("position"),
-        (F.size(F.filter(F.lit(ends), lambda end: end < entry_no)) + 1).alias("batch"),
+        (F.size(F.filter(ends, lambda end: end < entry_no)) + 1).alias("batch"),
         F.concat(F.lit(filesystem.join(root, "")), "line_text").alias("path"),
     )
 
@@ -54,8 +55,7 @@ def read_listed_files(
 ) -> Iterator[ListedFiles]:
     """Open the files that manifest entries name by absolute ``path``, in one or more scans.
 
-    Their folders are listed rather than each file looked up, which takes far fewer requests on an
-    object store. Other files in those folders are not opened.
+    A listing of their folders tells which of them exist. Other files there are not opened.
     """
     plain = F.regexp_replace("path", _REDUNDANT_SEPARATORS, "/").alias("file_path")
     last_position = -1
@@ -73,17 +73,18 @@ def _open(spark: SparkSession, times_listed: Counter[str]) -> ListedFiles:
     listed = spark.createDataFrame(pa.table(columns), "file_path string, times_listed long")
     parents = sorted({path.rpartition("/")[0] for path in times_listed})
     folders = [filesystem.escape_glob(path) for path in parents if filesystem.exists(spark, path)]
-    if not folders:
-        no_lines = listed.limit(0).withColumn("line_text", F.lit(""))
-        return ListedFiles(no_lines, listed.select("file_path"))
-    # One SQL text, because Column.isin would call into the JVM several times for every path.
-    paths = ", ".join(f"string(X'{path.encode().hex()}')" for path in times_listed)
-    lines = read_text_lines(spark, folders, recursive=False).where(f"file_path IN ({paths})")
-    present = spark.read.format("binaryFile").load(folders).select(source_file().alias("file_path"))
-    return ListedFiles(
-        lines.drop("split_start").join(F.broadcast(listed), "file_path"),
-        listed.select("file_path").join(present, "file_path", "anti"),
-    )
+    present = listed.select("file_path").limit(0)
+    if folders:
+        files = spark.read.format("binaryFile").load(folders)
+        present = files.select(source_file().alias("file_path"))
+    found = present.join(F.broadcast(listed), "file_path", "semi").collect()
+    paths = sorted(row.file_path for row in found)
+    absent = pa.table({"file_path": pa.array(sorted(times_listed.keys() - paths), pa.string())})
+    lines = listed.limit(0).withColumn("line_text", F.lit(""))
+    if paths:
+        scan = read_text_lines(spark, list(map(filesystem.escape_glob, paths)))
+        lines = scan.drop("split_start").join(F.broadcast(listed), "file_path")
+    return ListedFiles(lines, spark.createDataFrame(absent))
 
 
 def read_crawl(spark: SparkSession, root: str) -> DataFrame:
