@@ -1,13 +1,11 @@
 """Word counts of ``documents``, and word contexts of ``crawl_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lodesift.models.word_vectors import MAX_QUERY_WORDS, fit_word_vectors, nearest_words
+from lodesift.models.word_vectors import fit_word_vectors, nearest_words
 from lodesift.operators import contexts, pages, words
 from lodesift.operators.itemsets import frequent_itemsets
 from lodesift.queries.common import show_itemsets
-from lodesift.scale.scratch import materialize_with
 from lodesift.sources.tables import load_table, load_widened
 
 
@@ -92,12 +90,7 @@ def context_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_word_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five words used most like each common word after "i feel", by learned word vectors.
-
-    A word is common there if it has at least 30 matches and a ten-thousandth of all matches.
-    """
+    """The five words used most like each word that follows "i feel" 30 times, by word vectors."""
     lines = _crawl(spark, data_dir)
-    n_matches = F.zeroifnull(F.sum("n"))
-    counts, totals = materialize_with(contexts.context_word_count(lines), n=n_matches)
-    common = words.min_count_filter(counts, max(contexts.MIN_COUNT, totals["n"] / MAX_QUERY_WORDS))
+    common = words.min_count_filter(contexts.context_word_count(lines), contexts.MIN_COUNT)
     return nearest_words(fit_word_vectors(lines), common)
