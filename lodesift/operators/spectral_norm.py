@@ -1,8 +1,8 @@
 """The largest singular value of each of many sparse matrices.
 
 Lanczos iteration on the transpose times the matrix condenses it to a short tridiagonal matrix with
-nearly the same largest eigenvalue. Matrices are counted first. The small ones are dealt out to
-tasks whole, and all the large ones are iterated together as joins.
+nearly the same largest eigenvalue. All matrices are iterated together, as joins, so none has to fit
+in one task.
 """
 
 from collections.abc import Sequence
@@ -15,47 +15,28 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import uniform_hash
 from lodesift.scale.joins import skew_join
-from lodesift.scale.partitions import spread
 from lodesift.scale.pinned import Pinned
 from lodesift.scale.scratch import materialize, materialize_with, release
 
-MAX_ENTRIES_PER_TASK = 1_000_000
-
 # The most steps give 1% on any spectrum with overwhelming probability (Kuczynski and Wozniakowski
 # 1992). The fewest keep a poor start vector from passing off the second value as the first.
 _FEWEST_STEPS, _MOST_STEPS = 12, 80
 _TOLERANCE = 0.005
 _EXHAUSTED = 1e-7
-_MAX_DENSE_CELLS = 40_000
 
 
-def spectral_norms(
-    entries: DataFrame, keys: Sequence[str], max_entries_per_task: int = MAX_ENTRIES_PER_TASK
-) -> DataFrame:
+def spectral_norms(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``spectral_norm``, within 1%, of each matrix that ``keys`` names.
 
     ``entries`` has one ``value`` per ``i`` and ``j``. Each matrix is scaled to entries of at most
     1 while it is worked on, so that squaring neither overflows nor underflows.
     """
     largest = F.max(F.abs("value"))
-    sizes, totals = materialize_with(
-        entries.groupBy(*keys).agg(
-            (F.count("*") > max_entries_per_task).alias("is_large"),
-            F.when(largest > 0, largest).otherwise(1.0).alias("scale"),
-        ),
-        n_large=F.count_if("is_large"),
-    )
-    scaled = skew_join(entries, sizes, keys).withColumn("value", F.col("value") / F.col("scale"))
-    small, large = (
-        scaled.where(F.col("is_large") == flag).select(*keys, "i", "j", "value")
-        for flag in (False, True)
-    )
-    in_task = F.pandas_udf(_small_norm, "double")
-    norms = spread(small, *keys).groupBy(*keys).agg(in_task("i", "j", "value").alias("norm"))
-    if totals["n_large"]:
-        norms = norms.unionByName(_large_norms(materialize(large), list(keys)))
-    rescaled = (F.col("norm") * F.col("scale")).alias("spectral_norm")
-    return norms.join(sizes, list(keys)).select(*keys, rescaled)
+    scale = F.when(largest > 0, largest).otherwise(1.0).alias("scale")
+    scales = materialize(entries.groupBy(*keys).agg(scale))
+    scaled = skew_join(entries, scales, keys).selectExpr(*keys, "i", "j", "value / scale AS value")
+    norms = _iterate(materialize(scaled), list(keys))
+    return norms.join(scales, list(keys)).selectExpr(*keys, "norm * scale AS spectral_norm")
 
 
 def _estimate(diagonal: Sequence[float], couplings: Sequence[float]) -> tuple[float, bool]:
@@ -66,27 +47,6 @@ def _estimate(diagonal: Sequence[float], couplings: Sequence[float]) -> tuple[fl
     return top**0.5, bool(is_close or couplings[-1] <= _EXHAUSTED * top or steps >= _MOST_STEPS)
 
 
-def _small_norm(i: pd.Series, j: pd.Series, value: pd.Series) -> float:
-    rows, columns = (np.unique(index, return_inverse=True)[1] for index in (i, j))
-    height, width, values = rows.max() + 1, columns.max() + 1, value.to_numpy()
-    if height * width <= _MAX_DENSE_CELLS:
-        dense = np.zeros((height, width))
-        dense[rows, columns] = values
-        return np.linalg.norm(dense, 2)
-    current = np.random.default_rng(0).standard_normal(width)
-    current, carried, diagonal, couplings = current / np.linalg.norm(current), 0.0, [], []
-    for _ in range(_MOST_STEPS):
-        halfway = np.bincount(rows, values * current[columns])
-        image = np.bincount(columns, values * halfway[rows]) - carried
-        diagonal.append(current @ image)
-        image -= diagonal[-1] * current
-        couplings.append(np.linalg.norm(image))
-        if couplings[-1] <= _EXHAUSTED * max(diagonal):
-            break
-        current, carried = image / couplings[-1], current * couplings[-1]
-    return _estimate(diagonal, couplings)[0]
-
-
 def _multiply(entries: Pinned, vectors: DataFrame, onto: list[str]) -> DataFrame:
     return entries.join(vectors).groupBy(*onto).agg(F.expr("sum(value * image) AS image"))
 
@@ -126,7 +86,7 @@ def _record_step(vectors: DataFrame, running: DataFrame, keys: list[str]) -> Dat
     )
 
 
-def _large_norms(entries: DataFrame, keys: list[str]) -> DataFrame:
+def _iterate(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Vectors and coefficients stay in tables, and each matrix leaves once it has converged."""
     start = {"current": F.lit(0.0), "image": uniform_hash("j") - 0.5}
     vectors = materialize(entries.select(*keys, "j").distinct().withColumns(start))

@@ -74,8 +74,7 @@ def test_the_gram_matrix_pads_ragged_rows_with_zeros(spark):
     np.testing.assert_array_equal(dense(gram, (3, 3)), [[11, 4, 0], [4, 8, 0], [0, 0, 0]])
 
 
-@pytest.mark.parametrize("max_entries_per_task", [0, 10_000], ids=["joins", "in tasks"])
-def test_spectral_norms_are_within_one_percent(spark, max_entries_per_task):
+def test_spectral_norms_are_within_one_percent(spark):
     examples = {
         "random": sparse(2, 300, 250, 0.02),
         "close values": np.diag([1.0, 0.98, -0.97, 0.5]),
@@ -85,8 +84,9 @@ def test_spectral_norms_are_within_one_percent(spark, max_entries_per_task):
     cells = [cell for name, matrix in examples.items() for cell in coordinates(matrix, name)]
     entries = table(spark, f"name string, {COORDINATES}", [*cells, ("cancelled", 0, 0, 0.0)])
     expected = {name: np.linalg.norm(matrix, 2) for name, matrix in examples.items()}
-    found = keyed(spectral_norms(entries, ["name"], max_entries_per_task))
+    found = keyed(spectral_norms(entries, ["name"]))
     assert found == pytest.approx(expected | {"cancelled": 0.0}, rel=0.01)
+    assert rows(spectral_norms(entries.limit(0), ["name"])) == []
 
 
 def test_singular_values_and_vectors_match_a_full_decomposition(spark):

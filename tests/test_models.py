@@ -9,13 +9,15 @@ from lodesift.models.biases import fit_biases
 from lodesift.models.factors import FactorModel, fit_factors, taste_clusters
 from lodesift.models.neighbor_weights import learn_neighbor_weights
 from lodesift.models.next_items import fit_next_items
+from lodesift.models.word_vectors import candidate_neighbors, nearest_words
 from lodesift.operators.neighbors import all_similarities, nearest_items
 from lodesift.operators.ratings import RatingMatrix
 from lodesift.plans.recommenders import train_factor_model, train_next_item_model
 from lodesift.queries.neighbors_sql import HELD_OUT_SPLIT
+from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.sources.results import load_model
 from tests.comparison import connect
-from tests.helpers import RATINGS, keyed, rows, table
+from tests.helpers import RATINGS, keyed, rows, settings, table
 
 
 def two_camps(n_users=60, n_items=12, density=0.7):
@@ -70,10 +72,40 @@ def test_factors_beat_the_item_mean_on_held_out_ratings(spark, data_dir, tmp_pat
     assert saved.predict(strangers).first().prediction == pytest.approx(training["rating"].mean())
 
 
-def test_items_trained_in_pieces_still_cluster_by_camp(spark):
-    model = fit_factors(table(spark, RATINGS, two_camps()), rank=2, max_ratings_per_piece=15)
-    clusters = keyed(taste_clusters(model, n_clusters=2), "item_id", "cluster_id")
-    assert clusters == {f"i{item}": f"i{item % 2}" for item in range(12)}
+def test_hot_ids_get_the_same_least_squares_solution_as_any_other(spark):
+    ratings = table(spark, RATINGS, two_camps())
+    with settings(spark, {TILE_SIZE_SETTING: "2"}):
+        salted = fit_factors(ratings, rank=2, iterations=2)
+    plain = keyed(fit_factors(ratings, rank=2, iterations=2).items, "item_id", "item_factors")
+    assert keyed(salted.items, "item_id", "item_factors") == {
+        item: pytest.approx(factors) for item, factors in plain.items()
+    }
+    cells = ratings.join(salted.users, "user_id").join(salted.items, "item_id").toPandas()
+    for _, own in cells.groupby("user_id"):
+        x = np.stack(own["item_factors"])
+        y = own["rating"] - cells["rating"].mean() - own["user_bias"] - own["item_bias"]
+        expected = np.linalg.solve(x.T @ x + 0.15 * len(own) * np.eye(2), x.T @ y)
+        assert own["user_factors"].iloc[0] == pytest.approx(expected)
+
+
+def test_items_cluster_by_camp_and_one_without_a_direction_stays_apart(spark):
+    model = fit_factors(table(spark, RATINGS, two_camps()), rank=2, iterations=4)
+    bland = table(spark, model.items.schema.toDDL(), [("bland", 0.0, [0.0, 0.0])])
+    clusters = taste_clusters(model._replace(items=model.items.union(bland)), n_clusters=2)
+    camps = {f"i{item}": f"i{item % 2}" for item in range(12)}
+    assert keyed(clusters, "item_id", "cluster_id") == camps | {"bland": "bland"}
+
+
+def test_nearest_words_are_found_without_meeting_the_vocabulary(spark):
+    rng = np.random.default_rng(0)
+    points = np.repeat(rng.normal(size=(1_000, 24)), 8, axis=0) + 0.6 * rng.normal(size=(8_000, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = table(spark, "word long, vector array<double>", enumerate(points.tolist()))
+    asked = vectors.where("word % 100 = 0")
+    closest = {n: np.argsort(-points @ points[n])[1:6] for n in range(0, 8_000, 100)}
+    found = rows(nearest_words(vectors, asked), "word", "neighbor")
+    assert sum(neighbor in closest[word] for word, neighbor in found) >= 0.95 * 5 * len(closest)
+    assert candidate_neighbors(vectors, asked).count() < 0.3 * 8_000 * len(closest)
 
 
 def test_models_of_no_ratings_are_empty(spark):
