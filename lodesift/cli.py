@@ -17,7 +17,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from lodesift.functions.text import NonAscii
-from lodesift.operators import near_duplicates, pages
+from lodesift.operators import near_duplicates, pages, sequences
 from lodesift.operators.activity import BASKET_ACTIVITY, RATING_ACTIVITY, Activity, user_baskets
 from lodesift.operators.containment import clean_candidates
 from lodesift.operators.contexts import MIN_COUNT, PHRASE
@@ -25,7 +25,15 @@ from lodesift.operators.itemsets import MAX_SIZE, MIN_SUPPORT
 from lodesift.operators.neighbors import N_NEIGHBORS
 from lodesift.operators.rules import RuleFilter
 from lodesift.operators.words import min_count_filter, word_count
-from lodesift.plans import context_counts, documents, itemsets, matrices, ratings, recommenders
+from lodesift.plans import (
+    context_counts,
+    documents,
+    item_model_refresh,
+    itemsets,
+    matrices,
+    ratings,
+    recommenders,
+)
 from lodesift.session import get_session
 from lodesift.sources.crawl import read_crawl
 from lodesift.sources.lines import read_text_lines, stream_text_lines
@@ -65,7 +73,10 @@ def count_contexts(
     non_ascii: NonAscii = "truncate",
     stop_after: int | None = None,
 ) -> None:
-    """Count the words after a phrase in the crawl files of a manifest. Resumes after a stop."""
+    """Count the words after a phrase in the crawl files of a manifest. Resumes after a stop.
+
+    Totals are published after each of the --batch-sizes, and after all remaining files.
+    """
     context_counts.count_contexts(
         spark, manifest, root, output, batch_sizes, phrase, min_count, non_ascii, stop_after
     )
@@ -113,7 +124,10 @@ def mine(
 ) -> None:
     """Mine frequent itemsets and association rules from rating files or basket files."""
     rules = RuleFilter(rule_sizes, min_confidence, min_interest) if rule_sizes else None
-    mining = itemsets.Mining(min_support, max_size, rules)
+    try:
+        mining = itemsets.Mining(min_support, max_size, rules)
+    except ValueError as error:
+        raise SystemExit(f"lodesift: {error}; set --rule-sizes") from error
     if layout == "baskets":
         itemsets.mine_basket_files(spark, files, output, mining)
     else:
@@ -121,6 +135,29 @@ def mine(
         itemsets.mine_rating_files(spark, files, output, mining, activity, strict)
 
 
+@_command
+def mine_candidates(
+    spark: SparkSession, *, files: str, output: str, min_support: int = 2, max_size: int = MAX_SIZE
+) -> None:
+    """Count each size's candidate itemsets in basket files, and save those that fall short too."""
+    itemsets.count_candidates(spark, files, output, min_support, max_size)
+
+
+@_command
+def mine_sequences(
+    spark: SparkSession,
+    *,
+    table: str,
+    output: str,
+    min_support: int = MIN_SUPPORT,
+    max_size: int = MAX_SIZE,
+) -> None:
+    """Find the orders in which many users of a Parquet table of ratings rate items."""
+    histories = sequences.user_histories(spark.read.parquet(table))
+    found = sequences.frequent_sequences(histories, min_support, max_size)
+    Run.start(output, table).save("sequences", found)
+
+
 @_command
 def mine_categories(
     spark: SparkSession,
@@ -189,6 +226,14 @@ def train(
     trainers[model](spark.read.parquet(table), output)
 
 
+@_command
+def refresh_model(
+    spark: SparkSession, *, files: str, model: str, output: str, strict: bool = False
+) -> None:
+    """Add rating files to a stored neighbour --model, or begin one, and list what changed."""
+    item_model_refresh.refresh_from_files(spark, files, model, output, strict)
+
+
 @_command
 def compare_documents(spark: SparkSession, *, table: str, output: str) -> None:
     """Sign a Parquet table of documents and compare all the documents of each collection."""

@@ -26,14 +26,14 @@ def _prefix() -> Column:
     return F.slice("items", 1, F.size("items") - 1).alias("prefix")
 
 
-def pair_candidates(items: Level) -> DataFrame:
-    """The pairs of frequent ``items`` that at least two baskets hold, with their ``support``.
+def pair_candidates(items: Level, min_support: int = 1) -> DataFrame:
+    """The pairs of frequent ``items`` that ``min_support`` baskets hold, with their ``support``.
 
-    Every other pair of frequent items is a candidate too, but there are quadratically many and
-    none of them recurs. They are counted by :func:`candidate_level_counts`, not listed.
+    The pairs that no basket holds are candidates too, but there are quadratically many. They are
+    counted by :func:`candidate_level_counts`, not listed.
     """
-    recurring = unite_siblings(items.holdings.pair_counts(min(2, items.min_support)), items)
-    return recurring.select(*items.scope, "items", F.col("n").alias("support"))
+    held = unite_siblings(items.holdings.pair_counts(min_support), items)
+    return held.select(*items.scope, "items", F.col("n").alias("support"))
 
 
 def prefix_candidates(itemsets: DataFrame) -> DataFrame:
@@ -65,6 +65,12 @@ def next_candidates(level: Level) -> DataFrame:
     return prune_candidates(unions.select(*level.scope, "set_no_a", "set_no_b", items), level)
 
 
+def held_candidates(level: Level) -> DataFrame:
+    """Those of :func:`next_candidates` that some basket holds, with their support as ``n``."""
+    unions = unite_siblings(level.holdings.pair_counts(1), level)
+    return unions if level.k == 1 else prune_candidates(unions, level)
+
+
 def counted_candidates(level: Level) -> DataFrame:
     """:func:`next_candidates` as ``k``, ``items`` and a ``support`` that may be as low as 0."""
     counts = level.holdings.pair_counts(1)

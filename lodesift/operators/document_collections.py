@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodesift.functions.minhash import N_HASHES, minhash
+from lodesift.functions.minhash import N_HASHES, agreement, minhash
 from lodesift.functions.shingle_arrays import shared_shingles
 from lodesift.functions.text import SHINGLE_LENGTH
 from lodesift.functions.vectors import to_matrix
@@ -72,6 +72,18 @@ def compare_collections(
     return pairs.select("collection_id", "doc_a", "doc_b", "jaccard", estimate)
 
 
+def estimate_collections(
+    documents: DataFrame, n_hashes: int = N_HASHES, length: int = SHINGLE_LENGTH
+) -> DataFrame:
+    """Just the ``estimate`` of :func:`compare_collections`, for which no text is shuffled."""
+    signature = minhash("text", n_hashes, length)["signature"].alias("signature")
+    members = documents.dropna(subset="collection_id")
+    signed = materialize(members.select("collection_id", F.col("doc_id").alias("doc"), signature))
+    pairs = Groups.of(signed, ["collection_id"], "doc", COMPARISON_COST).pairs()
+    estimate = agreement("signature_a", "signature_b").alias("estimate")
+    return pairs.select("collection_id", "doc_a", "doc_b", estimate)
+
+
 def minhash_accuracy(
     documents: DataFrame, hash_counts: Sequence[int] = (25, 50, 100), length: int = SHINGLE_LENGTH
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -106,12 +106,16 @@ def unite_siblings(pairs: DataFrame, level: Level) -> DataFrame:
     )
 
 
-def next_itemset_level(level: Level) -> Level:
-    """The frequent sets that are one item larger than those of ``level``."""
+def next_itemset_level(level: Level, counted: DataFrame | None = None) -> Level:
+    """The frequent sets that are one item larger than those of ``level``.
+
+    A caller that has ``counted`` the united siblings already can pass them.
+    """
     k = level.k + 1
 
     def count_siblings() -> DataFrame:
-        return unite_siblings(level.holdings.pair_counts(level.min_support), level).select(
+        unions = counted or unite_siblings(level.holdings.pair_counts(level.min_support), level)
+        return unions.where(F.col("n") >= level.min_support).select(
             *level.scope,
             rare_first_id("n").alias("set_no"),
             F.col("set_no_a").alias("parent_no"),
@@ -122,7 +126,9 @@ def next_itemset_level(level: Level) -> Level:
 
     def locate_sets() -> DataFrame:
         wanted = sets.selectExpr("parent_no AS set_no_a", "sibling_no AS set_no_b", "set_no")
-        held = level.holdings.holders(wanted)
+        useful = sets.select(F.explode(F.array("parent_no", "sibling_no")).alias("set_no"))
+        rows = skew_join(level.holdings.rows, useful.distinct(), "set_no", "semi")
+        held = replace(level.holdings, rows=rows).holders(wanted)
         return held.selectExpr("basket_id", "set_no_a AS parent_no", *level.scope, "set_no")
 
     def find_holdings() -> Groups:
@@ -198,20 +204,21 @@ def sampled_itemsets(
     min_share: float = 1 / 500,
     min_support: int = MIN_SUPPORT,
     max_size: int = MAX_SIZE,
-    sample_support: int = 600,
+    rate: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
     """The sets held by ``min_share`` of the baskets, with an ``estimate`` of their support.
 
-    Just enough baskets are sampled for a set at the threshold to appear ``sample_support`` times,
-    so the cost of mining stops growing with the input. The sample's threshold is lowered by four
-    standard deviations, so that sets are almost never missed (Toivonen 1996).
+    A threshold that grows with the input keeps this quick. To mine only some of the baskets, give
+    a ``rate`` at which a set at the threshold still appears some hundred times. The threshold is
+    then lowered by four standard deviations, so that sets are almost never missed (Toivonen 1996).
     """
+    if not 0 < rate <= 1:
+        raise ValueError("the rate must be above 0 and at most 1")
     baskets = materialize(baskets)
     threshold = max(min_support, min_share * baskets.select("basket_id").distinct().count())
-    rate = min(1.0, sample_support / threshold)
     expected = rate * threshold
     lowered = max(1, math.ceil(expected - 4 * math.sqrt(expected * (1 - rate)) - 1e-9))
-    sample = baskets if rate == 1 else baskets.where(uniform_hash("basket_id", seed=seed) < rate)
+    sample = baskets.where(uniform_hash("basket_id", seed=seed) < rate)
     estimate = F.rint(F.col("support") / rate).cast("long").alias("estimate")
     return frequent_itemsets(sample, lowered, max_size).select("k", "items", estimate)

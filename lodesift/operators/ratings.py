@@ -19,15 +19,19 @@ from lodesift.scale.scratch import materialize, release
 PAIR = ("user_id", "item_id")
 
 
+def usable_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows that have a user, an item, a time and a finite rating."""
+    return ratings.dropna(subset=[*PAIR, "ts"]).where(is_finite("rating"))
+
+
 def latest_rating(ratings: DataFrame, *extra: Column) -> DataFrame:
     """Each user's latest rating of each item, the higher one on a tie, with ``extra`` aggregates.
 
     Rows without a user, an item, a time or a finite rating are ignored.
     """
-    usable = ratings.dropna(subset=[*PAIR, "ts"]).where(is_finite("rating"))
     latest = F.max(F.struct("ts", "rating"))
     winner = [latest[name].alias(name) for name in ("rating", "ts")]
-    return usable.groupBy(*PAIR).agg(*winner, *extra)
+    return usable_ratings(ratings).groupBy(*PAIR).agg(*winner, *extra)
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

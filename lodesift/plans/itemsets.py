@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodesift.operators.activity import BASKET_ACTIVITY, Activity, user_baskets
+from lodesift.operators.candidates import held_candidates
 from lodesift.operators.itemsets import (
     MAX_SIZE,
     MIN_SUPPORT,
@@ -18,10 +20,11 @@ from lodesift.operators.itemsets import (
     itemset_level_counts,
     itemsets_of,
     levels_from,
+    next_itemset_level,
 )
 from lodesift.operators.rules import RuleFilter, association_rules
 from lodesift.plans.ratings import accept_ratings
-from lodesift.scale.scratch import materialize
+from lodesift.scale.scratch import materialize, release
 from lodesift.sources.baskets import read_baskets
 from lodesift.sources.batch_table import BatchTable
 from lodesift.sources.reports import ITEMSET_REPORT_ORDER, itemset_report, write_report
@@ -39,6 +42,13 @@ class Mining:
     max_size: int = MAX_SIZE
     rules: RuleFilter | None = RuleFilter()
 
+    def __post_init__(self) -> None:
+        if self.rules and not all(2 <= size <= self.max_size for size in self.rules.sizes):
+            raise ValueError(
+                f"rule sizes {list(self.rules.sizes)} must lie between 2 and the largest set size, "
+                f"{self.max_size}"
+            )
+
 
 class Mined(NamedTuple):
     """The results of a mining run as they were saved."""
@@ -104,6 +114,31 @@ def mine_basket_files(
     return mine_baskets(read_baskets(spark, path), Run.start(output, path), mining)
 
 
+def count_candidates(
+    spark: SparkSession, path: str, output: str, min_support: int = 2, max_size: int = MAX_SIZE
+) -> DataFrame:
+    """Mine the basket files at ``path``, keeping the candidates that fall short as well.
+
+    For each size ``k`` from 2, a table ``candidates-<k>`` gets the ``items``, ``support`` and
+    ``is_frequent`` of every set that some basket holds and whose subsets are all frequent. A text
+    ``report`` has the number of frequent sets per size. Returns all sizes' tables together.
+    """
+    if max_size < 2:
+        raise ValueError("candidates have at least two items")
+    run, level = Run.start(output, path), first_level(read_baskets(spark, path), min_support)
+    frequent, saved = level.itemsets(), []
+    for k in range(2, max_size + 1):
+        counted = materialize(held_candidates(level))
+        listed = f"{k} AS k", "items", "n AS support", f"n >= {min_support} AS is_frequent"
+        saved.append(run.save(f"candidates-{k}", counted.selectExpr(*listed)))
+        level = next_itemset_level(level, counted)
+        frequent = frequent.union(level.itemsets())
+        release(counted)
+    report = itemset_report(itemset_level_counts(frequent, max_size))
+    write_report(report, run.path("report"), ITEMSET_REPORT_ORDER)
+    return reduce(DataFrame.union, saved)
+
+
 def mine_categories(
     ratings: DataFrame,
     output: str,

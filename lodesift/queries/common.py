@@ -8,7 +8,7 @@ from lodesift.operators.activity import user_baskets
 from lodesift.operators.ratings import RatingMatrix, active_ratings
 from lodesift.scale.scratch import scratch_path
 from lodesift.sources.results import Run
-from lodesift.sources.tables import load_table
+from lodesift.sources.tables import load_table, load_widened
 
 
 def rating_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
     return RatingMatrix.of(active_ratings(load_table(spark, data_dir, "ratings")))
 
 
+def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unparsed ``rating_lines``."""
+    return load_widened(spark, data_dir, "rating_lines").select("file_name", "line_no", "line_text")
+
+
 def scratch_run(spark: SparkSession, input_name: str) -> Run:
     """A run whose outputs last as long as the session. Call a job directly to keep them."""
     return Run.start(scratch_path(spark), input_name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import joined
-from lodesift.operators import candidates, containment, itemsets, rules
+from lodesift.operators import candidates, containment, itemsets, rules, sequences
 from lodesift.operators.activity import build_baskets, user_baskets
 from lodesift.operators.itemsets import MAX_SIZE, MIN_SUPPORT, Level, next_itemset_level
 from lodesift.plans.itemsets import mine_all_sizes, mine_baskets, mine_categories, refresh_itemsets
@@ -82,6 +82,12 @@ def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return show_itemsets(itemsets.sampled_itemsets(rating_baskets(spark, data_dir)))
 
 
+def rating_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which at least ten active users first rated two to four items."""
+    histories = sequences.user_histories(load_table(spark, data_dir, "ratings"))
+    return show_itemsets(sequences.frequent_sequences(histories))
+
+
 def itemset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the ratings loaded since July 2024 change the itemsets stored before."""
     ratings, table = load_table(spark, data_dir, "ratings"), scratch_path(spark)
@@ -90,7 +96,7 @@ def itemset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of frequent items that recur in the users' baskets, frequent or not."""
+    """The pairs of frequent items that some user's basket holds, frequent or not."""
     return show_itemsets(candidates.pair_candidates(_items_level(spark, data_dir)))
 
 

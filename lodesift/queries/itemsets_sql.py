@@ -1,6 +1,6 @@
 """The itemset analyses in DuckDB SQL."""
 
-from lodesift.queries.common_sql import CARTS, RULES, mining, user_baskets
+from lodesift.queries.common_sql import CARTS, RULES, active, mining, user_baskets
 
 
 def _mined(source: str = "ratings", max_size: int = 4, scope: str = "0") -> str:
@@ -50,6 +50,23 @@ extensions AS (
 SELECT k, array_to_string(items, ',') AS items, support, coalesce(best, 0) < 10 AS is_maximal
 FROM itemsets LEFT JOIN extensions USING (items) WHERE coalesce(best, 0) < support"""
 
+_FIRST_TIMES = """(
+    SELECT user_id, item_id, min(ts) AS ts FROM ratings
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)"""
+
+RATING_SEQUENCES = f"""
+WITH RECURSIVE histories AS ({active(_FIRST_TIMES, 10, 5)}),
+followed AS (
+    SELECT user_id, [item_id] AS items, ts AS reached FROM histories
+    UNION ALL
+    SELECT user_id, list_append(items, item_id), ts FROM followed JOIN histories USING (user_id)
+    WHERE len(items) < 4 AND ts > reached QUALIFY count(*) OVER (PARTITION BY items, item_id) >= 10
+),
+counts AS (SELECT items, count(*) AS support FROM followed GROUP BY ALL)
+SELECT len(whole.items)::INT AS k, array_to_string(whole.items, ',') AS items, whole.support,
+    whole.support / shorter.support AS confidence
+FROM counts whole JOIN counts shorter ON shorter.items = whole.items[:-2]"""
+
 _LOADED_EARLIER = "(FROM ratings WHERE loaded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')"
 
 ITEMSET_REFRESH = f"""
@@ -61,7 +78,7 @@ WHERE old_support IS DISTINCT FROM new_support"""
 PAIR_CANDIDATES = f"""{_mined(max_size=1)}
 SELECT a.items[1] || ',' || b.items[1] AS items, count(*) AS support
 FROM held a JOIN held b ON a.basket_id = b.basket_id AND a.items[1] < b.items[1]
-GROUP BY ALL HAVING support >= 2"""
+GROUP BY ALL"""
 
 PREFIX_CANDIDATES = f"""{_mined(max_size=3)}, {_GENERATED}
 SELECT array_to_string(items, ',') AS items FROM generated WHERE k = 4"""

@@ -7,9 +7,11 @@ from lodesift.models.neighbor_weights import learn_neighbor_weights
 from lodesift.operators import graphs, neighbors, prediction
 from lodesift.operators.itemsets import MIN_SUPPORT
 from lodesift.operators.ratings import RatingMatrix, active_ratings, hold_out_latest
+from lodesift.plans.item_model_refresh import refresh_item_model
 from lodesift.plans.recommenders import build_item_model
-from lodesift.queries.common import rating_baskets, rating_matrix
+from lodesift.queries.common import delivered_lines, rating_baskets, rating_matrix, scratch_run
 from lodesift.scale.scratch import scratch_path
+from lodesift.sources.ratings import parse_once, quarantine
 from lodesift.sources.tables import load_table
 
 TUNED_NEIGHBOR_COUNTS = (2, 3, 5, 10, 50)
@@ -61,9 +63,9 @@ def learned_neighbor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_rater_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centred ratings of the users who have not rated the most rated item."""
-    matrix = rating_matrix(spark, data_dir)
-    return prediction.unrated_user_ratings(matrix, matrix.most_rated_item())
+    """For each target, the centred ratings of the users who have not rated it."""
+    targets = load_table(spark, data_dir, "target_items")
+    return prediction.unrated_user_ratings(rating_matrix(spark, data_dir), targets)
 
 
 def completed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +83,14 @@ def all_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.neighbors.selectExpr(*ends, "rank", "n_common", "sim")
 
 
+def neighbor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours that enter, leave or move when ``rating_lines`` update the stored model."""
+    run = scratch_run(spark, "rating_lines")
+    refresh_item_model(load_table(spark, data_dir, "ratings"), run.path("model"))
+    delivered = quarantine(parse_once(delivered_lines(spark, data_dir)), run.path("quarantine"))
+    return refresh_item_model(delivered, run.path("model"))
+
+
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items for every active user."""
     matrix = rating_matrix(spark, data_dir)
@@ -89,7 +99,8 @@ def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating beside its prediction from all the other ratings."""
-    return prediction.predict_requests(*_without_latest(spark, data_dir))
+    matrix, similarities, held_out = _without_latest(spark, data_dir)
+    return prediction.Predictor.of(matrix, similarities).predict(held_out)
 
 
 def neighbor_count_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

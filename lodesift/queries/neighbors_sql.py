@@ -3,7 +3,10 @@
 from lodesift.queries.common_sql import (
     ACTIVE_RATINGS,
     COMPONENTS,
+    PARSED_LINES,
+    active,
     item_model,
+    latest,
     predictions,
     user_baskets,
 )
@@ -16,14 +19,19 @@ UNION ALL SELECT target_id, user_id, prediction, true FROM predictions"""
 
 _FOR_TARGETS = f"WITH {item_model(targets='target_items')}, {predictions()}"
 
-_NEAREST = f"""
-WITH {item_model()},
-nearest AS (
-    SELECT target_id AS item_id, sims.item_id AS neighbor_id, row_number() OVER (
-        PARTITION BY target_id ORDER BY round(sim, 9) DESC, sims.item_id
-    )::INT AS rank, n_common, sim
-    FROM sims WHERE target_id <> sims.item_id QUALIFY rank <= 50
-)"""
+
+def _nearest(source: str) -> str:
+    return f"""
+    WITH {item_model(source)},
+    nearest AS (
+        SELECT target_id AS item_id, sims.item_id AS neighbor_id, row_number() OVER (
+            PARTITION BY target_id ORDER BY round(sim, 9) DESC, sims.item_id
+        )::INT AS rank, n_common, sim
+        FROM sims WHERE target_id <> sims.item_id QUALIFY rank <= 50
+    )"""
+
+
+_NEAREST = _nearest(ACTIVE_RATINGS)
 
 HELD_OUT_SPLIT = f"""
 split AS (
@@ -48,14 +56,24 @@ TOP_NEIGHBORS = f"{_FOR_TARGETS} SELECT * FROM evidence WHERE rank <= 50"
 PREDICT_RATINGS = f"""{_FOR_TARGETS}
 SELECT target_id, user_id, n_neighbors, prediction FROM predictions"""
 
-NON_RATER_RATINGS = f"""
-WITH {item_model(targets=MOST_RATED_ITEM)}
-SELECT user_id, item_id, centred FROM cells ANTI JOIN target_cells USING (user_id)"""
+NON_RATER_RATINGS = f"""{_FOR_TARGETS}
+SELECT target_id, user_id, item_id, centred
+FROM (FROM (SELECT DISTINCT target_id FROM target_cells), cells)
+ANTI JOIN target_cells USING (target_id, user_id)"""
 
 COMPLETED_ROWS = f"{_FOR_TARGETS} {GIVEN_AND_PREDICTED}"
 
 ALL_ITEM_NEIGHBORS = f"{_NEAREST} SELECT * FROM nearest"
 
+_WITH_DELIVERY = f"({active(latest('(FROM ratings UNION ALL BY NAME FROM delivered)'), 25, 10)})"
+
+NEIGHBOR_CHANGES = f"""
+WITH {PARSED_LINES}
+SELECT item_id, neighbor_id, before.rank AS old_rank, after.rank AS new_rank, after.sim AS new_sim
+FROM ({ALL_ITEM_NEIGHBORS}) before
+FULL JOIN ({_nearest(_WITH_DELIVERY)} FROM nearest) after USING (item_id, neighbor_id)
+WHERE old_rank IS DISTINCT FROM new_rank"""
+
 TOP_RECOMMENDATIONS = f"""{_NEAREST},
 offers AS (
     SELECT user_id, neighbor_id AS item_id, sum(sim * centred) / sum(sim) AS liking

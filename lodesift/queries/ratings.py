@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from lodesift.operators import ratings
 from lodesift.operators.ratings import PAIR
 from lodesift.plans.ratings import latest_ratings_table, load_rating_lines, upsert_ratings
-from lodesift.queries.common import rating_matrix, scratch_run
+from lodesift.queries.common import delivered_lines, rating_matrix, scratch_run
 from lodesift.sources.ratings import audit_rating_files, parse_once, parse_ratings, quarantine
-from lodesift.sources.tables import load_table, load_widened
-
-
-def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_widened(spark, data_dir, "rating_lines").select("file_name", "line_no", "line_text")
+from lodesift.sources.tables import load_table
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +17,12 @@ def _active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line with its typed fields, or with the reason for which it is rejected."""
-    return load_rating_lines(_delivery(spark, data_dir), scratch_run(spark, "rating_lines"))
+    return load_rating_lines(delivered_lines(spark, data_dir), scratch_run(spark, "rating_lines"))
 
 
 def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered files a strict read would reject, why and where."""
-    return audit_rating_files(parse_ratings(_delivery(spark, data_dir)), file="file_name")
+    return audit_rating_files(parse_ratings(delivered_lines(spark, data_dir)), file="file_name")
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +30,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_run(spark, "rating_lines")
     table = latest_ratings_table(spark, run.path("latest"))
     upsert_ratings(load_table(spark, data_dir, "ratings"), table)
-    delivered = quarantine(parse_once(_delivery(spark, data_dir)), run.path("quarantine"))
+    delivered = quarantine(parse_once(delivered_lines(spark, data_dir)), run.path("quarantine"))
     action = F.when(F.col("replaced").isNull(), "inserted").otherwise("updated").alias("action")
     actions = upsert_ratings(delivered, table).select(*PAIR, action)
     merged = table.read().select(*PAIR, "rating", "ts").join(actions, list(PAIR), "left")

@@ -1,7 +1,6 @@
 """What the writers put on disk, read back from the files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodesift.queries import neighbors, ratings, words
 from lodesift.queries.common import scratch_run
@@ -13,10 +12,11 @@ from lodesift.sources.results import write_results
 
 
 def word_count_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of the text file that lists the documents' common words."""
+    """The numbered lines of the sorted text files that list the documents' common words."""
     path = scratch_path(spark)
-    reports.write_counts(words.common_words(spark, data_dir), path)
-    return number_lines(read_text_lines(spark, path)).select("line_no", "line_text")
+    reports.write_counts(words.common_words(spark, data_dir), path, single_file=False)
+    written = number_lines(read_text_lines(spark, path))
+    return number_rows(written, ["file_path", "line_no"], "line_no").select("line_no", "line_text")
 
 
 def saved_item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,7 @@ def saved_item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user and rating on each line of the report of the targets' completed rows."""
+    """The user and rating on each line of each target's own report of its completed row."""
     path = scratch_path(spark)
-    report = reports.rating_report(neighbors.completed_rows(spark, data_dir))
-    reports.write_report(report, path, order=["target_id", "user_id"])
-    written = number_lines(read_text_lines(spark, path))
-    user, rating = (F.regexp_extract("line_text", r"(?s)^(.*) - (\S+)$", n) for n in (1, 2))
-    return number_rows(written, ["file_path", "line_no"], "line_no").select(
-        "line_no", user.alias("user_id"), rating.cast("double").alias("rating")
-    )
+    reports.write_rating_reports(neighbors.completed_rows(spark, data_dir), path)
+    return reports.read_rating_reports(spark, path)

@@ -8,6 +8,4 @@ FROM ({words_sql.COMMON_WORDS})"""
 
 SAVED_ITEM_STATISTICS = ratings_sql.ITEM_STATISTICS
 
-RATING_REPORT = f"""
-SELECT row_number() OVER (ORDER BY target_id, user_id) AS line_no, user_id, rating
-FROM ({neighbors_sql.COMPLETED_ROWS})"""
+RATING_REPORT = f"SELECT target_id, user_id, rating FROM ({neighbors_sql.COMPLETED_ROWS})"

@@ -31,10 +31,6 @@ SELECT collection_id, a.doc_id AS doc_a, b.doc_id AS doc_b,
 FROM members a JOIN members b USING (collection_id)
 LEFT JOIN shared ON low = a.doc_id AND high = b.doc_id WHERE a.doc_id < b.doc_id"""
 
-SIMILARITY_TO_FIRST = f"""
-SELECT doc_a, doc_b, jaccard FROM ({COLLECTION_JACCARD})
-QUALIFY doc_a = min(doc_a) OVER (PARTITION BY collection_id)"""
-
 DOCUMENT_COSINE = f"""
 WITH terms AS (
     SELECT *, sqrt(sum(n * n) OVER (PARTITION BY doc_id)) AS norm FROM (

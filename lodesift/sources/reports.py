@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import joined
-from lodesift.sources.results import with_scope_folder
+from lodesift.sources.lines import read_text_lines
+from lodesift.sources.results import scope_of, with_scope_folder
 
 # The layouts of report lines.
 COUNT_LINE = "%s\t%d"
@@ -57,3 +58,18 @@ def rating_report(row: DataFrame) -> DataFrame:
     """One ``line`` per ``target_id`` and ``user_id`` of completed item rows."""
     line = F.format_string(RATING_LINE, "user_id", "rating").alias("line")
     return row.select("target_id", "user_id", line)
+
+
+def write_rating_reports(rows: DataFrame, path: str) -> None:
+    """Write the :func:`rating_report` of each target, sorted by user, in a folder of its own."""
+    write_report(rating_report(rows), path, order=["user_id"], scope=["target_id"])
+
+
+def read_rating_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The ``target_id``, ``user_id`` and ``rating`` of each line of those reports."""
+    user, rating = (F.regexp_extract("line_text", r"(?s)^(.*) - (\S+)$", n) for n in (1, 2))
+    return read_text_lines(spark, path).select(
+        scope_of("file_path").alias("target_id"),
+        user.alias("user_id"),
+        rating.cast("double").alias("rating"),
+    )

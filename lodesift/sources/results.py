@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodesift import filesystem
 
 Model = TypeVar("Model", bound=NamedTuple)
 
+_EMPTY_SCOPE = "(empty)"
+
 
 def with_scope_folder(rows: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The rows and their partition columns, for a subfolder ``scope=<values>`` per scope.
@@ -24,10 +26,17 @@ def with_scope_folder(rows: DataFrame, scope: Sequence[str]) -> tuple[DataFrame,
     if not scope:
         return rows, []
     values = [F.url_encode(F.col(name).cast("string")) for name in scope]
-    name = F.coalesce(F.nullif(F.concat_ws(",", *values), F.lit("")), F.lit("(empty)"))
+    name = F.coalesce(F.nullif(F.concat_ws(",", *values), F.lit("")), F.lit(_EMPTY_SCOPE))
     return rows.withColumn("scope", name), ["scope"]
 
 
+def scope_of(file_path: Column | str) -> Column:
+    """The value of a one-column scope, from the path of a file in its subfolder."""
+    name = F.regexp_extract(file_path, r"/scope=([^/]*)/[^/]*$", 1)
+    # Spark escapes the already encoded value once more when it names the folder.
+    return F.when(name == _EMPTY_SCOPE, "").otherwise(F.url_decode(F.url_decode(name)))
+
+
 def save_table(rows: DataFrame, path: str, scope: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored, so that it is not computed again."""
     foldered, folders = with_scope_folder(rows, scope)

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodesift import filesystem
 from lodesift.functions.numeric import is_finite
-from lodesift.operators.prediction import predict_requests
-from lodesift.operators.ratings import PAIR, item_statistics_from_counts, latest_rating
-from lodesift.plans.ratings import upsert_ratings
+from lodesift.operators.ratings import (
+    PAIR,
+    item_statistics_from_counts,
+    latest_rating,
+    usable_ratings,
+)
 from lodesift.plans.recommenders import ItemModel
-from lodesift.sources.lines import with_line_numbers
-from lodesift.sources.ratings import VALID, parse_once, rejected_lines, valid_ratings
+from lodesift.scale.scratch import materialize
+from lodesift.sources.lines import read_text_lines, with_line_numbers
+from lodesift.sources.ratings import FIELDS, VALID, parse_once, parse_ratings, rejected_lines
 from lodesift.streaming.sink import Maintained, start, table_in, upsert
 
 SECONDS_PER_WEEK = 604_800
@@ -18,19 +23,22 @@ SECONDS_PER_WEEK = 604_800
 def ingest_rating_lines(lines: DataFrame, folder: str, interval: str | None = None) -> Maintained:
     """Append each valid rating to ``ratings`` once, and each rejected line to ``quarantine``.
 
-    The table itself is the memory of what has been seen, so a repeat is dropped however late it
-    comes and the history is not stored a second time as state.
+    The state store remembers every rating, so a repeat is dropped however late it comes and no
+    stored table is read. A stream cannot number its lines, so a file with a rejected line is opened
+    once more for the quarantine.
     """
     ratings, quarantine = (table_in(lines, folder, name) for name in ("ratings", "quarantine"))
 
     def apply(batch: int, rows: DataFrame) -> None:
-        parsed = parse_once(rows)
-        quarantine.write(batch, rejected_lines(parsed))
-        arrived = valid_ratings(parsed).distinct()
-        known = ratings.before(batch, arrived, matching=["user_id"])
-        ratings.write(batch, arrived.join(known, arrived.columns, "anti"))
+        unseen = materialize(rows)
+        flawed = unseen.select("flawed_file").dropna().collect()
+        reread = read_text_lines(rows.sparkSession, [filesystem.escape_glob(f) for (f,) in flawed])
+        quarantine.write(batch, rejected_lines(parse_once(reread)))
+        ratings.write(batch, unseen.where("flawed_file IS NULL").select(*FIELDS))
 
-    return start(lines, folder, apply, ratings, interval)
+    flawed_file = F.when(F.col("status") != VALID, F.col("file_path")).alias("flawed_file")
+    arrivals = parse_ratings(lines).select(*FIELDS, flawed_file)
+    return start(arrivals.dropDuplicates(), folder, apply, ratings, interval)
 
 
 def keep_latest_ratings(ratings: DataFrame, folder: str, interval: str | None = None) -> Maintained:
@@ -39,26 +47,44 @@ def keep_latest_ratings(ratings: DataFrame, folder: str, interval: str | None =
     return upsert(latest, folder, "latest", PAIR, interval)
 
 
+def _rating_moves(ratings: DataFrame) -> DataFrame:
+    """Per user and item of a batch, the ``rating`` that counts now (``n`` = 1) and before (-1).
+
+    The state of a user and item is its few versions, each with the time of the batch that brought
+    it. Spark gives a replayed batch the same time.
+    """
+    now = F.current_timestamp()
+    versions = F.collect_set(F.struct("ts", "rating", "arrived")).alias("versions")
+    touched = usable_ratings(ratings).withColumn("arrived", now).groupBy(*PAIR).agg(versions)
+    earlier = F.filter("versions", lambda each: each["arrived"] != now)
+    moves = [
+        F.struct(F.array_max(among)["rating"].alias("rating"), F.lit(n).cast("long").alias("n"))
+        for among, n in (("versions", 1), (earlier, -1))
+    ]
+    return touched.select("item_id", F.inline(F.array(*moves))).dropna()
+
+
 def track_item_statistics(
     ratings: DataFrame, folder: str, interval: str | None = None
 ) -> Maintained:
     """Keep ``statistics``: each item's count, mean and norm over its users' latest ratings.
 
     A revision has to take back the rating that it replaces. Doing so in running float sums would
-    let errors pile up, so the job keeps whole-number counts per item and rating value instead.
+    let errors pile up, so the job keeps whole-number counts per item and rating value instead. That
+    table is all that a batch reads, and it grows with the catalogue, not with the ratings.
     """
-    latest = table_in(ratings, folder, "latest", PAIR)
     counts = table_in(ratings, folder, "rating_counts", ["item_id", "rating"])
     statistics = table_in(ratings, folder, "statistics", ["item_id"])
 
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*counts.keys).agg(F.sum("n").alias("n"))
+
     def apply(batch: int, rows: DataFrame) -> None:
-        changes = upsert_ratings(rows, latest, batch)
-        moves = changes.selectExpr("item_id", "stack(2, rating, 1L, replaced, -1L) AS (rating, n)")
-        touched = counts.add(batch, moves.dropna())
-        histograms = counts.through(batch, touched, matching=["item_id"])
-        statistics.write(batch, item_statistics_from_counts(histograms))
+        moves = materialize(total(rows))
+        histograms = total(moves.union(counts.before(batch, moves, matching=["item_id"])))
+        statistics.write(batch, item_statistics_from_counts(counts.write(batch, histograms)))
 
-    return start(ratings.select(*PAIR, "rating", "ts"), folder, apply, statistics, interval)
+    return start(_rating_moves(ratings), folder, apply, statistics, interval)
 
 
 def track_weekly_ratings(
@@ -86,12 +112,11 @@ def score_rating_lines(
     lines: DataFrame, folder: str, model: ItemModel, interval: str | None = None
 ) -> Maintained:
     """Append to ``scores`` each valid line for which a saved model has a ``prediction``."""
-    scores = table_in(lines, folder, "scores")
+    scores, predictor = table_in(lines, folder, "scores"), model.predictor()
 
     def apply(batch: int, rows: DataFrame) -> None:
         valid = with_line_numbers(parse_once(rows)).where(F.col("status") == VALID)
-        requests = valid.drop("line_text", "status", "ts")
-        predicted = predict_requests(model.matrix, model.neighbors, requests)
+        predicted = predictor.predict(valid.drop("line_text", "status", "ts"))
         scores.write(batch, predicted.where("prediction IS NOT NULL"))
 
     return start(lines, folder, apply, scores, interval)

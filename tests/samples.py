@@ -1,7 +1,11 @@
-"""Made-up ratings and texts that several tests share."""
+"""Made-up baskets, ratings and texts that several tests share."""
 
 import random
 
+# Honey, jam, milk, tea, rice, salt and yeast. With a support of 2, the only set of four is h, j, m
+# and t. Two of the three baskets with h, j and t have milk, but so do seven of all ten.
+BASKETS = ["hjmt", "mr", "hjt", "rs", "hjmty", "m", "mt", "rs", "jm", "mr"]
+
 # Every item has the mean 3, but for the one that all rate alike. A and B are T's neighbours; C is
 # its opposite, and D shares one user with it. Only u4 has rated two neighbours but not T.
 _BY_ITEM = {

@@ -13,6 +13,8 @@ COMMANDS = {
     "count-contexts --manifest m --root r --batch-sizes 1 2": "context_counts.count_contexts",
     "load-ratings --files f --table t": "ratings.upsert_rating_files",
     "mine-categories --table {table} --categories a b": "itemsets.mine_categories",
+    "mine-candidates --files f --max-size 3": "itemsets.count_candidates",
+    "refresh-model --files f --model m": "item_model_refresh.refresh_from_files",
     "predict --files f --target 007": "recommenders.predict_item_row",
     "train --model all-neighbors --table {table}": "recommenders.build_item_model",
     "train --model svd --table {table}": "recommenders.decompose_ratings",
@@ -54,6 +56,11 @@ def test_options_become_typed_settings(spark, monkeypatch):
     job.assert_called_once_with(spark, "f", "o", Mining(10, 2, rules=None), Activity(10, 0), False)
 
 
+def test_rules_from_sets_that_are_not_mined_are_refused(spark):
+    with pytest.raises(SystemExit, match="--rule-sizes"):
+        cli.main("mine --files f --output o --max-size 3".split())
+
+
 def test_scoring_asks_for_its_model(some_table):
     with pytest.raises(SystemExit, match="--model"):
         cli.main(["watch-files", "--job", "scores", "--landing", some_table, "--output", "out"])

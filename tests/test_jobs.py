@@ -1,26 +1,28 @@
 """Whole jobs, from made-up files to saved tables and reports."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from lodesift.cli import main
 from lodesift.operators.activity import Activity
-from lodesift.plans import itemsets, ratings
+from lodesift.plans import item_model_refresh, itemsets, ratings
 from lodesift.plans.context_counts import count_contexts
-from lodesift.plans.recommenders import predict_item_row
+from lodesift.plans.recommenders import build_item_model, predict_item_row
 from tests import brute_force
-from tests.helpers import basket_table, keyed, only, report_lines, rows, table, write_lines
-from tests.samples import PREDICTION_FOR_U4, STAR_LINES
+from tests.helpers import RATINGS, basket_table, keyed, only, report_lines, rows, table, write_lines
+from tests.samples import BASKETS, PREDICTION_FOR_U4, STAR_LINES, STARS
 
 EVERYONE = Activity(min_item_users=0, min_user_items=0)
-BASKETS = ["abe", "bd", "bc", "abcde", "ac", "bc", "ac", "abce", "abc"]
+PAIRS_ONLY = itemsets.Mining(min_support=2, max_size=2, rules=None)
 REPORT = [
-    "1-set count: 5",
-    "2-set count: 7",
+    "1-set count: 6",
+    "2-set count: 8",
     "3-set count: 4",
     "4-set count: 1",
-    "(a, b, c) --> e",
-    "(a, c, e) --> b",
-    "(b, c, e) --> a",
+    "(h, j, m) --> t",
+    "(h, m, t) --> j",
+    "(j, m, t) --> h",
 ]
 
 
@@ -34,7 +36,7 @@ def test_context_counts_resume_without_reading_finished_batches(spark, tmp_path)
     write_lines(root / "a/second.gz", ["i feel good i feel rare"])
     (root / "a/unlisted.gz").write_bytes(b"not gzip, and so unreadable")
     listing = ["a/first file.gz", "a/second.gz", "a/gone.gz", "a/second.gz", "nowhere/gone.gz"]
-    job = spark, write_lines(tmp_path / "paths.gz", listing), str(root), str(output), [1, 3, 1, 9]
+    job = spark, write_lines(tmp_path / "paths.gz", listing), str(root), str(output), [1, 3, 1]
 
     assert rows(count_contexts(*job, min_count=3, stop_after=1)) == [(1, "bad", 3)]
     (root / "a/first file.gz").write_bytes(b"not gzip, and so unreadable")
@@ -47,6 +49,15 @@ def test_context_counts_resume_without_reading_finished_batches(spark, tmp_path)
     assert saved(spark, output, "batch-00003.*/missing").count() == 1
 
 
+def test_the_default_batches_reach_the_end_of_a_long_manifest(spark, tmp_path):
+    write_lines(tmp_path / "crawl/early.gz", ["i feel early"])
+    write_lines(tmp_path / "crawl/last.gz", ["i feel last"])
+    manifest = write_lines(tmp_path / "paths.gz", ["early.gz"] * 6_000 + ["last.gz"])
+    folders = str(tmp_path / "crawl"), str(tmp_path / "out")
+    totals = count_contexts(spark, manifest, *folders, min_count=1)
+    assert rows(totals) == [(1, "early", 1_000), (2, "early", 6_000), (2, "last", 1)]
+
+
 def test_rating_files_are_mined_into_tables_and_a_report(spark, tmp_path):
     lines = [f"u{n},{item},unchecked," for n, basket in enumerate(BASKETS) for item in basket]
     path = write_lines(tmp_path / "games.csv.gz", [*lines, lines[0], "too,few"])
@@ -67,6 +78,23 @@ def test_the_command_line_mines_basket_files(spark, tmp_path):
     assert report_lines(only(tmp_path, "report_carts_*")) == REPORT
 
 
+def test_candidates_that_fall_short_are_saved_and_empty_sizes_reported(spark, tmp_path):
+    path = write_lines(tmp_path / "carts.txt", ["a,b,c,d", "b, a,a", "a,c", "b,c", "d,z", " , "])
+    found = itemsets.count_candidates(spark, path, str(tmp_path))
+    assert [(k, "".join(items), *rest) for k, items, *rest in rows(found)] == [
+        (2, "ab", 2, True),
+        (2, "ac", 2, True),
+        (2, "ad", 1, False),
+        (2, "bc", 2, True),
+        (2, "bd", 1, False),
+        (2, "cd", 1, False),
+        (3, "abc", 1, False),
+    ]
+    assert [saved(spark, tmp_path, f"candidates-{k}_*").count() for k in (2, 3, 4)] == [6, 1, 0]
+    counts = [f"{k}-set count: {n}" for k, n in enumerate([4, 3, 0, 0], start=1)]
+    assert report_lines(only(tmp_path, "report_*")) == counts
+
+
 def test_a_strict_load_fails_but_leaves_the_quarantine_and_earlier_runs(spark, tmp_path):
     path = write_lines(tmp_path / "new.csv", ["u,a,4,1", "u,a,four,1"])
     command = ["load-ratings", "--files", path, "--output", str(tmp_path)]
@@ -82,7 +110,7 @@ def test_rerunning_one_category_leaves_all_earlier_files_untouched(spark, tmp_pa
     history = [(name, user, item) for name in categories for user in "pq" for item in "ab"]
     history.append(("idle", "p", "a"))
     stored = table(spark, "category string, user_id string, item_id string", history)
-    options = {"mining": itemsets.Mining(min_support=2, max_size=2), "activity": EVERYONE}
+    options = {"mining": PAIRS_ONLY, "activity": EVERYONE}
     mined = itemsets.mine_categories(stored, str(tmp_path), **options)
     assert rows(mined.itemsets.where("k = 2"), "category") == [("",), ("007",), ("toys",), ("é/=",)]
     idle_report = report_lines(only(tmp_path, "report_*/scope=idle"))
@@ -96,15 +124,15 @@ def test_rerunning_one_category_leaves_all_earlier_files_untouched(spark, tmp_pa
 
 def test_mining_all_sizes_resumes_without_the_baskets(spark, tmp_path):
     begun = itemsets.mine_all_sizes(basket_table(spark, BASKETS), str(tmp_path), 2, stop_after=2)
-    assert begun.count() == 12
+    assert begun.count() == 6 + 8
     resumed = itemsets.mine_all_sizes(basket_table(spark, []), str(tmp_path), 2)
     assert keyed(resumed, "items", "support") == brute_force.supports(map(set, BASKETS), 5, 2)
 
 
 def test_refreshed_itemsets_equal_a_fresh_run(spark, tmp_path):
     def refresh(baskets):
-        mining = itemsets.Mining(min_support=2, max_size=2)
-        return rows(itemsets.refresh_itemsets(basket_table(spark, baskets), str(tmp_path), mining))
+        changes = itemsets.refresh_itemsets(basket_table(spark, baskets), str(tmp_path), PAIRS_ONLY)
+        return rows(changes)
 
     refresh(["ab", "az", "bz", "k", "k"])
     assert refresh(["ab", "ab", "a", "k", "k"]) == [
@@ -145,3 +173,30 @@ def test_a_target_row_is_saved_with_its_scores_and_report(spark, tmp_path):
     kinds = ("scores", "predictions", "row")
     counts = [saved(spark, tmp_path, f"{kind}_*").count() for kind in kinds]
     assert counts == [3, 1, 4]
+
+
+def test_a_refreshed_model_equals_a_fresh_one_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def refresh(records):
+        delivered = table(spark, RATINGS, records)
+        changes = item_model_refresh.refresh_item_model(delivered, store, EVERYONE)
+        return rows(changes.where("item_id = 'T'").drop("item_id"))
+
+    def stored_neighbors():
+        return rows(item_model_refresh.current_item_model(spark, store).neighbors.drop("sim"))
+
+    # The revision makes C an exact copy of T. A row older than the stored one has no effect.
+    store, revision = str(tmp_path / "model"), [("u1", "C", 5.0, 2), ("u3", "C", 1.0, 2)]
+    revision.append(("u1", "T", 1.0, 0))
+    assert [row[:3] for row in refresh(STARS)] == [("A", None, 1), ("B", None, 2)]
+    before = stored_neighbors()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(item_model_refresh, "build_item_model", Mock(side_effect=InterruptedError))
+        refresh(revision)
+    assert stored_neighbors() == before
+
+    assert [row[:3] for row in refresh(revision)] == [("A", 1, 2), ("B", 2, 3), ("C", None, 1)]
+    fresh = build_item_model(table(spark, RATINGS, STARS + revision), str(tmp_path / "f"), EVERYONE)
+    assert stored_neighbors() == rows(fresh.neighbors.drop("sim"))
+    files = set(tmp_path.rglob("*"))
+    assert refresh(revision) == []
+    assert set(tmp_path.rglob("*")) == files

@@ -7,15 +7,16 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lodesift.queries import itemsets, matrices, models, neighbors, similarity, words
 from lodesift.queries.common_sql import item_model, latest
 from lodesift.queries.itemsets_sql import FREQUENT_ITEMSETS
 from lodesift.queries.neighbors_sql import HELD_OUT_SPLIT, ITEM_SIMILARITY
-from lodesift.queries.similarity_sql import COLLECTION_JACCARD, SIMILARITY_TO_FIRST
+from lodesift.queries.similarity_sql import COLLECTION_JACCARD
 from tests import brute_force, small_tables
 from tests.comparison import assert_matches_sql, connect
-from tests.helpers import keyed, rows
+from tests.helpers import keyed, rows, table
 
 SETS = {number: brute_force.shingles(text) for number, _, text, _ in small_tables.documents()}
 JACCARD = brute_force.jaccard_pairs(SETS, 0)
@@ -47,7 +48,17 @@ def test_the_words_nearest_to_a_mood_are_the_other_moods(spark, folder):
     assert found == [(word, other) for word in moods for other in moods if other != word]
 
 
-def test_few_baskets_are_mined_without_sampling(spark, folder):
+def test_a_word_with_thirty_matches_keeps_its_neighbours_in_a_large_crawl(spark, tmp_path):
+    moods = F.lit(list(small_tables.MOODS))[F.col("id") % len(small_tables.MOODS)]
+    mood = F.when(F.col("id") < 30, "wistful").when(F.col("id") < 59, "rarer").otherwise(moods)
+    lines = spark.range(330_000).select(F.format_string("I feel %s today", mood).alias("line_text"))
+    lines.write.parquet(str(tmp_path / "crawl_lines.parquet"))
+    found = rows(words.context_word_neighbors(spark, str(tmp_path)), "word", "neighbor")
+    assert Counter(word for word, _ in found) == dict.fromkeys([*small_tables.MOODS, "wistful"], 5)
+    assert {neighbor for _, neighbor in found} <= {*small_tables.MOODS, "wistful", "rarer"}
+
+
+def test_the_quick_view_counts_exactly_unless_asked_to_sample(spark, folder):
     found = itemsets.sampled_itemsets(spark, folder).withColumnRenamed("estimate", "support")
     assert_matches_sql(found, FREQUENT_ITEMSETS, folder)
 
@@ -67,13 +78,25 @@ def test_collection_similarity(spark, folder):
     assert_estimates_are_close(pairs)
 
 
-def test_estimated_similarity_to_first(spark, folder):
-    pairs = similarity.estimated_similarity_to_first(spark, folder)
-    expected = f"SELECT doc_a, doc_b FROM ({SIMILARITY_TO_FIRST})"
+def test_collection_estimates(spark, folder):
+    pairs = similarity.collection_estimates(spark, folder)
+    expected = f"SELECT collection_id, doc_a, doc_b FROM ({COLLECTION_JACCARD})"
     assert_matches_sql(pairs.drop("estimate"), expected, folder)
     assert_estimates_are_close(pairs)
 
 
+def test_every_pair_of_a_collection_is_scored_by_hand(spark, tmp_path):
+    members = [(1, 7, "uvwxyz"), (2, 7, "abcdefg"), (3, 7, "bcdefgh"), (4, 7, "abcdefg")]
+    members += [(5, 8, "abc"), (6, 8, None), (7, None, "abcdefg")]
+    documents = table(spark, "doc_id long, collection_id long, text string", members)
+    documents.write.parquet(str(tmp_path / "collection_docs.parquet"))
+    expected = {(7, 1, 2): 0, (7, 1, 3): 0, (7, 1, 4): 0, (7, 2, 4): 1, (8, 5, 6): None}
+    expected |= {(7, 2, 3): 2 / 4, (7, 3, 4): 2 / 4}
+    assert keyed(similarity.collection_jaccard(spark, str(tmp_path))) == expected
+    estimates = keyed(similarity.collection_estimates(spark, str(tmp_path)))
+    assert estimates == pytest.approx(expected, rel=0.3)
+
+
 def test_signatures_of_every_length_stay_within_their_error_bound(spark, folder, sql):
     pairs = sql(COLLECTION_JACCARD)
     scores = pd.Series([JACCARD[p] for p in zip(pairs["doc_a"], pairs["doc_b"]) if p in JACCARD])

@@ -13,13 +13,15 @@ from lodesift.operators.ratings import (
     item_statistics,
     latest_rating,
 )
+from lodesift.queries.common import rating_matrix
 from lodesift.queries.common_sql import item_model
 from lodesift.queries.neighbors import strong_item_pairs
 from lodesift.scale import links
 from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.scale.scratch import materialize
+from lodesift.sources.reports import read_rating_reports, write_rating_reports
 from tests.comparison import connect
-from tests.helpers import RATINGS, keyed, rows, settings, table
+from tests.helpers import RATINGS, keyed, report_lines, rows, settings, table
 from tests.samples import PREDICTION_FOR_U4, STARS
 
 
@@ -78,7 +80,7 @@ def test_requests_without_evidence_or_already_rated_get_null(spark, matrix, simi
     asked = [("u4", "T"), ("u5", "T"), ("u1", "T"), ("nobody", "T"), ("u6", "?")]
     requests = table(spark, "user_id string, item_id string", asked)
     with settings(spark, {TILE_SIZE_SETTING: tile}):
-        found = keyed(prediction.predict_requests(matrix, similarities, requests))
+        found = keyed(prediction.Predictor.of(matrix, similarities).predict(requests))
     assert found == dict.fromkeys(asked) | {("u4", "T"): pytest.approx(PREDICTION_FOR_U4)}
 
 
@@ -90,10 +92,29 @@ def test_recommendations_leave_out_rated_items(matrix, small_tiles, monkeypatch,
     assert keyed(found) == pytest.approx({("u4", 1, "T"): PREDICTION_FOR_U4, ("u2", 1, "B"): 3.0})
 
 
-def test_non_raters_keep_all_their_ratings(spark, matrix):
-    found = prediction.unrated_user_ratings(matrix, targets(spark, "T"))
-    expected = sorted((user, item) for user, item, _, _ in STARS if user in ("u4", "u5", "u6"))
-    assert rows(found, "user_id", "item_id") == expected
+def test_each_target_has_its_own_non_raters(spark, matrix, monkeypatch):
+    monkeypatch.setattr(prediction, "_TARGETS_PER_SCAN", 1)
+    found = prediction.unrated_user_ratings(matrix, targets(spark, "A", "B", "B", "unknown", None))
+    assert rows(found) == [
+        ("A", "u6", "B", -1.0),
+        ("B", "u2", "A", 0.0),
+        ("B", "u2", "T", 0.0),
+        ("B", "u2", "flat", 0.0),
+        ("B", "u5", "A", -1.0),
+        ("B", "u5", "E", 1.0),
+    ]
+    assert rows(prediction.unrated_user_ratings(matrix, targets(spark))) == []
+
+
+def test_each_target_gets_its_own_report(spark, tmp_path):
+    given = [("007", "q", 4.5), ("007", "p", 2.0), ("7", "p", 1.0)]
+    given += [("", "a - b", 3.0), ("é /+%*(empty)", "p", -1.0)]
+    completed = table(spark, "target_id string, user_id string, rating double", given)
+    write_rating_reports(completed, str(tmp_path / "reports"))
+    assert report_lines(tmp_path / "reports/scope=007") == ["p - 2.0", "q - 4.5"]
+    assert report_lines(tmp_path / "reports/scope=7") == ["p - 1.0"]
+    read_back = read_rating_reports(spark, str(tmp_path / "reports"))
+    assert rows(read_back.drop("line_no")) == sorted(given)
 
 
 def test_float_noise_does_not_decide_between_neighbours(spark):
@@ -119,6 +140,22 @@ def test_sampling_finds_nearly_all_strong_pairs(spark, data_dir):
     assert len(found) >= 0.97 * len(true) > 0
 
 
+def test_sampling_lists_far_fewer_pairs_than_the_exact_model(spark, data_dir):
+    whole = rating_matrix(spark, data_dir)
+    exact = sum(math.comb(n, 2) for n in keyed(whole.cells.groupBy("user_id").count()).values())
+    assert neighbors.sampled_meetings(whole, n_rounds=20).count() < 0.4 * exact
+
+
+def test_sketches_estimate_the_similarity_of_popular_items(spark):
+    own_taste = "pmod(hash(id, IF(pmod(hash(id, item_id), 4) = 0, item_id, ''), 1), 5)"
+    cells = spark.range(40_000).selectExpr("id", "explode(array('a', 'b', 'c')) AS item_id")
+    popular = RatingMatrix.of(cells.selectExpr("id user_id", "item_id", f"{own_taste} * 1d rating"))
+    exact = keyed(neighbors.neighbor_pairs(popular).drop("n_common"))
+    assert neighbors.sampled_meetings(popular, n_rounds=20).count() < 3 * 40_000 / 1_000
+    found = materialize(neighbors.sampled_neighbor_pairs(popular))
+    assert keyed(found.where("n_common < 10000").drop("n_common")) == pytest.approx(exact, abs=0.05)
+
+
 def test_sampling_finds_a_pair_that_one_user_carries(spark):
     history = [("fan", item, 9.0, 1) for item in "ab"] + [("both", item, 3.0, 1) for item in "ab"]
     history += [(f"{item}{n}", item, 2.0, 1) for item in "ab" for n in range(6)]
