@@ -1,6 +1,7 @@
 """A Parquet table that grows by numbered batches, each of which is applied once or not at all."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,16 @@ from lodesift.scale.scratch import materialize
 from lodesift.sources.steps import Steps
 
 _BATCH = "_batch"
+_BATCHES_PER_WEIGHING = 4
 
 
 class BatchTable:
     """Appends rows or, given ``keys``, upserts them: a key's row from the latest batch wins.
 
-    A batch writes only its own rows, so its cost does not grow with the table. Batches are merged
-    when they are read; :meth:`compact` stores that merge. Batch numbers must not decrease.
+    A batch writes only its own rows. Batches are merged when they are read, and that merge is
+    stored whenever the batches since the last one outweigh it, which costs a constant per row on
+    average. Looking rows up, as :meth:`add`, :meth:`before` and :meth:`through` do, scans the
+    table. Batch numbers must not decrease.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
@@ -37,6 +41,8 @@ class BatchTable:
         """Store a batch, unless one with that number is stored, and return it as stored."""
         numbered = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
         folder = self._steps.run(f"batch-{batch:010d}", numbered.write.parquet)
+        if self._is_due_for_compaction():
+            self.compact()
         return self._scan([folder], like=rows).drop(_BATCH)
 
     def add(self, batch: int, increments: DataFrame) -> DataFrame:
@@ -82,6 +88,13 @@ class BatchTable:
             merged = self.read().withColumn(_BATCH, F.lit(last).cast("long"))
             self._steps.run(f"merged-{last:010d}", merged.write.parquet)
 
+    def _is_due_for_compaction(self) -> bool:
+        oldest, *later = self._current_folders()
+        if not later or len(later) % _BATCHES_PER_WEIGHING:
+            return False
+        weigh = partial(filesystem.size, self._steps.spark)
+        return sum(map(weigh, later)) >= weigh(oldest)
+
     def _folders(self, kind: str, below: float = float("inf")) -> dict[int, str]:
         finished = self._steps.finished(f"{kind}-*").items()
         numbered = {int(name.rpartition("-")[2]): folder for name, folder in finished}

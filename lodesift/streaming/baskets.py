@@ -1,17 +1,23 @@
 """Streams of baskets, whole or growing item by item."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from lodesift.operators.activity import distinct_interactions, drop_rare_items
 from lodesift.operators.containment import candidate_support
 from lodesift.operators.itemsets import MIN_SUPPORT
 from lodesift.scale.groups import MAX_SET_ASIDE, add_shared_groups
-from lodesift.scale.joins import tile_size, tiled_join
-from lodesift.scale.scratch import materialize
+from lodesift.scale.joins import skew_join, tile_size, tiled_join
+from lodesift.scale.scratch import materialize, materialize_with
 from lodesift.sources.baskets import parse_basket_items
 from lodesift.streaming.sink import Maintained, start, table_in
 
+_ITEMS = ["item_a", "item_b"]
+
 
 def track_candidate_support(
     lines: DataFrame, folder: str, candidates: DataFrame, interval: str | None = None
@@ -31,71 +37,108 @@ def track_frequent_pairs(
 ) -> Maintained:
     """Keep ``frequent_pairs``: ``item_a`` < ``item_b`` with a ``support`` of at least the minimum.
 
-    An item's interactions wait until it has that many users, since it can be in no frequent pair
-    before. A batch then counts only the pairs that its newly admitted interactions complete. Users
-    with enormous baskets, fewer than the minimum, are set aside: they cannot make a pair frequent
-    on their own, so they are only asked about the pairs of the others.
+    Baskets and pair counts live in the state store, so a batch costs the pairs that it completes
+    and reads no stored table. A basket that outgrows a tile moves from there into tables, where its
+    pairs are counted by many tasks. Only once there are such baskets do batches scan the counts.
+    """
+    tables = _PairTables(ratings, folder, min_support)
+    gains = _basket_gains(ratings.select("user_id", "item_id").dropna())
+    counts = gains.groupBy("user_id", *_ITEMS).agg(F.sum("n").alias("n"))
+    return start(counts, folder, tables.apply, tables.frequent, interval, support=min_support)
+
+
+def _basket_gains(interactions: DataFrame) -> DataFrame:
+    """The pairs that each batch completes in ordinary baskets, with ``n`` 1 and no ``user_id``.
+
+    A basket that outgrows a tile takes its pairs back, with ``n`` -1. Its items are from then on
+    passed through one by one, as ``user_id`` and ``item_a``.
     """
-    pairs = _PairTables(ratings, folder, min_support)
-    interactions = ratings.select("user_id", "item_id")
-    return start(interactions, folder, pairs.apply, pairs.frequent, interval, support=min_support)
+    (_, user), (_, item) = interactions.dtypes
+    limit = tile_size(interactions.sparkSession)
+
+    def pairs(basket: list, n_old: int, n: int) -> pd.DataFrame:
+        later, earlier = np.tril_indices(len(basket) - n_old, n_old - 1, len(basket))
+        ends = np.array(basket, object)[[earlier, later + n_old]]
+        return pd.DataFrame({"user_id": None, "item_a": ends.min(0), "item_b": ends.max(0), "n": n})
+
+    def grow(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (old,) = state.getOption or ([],)
+        basket = None if old is None else dict.fromkeys(old)
+        for arrived in (part["item_id"].tolist() for part in rows):
+            if basket is not None:
+                basket |= dict.fromkeys(arrived)
+                if len(basket) <= limit:
+                    continue
+                yield pairs(old, 0, -1)
+                arrived, basket = list(basket), None
+            yield pd.DataFrame({"user_id": key[0], "item_a": arrived, "item_b": None, "n": 1})
+        state.update((None if basket is None else list(basket),))
+        if basket is not None and len(basket) > max(len(old), 1):
+            yield pairs(list(basket), len(old), 1)
+
+    schemas = f"user_id {user}, item_a {item}, item_b {item}, n long", f"basket array<{item}>"
+    by_user = interactions.groupBy("user_id")
+    return by_user.applyInPandasWithState(grow, *schemas, "append", "NoTimeout")
 
 
 class _PairTables:
-    """The tables behind :func:`track_frequent_pairs`, and how a batch updates them."""
+    """The tables behind :func:`track_frequent_pairs`, and how a batch updates them.
+
+    The first long baskets, fewer than the minimum support, are set aside: they cannot make a pair
+    frequent on their own, so they are only asked about the pairs of the others.
+    """
 
     def __init__(self, stream: DataFrame, folder: str, min_support: int):
         self.min_support = min_support
-        self.seen = table_in(stream, folder, "seen")
-        self.admitted = table_in(stream, folder, "admitted")
+        self.counts = table_in(stream, folder, "pair_counts", _ITEMS)
+        self.long = table_in(stream, folder, "long_baskets")
         self.aside = table_in(stream, folder, "users_set_aside")
-        self.counts = table_in(stream, folder, "pair_counts", ["item_a", "item_b"])
-        self.frequent = table_in(stream, folder, "frequent_pairs", ["item_a", "item_b"])
+        self.long_counts = table_in(stream, folder, "long_pair_counts", _ITEMS)
+        self.frequent = table_in(stream, folder, "frequent_pairs", _ITEMS)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        fresh = self._admit(batch, materialize(distinct_interactions(rows)))
-        earlier = self.admitted.before(batch, fresh, matching=["user_id"])
-        newly_aside = self._set_aside(batch, fresh.union(earlier))
-        aside = F.broadcast(self.aside.through(batch, newly_aside))
-        if aside.isEmpty():
-            totals = self.counts.add(batch, _completed_pairs(fresh, earlier))
-        else:
-            gained = _completed_pairs(fresh.join(aside, "user_id", "anti"), earlier)
-            counted_before = earlier.join(F.broadcast(newly_aside), "user_id", "semi")
-            taken_back = _completed_pairs(counted_before, earlier.limit(0), weight=-1)
-            touched = self.counts.add(batch, gained.union(taken_back))
-            within_reach = F.col("n") >= self.min_support - aside.count()
-            hopeful = self.counts.through(batch, touched).where(within_reach)
-            held = self.admitted.through(batch, fresh).join(aside, "user_id", "semi")
-            totals = add_shared_groups(hopeful, held.toDF("user_id", "item"), ["user_id"], "item")
+        rows, passed = materialize_with(rows, n=F.count("user_id"))
+        totals = self.counts.write(batch, rows.where("user_id IS NULL").drop("user_id"))
+        if passed["n"] or self.long.last_batch() is not None:
+            arrived = rows.selectExpr("user_id", "item_a AS item_id").dropna()
+            totals = self._with_long_baskets(batch, totals, arrived)
         frequent = totals.where(F.col("n") >= self.min_support)
         self.frequent.write(batch, frequent.withColumnRenamed("n", "support"))
 
-    def _admit(self, batch: int, arrived: DataFrame) -> DataFrame:
-        """The interactions that take part from this batch on, whether new or kept waiting."""
-        repeats = self.seen.before(batch, arrived, matching=["user_id"])
-        new = self.seen.write(batch, arrived.join(repeats, arrived.columns, "anti"))
-        of_same_items = self.seen.through(batch, new, matching=["item_id"])
-        ready = drop_rare_items(of_same_items, self.min_support)
-        known = self.admitted.before(batch, new, matching=["item_id"])
-        return self.admitted.write(batch, ready.join(known, ready.columns, "anti"))
-
-    def _set_aside(self, batch: int, baskets: DataFrame) -> DataFrame:
-        """Give the free places to the users whose baskets exceed a tile the most."""
-        sizes = baskets.groupBy("user_id").count()
-        long = sizes.where(F.col("count") > tile_size(baskets.sparkSession))
+    def _with_long_baskets(self, batch: int, changed: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The whole support of every pair that this batch can have changed."""
+        earlier = materialize(self.long.before(batch, arrived, matching=["user_id"]))
+        fresh = self.long.write(batch, arrived.join(earlier, arrived.columns, "anti"))
+        known_users = earlier.select("user_id").distinct()
+        newly_aside = self._set_aside(batch, skew_join(fresh, known_users, "user_id", "anti"))
+        aside = F.broadcast(self.aside.through(batch, newly_aside))
+        gained = _completed_pairs(fresh.join(aside, "user_id", "anti"), earlier)
+        stale = changed.union(self.long_counts.add(batch, gained))
+        stored = self.counts.through(batch, changed).union(self.long_counts.through(batch, changed))
+        summed = stored.groupBy(*_ITEMS).agg(F.sum("n").alias("n"))
+        hopeful = materialize(summed.where(F.col("n") >= self.min_support - aside.count()))
+        asked_anew = fresh.join(aside, "user_id", "semi").select("item_id")
+        for side in _ITEMS:
+            stale = stale.union(skew_join(hopeful, asked_anew.toDF(side), side, "semi"))
+        held = self.long.through(batch, fresh).join(aside, "user_id", "semi")
+        asked = hopeful.join(stale, _ITEMS, "semi")
+        return add_shared_groups(asked, held.toDF("user_id", "item"), ["user_id"], "item")
+
+    def _set_aside(self, batch: int, newcomers: DataFrame) -> DataFrame:
+        """Give the free places to the largest of the baskets that have just become long."""
+        sizes = newcomers.groupBy("user_id").count()
         taken = self.aside.before(batch, sizes.select("user_id"))
-        waiting = long.join(taken, "user_id", "anti").orderBy(F.desc("count"), "user_id")
         free = min(self.min_support - 1, MAX_SET_ASIDE) - taken.count()
-        return self.aside.write(batch, waiting.limit(free).select("user_id"))
+        largest = sizes.orderBy(F.desc("count"), "user_id").limit(free)
+        return self.aside.write(batch, largest.select("user_id"))
 
 
-def _completed_pairs(fresh: DataFrame, earlier: DataFrame, weight: int = 1) -> DataFrame:
-    """A row of ``weight`` for each pair that a user holds thanks to a ``fresh`` interaction."""
+def _completed_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A row for each pair that a user holds thanks to a ``fresh`` interaction."""
     partners = fresh.selectExpr("user_id", "item_id AS other", "true AS is_fresh").union(
         earlier.selectExpr("user_id", "item_id", "false")
     )
     met = tiled_join(fresh, partners, ["user_id"]).where("NOT is_fresh OR item_id < other")
     return met.selectExpr(
-        "least(item_id, other) AS item_a", "greatest(item_id, other) AS item_b", f"{weight} AS n"
+        "least(item_id, other) AS item_a", "greatest(item_id, other) AS item_b", "1 AS n"
     )

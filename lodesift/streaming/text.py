@@ -1,13 +1,27 @@
 """Streams of crawl lines and documents."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
+from lodesift.functions.shingle_arrays import shared_shingles
+from lodesift.functions.text import SHINGLE_LENGTH
 from lodesift.operators.contexts import PHRASE, context_word_count
-from lodesift.operators.near_duplicates import similar_within_collections
-from lodesift.scale.joins import join_both_sides
+from lodesift.operators.near_duplicates import similar_pairs_exact
+from lodesift.operators.set_similarity import check_threshold
+from lodesift.scale.joins import skew_join, tile_size
+from lodesift.scale.scratch import materialize, materialize_with
 from lodesift.streaming.sink import Maintained, start, table_in, upsert
 
+_SCOPE = ["collection_id"]
+_PAIR = [*_SCOPE, "doc_a", "doc_b", "jaccard"]
+# A document fills one row of a tile, and another for every so many characters.
+_CHARS_PER_ROW = 2_048
+
 
 def count_context_words(
     lines: DataFrame, folder: str, phrase: str = PHRASE, interval: str | None = None
@@ -22,18 +36,68 @@ def match_arriving_documents(
 ) -> Maintained:
     """Append each similar pair within a collection to ``pairs`` when its second document arrives.
 
-    A batch only looks at the collections that it adds to. Each ``doc_id`` must arrive once.
+    Collections live in the state store, where only the pairs with a new document are scored, so a
+    batch reads no stored table. A collection that outgrows a tile moves from there into a table,
+    which the batches that add to it search with many tasks. Each ``doc_id`` must arrive once.
     """
-    seen, pairs = (table_in(documents, folder, name) for name in ("documents", "pairs"))
+    check_threshold(threshold)
+    large, pairs = (table_in(documents, folder, name) for name in ("large_collections", "pairs"))
 
     def apply(batch: int, rows: DataFrame) -> None:
-        new = seen.write(batch, rows)
-        known = new.union(seen.before(batch, new, matching=["collection_id"]))
-        similar = similar_within_collections(known, threshold)
-        arrivals = new.selectExpr("doc_id AS doc", "collection_id")
-        collection = F.coalesce("collection_id_a", "collection_id_b").alias("collection_id")
-        marked = join_both_sides(similar, arrivals, "doc", "left")
-        pairs.write(batch, marked.select(collection, "doc_a", "doc_b", "jaccard").dropna())
+        rows, n_passed = materialize_with(rows, texts=F.count("text"))
+        found = rows.where("text IS NULL").select(*_PAIR)
+        if n_passed["texts"]:
+            passed = rows.where("text IS NOT NULL").withColumnRenamed("doc_a", "doc_id")
+            added = large.write(batch, passed.select(*members.columns))
+            known = materialize(large.through(batch, added, matching=_SCOPE))
+            new_ids = passed.where("is_new").select("doc_id")
+            similar = similar_pairs_exact(known, threshold, scope=_SCOPE, new_ids=new_ids)
+            homes = known.selectExpr("collection_id", "doc_id AS doc_a")
+            found = found.union(skew_join(similar, homes, "doc_a").select(*_PAIR))
+        pairs.write(batch, found)
 
     members = documents.select("collection_id", "doc_id", "text").dropna()
-    return start(members, folder, apply, pairs, interval, threshold=threshold)
+    matches = _match_in_state(members.where(F.length("text") >= SHINGLE_LENGTH), threshold)
+    return start(matches, folder, apply, pairs, interval, threshold=threshold)
+
+
+def _match_in_state(members: DataFrame, threshold: float) -> DataFrame:
+    """The similar pairs that each batch completes within ordinary collections.
+
+    The documents of a collection that outgrows a tile are passed through instead, as ``doc_a`` with
+    its ``text`` and whether it ``is_new`` in this batch.
+    """
+    (_, collection), (_, doc), _ = members.dtypes
+    limit = tile_size(members.sparkSession)
+    blank = dict.fromkeys([*_PAIR, "text", "is_new"])
+
+    def completed(ids: list, texts: list[str], n_old: int) -> dict:
+        shared = shared_shingles(texts, SHINGLE_LENGTH, first_row=n_old)
+        sizes = shared.diagonal()
+        jaccard = np.tril(shared / (sizes + sizes[:, None] - shared), -1)
+        similar = np.nonzero(jaccard >= threshold)
+        ends = np.array(ids, object)[np.array(similar)]
+        return {"doc_a": ends.min(0), "doc_b": ends.max(0), "jaccard": jaccard[similar]}
+
+    def add(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ids, texts, is_large = state.getOption or ([], [], False)
+        n_old, row = len(ids), blank | {"collection_id": key[0]}
+        for part in rows:
+            ids, texts = ids + part["doc_id"].tolist(), texts + part["text"].tolist()
+            is_large = is_large or len(ids) + sum(map(len, texts)) / _CHARS_PER_ROW > limit
+            if is_large:
+                is_new = np.arange(len(ids)) >= n_old
+                yield pd.DataFrame(row | {"doc_a": ids, "text": texts, "is_new": is_new})
+                ids, texts, n_old = [], [], 0
+        state.update((ids, texts, is_large))
+        if len(ids) > 1:
+            yield pd.DataFrame(row | completed(ids, texts, n_old))
+
+    return members.groupBy("collection_id").applyInPandasWithState(
+        add,
+        f"collection_id {collection}, doc_a {doc}, doc_b {doc}, jaccard double, "
+        "text string, is_new boolean",
+        f"ids array<{doc}>, texts array<string>, is_large boolean",
+        "update",
+        "NoTimeout",
+    )

@@ -50,13 +50,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert keyed(number_lines(lines), "line_no", "line_text") == dict(enumerate(texts, start=1))
 
 
-def test_a_manifest_fills_its_batches_in_file_order(spark, tmp_path):
+def test_a_manifest_fills_its_batches_in_file_order_and_the_last_takes_the_rest(spark, tmp_path):
     write_lines(tmp_path / "paths-1.gz", ["z", "a"])
-    write_lines(tmp_path / "paths-2.gz", ["z", "beyond the last batch"])
-    assert rows(read_manifest(spark, str(tmp_path), "root/", [1, 0, 2])) == [
+    write_lines(tmp_path / "paths-2.gz", ["z", "last"])
+    assert rows(read_manifest(spark, str(tmp_path), "root/", [1, 0])) == [
         (0, 1, "root/z"),
         (1, 3, "root/a"),
         (2, 3, "root/z"),
+        (3, 3, "root/last"),
     ]
 
 
@@ -121,3 +122,12 @@ def test_a_batch_table_applies_each_batch_once_and_compacts(spark, tmp_path):
     assert keyed(counts.read()) == {"a": 0, "b": 5, "c": 4}
     assert not any("batch-0000000001" in path for path in counts.read().inputFiles())
     assert keyed(counts.before(1, batch())) == {"a": 1, "b": 2}
+
+
+def test_a_batch_table_compacts_itself_when_new_batches_outweigh_it(spark, tmp_path):
+    latest = BatchTable(spark, str(tmp_path), keys=["word"])
+    for batch in range(6):
+        latest.write(batch, table(spark, "word string, n long", [("a", batch)]))
+    assert keyed(latest.read()) == {"a": 5}
+    opened = {path.split("/")[-2].partition(".")[0] for path in latest.read().inputFiles()}
+    assert opened == {"merged-0000000004", "batch-0000000005"}

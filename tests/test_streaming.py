@@ -1,21 +1,26 @@
 """Streams of made-up rows. Each is restarted for every arrival and made to replay a batch."""
 
 import math
+from collections import Counter
 from datetime import UTC, datetime
 from functools import partial
 from statistics import mean, pstdev
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lodesift.operators.activity import Activity
-from lodesift.plans.recommenders import build_item_model
+from lodesift.plans.recommenders import ItemModel, build_item_model
 from lodesift.sources.batch_table import BatchTable
 from lodesift.sources.lines import stream_text_lines
+from lodesift.sources.results import load_model
 from lodesift.streaming import baskets, ratings, text
 from tests import brute_force
-from tests.helpers import RATINGS, keyed, rows, table, write_lines
-from tests.samples import PREDICTION_FOR_U4, STARS
+from tests.helpers import RATINGS, keyed, rows, settings, table, write_lines
+from tests.samples import PREDICTION_FOR_U4, STARS, made_up_texts
 
 REVISIONS = [
     [("p", "a", 1.0, 5), ("p", "a", 1.0, 5), ("q", "a", 0.1, 5), ("p", "b", 2.0, 5)],
@@ -153,6 +158,13 @@ def test_arriving_lines_are_scored_by_the_saved_model(spark, tmp_path, run_on_fi
     ]
 
 
+def test_a_model_of_only_the_nearest_neighbours_is_refused_for_scoring(spark, tmp_path):
+    build_item_model(table(spark, RATINGS, STARS), str(tmp_path / "model"), Activity(2, 0))
+    saved = load_model(spark, ItemModel, str(tmp_path / "model"))
+    with pytest.raises(ValueError, match="kept 50 neighbours"):
+        ratings.score_rating_lines(stream_text_lines(spark, str(tmp_path)), "unused", saved)
+
+
 def test_a_similar_pair_is_appended_once_within_its_collection(run_on_rows):
     arrivals = [
         [(1, 7, "abcdefgh"), (2, 7, "abcdefgh"), (3, 8, "abcdefgh"), (4, None, "abcdefgh")],
@@ -161,3 +173,50 @@ def test_a_similar_pair_is_appended_once_within_its_collection(run_on_rows):
     schema = "doc_id long, collection_id long, text string"
     found = run_on_rows(text.match_arriving_documents, schema, arrivals)
     assert rows(found) == [(7, 0, 1, 0.5), (7, 0, 2, 0.5), (7, 0, 5, 0.5), (7, 1, 2, 1.0)]
+
+
+def test_pairs_stay_exact_when_a_collection_outgrows_the_state(run_on_rows, small_tiles):
+    texts = made_up_texts()[56:68] + made_up_texts()[63:65]
+    documents = [(-number, 7, own) for number, own in enumerate(texts)]
+    arrivals = [documents[5:9], documents[:5], documents[9:]]
+    schema = "doc_id long, collection_id long, text string"
+    found = run_on_rows(text.match_arriving_documents, schema, arrivals)
+    sets = {doc_id: brute_force.shingles(own) for doc_id, _, own in documents}
+    assert keyed(found, "doc_a", "doc_b", "jaccard") == brute_force.jaccard_pairs(sets, 0.5)
+
+
+@pytest.mark.parametrize(
+    "job, n_results",
+    [
+        (ratings.ingest_rating_lines, 11 * 60),
+        (ratings.track_item_statistics, 3),
+        (baskets.track_frequent_pairs, 3),
+        (text.match_arriving_documents, 11 * 60),
+    ],
+)
+def test_later_batches_look_up_no_more_rows_than_early_ones(
+    spark, tmp_path, monkeypatch, job, n_results
+):
+    before, looked_up = BatchTable.before, Counter()
+
+    def measured(self, batch, *arguments, **options):
+        folders = self._current_folders(below=batch)
+        looked_up[batch] += sum(len(pq.read_table(path.removeprefix("file:"))) for path in folders)
+        return before(self, batch, *arguments, **options)
+
+    monkeypatch.setattr(BatchTable, "before", measured)
+    (tmp_path / "rows").mkdir()
+    for batch in range(11):
+        ids = np.arange(60) + 60 * batch
+        rated = {"user_id": ids // 3, "item_id": ids % 3, "rating": ids % 4 / 2, "ts": ids}
+        both = pa.table(rated | {"doc_id": ids, "collection_id": ids // 3, "text": ["alike"] * 60})
+        pq.write_table(both, tmp_path / "rows" / f"{batch}.parquet")
+        write_lines(tmp_path / "lines" / f"{batch}.csv", [f"{n},item,4,1" for n in ids])
+    reader = spark.readStream.schema(spark.createDataFrame(both).schema)
+    stream = reader.option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "rows"))
+    if job is ratings.ingest_rating_lines:
+        stream = stream_text_lines(spark, str(tmp_path / "lines"), max_files_per_batch=1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        running = job(stream, str(tmp_path / "job"))
+    assert (running.finish().count(), running.table.last_batch()) == (n_results, 10)
+    assert max(looked_up[n] for n in range(5, 12)) <= max(looked_up[n] for n in range(5)) <= 48
