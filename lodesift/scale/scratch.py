@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -77,12 +77,22 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release every scratch table written inside the block when the block ends."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release every scratch table written inside the block when the block ends.
+
+    The block gets a function that spares a table, which then belongs to the enclosing scope.
+    """
     tables: list[DataFrame] = []
-    token = _open_scope.set(tables)
+    enclosing, token = _open_scope.get(), _open_scope.set(tables)
+
+    def spare(result: DataFrame) -> DataFrame:
+        tables[:] = [table for table in tables if table is not result]
+        if enclosing is not None:
+            enclosing.append(result)
+        return result
+
     try:
-        yield
+        yield spare
     finally:
         _open_scope.reset(token)
         release(*tables)

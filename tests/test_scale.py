@@ -141,6 +141,14 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not filesystem.exists(spark, path)
 
 
+def test_a_spared_table_lasts_until_the_enclosing_scope_ends(spark):
+    with scratch_scope():
+        with scratch_scope() as spare:
+            path = spare(materialize(spark.range(1))).inputFiles()[0]
+        assert filesystem.exists(spark, path)
+    assert not filesystem.exists(spark, path)
+
+
 def test_release_leaves_other_tables_alone(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "kept"))
     kept = spark.read.parquet(str(tmp_path / "kept"))
