@@ -6,6 +6,8 @@ return the columns that they were given. A null text counts as empty, a null id
 others, and an empty table passes through empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodesift.llm import (
@@ -19,7 +21,8 @@ from lodesift.llm import (
 )
 from lodesift.llm.corpus import store
 from lodesift.scale.partitions import widen
-from lodesift.scale.scratch import release
+from lodesift.scale.scratch import release, scratch_scope
+from lodesift.session import get_session
 from lodesift.sources.tables import load_table
 
 
@@ -65,7 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = store(stage(spark, docs, sf_dir))
+        with scratch_scope() as spare:
+            result = spare(store(stage(spark, docs, sf_dir)))
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Save the packed pieces of a folder's documents as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output", required=True)
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
