@@ -68,11 +68,10 @@ ALL_ITEM_NEIGHBORS = f"{_NEAREST} SELECT * FROM nearest"
 _WITH_DELIVERY = f"({active(latest('(FROM ratings UNION ALL BY NAME FROM delivered)'), 25, 10)})"
 
 NEIGHBOR_CHANGES = f"""
-WITH {PARSED_LINES}
+WITH {PARSED_LINES},
+before AS ({ALL_ITEM_NEIGHBORS}), after AS ({_nearest(_WITH_DELIVERY)} FROM nearest)
 SELECT item_id, neighbor_id, before.rank AS old_rank, after.rank AS new_rank, after.sim AS new_sim
-FROM ({ALL_ITEM_NEIGHBORS}) before
-FULL JOIN ({_nearest(_WITH_DELIVERY)} FROM nearest) after USING (item_id, neighbor_id)
-WHERE old_rank IS DISTINCT FROM new_rank"""
+FROM before FULL JOIN after USING (item_id, neighbor_id) WHERE old_rank IS DISTINCT FROM new_rank"""
 
 TOP_RECOMMENDATIONS = f"""{_NEAREST},
 offers AS (

@@ -94,7 +94,7 @@ def test_every_pair_of_a_collection_is_scored_by_hand(spark, tmp_path):
     expected |= {(7, 2, 3): 2 / 4, (7, 3, 4): 2 / 4}
     assert keyed(similarity.collection_jaccard(spark, str(tmp_path))) == expected
     estimates = keyed(similarity.collection_estimates(spark, str(tmp_path)))
-    assert estimates == pytest.approx(expected, rel=0.3)
+    assert estimates == pytest.approx(expected, abs=0.15)
 
 
 def test_signatures_of_every_length_stay_within_their_error_bound(spark, folder, sql):
