@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodesift.llm.arrays import bounds_of, run_bounds
+from lodesift.llm.corpus import text_bytes
 from lodesift.llm.texts import Texts
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -57,9 +58,7 @@ def from_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def per_text(
-    function: Callable[..., Columns], schema: str, text: Column | str, *others: Column | str
-) -> Column:
+def per_text(function: Callable[..., Columns], schema: str, text: str, *others: str) -> Column:
     """The columns of ``schema``, for a ``select``, as ``function(texts, *others)`` computes them.
 
     They come out of a generator, so that a filter on one of them does not run the function again.
@@ -75,7 +74,7 @@ def per_text(
         return pa.concat_batches(parts).to_struct_array()
 
     apply.__name__ = function.__name__
-    return F.inline(F.array(F.arrow_udf(apply, fields)(text, *others)))
+    return F.inline(F.array(F.arrow_udf(apply, fields)(text_bytes(text), *others)))
 
 
 def flat_map_texts(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lodesift.llm import arrays
 from lodesift.llm.batches import Columns, flat_map_texts, per_text
+from lodesift.llm.corpus import text_bytes
 from lodesift.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from lodesift.llm.texts import ALPHANUMERIC, Texts, Words
 
@@ -75,7 +76,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pd.Index, wordings: list[s
         counts = holders(texts)
         yield {"word": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    partial = flat_map_texts(docs.select("text"), count_holders, "word int, n long")
+    partial = flat_map_texts(docs.select(text_bytes()), count_holders, "word int, n long")
     counts = holders(Texts.of(wordings))
     for word, n in partial.groupBy("word").agg(F.sum("n")).collect():
         counts[word] += n

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lodesift.llm import arrays, shared_text
 from lodesift.llm.batches import Columns, flat_map_groups, flat_map_texts, per_text, take_columns
-from lodesift.llm.corpus import KEY, keyed_rows, keyed_texts, store, store_counted, text_bytes
+from lodesift.llm.corpus import KEY, keyed_rows, keyed_texts, store, store_counted
 from lodesift.llm.shared_text import PIECE, SPANS_TYPE, Spans, Windows
 from lodesift.llm.texts import Texts
 from lodesift.scale.joins import skew_join
@@ -172,7 +172,7 @@ def _cut_words(texts: Texts, found: pa.Array) -> Columns:
 def _cut_rows(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
     marked = skew_join(keyed_rows(docs), _borrowed_spans(docs, min_words, group_size), KEY, "left")
     schema = f"n_words long, n_removed long, spans {SPANS_TYPE}, kept binary"
-    cut = marked.select("row", per_text(_cut_words, schema, text_bytes("row.text"), "spans"))
+    cut = marked.select("row", per_text(_cut_words, schema, "row.text", "spans"))
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 

@@ -54,7 +54,7 @@ def shingle_sets(texts: Texts, width: int) -> Iterator[np.ndarray]:
             yield arrays.window_hashes(hashes[start:end], end - start)
 
 
-def sketch(text: Column | str, likeness: Likeness) -> Column:
+def sketch(text: str, likeness: Likeness) -> Column:
     """A text's set ``size``, a 128-bit ``digest`` of the set, and its ``roots`` and ``branches``.
 
     A root is a hash of a tree's number and first MinHash values. The branch holds the next values,
@@ -89,7 +89,7 @@ def sketch(text: Column | str, likeness: Likeness) -> Column:
     return per_text(sketch_texts, schema, text)
 
 
-def compare(first: Column | str, second: Column | str, likeness: Likeness) -> Column:
+def compare(first: str, second: str, likeness: Likeness) -> Column:
     """``is_link``: whether the full sets of two texts reach the threshold."""
 
     def compare_sets(texts: Texts, others: pa.Array) -> Columns:
