@@ -76,6 +76,7 @@ SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(one) AS component_id,
     doc_id = component_id AS kept
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id"""
 
+# For addresses that are not disguised.
 URL_VERDICTS = f"""
 WITH rules(verdict, domain, prefix) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),

@@ -24,18 +24,31 @@ def _labels(host: Column | str) -> Column:
     return F.split(host, r"\.")
 
 
+def _canonical() -> Column:
+    """The ``host`` and ``path`` without the usual disguises, as a browser would request them."""
+    host = F.regexp_replace("host", r"(?s)^.*@|\.?(:\d*)?\z", "")
+    unescaped = F.try_url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(F.concat(F.lit("/"), F.coalesce(unescaped, "path")), r"/\.?(?=/)", "")
+    return F.struct(host.alias("host"), path.alias("path"))
+
+
 def _expressions(addresses: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
-    """The ``digest`` of each suffix of ``depths`` labels with each path prefix of ``lengths``."""
+    """The ``digest`` of each suffix of ``depths`` labels with each path prefix of ``lengths``.
+
+    An address is expanded as it ``is_written`` and, if that differs, in its canonical form.
+    """
 
     def up_to(sizes: list[int], most: Column) -> Column:
         return F.explode(F.filter(F.lit(sorted(sizes)).cast("array<int>"), lambda n: n <= most))
 
-    depth, labels = F.col("depth"), _labels("host")
+    written, depth, labels = F.struct("host", "path"), F.col("depth"), _labels("form.host")
     suffix = F.array_join(F.slice(labels, -depth, depth), ".")
+    digest = _digest(suffix, F.left("form.path", "length")).alias("digest")
     return (
-        addresses.withColumn("depth", up_to(depths, F.size(labels)))
-        .withColumn("length", up_to(lengths, F.length("path")))
-        .select("host", "path", _digest(suffix, F.left("path", "length")).alias("digest"))
+        addresses.withColumn("form", F.explode(F.array_distinct(F.array(written, _canonical()))))
+        .withColumn("depth", up_to(depths, F.size(labels)))
+        .withColumn("length", up_to(lengths, F.length("form.path")))
+        .select("host", "path", (F.col("form") == written).alias("is_written"), digest)
     )
 
 
@@ -46,7 +59,9 @@ def filter_urls(
 
     ``rules`` has the columns of ``RULE_SCHEMA``. A rule fits its host and all subdomains where the
     path starts with its own. The longest rule wins, then the longer host, then block over allow.
-    Without a fitting rule, ``rule`` is null and the verdict is ``default``.
+    If none fits, ``rule`` is null, and the address is tried again without user name, port, escapes
+    and empty path segments. A rule that fits then is its ``evaded_rule`` and gives the verdict.
+    Otherwise the verdict is ``default``.
 
     The host is all between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in
     lower case. A ``url`` that is null or lacks ``://`` has an empty host and path. Every row of
@@ -74,12 +89,15 @@ def filter_urls(
     expressions = _expressions(addresses.select("host", "path").distinct(), **shapes)
     prefixes = listed.select(short.alias("short")).distinct()
     suspects = skew_join(expressions.withColumn("short", short), prefixes, "short", "semi")
-    precedence = F.struct(F.length("rule"), "depth", F.col("verdict") == "block")
+    precedence = F.struct("is_written", F.length("rule"), "depth", F.col("verdict") == "block")
     decided = (
         skew_join(suspects, listed, "digest")
         .groupBy("host", "path")
-        .agg(F.max_by(F.struct("rule", "verdict"), precedence).alias("winner"))
+        .agg(F.max_by(F.struct("is_written", "rule", "verdict"), precedence).alias("winner"))
+    )
+    return skew_join(addresses, decided, ["host", "path"], "left").select(
+        *addresses.columns,
+        F.when(F.col("winner.is_written"), F.col("winner.rule")).alias("rule"),
+        F.coalesce("winner.verdict", F.lit(default)).alias("verdict"),
+        F.when(~F.col("winner.is_written"), F.col("winner.rule")).alias("evaded_rule"),
     )
-    verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    judged = skew_join(addresses, decided, ["host", "path"], "left")
-    return judged.select("page_id", "host", "path", "winner.rule", verdict)

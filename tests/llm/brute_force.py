@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from urllib.parse import unquote, urlsplit
 
 LAST = math.inf
 
@@ -142,12 +143,19 @@ def phrase_places(text, phrases: dict[str, str]) -> list[tuple[int, str]]:
 
 def url_verdict(url, rules, default: str = "allow") -> tuple:
     """The host, path, deciding rule and verdict."""
+
+    def decide(host, path, otherwise):
+        fitting = [
+            (len(domain + prefix), len(domain), verdict == "block", domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting, default=(None, otherwise))[-2:]
+
     rest = (url or "").partition("://")[2]
     host = re.split("[/?#]", rest)[0]
     host, path = lower(host), re.split("[?#]", rest[len(host) :])[0]
-    fitting = [
-        (len(own_host + own_path), len(own_host), verdict == "block", own_host + own_path, verdict)
-        for verdict, own_host, own_path in rules
-        if f".{host}".endswith(f".{own_host}") and path.startswith(own_path)
-    ]
-    return host, path, *max(fitting, default=(None, default))[-2:]
+    *folders, name = unquote(path).split("/")
+    plain_path = "/".join(["", *(folder for folder in folders if folder not in ("", ".")), name])
+    plain_host = (urlsplit(f"//{host}").hostname or "").removesuffix(".")
+    return host, path, *decide(host, path, otherwise=decide(plain_host, plain_path, default)[1])

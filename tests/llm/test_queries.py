@@ -114,7 +114,7 @@ def test_quality_scores_are_right_without_seeing_held_out_labels(spark, data_dir
 
 
 def test_url_verdicts(spark, data_dir):
-    found = queries.url_verdicts(spark, data_dir)
+    found = queries.url_verdicts(spark, data_dir).drop("evaded_rule")
     assert_matches_sql(found, queries_sql.URL_VERDICTS, data_dir)
     assert rows(found) == [
         (page_id, *brute_force.url_verdict(url, queries.URL_RULES))

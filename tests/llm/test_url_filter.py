@@ -24,8 +24,8 @@ def pages(spark, records):
 def test_verdicts_equal_brute_force(spark, prefix_bytes):
     rules = [*URL_RULES, *[("block", f"host{n}.net", "/") for n in range(600)]]
     records = [*enumerate(URLS), (0, URLS[0]), (None, URLS[13])]
-    listed = table(spark, RULE_SCHEMA, rules)
-    found = filter_urls(pages(spark, records), listed, prefix_bytes=prefix_bytes)
+    inputs = pages(spark, records), table(spark, RULE_SCHEMA, rules)
+    found = filter_urls(*inputs, prefix_bytes=prefix_bytes).drop("evaded_rule")
     assert rows(found) == ordered((n, *brute_force.url_verdict(url, rules)) for n, url in records)
 
 
@@ -38,7 +38,18 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
     assert rows(found, "page_id", "rule", "verdict") == expected
 
 
+def test_a_disguised_address_gets_the_verdict_of_the_rule_that_it_evades(spark):
+    urls = ["://x.com:8080/de/", "://me@x.com./de/a", "://x.com//./de/", "://x.com/%64e/"]
+    urls += ["://x.com/de/", "://x.com/%zz"]
+    found = filter_urls(pages(spark, enumerate(urls)), table(spark, RULE_SCHEMA, URL_RULES))
+    assert rows(found.drop("host", "path")) == [
+        *[(n, None, "block", "com/de/") for n in range(4)],
+        (4, "com/de/", "block", None),
+        (5, None, "allow", None),
+    ]
+
+
 def test_empty_tables(spark):
     assert rows(filter_urls(pages(spark, []), table(spark, RULE_SCHEMA, URL_RULES))) == []
     found = filter_urls(pages(spark, [(1, "://a/b")]), table(spark, RULE_SCHEMA, []))
-    assert rows(found) == [(1, "a", "/b", None, "allow")]
+    assert rows(found) == [(1, "a", "/b", None, "allow", None)]
