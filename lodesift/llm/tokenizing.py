@@ -1,8 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from lodesift.llm.texts import Texts
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 130
+# A worker's memory of words takes 16 bytes per slot and 4 per id, 128 MB at most.
+_SLOT_BITS = 22
+_REMEMBERED_IDS = 1 << 24
 _WORDS_PER_CALL = 256
 _PROBE = " The  quick\tfox's\r\n42 café, naïve.\x0b\x0cEnd "
 
@@ -30,69 +32,76 @@ class Vocabulary:
     end_id: int
     """The id that follows every document."""
     splits_at_white_space: bool = False
-    """Whether a text's ids are those of its words in a row. Each word is then encoded once."""
+    """Whether a text's ids are those of its words in a row. Known words are then looked up."""
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 class _TextEncoder:
-    """Encodes whole texts. A task loads the tokenizer when it first needs it."""
+    """Gives the ids of some texts, and the bounds of each text's ids."""
 
     def __init__(self, definition: str):
-        self._definition, self._tokenizer = definition, None
-
-    def _encode(self, text: str):
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        return self._tokenizer.encode(text, add_special_tokens=False)
+        self._encode = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text's ids."""
-        raw = texts.to_arrow().to_pylist()
-        ids = [np.array(self._encode(text.decode(errors="replace")).ids, ID_TYPE) for text in raw]
+        ids = [np.array(self._encode(text).ids, ID_TYPE) for text in _decoded(texts.to_arrow())]
         return np.concatenate(ids), arrays.bounds_of([len(own) for own in ids])
 
 
 class _WordEncoder(_TextEncoder):
-    """Encodes the words that a task has not met yet, and forgets them all when they grow large."""
+    """Encodes only the words that it does not remember, by fingerprint, from earlier texts."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._encode(" ".join(decoded))
-        word_starts = arrays.bounds_of([len(word) + 1 for word in decoded])
-        cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        spans = pairwise((cuts * ID_TYPE.itemsize).tolist())
-        self._known.update(zip(words, (ids[start:end] for start, end in spans)))
-        self._known_bytes += len(ids) + word_starts[-1] + _BYTES_PER_ENTRY * len(words)
+        self._forget()
+
+    def _forget(self) -> None:
+        slot = [("word", np.uint64), ("start", np.int32), ("size", np.int32)]
+        self._slots = np.zeros(1 << _SLOT_BITS, slot)
+        self._ids, self._n_ids = np.empty(_REMEMBERED_IDS, ID_TYPE), 0
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Append the ids of the words to those remembered, and return how many each has."""
+        encoding = self._encode(" ".join(words))
+        start, self._n_ids = self._n_ids, self._n_ids + len(encoding)
+        if self._n_ids > len(self._ids):
+            self._ids = np.pad(self._ids, (0, len(encoding) + self._n_ids // 8))
+        self._ids[start : self._n_ids] = encoding.ids
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        return np.diff(token_starts.searchsorted(arrays.bounds_of([len(w) + 1 for w in words])))
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if self._n_ids > _REMEMBERED_IDS:
+            self._forget()
         words = texts.words()
-        coded = words.spelled().dictionary_encode()
-        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in different if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        known = pa.array([self._known[word] for word in different], pa.binary())
-        ids = Texts.of(known.take(coded.indices))
-        return np.frombuffer(ids.data, ID_TYPE), ids.bounds[words.bounds] // ID_TYPE.itemsize
-
-
-def _encoder(vocabulary: Vocabulary) -> _TextEncoder:
+        hashes = words.hashes()
+        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        found = self._slots.take(slots)
+        if len(missed := np.flatnonzero(found["word"] != hashes)):
+            _, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            new, start = missed[first], self._n_ids
+            calls = np.split(new, range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
+            sizes = np.concatenate([self._learn(_decoded(words.spelled(some))) for some in calls])
+            starts = start + arrays.bounds_of(sizes)[:-1]
+            learned = np.rec.fromarrays([hashes[new], starts, sizes], self._slots.dtype)
+            self._slots[slots[new]], found[missed] = learned, learned[which]
+        ids = self._ids[arrays.ranges(found["start"], found["size"])]
+        return ids, arrays.bounds_of(found["size"])[words.bounds]
+
+
+def _encoder_maker(vocabulary: Vocabulary) -> Callable[[], _TextEncoder]:
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition = tokenizer.to_str()
     if not vocabulary.splits_at_white_space:
-        return _TextEncoder(definition)
-    by_word, _ = _WordEncoder(definition)(Texts.of([_PROBE]))
+        return partial(_TextEncoder, tokenizer.to_str())
+    make = partial(_WordEncoder, tokenizer.to_str())
+    by_word, _ = make()(Texts.of([_PROBE]))
     if by_word.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"{vocabulary.path} does not split at white space")
-    return _WordEncoder(definition)
+    return make
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -102,10 +111,14 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     pieces and a rest. ``ids`` is binary, four little-endian bytes per id. A null or empty text is
     one piece of just the end id. Every row is a document, whatever its id.
     """
-    encode = _encoder(vocabulary)
+    make_encoder = _encoder_maker(vocabulary)
+    # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def tokenize(texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
-        ids, bounds = encode(texts)
+        if not per_worker.value:
+            per_worker.value["encoder"] = make_encoder()
+        ids, bounds = per_worker.value["encoder"](texts)
         ids, sizes = np.insert(ids, bounds[1:], vocabulary.end_id), np.diff(bounds) + 1
         piece_bounds = arrays.bounds_of(-(-sizes // capacity))
         row = arrays.owners(piece_bounds)

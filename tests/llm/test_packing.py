@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lodesift.llm import tokenizing
 from lodesift.llm.packing import assemble_sequences, pack_pieces
 from lodesift.llm.packing_plan import best_fit_patterns, exact_patterns, plan_patterns
 from lodesift.llm.queries import word_vocabulary
@@ -65,8 +66,14 @@ def test_billions_of_pieces_are_planned_almost_without_waste(median):
     assert plan_patterns(counts, 2048).total() <= 1.001 * fewest
 
 
-@pytest.mark.parametrize("vocabulary", [word_vocabulary, byte_vocabulary])
-def test_the_documents_come_back_out_of_the_sequences(spark, vocabulary):
+@pytest.mark.parametrize(
+    "vocabulary, is_forgetful",
+    [(word_vocabulary, False), (word_vocabulary, True), (byte_vocabulary, False)],
+)
+def test_the_documents_come_back_out_of_the_sequences(spark, monkeypatch, vocabulary, is_forgetful):
+    if is_forgetful:
+        monkeypatch.setattr(tokenizing, "_SLOT_BITS", 3)
+        monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", 50)
     docs, vocabulary = odd_documents(), vocabulary()
     tokenizer, expected = Tokenizer.from_file(vocabulary.path), []
     docs += [(20, "a " * 62 + "a"), (21, "a " * 63 + "a")]
