@@ -61,12 +61,17 @@ def _shifted(sums: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate([np.zeros(length, np.int64), sums[:-length]])
 
 
-def exact_patterns(counts: Mapping[int, int], capacity: int) -> tuple[Counter, dict[int, int]]:
-    """The sequences of each pattern that is exactly full, and the pieces of each length left."""
+def exact_patterns(
+    counts: Mapping[int, int], capacity: int, most: int = 3
+) -> tuple[Counter, dict[int, int]]:
+    """The sequences of each pattern that is exactly full, and the pieces of each length left.
+
+    A gap is filled with up to ``most`` pieces.
+    """
     index, patterns, left = _SumIndex(counts, capacity), Counter(), {}
     for longest in sorted(counts, reverse=True):
         for complement in index.complements(capacity - longest):
-            if not index.counts[longest]:
+            if not index.counts[longest] or len(complement) > most:
                 break
             pattern = (longest, *complement)
             if times := index.times_available(pattern):
@@ -101,6 +106,11 @@ def best_fit_patterns(counts: Mapping[int, int], capacity: int) -> Counter:
 
 
 def plan_patterns(counts: Mapping[int, int], capacity: int) -> Counter:
-    """How many sequences get each pattern of lengths, given the number of pieces per length."""
-    exact, left = exact_patterns(counts, capacity)
-    return exact + best_fit_patterns(left, capacity)
+    """How many sequences get each pattern of lengths, given the number of pieces per length.
+
+    Where many pieces are long, pairs and triples use up partners that other long pieces need. So
+    the plan is also made without them, and the one with the fewest sequences is taken.
+    """
+    begun = (exact_patterns(counts, capacity, most) for most in (3, 2, 1))
+    plans = (exact + best_fit_patterns(left, capacity) for exact, left in begun)
+    return min(plans, key=Counter.total)

@@ -57,6 +57,11 @@ def test_exact_complements_beat_best_fit_alone():
     assert (plan_patterns(counts, 100).total(), best_fit_patterns(counts, 100).total()) == (9, 11)
 
 
+def test_long_pieces_keep_their_partners():
+    counts = Counter(random.Random(0).choices(range(1, 2049), k=1_000))
+    assert plan_patterns(counts, 2048).total() <= best_fit_patterns(counts, 2048).total()
+
+
 @pytest.mark.parametrize("median", [60, 300, 700])
 def test_billions_of_pieces_are_planned_almost_without_waste(median):
     rng = random.Random(0)
