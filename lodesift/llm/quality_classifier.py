@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import uniform_hash
 from lodesift.llm import arrays
-from lodesift.llm.batches import Columns, from_lists, per_text, to_lists
+from lodesift.llm.batches import Columns, flat_map_groups, per_text, text_chunks, to_lists
 from lodesift.llm.corpus import doc_id, store_counted, text_bytes
 from lodesift.llm.texts import Texts
-from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import release
 
 _TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
@@ -95,20 +94,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(-1, keepdims=True)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The ``label``, random ``lot`` and the ``buckets`` and ``shares`` of each chosen document."""
+def _bags(texts: Texts, training: Training) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct buckets, and their shares of its mean."""
+    kinds, bits = [], training.bucket_bits
+    for buckets, bounds, share in _features(texts, training):
+        cells, counts = np.unique(arrays.owners(bounds) << bits | buckets, return_counts=True)
+        kinds.append((cells, counts * share[cells >> bits]))
+    cells, shares = map(np.concatenate, zip(*kinds))
+    order = np.argsort(cells, kind="stable")
+    firsts = arrays.run_bounds(cells[order])[:-1]
+    row, bucket = np.divmod(cells[order[firsts]], 1 << bits)
+    columns = bucket.astype(np.int32), np.add.reduceat(shares[order], firsts).astype(np.float32)
+    return zip(*(np.split(column, arrays.run_bounds(row)[1:-1]) for column in columns))
 
-    def bag_features(texts: Texts) -> Columns:
-        kinds, bits = [], training.bucket_bits
-        for buckets, bounds, share in _features(texts, training):
-            cells, counts = np.unique(arrays.owners(bounds) << bits | buckets, return_counts=True)
-            kinds.append((cells, counts * share[cells >> bits]))
-        cells, shares = map(np.concatenate, zip(*kinds))
-        cells, merged = np.unique(cells, return_inverse=True)
-        row, bucket = np.divmod(cells, 1 << bits)
-        shares, bounds = np.bincount(merged, shares), arrays.run_bounds(row)
-        return {"buckets": to_lists(bucket, bounds), "shares": to_lists(shares, bounds)}
 
+def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """The ``text``, ``label`` and random ``lot`` of each chosen document."""
     lot = F.xxhash64("doc_id", "label", F.lit(training.seed)).alias("lot")
     usable, n_usable = store_counted(
         labels.select(doc_id(), F.col("label").cast("int"))
@@ -120,31 +121,27 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     # Thinned first, or every task would send its own lowest lots to the one that ranks them.
     thinned = usable.where(uniform_hash("lot") * n_usable < 2 * training.max_examples)
     chosen = thinned.orderBy("lot").limit(training.max_examples)
-    bags = per_text(bag_features, "buckets array<int>, shares array<float>", "text")
-    texts = docs.select(doc_id(), text_bytes())
-    return texts.join(F.broadcast(chosen), "doc_id").select("lot", "label", bags)
+    return docs.select(doc_id(), text_bytes()).join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
-def _descend(model: Classifier, shard: pa.Table, round_number: int) -> list[np.ndarray]:
+def _descend(model: Classifier, shard: pa.RecordBatch, round_number: int) -> list[np.ndarray]:
     """The parameters after one round on a shard. The rate falls linearly over all rounds."""
-    training = model.training
+    training, texts, labels = model.training, shard["text"], shard["label"].to_numpy()
     embeddings, weights, biases = (part.copy() for part in model[:3])
-    (examples,) = shard.combine_chunks().to_batches()
-    (buckets, bounds), (shares, _) = from_lists(examples["buckets"]), from_lists(examples["shares"])
-    buckets, shares, labels = buckets.to_numpy(), shares.to_numpy(), examples["label"].to_numpy()
-    by_lot = np.argsort(examples["lot"].to_numpy())
+    bags = [bag for part in text_chunks(texts) for bag in _bags(Texts.of(texts[part]), training)]
+    by_lot = np.argsort(shard["lot"].to_numpy())
     random = np.random.default_rng([training.seed, round_number])
     epochs = [random.permutation(by_lot) for _ in range(0, training.steps_per_round, len(by_lot))]
     order = np.concatenate(epochs)
     for step, example in enumerate(order):
         rate = training.learning_rate * (1 - (round_number + step / len(order)) / training.rounds)
-        own = slice(bounds[example], bounds[example + 1])
-        vectors = embeddings.take(buckets[own], 0)
-        mean = shares[own] @ vectors
+        buckets, shares = bags[example]
+        vectors = embeddings.take(buckets, 0)
+        mean = shares @ vectors
         error = _softmax(mean @ weights + biases)
         error[labels[example]] -= 1
         error *= rate
-        embeddings[buckets[own]] = vectors - np.outer(shares[own], weights @ error)
+        embeddings[buckets] = vectors - np.outer(shares, weights @ error)
         weights -= np.outer(mean, error)
         biases -= error * _BIAS_RATE
     return [embeddings, weights, biases]
@@ -155,13 +152,13 @@ def _train_round(model: Classifier, shards: DataFrame, round_number: int) -> Cla
     training = model.training
     start = shards.sparkSession.sparkContext.broadcast(tuple(model[:3]))
 
-    def train_shard(shard: pa.Table) -> pa.Table:
+    def train_shard(shard: pa.RecordBatch) -> Columns:
         parts = _descend(Classifier(*start.value, training), shard, round_number)
         flat = b"".join(part.tobytes() for part in parts)
-        return pa.table({"shard": shard["shard"][:1], "n": [len(shard)], "parameters": [flat]})
+        return {"shard": shard["shard"][:1], "n": [len(shard)], "parameters": [flat]}
 
-    schema = "shard long, n long, parameters binary"
-    trained = spread(shards, "shard").groupBy("shard").applyInArrow(train_shard, schema).collect()
+    schema = "shard int, n long, parameters binary"
+    trained = flat_map_groups(shards, "shard", train_shard, schema, chunk_rows=1).collect()
     start.destroy()
     total = sum(row.n * np.frombuffer(row.parameters, np.float32) for row in sorted(trained))
     mean = total / sum(row.n for row in trained)
@@ -189,7 +186,9 @@ def fit_classifier(
     examples, n_examples = store_counted(_examples(docs, labels, training))
     if n_examples:
         n_shards = math.ceil(n_examples / training.shard_size)
-        shards = examples.withColumn("shard", F.pmod("lot", F.lit(n_shards)))
+        # Texts travel rather than their features, which are several times as large.
+        numbered = examples.withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
+        shards = numbered.repartitionById(n_shards, "shard")
         for round_number in range(training.rounds):
             model = _train_round(model, shards, round_number)
     release(examples)
