@@ -25,7 +25,7 @@ from lodesift.llm.texts import Texts
 from lodesift.scale.scratch import release
 
 _TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
-_END_OF_TEXT, _SAME_WORD_AGAIN = np.uint64(1), np.uint64(2)
+_END_OF_TEXT, _DITTO = np.uint64(1), np.uint64(2)
 _BIAS_RATE = 0.01
 
 
@@ -72,12 +72,12 @@ def _features(texts: Texts, training: Training) -> Iterator[_Features]:
 
     words = texts.words()
     hashes = words.hashes()
+    # A word said again is the same sign whichever word it is.
+    hashes[~arrays.opens_run(hashes, arrays.owners(words.bounds))] = _DITTO
     ended = np.insert(hashes, words.bounds[1:], _END_OF_TEXT)
     yield hashed(ended, arrays.bounds_of(words.counts() + 1))
-    # A word said twice is the same sign whichever word it is.
-    pairs = np.where(hashes[1:] == hashes[:-1], _SAME_WORD_AGAIN, arrays.window_hashes(hashes, 2))
     starts, bounds = arrays.window_starts(words.bounds, 2)
-    yield hashed(pairs[starts], bounds)
+    yield hashed(arrays.window_hashes(hashes, 2)[starts], bounds)
 
     points, bounds = Texts(texts.data.translate(_TO_SPACES), texts.bounds).code_points(margin=" ")
     in_word = points != ord(" ")
