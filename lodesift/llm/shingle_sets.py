@@ -24,14 +24,14 @@ class Likeness:
     """When two texts are near duplicates, and how the forest looks for them.
 
     Two texts right at the threshold share no root with probability
-    ``(1 - (percent / 100) ** root_depth) ** n_trees``, five in a million by default. Closer texts
-    are missed far less often, and those that share a root never.
+    ``(1 - (percent / 100) ** root_depth) ** n_trees``, one in a hundred million by default. Closer
+    texts are missed far less often, and those that share a root never.
     """
 
     shingle: int = 5
     percent: int = 75
     """The least Jaccard similarity of two linked sets."""
-    n_trees: int = 32
+    n_trees: int = 48
     root_depth: int = 4
     """The MinHash values that two texts must share in a tree to be compared at all."""
     region_size: int = 8

@@ -3,10 +3,11 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodesift.llm import lsh_forest
 from lodesift.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from lodesift.llm.shingle_sets import BRANCH_BITS, BRANCH_LEVELS, Likeness
+from lodesift.llm.shingle_sets import BRANCH_BITS, BRANCH_LEVELS, Likeness, sketch
 from tests.helpers import rows, table
 from tests.llm import brute_force
 from tests.llm.samples import documents, edited, odd_documents, ordered, prose
@@ -41,6 +42,16 @@ def test_no_link_is_lost_in_a_crowd(spark, small_tiles):
     assert rows(found) == ordered(brute_force.near_duplicate_groups(docs))
 
 
+@pytest.mark.parametrize("size", [4, 100])
+def test_pairs_right_at_the_threshold_share_roots_as_often_as_they_should(spark, size):
+    n_words = size + 4, 3 * size // 4 + 4
+    sides = [[(n, numbered(200 * n, count)) for n in range(2_000)] for count in n_words]
+    a, b = (documents(spark, own).select("doc_id", sketch("text", Likeness())) for own in sides)
+    shared = a.join(b, "doc_id").select(F.size(F.array_intersect(a.roots, b.roots)).alias("n"))
+    least, mean = shared.agg(F.min("n"), F.avg("n")).first()
+    assert least > 0 and mean == pytest.approx(Likeness.n_trees * 0.75**4, rel=0.03)
+
+
 def test_a_dense_root_is_read_deeper_than_a_sparse_one(spark):
     top = BRANCH_BITS * (BRANCH_LEVELS - 1)
     sparse = [(node, 10, 1, node << top, 3) for node in range(3)]
