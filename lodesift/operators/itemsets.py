@@ -25,7 +25,7 @@ from lodesift.functions.itemsets import rare_first_id
 from lodesift.functions.numeric import uniform_hash
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import join_both_sides, skew_join
-from lodesift.scale.scratch import materialize, release
+from lodesift.scale.scratch import is_empty, materialize, materialize_counted, release
 
 MIN_SUPPORT = 10
 MAX_SIZE = 4
@@ -35,7 +35,7 @@ Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
 def _in_scratch(_name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    return materialize(build())
+    return materialize_counted(build())
 
 
 @dataclass
@@ -127,7 +127,7 @@ def next_itemset_level(level: Level, counted: DataFrame | None = None) -> Level:
     def locate_sets() -> DataFrame:
         wanted = sets.selectExpr("parent_no AS set_no_a", "sibling_no AS set_no_b", "set_no")
         useful = sets.select(F.explode(F.array("parent_no", "sibling_no")).alias("set_no"))
-        rows = skew_join(level.holdings.rows, useful.distinct(), "set_no", "semi")
+        rows = skew_join(level.holdings.rows, useful, "set_no", "semi")
         held = replace(level.holdings, rows=rows).holders(wanted)
         return held.selectExpr("basket_id", "set_no_a AS parent_no", *level.scope, "set_no")
 
@@ -142,7 +142,7 @@ def next_itemset_level(level: Level, counted: DataFrame | None = None) -> Level:
 def levels_from(level: Level, max_size: int | None = MAX_SIZE) -> Iterator[Level]:
     """``level`` and those after it, up to ``max_size`` or the first one that is empty."""
     yield level
-    while (max_size is None or level.k < max_size) and not level.sets.isEmpty():
+    while (max_size is None or level.k < max_size) and not is_empty(level.sets):
         level = next_itemset_level(level)
         yield level
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import rare_first_id
 from lodesift.functions.numeric import is_finite
-from lodesift.operators.activity import RATING_ACTIVITY, Activity, keep_active
+from lodesift.operators.activity import RATING_ACTIVITY, Activity, drop_inactive_users, keep_active
 from lodesift.scale.joins import skew_join
 from lodesift.scale.scratch import materialize, release
 
@@ -70,12 +70,13 @@ def _unless_constant(if_constant: Column, otherwise: Column) -> Column:
     return F.when(F.min("rating") == F.max("rating"), if_constant).otherwise(otherwise)
 
 
-def item_statistics(ratings: DataFrame) -> DataFrame:
+def item_statistics(ratings: DataFrame, *extra: Column) -> DataFrame:
     """Per item: ``n_ratings``, ``mean_rating`` and its centred ratings' ``norm``, in one pass."""
     return ratings.groupBy("item_id").agg(
         F.count("*").alias("n_ratings"),
         _unless_constant(F.min("rating"), F.avg("rating")).alias("mean_rating"),
         _unless_constant(F.lit(0.0), F.sqrt(F.var_pop("rating") * F.count("*"))).alias("norm"),
+        *extra,
     )
 
 
@@ -121,6 +122,18 @@ class RatingMatrix(NamedTuple):
     items: DataFrame
     """``item_id``, ``item_no``, ``n_ratings``, ``mean_rating`` and ``norm``."""
 
+    @classmethod
+    def of_history(cls, ratings: DataFrame, activity: Activity = RATING_ACTIVITY) -> RatingMatrix:
+        """The matrix of :func:`active_ratings`, which are not stored on the way."""
+        latest = materialize(latest_rating(ratings).drop("ts"))
+        counts = latest.groupBy("item_id").count().where(F.col("count") >= activity.min_item_users)
+        catalog = materialize(counts.select("item_id", rare_first_id("count").alias("item_no")))
+        active = drop_inactive_users(skew_join(latest, catalog, "item_id"), activity.min_user_items)
+        centred = center_ratings(active, item_means(active))
+        cells = materialize(centred.select(*PAIR, "item_no", "rating", "centred"))
+        release(latest, catalog)
+        return cls(cells, materialize(item_statistics(cells, F.max("item_no").alias("item_no"))))
+
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
         """Build the matrix from ratings that are unique per user and item."""

@@ -11,7 +11,6 @@ from lodesift import filesystem
 from lodesift.functions.text import NonAscii
 from lodesift.operators.contexts import MIN_COUNT, PHRASE, context_word_count
 from lodesift.operators.words import merge_counts, min_count_filter
-from lodesift.scale.scratch import materialize
 from lodesift.sources.crawl import read_listed_files, read_manifest
 from lodesift.sources.reports import write_counts
 from lodesift.sources.results import save_table
@@ -51,7 +50,7 @@ def count_contexts(
         min_count=min_count,
         non_ascii=non_ascii,
     )
-    entries = materialize(read_manifest(spark, manifest, root, batch_sizes))
+    entries = read_manifest(spark, manifest, root, batch_sizes)
 
     def write_batch(batch: int, earlier: list[DataFrame], folder: str) -> None:
         counts, missing = [], []
@@ -60,7 +59,8 @@ def count_contexts(
             missing.append(files.missing)
         totals = save_table(merge_counts(*counts, *earlier), filesystem.join(folder, "totals"))
         write_counts(min_count_filter(totals, min_count), filesystem.join(folder, "counts"))
-        absent = save_table(reduce(DataFrame.union, missing), filesystem.join(folder, "missing"))
+        absent = reduce(DataFrame.union, missing)
+        absent.coalesce(len(missing)).write.parquet(filesystem.join(folder, "missing"))
         if not absent.isEmpty():
             log.warning("Batch %d lists files that do not exist; see %s/missing", batch, folder)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import joined
 from lodesift.operators.activity import user_baskets
-from lodesift.operators.ratings import RatingMatrix, active_ratings
+from lodesift.operators.ratings import RatingMatrix
 from lodesift.scale.scratch import scratch_path
 from lodesift.sources.results import Run
 from lodesift.sources.tables import load_table, load_widened
@@ -18,7 +18,7 @@ def rating_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
     """The centred latest ``ratings`` of active users, without rare items."""
-    return RatingMatrix.of(active_ratings(load_table(spark, data_dir, "ratings")))
+    return RatingMatrix.of_history(load_table(spark, data_dir, "ratings"))
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

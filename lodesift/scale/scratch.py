@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lodesift import filesystem
 
@@ -22,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_roots: dict[tuple[str, str], str] = {}
 _table_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_saved_tables: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 _open_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -48,8 +51,8 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as a scratch table. Scratch tables pass through."""
-    if rows in _table_paths:
+    """Compute ``rows`` now and return them as a scratch table. Stored tables pass through."""
+    if rows in _table_paths or rows in _saved_tables:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark)
@@ -68,6 +71,24 @@ def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, counting the rows on the way so that :func:`is_empty` is free."""
+    table, totals = materialize_with(rows, n=F.count("*"))
+    _row_counts[table] = totals["n"]
+    return table
+
+
+def is_empty(rows: DataFrame) -> bool:
+    """Whether there are no rows."""
+    return _row_counts[rows] == 0 if rows in _row_counts else rows.isEmpty()
+
+
+def mark_saved(table: DataFrame) -> DataFrame:
+    """Let :func:`materialize` pass a plain scan of saved files through. It is never released."""
+    _saved_tables.add(table)
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Delete scratch tables that this process wrote. Other DataFrames are left alone."""
     for table in tables:

@@ -67,20 +67,23 @@ def read_lines_to_parse(spark: SparkSession, path: str) -> DataFrame:
     return spread(lines, "read_order") if is_lopsided else lines
 
 
-def with_line_numbers(stored: DataFrame) -> DataFrame:
+def with_line_numbers(stored: DataFrame, only: Column | None = None) -> DataFrame:
     """Turn ``read_order`` into ``line_no``, which counts from 1 in each file.
 
     Only one summary per split is ordered by file, so the largest file is numbered in parallel.
-    Rows that come with a ``line_no`` keep it.
+    Rows that come with a ``line_no`` keep it. With ``only``, just the few rows that meet that
+    condition are returned.
     """
+    wanted = stored if only is None else stored.where(only)
     if "line_no" in stored.columns:
-        return stored.drop("read_order")
+        return wanted.drop("read_order")
     split = ["file_path", "split_start"]
     splits = stored.groupBy(*split).agg(F.min("read_order").alias("first"), F.count("*").alias("n"))
     so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select(*split, (so_far - F.col("n") + 1 - F.col("first")).alias("shift"))
+    # Once stored, the shifts are known to be small, which saves shuffling all lines to them.
     return (
-        skew_join(stored, materialize(shifts), split)
+        skew_join(wanted, materialize(shifts) if only is None else shifts, split)
         .withColumn("line_no", F.col("read_order") + F.col("shift"))
         .drop("split_start", "read_order", "shift")
     )

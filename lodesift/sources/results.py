@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodesift import filesystem
+from lodesift.scale.scratch import mark_saved
 
 Model = TypeVar("Model", bound=NamedTuple)
 
@@ -42,7 +43,7 @@ def save_table(rows: DataFrame, path: str, scope: Sequence[str] = ()) -> DataFra
     foldered, folders = with_scope_folder(rows, scope)
     foldered.write.partitionBy(folders).parquet(path)
     stored = rows.sparkSession.read.schema(foldered.schema).parquet(filesystem.escape_glob(path))
-    return stored.drop(*folders)
+    return mark_saved(stored.drop(*folders))
 
 
 def save_model(model: Model, folder: str) -> Model:

@@ -8,7 +8,6 @@ from lodesift.operators import neighbors, prediction
 from lodesift.operators.activity import Activity
 from lodesift.operators.ratings import (
     RatingMatrix,
-    active_ratings,
     hold_out_latest,
     item_statistics,
     latest_rating,
@@ -32,7 +31,7 @@ def targets(spark, *items):
 @pytest.fixture(scope="module")
 def matrix(spark):
     history = table(spark, RATINGS, [*STARS, ("u1", "T", 1.0, 0)])
-    return RatingMatrix.of(active_ratings(history, Activity(min_item_users=2, min_user_items=0)))
+    return RatingMatrix.of_history(history, Activity(min_item_users=2, min_user_items=0))
 
 
 @pytest.fixture(scope="module")
