@@ -27,6 +27,7 @@ from lodesift.scale.scratch import release
 _TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 _END_OF_TEXT, _DITTO = np.uint64(1), np.uint64(2)
 _BIAS_RATE = 0.01
+_N_BLOCKS = 64
 
 
 @dataclass(frozen=True)
@@ -148,20 +149,31 @@ def _descend(model: Classifier, shard: pa.RecordBatch, round_number: int) -> lis
 
 
 def _train_round(model: Classifier, shards: DataFrame, round_number: int) -> Classifier:
-    """Train every shard from the same start, and average the results by the shards' sizes."""
+    """Train every shard from the same start, and average the results, a block at a time."""
     training = model.training
     start = shards.sparkSession.sparkContext.broadcast(tuple(model[:3]))
 
     def train_shard(shard: pa.RecordBatch) -> Columns:
         parts = _descend(Classifier(*start.value, training), shard, round_number)
-        flat = b"".join(part.tobytes() for part in parts)
-        return {"shard": shard["shard"][:1], "n": [len(shard)], "parameters": [flat]}
-
-    schema = "shard int, n long, parameters binary"
-    trained = flat_map_groups(shards, "shard", train_shard, schema, chunk_rows=1).collect()
+        blocks = np.array_split(np.concatenate(parts, axis=None), _N_BLOCKS)
+        return {
+            "block": np.arange(_N_BLOCKS),
+            "shard": pa.repeat(shard["shard"][0], _N_BLOCKS),
+            "n": np.full(_N_BLOCKS, len(shard)),
+            "values": [block.tobytes() for block in blocks],
+        }
+
+    def average_block(versions: pa.RecordBatch) -> Columns:
+        ordered = versions.sort_by("shard").to_pydict()
+        values = [np.frombuffer(own, np.float32) for own in ordered["values"]]
+        mean = np.average(values, axis=0, weights=ordered["n"]).astype(np.float32)
+        return {"block": versions["block"][:1], "values": [mean.tobytes()]}
+
+    schema = "block int, values binary"
+    trained = flat_map_groups(shards, "shard", train_shard, f"{schema}, shard int, n long", 1)
+    blocks = flat_map_groups(trained.repartition("block"), "block", average_block, schema, 1)
+    mean = np.frombuffer(b"".join(values for _, values in sorted(blocks.collect())), np.float32)
     start.destroy()
-    total = sum(row.n * np.frombuffer(row.parameters, np.float32) for row in sorted(trained))
-    mean = total / sum(row.n for row in trained)
     parts = np.split(mean, np.cumsum([part.size for part in model[:2]]))
     return Classifier(*(new.reshape(old.shape) for new, old in zip(parts, model[:3])), training)
 
