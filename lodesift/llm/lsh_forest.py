@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from lodesift.llm.corpus import store
 from lodesift.llm.shingle_sets import BRANCH_BITS, BRANCH_LEVELS, Likeness, explode_shingles
+from lodesift.operators.documents import COMPARISON_COST
 from lodesift.scale.joins import skew_join, tile_size, tiled_join, with_suffix
 from lodesift.scale.scratch import release
 
+PAIR = ["node_a", "node_b", "component_a", "component_b"]
+
 
 def shared_leaves(nodes: DataFrame) -> DataFrame:
     """Each ``node``, its ``size`` and ``branch``, under each ``root`` that has ``n_leaves`` > 1."""
@@ -37,34 +40,39 @@ def _sizes_allow(size: Column, other: Column, likeness: Likeness) -> Column:
 
 
 def forest_candidates(leaves: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs ``node_a`` < ``node_b``, with the ``strength`` of their common prefixes in all trees.
+    """Each ``PAIR``, the lower node first, and the ``strength`` of all its common prefixes.
 
-    They include all pairs under a root of at most ``region_size`` leaves whose sizes allow a link.
-    A root too large for one task is salted into parts that are sorted separately.
+    Leaves of the same ``component`` are not paired, nor are those whose sizes rule out a link. All
+    other pairs under a root of at most ``region_size`` leaves are included. A root too large for
+    one task is salted into parts that are sorted separately.
     """
     lot = F.xxhash64("node", "root")
     part_size = max(likeness.region_size, tile_size(leaves.sparkSession))
     part = F.pmod(lot, F.ceil(F.col("n_leaves") / part_size))
     order = Window.partitionBy("root", "part").orderBy("branch", "lot")
     branch, reach = F.col("branch"), likeness.region_size
-    ahead = [
-        F.lead(F.struct("node", "size", "branch"), step).over(order) for step in range(1, reach)
-    ]
+    leaf = F.struct("node", "component", "size", "branch")
+    ahead = F.array(*[F.lead("leaf", step).over(order) for step in range(1, reach)])
     # A node is too large if a leaf in it shares its prefix with the leaf region_size further on.
     crowding = _common_levels(branch, F.lead(branch, reach).over(order))
     depth = F.coalesce(F.max("crowding").over(order.rowsBetween(-reach, 0)) + 1, F.lit(0))
-    near = (
-        leaves.withColumns({"lot": lot, "part": part})
-        .withColumns({"ahead": F.array(*ahead), "crowding": crowding})
+
+    def is_candidate(other: Column, n_between: Column) -> Column:
+        is_near = (n_between == 0) | (_common_levels(branch, other["branch"]) >= F.col("depth"))
+        is_apart = other["component"] != F.col("component")
+        return is_apart & is_near & _sizes_allow(F.col("size"), other["size"], likeness)
+
+    ends = F.least("leaf", "other"), F.greatest("leaf", "other")
+    common = likeness.root_depth + _common_levels(branch, F.col("other.branch"))
+    return (
+        leaves.withColumns({"lot": lot, "part": part, "leaf": leaf})
+        .withColumns({"ahead": ahead, "crowding": crowding})
         .withColumn("depth", depth)
-        .select("*", F.posexplode(F.array_compact("ahead")).alias("step", "other"))
-        .withColumn("common", _common_levels(branch, F.col("other.branch")))
-        .where("step = 0 OR common >= depth")
-        .where(_sizes_allow(F.col("size"), F.col("other.size"), likeness))
+        .withColumn("other", F.explode(F.filter("ahead", is_candidate)))
+        .groupBy(*[end[name] for name in ("node", "component") for end in ends])
+        .agg(F.sum(common))
+        .toDF(*PAIR, "strength")
     )
-    ends = F.col("node"), F.col("other.node")
-    pairs = near.groupBy(F.least(*ends).alias("node_a"), F.greatest(*ends).alias("node_b"))
-    return pairs.agg(F.sum(F.col("common") + likeness.root_depth).alias("strength"))
 
 
 def _prefix_postings(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -83,7 +91,7 @@ def _prefix_postings(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def remaining_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every pair ``node_a``, ``node_b`` from different components that can reach the threshold.
+    """Every ``PAIR`` of nodes from different components that can reach the threshold.
 
     ``texts`` has ``node``, ``component``, ``size`` and ``text``. This is a prefix-filtered join
     with a positional bound, and so misses nothing. Under each shingle, the component with the most
@@ -110,9 +118,9 @@ def remaining_candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     release(postings)
     asking = with_suffix(viable.where("asks"), "_a", ["shingle"])
     return (
-        tiled_join(asking, with_suffix(viable, "_b", ["shingle"]), ["shingle"])
+        tiled_join(asking, with_suffix(viable, "_b", ["shingle"]), ["shingle"], COMPARISON_COST)
         .where("component_a != component_b AND (node_a < node_b OR NOT asks_b)")
         .where("size_a <= room_b AND size_b <= room_a")
-        .select("node_a", "node_b")
+        .select(*PAIR)
         .distinct()
     )

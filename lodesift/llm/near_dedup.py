@@ -22,6 +22,7 @@ from lodesift.llm.corpus import (
     store,
     store_counted,
 )
+from lodesift.llm.lsh_forest import PAIR
 from lodesift.llm.shingle_sets import Likeness
 from lodesift.operators.graphs import connected_components
 from lodesift.scale.joins import join_both_sides, skew_join
@@ -36,9 +37,8 @@ class _Graph(NamedTuple):
     likeness: Likeness
 
     def link(self, candidates: DataFrame) -> _Graph:
-        """Compare the candidates that are not connected yet, and unite those that are alike."""
-        labelled = join_both_sides(candidates.select("node_a", "node_b"), self.labels, "node")
-        apart, n_apart = store_counted(labelled.where("component_a != component_b"))
+        """Compare pairs from different components, and unite the components of those alike."""
+        apart, n_apart = store_counted(candidates.select(*PAIR))
         if not n_apart:
             return self
         pairs = join_both_sides(apart, self.texts.select("node", "text"), "node")
@@ -64,24 +64,29 @@ class _Graph(NamedTuple):
         return self.texts.join(nodes, "node")
 
 
+def _most_promising(candidates: DataFrame) -> DataFrame:
+    """Each node's strongest candidate, the likeliest link, and its lowest, to keep paths short."""
+    pair = F.struct(*PAIR)
+    choices = F.max_by(pair, F.struct("strength", -F.col("node_a"))), F.min(pair)
+    chosen = candidates.groupBy("node_b").agg(F.array_distinct(F.array(*choices)).alias("pairs"))
+    return chosen.select(F.inline("pairs"))
+
+
 def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of each ``node`` that shares a root with another."""
     leaves = store(lsh_forest.shared_leaves(nodes))
-    candidates = store(lsh_forest.forest_candidates(leaves, likeness))
     involved = nodes.select("node", "size", *KEY).join(leaves.select("node").distinct(), "node")
     texts = skew_join(keyed_texts(docs), involved, KEY).select("node", "size", "text")
     texts = store(texts.distinct())
     graph = _Graph(texts, texts.select("node", F.col("node").alias("component")), likeness)
-
-    # The strongest candidate is the likeliest link, and the lowest keeps the paths short.
-    choices = F.array(F.max_by("node_a", F.struct("strength", -F.col("node_a"))), F.min("node_a"))
-    chosen = candidates.groupBy("node_b").agg(F.array_distinct(choices).alias("choices"))
-    graph = graph.link(chosen.withColumn("node_a", F.explode("choices"))).link(candidates)
+    unlinked = lsh_forest.forest_candidates(leaves.withColumn("component", F.col("node")), likeness)
+    graph = graph.link(_most_promising(unlinked))
+    graph = graph.link(lsh_forest.forest_candidates(leaves.join(graph.labels, "node"), likeness))
     undecided, n_undecided = store_counted(graph.undecided(leaves))
     if n_undecided:
         graph = graph.link(lsh_forest.remaining_candidates(undecided, likeness))
     labels = store(graph.labels)
-    release(leaves, candidates, texts, undecided)
+    release(leaves, texts, undecided)
     return labels
 
 

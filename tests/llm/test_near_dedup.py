@@ -57,10 +57,10 @@ def test_a_dense_root_is_read_deeper_than_a_sparse_one(spark):
     sparse = [(node, 10, 1, node << top, 3) for node in range(3)]
     dense = [(node, 10, 2, node // 3 << top | node, 6) for node in range(3, 9)]
     schema = "node long, size long, root long, branch long, n_leaves long"
-    leaves = table(spark, schema, sparse + dense)
+    leaves = table(spark, schema, sparse + dense).selectExpr("*", "least(node, 7) AS component")
     found = rows(lsh_forest.forest_candidates(leaves, Likeness(region_size=3)), "node_a", "node_b")
     regions = [pair for first in (0, 3, 6) for pair in combinations(range(first, first + 3), 2)]
-    assert found == sorted([*regions, (5, 6)])
+    assert found == sorted({*regions, (5, 6)} - {(7, 8)})
 
 
 def test_the_exact_search_proposes_every_link_between_components(spark):
@@ -70,7 +70,7 @@ def test_the_exact_search_proposes_every_link_between_components(spark):
     records = [(node, component[node], len(sets[node]), text) for node, text in docs]
     texts = table(spark, "node long, component long, size long, text string", records)
     proposed = lsh_forest.remaining_candidates(texts, Likeness())
-    proposed = {tuple(sorted(pair)) for pair in rows(proposed)}
+    proposed = {tuple(sorted(pair)) for pair in rows(proposed, "node_a", "node_b")}
     apart = [(a, b) for a, b in combinations(sorted(sets), 2) if component[a] != component[b]]
     links = {(a, b) for a, b in apart if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
     assert links <= proposed <= set(apart)
