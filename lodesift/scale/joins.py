@@ -70,7 +70,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], cost: int =
     """
     size = tile_size(left.sparkSession, cost)
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    # A key that only one side has gives no output, but its rows must still be spread.
+    counts = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    n_left, n_right = (F.greatest(count, F.lit(1)) for count in counts)
     hot = (
         sides.groupBy(*on)
         .agg(F.ceil(n_left / size).alias("_rows"), F.ceil(n_right / size).alias("_columns"))
