@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 
 from lodesift.llm import arrays, shared_text
 from lodesift.llm.batches import Columns, flat_map_groups, flat_map_texts, per_text, take_columns
+from lodesift.llm.bit_filter import BitFilter
 from lodesift.llm.corpus import KEY, keyed_rows, keyed_texts, store, store_counted
 from lodesift.llm.shared_text import PIECE, SPANS_TYPE, Spans, Windows
 from lodesift.llm.texts import Texts
 from lodesift.scale.joins import skew_join
-from lodesift.scale.partitions import spread
+from lodesift.scale.partitions import spread, task_count
 from lodesift.scale.scratch import release
 
 MIN_WORDS = 50
 GROUP_SIZE = 250_000
 
+_FEW_SUFFIXES = 1 << 12
 _SUFFIXES_PER_CALL = 1 << 15
 
 
@@ -64,49 +66,65 @@ def _edge_depths(min_words: int) -> dict[str, int]:
     return {f"edge_{depth}": depth for depth in (*doubling, min_words)}
 
 
-def _suffixes(pieces: DataFrame, min_words: int) -> DataFrame:
-    """The ``piece``, ``first`` word, ``copies``, ``earliest`` document and path of each suffix."""
+def _suffixes(
+    pieces: DataFrame, min_words: int, crowded: Sequence[BitFilter], only_longest: bool = False
+) -> DataFrame:
+    """The ``piece``, ``first`` word, ``copies``, ``earliest`` document and path of each suffix.
+
+    Its ``prefix`` is the shortest that is not among the ``crowded`` ones of that length. With
+    ``only_longest``, just the suffixes that are crowded at all those lengths are listed.
+    """
     depths = _edge_depths(min_words)
     *upper_edges, last_edge = depths
 
     def list_suffixes(texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
         words = texts.words()
         starts, bounds = arrays.window_starts(words.bounds, min_words)
-        piece = arrays.owners(bounds)
-        columns = take_columns(rows, ["piece", "copies", "earliest"], piece)
-        hashes, known = words.hashes(), 1
-        for edge, depth in depths.items():
+        hashes, known, path = words.hashes(), 1, []
+        for depth in depths.values():
             hashes, known = arrays.window_hashes(hashes, depth, known), depth
+            path.append(hashes[starts])
+        prefix, longest = path[0].copy(), np.arange(len(starts))
+        for level, of_level in enumerate(crowded):
+            longest = longest[of_level.passing(prefix[longest])]
+            prefix[longest] = path[level + 1][longest]
+        listed = longest if only_longest else slice(None)
+        piece = arrays.owners(bounds)[listed]
+        yield {
+            **take_columns(rows, ["piece", "copies", "earliest"], piece),
+            "first": starts[listed] - words.bounds[piece],
+            "prefix": prefix[listed],
             # The last fingerprint covers the whole path again, so half of each other will do.
-            columns[edge] = hashes[starts] if edge == last_edge else hashes[starts].astype(np.int32)
-        yield columns | {"first": starts - words.bounds[piece]}
+            **{edge: own[listed].astype(np.int32) for edge, own in zip(upper_edges, path)},
+            last_edge: path[-1][listed],
+        }
 
-    path = "".join(f"{edge} int, " for edge in upper_edges) + f"{last_edge} long"
-    schema = f"piece long, first int, copies long, earliest long, {path}"
+    edges = "".join(f"{edge} int, " for edge in upper_edges) + f"{last_edge} long"
+    schema = f"piece long, first int, copies long, earliest long, prefix long, {edges}"
     return flat_map_texts(pieces.drop(*PIECE), list_suffixes, schema)
 
 
-def partition_by_prefix(suffixes: DataFrame, edges: Sequence[str], group_size: int) -> DataFrame:
-    """Add each suffix's ``prefix``: the shortest that at most ``group_size`` suffixes begin with.
+def partition_by_prefix(pieces: DataFrame, min_words: int, group_size: int) -> DataFrame:
+    """The suffixes of the pieces, each with a ``prefix`` that at most ``group_size`` begin with.
 
-    A whole path with more than that is one deep node. Its suffixes are told the node's ``copies``
-    and ``earliest`` document, after which they need not meet.
+    The crowded prefixes of each length reach the tasks as a Bloom filter, whose mistakes only make
+    a group smaller. A whole path that is crowded is one deep node. Its suffixes are told the node's
+    ``copies`` and ``earliest`` document, after which they need not meet.
     """
-    suffixes = suffixes.withColumns({"prefix": F.xxhash64(edges[0]), "is_open": F.lit(True)})
-    for longer in (*edges[1:], None):
-        groups = suffixes.where("is_open").groupBy("prefix")
-        totals = F.struct(F.sum("copies").alias("copies"), F.min("earliest").alias("earliest"))
-        sizes = groups.agg(F.count("*").alias("n"), totals.alias("node"))
+    node = F.struct(F.sum("copies").alias("copies"), F.min("earliest").alias("earliest"))
+    filters: list[BitFilter] = []
+    for depth in _edge_depths(min_words).values():
+        groups = _suffixes(pieces, min_words, filters, only_longest=True).groupBy("prefix")
+        sizes = groups.agg(F.count("*").alias("n"), node.alias("node"))
         crowded, n_crowded = store_counted(sizes.where(F.col("n") > group_size).drop("n"))
         if not n_crowded:
-            break
-        is_open = F.col("node").isNotNull()
-        split = F.when(is_open, F.xxhash64("prefix", longer or "piece")).otherwise(F.col("prefix"))
-        changes = {"prefix": split, "is_open": is_open}
-        if longer is None:
-            changes |= {name: F.coalesce(f"node.{name}", name) for name in ("copies", "earliest")}
-        suffixes = skew_join(suffixes, crowded, "prefix", "left").withColumns(changes).drop("node")
-    return suffixes.drop("is_open")
+            return _suffixes(pieces, min_words, filters)
+        if depth < min_words:
+            filters.append(BitFilter.of(crowded.select("prefix"), n_crowded))
+    scattered = F.when(F.col("node").isNotNull(), F.xxhash64("prefix", "piece"))
+    told = {name: F.coalesce(f"node.{name}", name) for name in ("copies", "earliest")}
+    suffixes = skew_join(_suffixes(pieces, min_words, filters), crowded, "prefix", "left")
+    return suffixes.withColumns(told | {"prefix": F.coalesce(scattered, "prefix")}).drop("node")
 
 
 def _repeats(pieces: DataFrame, min_words: int, group_size: int) -> DataFrame:
@@ -127,7 +145,7 @@ def _repeats(pieces: DataFrame, min_words: int, group_size: int) -> DataFrame:
         heads = take_columns(ordered, ordered.column_names, chains[:-1])
         return heads | {"last": first[chains[1:] - 1] + min_words - 1}
 
-    suffixes = partition_by_prefix(_suffixes(pieces, min_words), edges, group_size)
+    suffixes = partition_by_prefix(pieces, min_words, group_size)
     schema = "piece long, first int, earliest long"
     leaves = flat_map_groups(
         spread(suffixes, "prefix"), "prefix", search_subtrees, schema, _SUFFIXES_PER_CALL
@@ -142,11 +160,16 @@ def _borrowed_spans(docs: DataFrame, min_words: int, group_size: int) -> DataFra
     """The ``spans`` of each ``KEY`` that a document with a smaller id holds. They may overlap."""
     windows = Windows(shared_text.as_words, min_words, gram=max(1, min_words // 2))
     pieces = store(shared_text.shared_pieces(keyed_texts(docs), windows))
-    different = store(
+    different, n_different = store_counted(
         pieces.groupBy(*PIECE, "text")
         .agg(F.count("*").alias("copies"), F.min("doc").alias("earliest"))
         .withColumn("piece", F.monotonically_increasing_id())
     )
+    # A group that fits in memory is still too large if it would keep one task busy long after the
+    # others. A piece has about half as many suffixes as a window has grams.
+    n_suffixes = n_different * (windows.width - windows.gram + 2) // 2
+    half_a_task = n_suffixes // task_count(docs.sparkSession) // 2
+    group_size = min(group_size, max(_FEW_SUFFIXES, half_a_task))
     repeats = store(_repeats(different, min_words, group_size))
     named = repeats.join(different.select("piece", *PIECE), "piece")
     borrowed = skew_join(pieces.drop("text"), named, PIECE).where("earliest < doc")

@@ -66,10 +66,10 @@ def test_repeated_passages_equal_brute_force(spark, docs, width, group_size):
 
 
 def test_prefixes_grow_only_where_their_groups_are_too_large(spark):
-    paths = [(1, 1), (1, 2), (2, 1), (2, 1), (2, 2), *[(3, 3)] * 3]
-    schema = "piece long, copies long, earliest long, first int, second int"
-    suffixes = table(spark, schema, [(n, 1, 10 + n, *path) for n, path in enumerate(paths)])
-    divided = passage_dedup.partition_by_prefix(suffixes, ["first", "second"], group_size=2)
+    texts = ["a a", "a b", "b a", "b a", "b b", "c c", "c c", "c c"]
+    schema = "piece long, copies long, earliest long, text string"
+    pieces = table(spark, schema, [(n, 1, 10 + n, text) for n, text in enumerate(texts)])
+    divided = passage_dedup.partition_by_prefix(pieces, min_words=2, group_size=2)
     groups = divided.groupBy("prefix").agg({"piece": "collect_list"}).collect()
     assert sorted(sorted(own) for _, own in groups) == [[0, 1], [2, 3], [4], [5], [6], [7]]
     assert rows(divided.where("piece >= 5"), "copies", "earliest") == [(3, 15)] * 3
