@@ -58,6 +58,12 @@ def from_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def _return_memory() -> None:
+    """Hand freed memory back, or a reused Python worker keeps what its hungriest task needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_text(function: Callable[..., Columns], schema: str, text: str, *others: str) -> Column:
     """The columns of ``schema``, for a ``select``, as ``function(texts, *others)`` computes them.
 
@@ -71,6 +77,7 @@ def per_text(function: Callable[..., Columns], schema: str, text: str, *others:
         for chunk in text_chunks(columns[0]):
             texts, *rest = (column[chunk] for column in columns)
             parts.append(to_batch(function(Texts.of(texts), *rest), arrow_schema))
+        _return_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     apply.__name__ = function.__name__
@@ -81,18 +88,13 @@ def flat_map_texts(
     rows: DataFrame, function: Callable[[Texts, pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """All rows that ``function(texts, chunk)`` yields for the chunks of a table with a ``text``."""
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for part in text_chunks(batch["text"]):
-                chunk = batch[part]
-                for columns in function(Texts.of(chunk["text"]), chunk):
-                    yield to_batch(columns, arrow_schema)
+                yield from function(Texts.of(batch["text"][part]), batch[part])
 
-    apply.__name__ = function.__name__
-    return rows.mapInArrow(apply, fields)
+    return _map_partitions(rows, results, schema, function.__name__)
 
 
 def flat_map_groups(
@@ -107,15 +109,28 @@ def flat_map_groups(
     Small groups share a call. A chunk exceeds ``chunk_rows`` by less than one group, whose size
     the caller must have bounded.
     """
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(function, _whole_groups(batches, key, chunk_rows))
+
+    return _map_partitions(rows.sortWithinPartitions(key), results, schema, function.__name__)
+
+
+def _map_partitions(
+    rows: DataFrame,
+    results: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
+    schema: str,
+    name: str,
+) -> DataFrame:
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_groups(batches, key, chunk_rows):
-            yield to_batch(function(chunk), arrow_schema)
+        yield from (to_batch(columns, arrow_schema) for columns in results(batches))
+        _return_memory()
 
-    apply.__name__ = function.__name__
-    return rows.sortWithinPartitions(key).mapInArrow(apply, fields)
+    apply.__name__ = name
+    return rows.mapInArrow(apply, fields)
 
 
 def _whole_groups(

@@ -15,10 +15,7 @@ from lodesift.scale.scratch import materialize, materialize_with
 KEY = ["doc", "variant"]
 LAST_ID = 2**63 - 1
 
-_STORE_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def doc_id() -> Column:
@@ -60,15 +57,15 @@ def is_held_out(folds: int) -> Column:
 
 
 @contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STORE_SETTINGS[name])
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    is_unset = spark.conf.get(_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        if is_unset:
+            spark.conf.unset(_CLEANUP_SETTING)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -76,13 +73,13 @@ def store(rows: DataFrame) -> DataFrame:
 
     A job then needs the disk of its largest step, not that of all its steps together.
     """
-    with _storing(rows.sparkSession):
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
 def store_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`store`, and also compute the named aggregates in the same pass."""
-    with _storing(rows.sparkSession):
+    with _freeing_shuffles(rows.sparkSession):
         return materialize_with(rows, **totals)
 
 

@@ -192,8 +192,11 @@ def _cut_words(texts: Texts, found: pa.Array) -> Columns:
     }
 
 
-def _cut_rows(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
-    marked = skew_join(keyed_rows(docs), _borrowed_spans(docs, min_words, group_size), KEY, "left")
+def _marked_rows(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
+    return skew_join(keyed_rows(docs), _borrowed_spans(docs, min_words, group_size), KEY, "left")
+
+
+def _cut_rows(marked: DataFrame) -> DataFrame:
     schema = f"n_words long, n_removed long, spans {SPANS_TYPE}, kept binary"
     cut = marked.select("row", per_text(_cut_words, schema, "row.text", "spans"))
     return cut.withColumn("kept", F.col("kept").cast("string"))
@@ -212,7 +215,7 @@ def find_repeated_passages(
     A null text is empty. A null id ranks after all others. Rows with the same id take nothing from
     each other, and each gets a result.
     """
-    cut = _cut_rows(docs.select("doc_id", "text"), min_words, group_size)
+    cut = _cut_rows(_marked_rows(docs.select("doc_id", "text"), min_words, group_size))
     return cut.select("row.doc_id", "n_words", "n_removed", "spans", "kept")
 
 
@@ -224,9 +227,13 @@ def remove_repeated_passages(
     A row that loses all its words goes. A row that loses none is unchanged, even with a null text.
     In the others, ``n_chars`` is brought up to date if there is such a column.
     """
-    cut = _cut_rows(docs, min_words, group_size).where("n_removed = 0 OR n_removed < n_words")
+    marked = _marked_rows(docs, min_words, group_size)
+    # Only the rows with spans go to Python, in tasks that do not also hold the join's buffers.
+    touched = marked.where("spans IS NOT NULL").hint("rebalance")
+    cut = _cut_rows(touched).where("n_removed < n_words")
     changed = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", n_chars)
-    return cut.select(F.inline(F.array(F.when(cut.n_removed > 0, changed).otherwise(cut.row))))
+    untouched = marked.where("spans IS NULL").select("row")
+    return untouched.union(cut.select(changed)).select("row.*")

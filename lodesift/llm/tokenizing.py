@@ -1,6 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -17,7 +17,8 @@ from lodesift.llm.texts import Texts
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker's memory of words takes 16 bytes per slot and 4 per id, 128 MB at most.
+# A worker's memory of words takes 16 bytes per slot and 4 per id, about 128 MB at most.
+_SLOT = np.dtype([("word", np.uint64), ("start", np.int32), ("size", np.int32)])
 _SLOT_BITS = 22
 _REMEMBERED_IDS = 1 << 24
 _WORDS_PER_CALL = 256
@@ -39,69 +40,79 @@ def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
-class _TextEncoder:
-    """Gives the ids of some texts, and the bounds of each text's ids."""
+def _encode_texts(texts: Texts, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts, and the bounds of each text's ids."""
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    ids = [np.array(encode(text).ids, ID_TYPE) for text in _decoded(texts.to_arrow())]
+    return np.concatenate(ids), arrays.bounds_of([len(own) for own in ids])
 
-    def __init__(self, definition: str):
-        self._encode = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
 
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._encode(text).ids, ID_TYPE) for text in _decoded(texts.to_arrow())]
-        return np.concatenate(ids), arrays.bounds_of([len(own) for own in ids])
+class _WordEncoder:
+    """Like :func:`_encode_texts`, but remembers the ids of words by their fingerprints."""
 
-
-class _WordEncoder(_TextEncoder):
-    """Encodes only the words that it does not remember, by fingerprint, from earlier texts."""
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self) -> None:
         self._forget()
 
     def _forget(self) -> None:
-        slot = [("word", np.uint64), ("start", np.int32), ("size", np.int32)]
-        self._slots = np.zeros(1 << _SLOT_BITS, slot)
-        self._ids, self._n_ids = np.empty(_REMEMBERED_IDS, ID_TYPE), 0
-
-    def _learn(self, words: list[str]) -> np.ndarray:
+        self._slots, self._n_words = np.zeros(1, _SLOT), 0
+        self._ids, self._n_ids = np.empty(0, ID_TYPE), 0
+
+    def _slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._slots) - 1)
+
+    def _remember(self, entries: np.ndarray) -> None:
+        """Put each entry in its slot, in place of any other. The table grows while it may."""
+        self._n_words += len(entries)
+        n_slots = 1 << min(_SLOT_BITS, (4 * self._n_words).bit_length())
+        if n_slots > len(self._slots):
+            entries = np.concatenate([self._slots[self._slots["word"] != 0], entries])
+            self._slots = np.zeros(n_slots, _SLOT)
+        self._slots[self._slots_of(entries["word"])] = entries
+
+    def _append_ids(self, words: list[str], tokenizer: Tokenizer) -> np.ndarray:
         """Append the ids of the words to those remembered, and return how many each has."""
-        encoding = self._encode(" ".join(words))
+        encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
         start, self._n_ids = self._n_ids, self._n_ids + len(encoding)
         if self._n_ids > len(self._ids):
-            self._ids = np.pad(self._ids, (0, len(encoding) + self._n_ids // 8))
+            self._ids = np.pad(self._ids, (0, len(encoding) + self._n_ids // 4))
         self._ids[start : self._n_ids] = encoding.ids
         token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
         return np.diff(token_starts.searchsorted(arrays.bounds_of([len(w) + 1 for w in words])))
 
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: Texts, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
         if self._n_ids > _REMEMBERED_IDS:
             self._forget()
         words = texts.words()
         hashes = words.hashes()
-        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
-        found = self._slots.take(slots)
+        found = self._slots.take(self._slots_of(hashes))
         if len(missed := np.flatnonzero(found["word"] != hashes)):
-            _, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            new, start = missed[first], self._n_ids
-            calls = np.split(new, range(_WORDS_PER_CALL, len(new), _WORDS_PER_CALL))
-            sizes = np.concatenate([self._learn(_decoded(words.spelled(some))) for some in calls])
-            starts = start + arrays.bounds_of(sizes)[:-1]
-            learned = np.rec.fromarrays([hashes[new], starts, sizes], self._slots.dtype)
-            self._slots[slots[new]], found[missed] = learned, learned[which]
+            new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            start, spelled = self._n_ids, _decoded(words.spelled(missed[first]))
+            calls = np.array_split(np.array(spelled, object), 1 + len(new) // _WORDS_PER_CALL)
+            sizes = np.concatenate([self._append_ids(some.tolist(), tokenizer) for some in calls])
+            learned = np.rec.fromarrays([new, start + arrays.bounds_of(sizes)[:-1], sizes], _SLOT)
+            found[missed] = learned[which]
+            self._remember(learned)
         ids = self._ids[arrays.ranges(found["start"], found["size"])]
         return ids, arrays.bounds_of(found["size"])[words.bounds]
 
 
-def _encoder_maker(vocabulary: Vocabulary) -> Callable[[], _TextEncoder]:
+def _without_cache(tokenizer: Tokenizer) -> Tokenizer:
+    """A model's own cache is of no use for new words, and stays in a worker after the model."""
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
+def _checked_definition(vocabulary: Vocabulary) -> str:
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not vocabulary.splits_at_white_space:
-        return partial(_TextEncoder, tokenizer.to_str())
-    make = partial(_WordEncoder, tokenizer.to_str())
-    by_word, _ = make()(Texts.of([_PROBE]))
-    if by_word.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError(f"{vocabulary.path} does not split at white space")
-    return make
+    if vocabulary.splits_at_white_space:
+        ways = (encode(Texts.of([_PROBE]), tokenizer) for encode in (_encode_texts, _WordEncoder()))
+        if not np.array_equal(*(ids for ids, _ in ways)):
+            raise ValueError(f"{vocabulary.path} does not split at white space")
+    return tokenizer.to_str()
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -111,14 +122,22 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     pieces and a rest. ``ids`` is binary, four little-endian bytes per id. A null or empty text is
     one piece of just the end id. Every row is a document, whatever its id.
     """
-    make_encoder = _encoder_maker(vocabulary)
+    definition, per_task = _checked_definition(vocabulary), {}
     # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
     per_worker = docs.sparkSession.sparkContext.broadcast({})
 
+    def encode(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        kept = per_worker.value
+        if not vocabulary.splits_at_white_space:
+            if not kept:
+                kept["tokenizer"] = Tokenizer.from_str(definition)
+            return _encode_texts(texts, kept["tokenizer"])
+        if not per_task:
+            per_task["tokenizer"] = _without_cache(Tokenizer.from_str(definition))
+        return kept.setdefault("encoder", _WordEncoder())(texts, per_task["tokenizer"])
+
     def tokenize(texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
-        if not per_worker.value:
-            per_worker.value["encoder"] = make_encoder()
-        ids, bounds = per_worker.value["encoder"](texts)
+        ids, bounds = encode(texts)
         ids, sizes = np.insert(ids, bounds[1:], vocabulary.end_id), np.diff(bounds) + 1
         piece_bounds = arrays.bounds_of(-(-sizes // capacity))
         row = arrays.owners(piece_bounds)
