@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default Spark starts a task for every file that a reader is given by name.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Streams keep every key for ever, because no row is dropped for lateness. That state belongs
     # on disk, not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
