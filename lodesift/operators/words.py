@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.text import words
 
+_SKETCH_GROUPS = 256
+
 
 def _occurrences(documents: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
     return documents.select(*keep, F.explode(words(text)).alias("word"))
@@ -38,14 +40,21 @@ def min_count_filter(counts: DataFrame, minimum: int, count: str = "n") -> DataF
 def heavy_words(documents: DataFrame, share: float = 0.001, text: str = "text") -> DataFrame:
     """The words that make up at least ``share`` of all occurrences, with an ``estimate`` of each.
 
-    Tasks keep a frequent-items sketch of fixed size, and only those sketches are shuffled. An
+    Tasks keep a frequent-items sketch of fixed size, and only those sketches are shuffled. They are
+    merged in groups first, so the last task gets a bounded number however large the input is. An
     estimate is off by less than a quarter of the threshold count, so no word at the threshold is
     missed and none under half of it is returned.
     """
     most, tracked = int(2 / share), int(12 / share)
-    summary = _occurrences(documents, text).agg(
-        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("*").alias("total")
+    sketches = (
+        _occurrences(documents, text)
+        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS n"))
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
+    # A constant key gives no row for an input without words, which has no sketch to combine.
+    summary = sketches.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("n").alias("total"))
     return (
         summary.select("total", F.inline("top"))
         .where(F.col("count") >= 0.75 * share * F.col("total"))

@@ -51,12 +51,13 @@ def test_counts_are_merged_before_the_threshold(spark):
     assert keyed(words.min_count_filter(merged, 30)) == {"good": 35, "bad": 30}
 
 
-def test_heavy_words_hold_their_bounds_when_the_sketch_overflows(spark):
+@pytest.mark.parametrize("n_tasks", [1, 8, 300])
+def test_heavy_words_hold_their_bounds_when_the_sketch_overflows(spark, n_tasks):
     rng = random.Random(0)
     tokens = [f"w{int(rng.paretovariate(0.1))}" for _ in range(60_000)]
     true, threshold = Counter(tokens), len(tokens) / 100
     lines = lines_of(spark, [" ".join(tokens[at : at + 50]) for at in range(0, len(tokens), 50)])
-    found = keyed(words.heavy_words(lines, share=0.01, text="line_text"))
+    found = keyed(words.heavy_words(lines.repartition(n_tasks), share=0.01, text="line_text"))
     assert len(true) > 20_000
     assert {word for word, n in true.items() if n >= threshold} <= set(found)
     assert all(true[word] >= threshold / 2 for word in found)
