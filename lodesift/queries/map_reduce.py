@@ -2,10 +2,8 @@
 
 import math
 import re
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +11,8 @@ from lodesift.operators.map_reduce import Values, map_reduce
 from lodesift.sources.tables import load_widened
 
 _WORD = re.compile(r"\S+", re.ASCII)
+# Sorts before every rating, so a reducer learns their number before it meets the first.
+_TALLY = -math.inf
 
 
 def _words_with_counts(document: dict) -> Iterable[tuple[str, int]]:
@@ -62,15 +62,19 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _item_rating(row: dict) -> Iterator[tuple[str, float]]:
     if row["item_id"] is not None and row["rating"] is not None and math.isfinite(row["rating"]):
+        yield row["item_id"], _TALLY
         yield row["item_id"], row["rating"]
 
 
 def _count_median_mode(_item_id: str, values: Values) -> tuple[int, float, float]:
-    ratings, counts = zip(*values.counted())
-    ends = list(accumulate(counts))
-    n = ends[-1]
-    lower, upper = (ratings[bisect_right(ends, place)] for place in ((n - 1) // 2, n // 2))
-    return n, lower / 2 + upper / 2, max(zip(counts, ratings))[1]
+    """One pass in constant memory, however many different ratings the item has."""
+    counted = values.counted()
+    _, n = next(counted)
+    middle, median, mode, seen = ((n - 1) // 2, n // 2), 0.0, (0, 0.0), 0
+    for rating, times in counted:
+        median += sum(rating / 2 for place in middle if seen <= place < seen + times)
+        mode, seen = max(mode, (times, rating)), seen + times
+    return n, median, mode[1]
 
 
 def rating_medians(spark: SparkSession, data_dir: str) -> DataFrame:

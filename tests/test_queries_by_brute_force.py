@@ -226,6 +226,20 @@ def test_rating_medians(spark, data_dir):
     assert_rows(map_reduce.rating_medians(spark, data_dir), expected)
 
 
+def test_rating_medians_of_many_different_ratings(spark, tmp_path):
+    by_item = {
+        "even": [number / 7 for number in range(-5_000, 20_000)],
+        "odd": [1.0, 1.0, 2.5, 4.0, 4.0],
+        "single": [-3.0],
+    }
+    given = [(item, rating) for item, own in by_item.items() for rating in own]
+    unusable = [("odd", -math.inf), ("odd", None), ("unrated", math.nan), (None, 2.0)]
+    ratings = spark.createDataFrame(given + unusable, "item_id string, rating double")
+    ratings.write.parquet(str(tmp_path / "ratings.parquet"))
+    expected = [(item, len(own), median(own), max(multimode(own))) for item, own in by_item.items()]
+    assert_rows(map_reduce.rating_medians(spark, str(tmp_path)), expected)
+
+
 def test_document_cosine_and_inverted_index(spark, data_dir):
     documents = sorted(records(data_dir, "collection_docs", "collection_id doc_id text"))
     terms = {doc: Counter(re.findall(r"[^ \t-\r]+", text.lower())) for _, doc, text in documents}
