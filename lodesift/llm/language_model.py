@@ -1,14 +1,15 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby 1996).
 
-A state is a context of up to ``max_depth`` words. A frequent context becomes a state if the words
+A state is a context of up to ``max_depth`` words. Any context becomes a state if the words
 after it diverge from those after its shorter suffix. Each state's distribution is discounted and
 interpolated with its suffix's, down to the additively smoothed word counts at the root. A token is
 scored in the longest state that its history ends with.
 
 Along the path to that state, a token's log probability is a sum: each state passed adds its
-back-off weight, and a further gain if it has seen the token. States are few by definition and are
-broadcast. The gains grow with the corpus and are joined, but for the most frequent ones, which
-would be hot keys and are few for the same reason.
+back-off weight, and a further gain if it has seen the token. Each belongs to a gram, a run of
+tokens: the state's words, or those and the token. So a text's score is a sum of weights over its
+grams. States and weights grow with the corpus and stay in tables. The weights are joined, but for
+those of the most frequent grams, which would be hot keys and are few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -26,40 +27,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.llm import arrays
-from lodesift.llm.batches import Columns, flat_map_texts, per_text, to_lists
-from lodesift.llm.corpus import store, store_with, text_bytes
+from lodesift.llm.batches import (
+    Columns,
+    flat_map_groups,
+    flat_map_texts,
+    per_text,
+    text_chunks,
+    to_lists,
+)
+from lodesift.llm.bit_filter import BitFilter
+from lodesift.llm.corpus import store, store_counted, store_with, text_bytes
 from lodesift.llm.texts import Texts
 from lodesift.scale.joins import skew_join
+from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import release
 
 _END = np.uint64(0)
 _ROOT = 0
 
+# Most grams occur once, and a shuffled row for each costs far more than counting it. So a task
+# gathers a load of tallies, and sends those of one bucket as a single row of bytes.
+_TALLY = np.dtype([("context", "<i8"), ("word", "<i8"), ("n", "<i4")])
+_LOAD = 1 << 19
+_MIN_BUCKETS = 1 << 12
+_PARCELS_PER_CHUNK = 512
+
+# Rare weights are joined in parts, so that the disk holds the shuffle of only one at a time.
+_JOIN_PARTS = [f"grams_{number}" for number in range(4)]
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How a tree is grown. The shares are of all training tokens."""
+    """How a tree is grown."""
 
     max_depth: int = 3
-    min_context_share: float = 1e-4
-    """How common a context must be to be tested, which allows its inverse of states per depth."""
     min_count: int = 4
-    """Rarer successors of a context leave their probability to the shorter context."""
+    """Rarer successors of a context leave their probability to the shorter context.
+
+    Every context that occurs this often, and at least twice, is tested. A rarer one has only such
+    successors, and so the same distribution as its suffix.
+    """
     min_divergence: float = 0.01
     """The Kullback-Leibler divergence from its suffix, in nats, that makes a context a state."""
     discount: float = 0.75
     pseudo_count: float = 0.1
     hot_share: float = 1e-6
-    """Gains this common are broadcast, at most its inverse per depth. No score depends on it."""
+    """Grams with this share of the training tokens are broadcast. No score depends on it."""
 
 
 class SuffixTree(NamedTuple):
-    """A fitted model. Words and contexts are 64-bit fingerprints."""
-
-    states: list[pd.Series]
-    """For each depth from 0, the log10 back-off weight by context."""
-    gains: DataFrame
-    """The ``depth``, count ``n`` and log10 ``gain`` of each ``key``, a context XOR a word."""
+    """A fitted model. Words, contexts and grams are 64-bit fingerprints."""
+
+    states: DataFrame
+    """The ``depth`` and ``context`` of each state, the root among them."""
+    weights: DataFrame
+    """The count ``n`` and log10 ``weight`` of each ``gram``, and a single token's ``root_gain``."""
+    root_back_off: float
+    """The log10 probability of an unknown word at the root."""
     n_tokens: int
     settings: TreeSettings
 
@@ -76,70 +100,128 @@ def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return arrays.mix(context ^ word).view(np.int64)
 
 
-def _walk(
-    tokens: np.ndarray, bounds: np.ndarray, levels: Sequence[pd.Index]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth: the tokens whose history ends with a context of that level, and its index."""
-    history = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    places = np.arange(len(tokens))
-    yield places, np.zeros_like(places)
-    for depth, level in enumerate(levels[1:], 1):
-        places = places[history[places] >= depth]
-        words = (tokens[places - back] for back in range(depth, 0, -1))
-        found = level.get_indexer(reduce(_extended, words, _ROOT))
-        places = places[found >= 0]
-        yield places, found[found >= 0]
+def _grams(tokens: np.ndarray, max_depth: int) -> Iterator[np.ndarray]:
+    """For each depth from 0, the gram of each token and that many before it.
+
+    A gram means something only where the token's own text has that much history.
+    """
+    contexts = np.full_like(tokens, _ROOT)
+    for _ in range(max_depth + 1):
+        grams = _extended(contexts, tokens)
+        yield grams
+        contexts = np.roll(grams, 1)
+
+
+def _history(bounds: np.ndarray) -> np.ndarray:
+    """How many tokens of its own text precede each token."""
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """How often, ``n``, each ``word`` follows the root ``context``, and the ``gram`` they make."""
+
+    def list_words(chunk: Texts, _rows: pa.RecordBatch) -> Iterator[Columns]:
+        words, counts = np.unique(_tokens(chunk)[0], return_counts=True)
+        yield {"word": words, "n": counts}
+
+    def as_gram(words: pa.Array) -> pa.Array:
+        return pa.array(_extended(_ROOT, words.to_numpy()))
 
+    counts = flat_map_texts(texts, list_words, "word long, n long")
+    names = {"context": F.lit(_ROOT).cast("long"), "gram": F.arrow_udf(as_gram, "long")("word")}
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).withColumns(names)
 
-def _count_successors(texts: DataFrame, levels: Sequence[pd.Index]) -> DataFrame:
-    """How often, ``n``, each ``word`` follows each context of the last level, by its ``node``."""
 
-    def list_successors(chunk: Texts, _rows: pa.RecordBatch) -> Iterator[Columns]:
-        tokens, bounds = _tokens(chunk)
-        *_, (places, nodes) = _walk(tokens, bounds, levels)
-        yield {"node": nodes, "word": tokens[places]}
+def _add_up(
+    contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, least: int = 1
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each context and word once, with the sum of their counts, if that reaches ``least``."""
+    keys = contexts ^ words
+    order = np.argsort(keys)
+    runs = arrays.run_bounds(keys[order])
+    sums = arrays.part_sums(counts[order], runs)
+    chosen = order[runs[:-1][sums >= least]]
+    return contexts[chosen], words[chosen], sums[sums >= least]
 
-    pairs = flat_map_texts(texts, list_successors, "node int, word long")
-    return pairs.groupBy("node", "word").agg(F.count("*").alias("n"))
+
+def _tallies(texts: Texts, depth: int, usual: BitFilter) -> np.ndarray:
+    """Count the grams that are ``usual`` without their first token, and also without their last.
+
+    That loses no usual gram, as none is more common than its parts.
+    """
+    tokens, bounds = _tokens(texts)
+    *_, shorter = _grams(tokens, depth - 1)
+    passing = usual.passing(shorter)
+    places = passing[1:][np.diff(passing) == 1]
+    places = places[_history(bounds)[places] >= depth]
+    counted = _add_up(shorter[places - 1], tokens[places], np.ones_like(places))
+    return np.rec.fromarrays(counted, dtype=_TALLY)
+
+
+def _parcels(load: Sequence[np.ndarray], n_buckets: int) -> pa.RecordBatch:
+    """The bytes of the ``tallies`` of each ``bucket``."""
+    tallies = np.concatenate(load)
+    buckets = (tallies["context"] ^ tallies["word"]) % n_buckets
+    order = arrays.stable_order(buckets)
+    runs = arrays.run_bounds(buckets[order])
+    packed = Texts(tallies.take(order).tobytes(), runs * _TALLY.itemsize)
+    return pa.record_batch({"bucket": buckets[order[runs[:-1]]], "tallies": packed.to_arrow()})
+
+
+def _count_successors(
+    texts: DataFrame, n_tokens: int, depth: int, usual: BitFilter, least: int
+) -> DataFrame:
+    """Like :func:`_count_words`, for what follows contexts of ``depth`` words ``least`` times."""
+    n_buckets = max(_MIN_BUCKETS, n_tokens // _LOAD)
+
+    def pack_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load, size = [], 0
+        for batch in batches:
+            for part in text_chunks(batch["text"]):
+                load.append(_tallies(Texts.of(batch["text"][part]), depth, usual))
+                size += len(load[-1])
+                if size >= _LOAD:
+                    yield _parcels(load, n_buckets)
+                    load, size = [], 0
+        if size:
+            yield _parcels(load, n_buckets)
+
+    def add_tallies(parcels: pa.RecordBatch) -> Columns:
+        tallies = np.frombuffer(Texts.of(parcels["tallies"]).data, _TALLY)
+        context, word, n = _add_up(tallies["context"], tallies["word"], tallies["n"], least)
+        return {"context": context, "word": word, "n": n, "gram": _extended(context, word)}
+
+    parcels = spread(texts.mapInArrow(pack_tallies, "bucket long, tallies binary"), "bucket")
+    schema = "context long, word long, n long, gram long"
+    return flat_map_groups(parcels, "bucket", add_tallies, schema, _PARCELS_PER_CHUNK)
 
 
 class _Level(NamedTuple):
-    """The candidate contexts of one depth, and the probability ``p`` of their usual successors."""
+    """What follows the contexts of one depth."""
 
-    contexts: pd.DataFrame
     successors: DataFrame
+    """The count ``n``, probability ``p`` and log10 ``gain`` of a ``word`` after a ``context``.
 
-
-def _root_level(texts: DataFrame, settings: TreeSettings) -> _Level:
-    counts = _count_successors(texts, [pd.Index([_ROOT])])
-    counts, totals = store_with(counts, n=F.zeroifnull(F.sum("n")), n_words=F.count("*"))
-    extra = settings.pseudo_count
-    mass = totals["n"] + extra * (totals["n_words"] + 1)
-    root = {"suffix": _ROOT, "total": totals["n"], "back_off": extra / mass, "divergence": math.inf}
-    successors = counts.select(
-        F.lit(_ROOT).cast("long").alias("context"),
-        "word",
-        "n",
-        ((F.col("n") + extra) / mass).alias("p"),
-        F.log10(1 + F.col("n") / extra).alias("gain"),
-    )
-    return _Level(pd.DataFrame(root, pd.Index([_ROOT], name="context")), successors)
+    The two make a ``gram``, whose ``tail`` is what remains without its first token.
+    """
+    n_usual: int
+    """How many of them reach ``min_count``."""
 
 
-def _candidates(level: _Level, least: float) -> pd.DataFrame:
-    """The ``suffix`` and ``total`` of each context one word longer that occurs ``least`` times."""
-    is_context = (F.col("n") >= least) & (F.col("word") != int(_END))
-    common = level.successors.where(is_context).select("context", "word", "n").toArrow()
-    context, word, total = (column.to_numpy() for column in common.columns)
-    shorter = _extended(level.contexts["suffix"].loc[context].to_numpy(), word)
-    columns = {"suffix": np.where(context == _ROOT, _ROOT, shorter), "total": total}
-    return pd.DataFrame(columns, pd.Index(_extended(context, word), name="context")).sort_index()
+def _root_level(counts: DataFrame, mass: float, n_usual: int, settings: TreeSettings) -> _Level:
+    n, extra = F.col("n"), settings.pseudo_count
+    columns = {
+        "tail": F.lit(_ROOT).cast("long"),
+        "p": (n + extra) / mass,
+        "gain": F.log10(1 + n / extra),
+    }
+    return _Level(counts.withColumns(columns), n_usual)
 
 
 def _next_level(
-    texts: DataFrame, levels: Sequence[_Level], contexts: pd.DataFrame, settings: TreeSettings
+    texts: DataFrame, n_tokens: int, depth: int, previous: _Level, settings: TreeSettings
 ) -> _Level:
-    """Smooth what follows the ``contexts``, and estimate their divergence from their suffixes.
+    """Smooth what follows the contexts of ``depth`` words, with the ``evidence`` that they diverge.
 
     Each occurrence is left out of the count that scores it. Otherwise chance alone would make
     every sparse distribution look divergent.
@@ -148,32 +230,63 @@ def _next_level(
     def discounted(count: Column) -> Column:
         return F.when(count >= settings.min_count, count - settings.discount).otherwise(0.0)
 
-    def per_node(rows: DataFrame, value: Column) -> np.ndarray:
-        node, sums = rows.groupBy("node").agg(F.sum(value)).toArrow().columns
-        return np.bincount(node.to_numpy(), sums.to_numpy(), len(contexts))
-
     n, total, inherited = F.col("n"), F.col("total"), F.col("back_off") * F.col("suffix_p")
-    counts = _count_successors(texts, [*(level.contexts.index for level in levels), contexts.index])
-    counts = store(counts.where(n >= settings.min_count))
-    contexts = contexts.assign(back_off=1 - per_node(counts, discounted(n)) / contexts["total"])
-    nodes = contexts.reset_index().assign(node=np.arange(len(contexts), dtype=np.int32))
-    nodes = texts.sparkSession.createDataFrame(pa.Table.from_pandas(nodes))
-    shorter = levels[-1].successors.selectExpr("context AS suffix", "word", "p AS suffix_p", "n")
-    shorter = shorter.where(n >= settings.min_count).drop("n")
+    usual = previous.successors.where(n >= settings.min_count)
+    usual_filter = BitFilter.of(usual.select("gram"), previous.n_usual)
+    counts = _count_successors(texts, n_tokens, depth, usual_filter, settings.min_count)
+    counts, n_usual = store_counted(counts)
+    usual_filter.cells.unpersist()
+
+    candidates = usual.where(n >= 2).selectExpr("gram AS context", "tail AS suffix", "n AS total")
+    claimed = counts.groupBy("context").agg(F.sum(discounted(n)).alias("claimed"))
+    back_off = 1 - F.col("claimed") / total
+    contexts = claimed.join(candidates, "context").withColumn("back_off", back_off)
+    shorter = usual.selectExpr("context AS suffix", "word", "p AS suffix_p", "gram AS tail")
     successors = store(
-        skew_join(counts.join(F.broadcast(nodes), "node"), shorter, ["suffix", "word"]).select(
-            "node",
-            "context",
-            "word",
-            "n",
+        skew_join(skew_join(counts, contexts, "context"), shorter, ["suffix", "word"]).select(
+            *counts.columns,
+            "tail",
+            "suffix",
+            "total",
+            "back_off",
             (discounted(n) / total + inherited).alias("p"),
             F.log10(1 + discounted(n) / total / inherited).alias("gain"),
             (n / total * F.log1p(discounted(n - 1) / (total - 1) / inherited)).alias("evidence"),
         )
     )
     release(counts)
-    divergence = np.log(contexts["back_off"]) + per_node(successors, F.col("evidence"))
-    return _Level(contexts.assign(divergence=divergence), successors)
+    return _Level(successors, n_usual)
+
+
+def _choose_states(levels: Sequence[_Level], settings: TreeSettings) -> list[DataFrame]:
+    """For each depth from 1, the contexts that diverge or are the suffix of a longer state."""
+    states = []
+    for level in reversed(levels[1:]):
+        contexts = level.successors.groupBy("context").agg(
+            *[F.first(name).alias(name) for name in ("suffix", "total", "back_off")],
+            F.sum("evidence").alias("evidence"),
+        )
+        is_state = F.log("back_off") + F.col("evidence") >= settings.min_divergence
+        if states:
+            needed = states[0].selectExpr("suffix AS context", "true AS is_needed").distinct()
+            contexts = contexts.join(needed, "context", "left")
+            is_state |= F.col("is_needed")
+        chosen = contexts.where(is_state).select("context", "suffix", "total", "back_off")
+        states.insert(0, store(chosen))
+    return states
+
+
+def _gram_weights(levels: Sequence[_Level], states: Sequence[DataFrame]) -> DataFrame:
+    """Each gram's gain, and its back-off weight if it is a state, as a token always follows it."""
+    no_gain = "double(NULL) AS root_gain"
+    terms = [levels[0].successors.selectExpr("gram", "n", "gain AS weight", "gain AS root_gain")]
+    for level, own in zip(levels[1:], states):
+        kept = skew_join(level.successors, own.select("context"), "context", "semi")
+        terms.append(kept.selectExpr("gram", "n", "gain", no_gain))
+        terms.append(own.selectExpr("context", "total", "log10(back_off)", no_gain))
+    merged = {"n": F.max, "weight": F.sum, "root_gain": F.sum}
+    by_gram = reduce(DataFrame.union, terms).groupBy("gram")
+    return by_gram.agg(*[merge(name).alias(name) for name, merge in merged.items()])
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -183,55 +296,69 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     fitted to no rows knows no token, and gives each the probability 1 of being unknown.
     """
     texts = docs.select(text_bytes())
-    levels = [_root_level(texts, settings)]
-    n_tokens = int(levels[0].contexts["total"].iloc[0])
-    least = max(settings.min_context_share * n_tokens, settings.min_count, 2)
-    while len(levels) <= settings.max_depth and len(contexts := _candidates(levels[-1], least)):
-        levels.append(_next_level(texts, levels, contexts, settings))
-
-    states, gains, needed = [], [], []
-    for depth, (contexts, successors) in reversed(list(enumerate(levels))):
-        diverges = contexts["divergence"] >= settings.min_divergence
-        retained = contexts[diverges | contexts.index.isin(needed)]
-        needed = retained["suffix"]
-        states.insert(0, np.log10(retained["back_off"]))
-        names = docs.sparkSession.createDataFrame(pa.table({"context": retained.index.to_numpy()}))
-        kept = successors.join(F.broadcast(names), "context", "semi")
-        gains.append(kept.selectExpr("context ^ word AS key", f"{depth} AS depth", "n", "gain"))
-    return SuffixTree(states, reduce(DataFrame.union, gains), n_tokens, settings)
-
-
-def _score_in_place(docs: DataFrame, tree: SuffixTree, hot: DataFrame) -> DataFrame:
-    """Each row's sums of the broadcast terms, and the ``keys`` whose gains remain to be joined."""
-    keys, values = (column.to_numpy() for column in hot.select("key", "gain").toArrow().columns)
-    shared = docs.sparkSession.sparkContext.broadcast((tree.states, pd.Series(values, keys)))
-
-    def walk_states(texts: Texts) -> Columns:
-        states, hot_gains = shared.value
+    words, totals = store_with(
+        _count_words(texts),
+        n=F.zeroifnull(F.sum("n")),
+        n_words=F.count("*"),
+        n_usual=F.count_if(F.col("n") >= settings.min_count),
+    )
+    mass = totals["n"] + settings.pseudo_count * (totals["n_words"] + 1)
+    levels = [_root_level(words, mass, totals["n_usual"], settings)]
+    while len(levels) <= settings.max_depth and levels[-1].n_usual:
+        levels.append(_next_level(texts, totals["n"], len(levels), levels[-1], settings))
+
+    chosen = _choose_states(levels, settings)
+    weights = store(_gram_weights(levels, chosen))
+    release(words, *[level.successors for level in levels[1:]])
+    states = docs.sparkSession.range(1).selectExpr("0 AS depth", f"{_ROOT}L AS context")
+    for depth, own in enumerate(chosen, 1):
+        states = states.union(own.select(F.lit(depth), "context"))
+    root_back_off = math.log10(settings.pseudo_count / mass)
+    return SuffixTree(states, weights, root_back_off, totals["n"], settings)
+
+
+def _score_in_place(
+    docs: DataFrame, tree: SuffixTree, hot: DataFrame, rare: BitFilter
+) -> DataFrame:
+    """Each row's sums of the ``hot`` weights, and its grams that may have a ``rare`` one."""
+    hot = hot.select("gram", "weight", "root_gain").toArrow().to_pandas().set_index("gram")
+    shared = docs.sparkSession.sparkContext.broadcast(hot)
+    max_depth, root_back_off = tree.settings.max_depth, tree.root_back_off
+
+    def sum_weights(texts: Texts) -> Columns:
+        weights = shared.value
         tokens, bounds = _tokens(texts)
-        row_of, n_rows = arrays.owners(bounds), texts.n_texts
-        scores, n_found, missing = [], [], []
-        for level, (places, nodes) in zip(states, _walk(tokens, bounds, [s.index for s in states])):
-            row, key = row_of[places], level.index.to_numpy()[nodes] ^ tokens[places]
-            found = hot_gains.index.get_indexer(key)
-            is_hot = found >= 0
-            terms = level.to_numpy()[nodes]
-            terms[is_hot] += hot_gains.to_numpy()[found[is_hot]]
-            scores.append(np.bincount(row, terms, n_rows))
-            n_found.append(np.bincount(row[is_hot], minlength=n_rows))
-            missing.append((row[~is_hot], key[~is_hot]))
-        row, key = map(np.concatenate, zip(*missing))
-        key_bounds = arrays.bounds_of(np.bincount(row, minlength=n_rows))
-        return {
+        row_of, history, n_rows = arrays.owners(bounds), _history(bounds), texts.n_texts
+        places, terms, missing = np.arange(len(tokens)), np.full(len(tokens), root_back_off), []
+        for depth, grams in enumerate(_grams(tokens, max_depth)):
+            places = places[history[places] >= depth]
+            found = weights.index.get_indexer(grams[places])
+            at_hot, others, found = places[found >= 0], places[found < 0], found[found >= 0]
+            if not depth:
+                n_known, base_terms = np.bincount(row_of[at_hot], minlength=n_rows), terms.copy()
+                base_terms[at_hot] += weights["root_gain"].to_numpy()[found]
+            terms[at_hot] += weights["weight"].to_numpy()[found]
+            at_rare = others[rare.passing(grams[others])]
+            missing.append((row_of[at_rare], grams[at_rare]))
+            # A gram has a weight only if its tail has one.
+            places = np.concatenate([at_hot, at_rare])
+        row, gram = map(np.concatenate, zip(*missing))
+        order = arrays.stable_order(row)
+        row, gram, asked = row[order], gram[order], {}
+        part_of = gram % len(_JOIN_PARTS)
+        for number, part in enumerate(_JOIN_PARTS):
+            own = np.flatnonzero(part_of == number)
+            asked[part] = to_lists(gram[own], np.searchsorted(row[own], np.arange(n_rows + 1)))
+        return asked | {
             "n_tokens": np.diff(bounds),
-            "n_known": n_found[0],
-            "base_score": scores[0],
-            "score": sum(scores),
-            "keys": to_lists(key[arrays.stable_order(row)], key_bounds),
+            "n_known": n_known,
+            "base_score": np.bincount(row_of, base_terms, n_rows),
+            "score": np.bincount(row_of, terms, n_rows),
         }
 
-    schema = "n_tokens long, n_known long, base_score double, score double, keys array<long>"
-    return docs.select("doc_id", per_text(walk_states, schema, "text"))
+    schema = "n_tokens long, n_known long, base_score double, score double"
+    schema += "".join(f", {part} array<long>" for part in _JOIN_PARTS)
+    return docs.select("doc_id", per_text(sum_weights, schema, "text"))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -243,15 +370,20 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     Every row gets a result, whatever its id.
     """
     is_hot = F.col("n") >= tree.settings.hot_share * tree.n_tokens
-    begun = _score_in_place(docs, tree, tree.gains.where(is_hot))
+    rare = tree.weights.where(~is_hot).drop("n")
+    rare_filter = BitFilter.of(rare.select("gram"), rare.count())
+    begun = _score_in_place(docs, tree, tree.weights.where(is_hot), rare_filter)
     begun = store(begun.withColumn("serial", F.monotonically_increasing_id()))
-    asked = begun.select("serial", F.explode("keys").alias("key"))
-    at_root = F.when(F.col("depth") == 0, F.col("gain"))
-    sums = {"n_known": F.count(at_root), "base_score": F.sum(at_root), "score": F.sum("gain")}
-    rest = (
-        skew_join(asked, tree.gains.where(~is_hot).drop("n"), "key")
-        .groupBy("serial")
-        .agg(*[total.alias(f"rest_{name}") for name, total in sums.items()])
-    )
+    rare_filter.cells.unpersist()
+    at_root = F.col("root_gain")
+    sums = {"n_known": F.count(at_root), "base_score": F.sum(at_root), "score": F.sum("weight")}
+    parts = []
+    for number, part in enumerate(_JOIN_PARTS):
+        asked = begun.select("serial", F.explode(part).alias("gram"))
+        own = rare.where(F.pmod("gram", len(_JOIN_PARTS)) == number)
+        by_row = skew_join(asked, own, "gram").groupBy("serial")
+        parts.append(store(by_row.agg(*[total.alias(name) for name, total in sums.items()])))
+    by_row = reduce(DataFrame.union, parts).groupBy("serial")
+    rest = by_row.agg(*[F.sum(name).alias(f"rest_{name}") for name in sums])
     totals = [(F.col(name) + F.zeroifnull(f"rest_{name}")).alias(name) for name in sums]
     return begun.join(rest, "serial", "left").select("doc_id", "n_tokens", *totals)

@@ -7,12 +7,13 @@ from dataclasses import replace
 
 import pytest
 
+from lodesift.llm import bit_filter, language_model
 from lodesift.llm.language_model import TreeSettings, fit_suffix_tree, score_texts
 from tests.helpers import keyed, rows
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, ordered
 
-SETTINGS = TreeSettings(min_context_share=0.002, hot_share=0.01)
+SETTINGS = TreeSettings(hot_share=0.01)
 
 
 def rhyme(seed: int) -> str:
@@ -35,7 +36,7 @@ class PlainTree:
             for at, token in enumerate(tokens):
                 for depth in range(min(at, settings.max_depth) + 1):
                     self.after[tuple(tokens[at - depth : at])][token] += 1
-        least = max(settings.min_context_share * self.after[()].total(), settings.min_count)
+        least = max(settings.min_count, 2)
         common = [context for context, seen in self.after.items() if seen.total() >= least]
         telling = [c for c in common if c and self.divergence(c) >= settings.min_divergence]
         self.states = {()} | {context[n:] for context in telling for n in range(len(context))}
@@ -78,12 +79,33 @@ def tree(spark):
 @pytest.mark.parametrize("hot_share", [0, 0.01, 2], ids=["all broadcast", "both", "all joined"])
 def test_scores_equal_those_of_the_plain_tree(spark, tree, hot_share):
     plain = PlainTree([text for _, text in TRAINING], SETTINGS)
-    assert dict(enumerate(map(len, tree.states))) == Counter(map(len, plain.states))
+    n_states = keyed(tree.states.groupBy("depth").count(), "depth", "count")
+    assert n_states == Counter(map(len, plain.states))
     split = tree._replace(settings=replace(SETTINGS, hot_share=hot_share))
     found = keyed(score_texts(documents(spark, UNSEEN), split), "doc_id", "score")
     assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in UNSEEN})
 
 
+def test_rare_contexts_are_states_however_much_other_text_there_is(spark):
+    phrases = ["x p q left", "y p q right"]
+    texts = phrases * 8 + ["filler " * 1000] * 200
+    plain = PlainTree(texts, TreeSettings())
+    assert {("q",), ("p", "q"), ("x", "p", "q")} <= plain.states
+    fitted = fit_suffix_tree(documents(spark, list(enumerate(texts))))
+    scored = score_texts(documents(spark, list(enumerate(phrases))), fitted)
+    expected = dict(enumerate(map(plain.score, phrases)))
+    assert keyed(scored, "doc_id", "score") == pytest.approx(expected)
+
+
+def test_overfull_filters_and_small_loads_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(bit_filter, "MAX_BITS", 64)
+    monkeypatch.setattr(language_model, "_LOAD", 50)
+    plain = PlainTree([text for _, text in TRAINING], SETTINGS)
+    fitted = fit_suffix_tree(documents(spark, TRAINING), SETTINGS)
+    found = keyed(score_texts(documents(spark, UNSEEN), fitted), "doc_id", "score")
+    assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in UNSEEN})
+
+
 def test_only_telling_contexts_are_states_and_each_has_a_proper_distribution():
     plain = PlainTree([text for _, text in TRAINING], SETTINGS)
     assert {("up",), ("red", "mid"), ("x", "p", "q"), ("p", "q")} <= plain.states
