@@ -15,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.llm import arrays
 from lodesift.llm.batches import Columns, flat_map_texts, per_text
-from lodesift.llm.corpus import store_with, text_bytes
+from lodesift.llm.corpus import store, text_bytes
 from lodesift.llm.texts import Texts, Words
 from lodesift.scale.joins import skew_join
 from lodesift.scale.ranking import top_per_group
@@ -60,8 +60,8 @@ class QualityRules:
     n_common_words: int = 24
     max_reference_symbols: float = 0.1
     """A document with more symbols per word, or one that fails a counting rule, is not plain."""
-    min_language_share: float = 0.001
-    """A language needs this share of all plain words for a reference, which bounds their number."""
+    min_language_words: int = 1000
+    """A language needs so many plain words for a reference. Fewer would describe mostly chance."""
 
     def limits(self, n_chars: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """The class distance and the word distance allowed to texts of these lengths."""
@@ -166,6 +166,12 @@ def _counting_rules(texts: Texts, rules: QualityRules) -> dict[str, np.ndarray]:
     }
 
 
+def _language(docs: DataFrame) -> Column:
+    """The ``lang`` as a string, which is empty for a null or without that column."""
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return F.coalesce(lang.cast("string"), F.lit("")).alias("lang")
+
+
 def _plain_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """How often, ``n``, each ``term`` occurs per ``lang``. It ``is_word`` or a character class."""
 
@@ -182,18 +188,20 @@ def _plain_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
                 tags = {"lang": pa.repeat(lang, len(terms)), "is_word": [is_word] * len(terms)}
                 yield tags | {"term": terms, "n": counts}
 
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select(F.coalesce(lang.cast("string"), F.lit("")).alias("lang"), text_bytes())
+    texts = docs.select(_language(docs), text_bytes())
     counts = flat_map_texts(texts, count_terms, "lang string, is_word boolean, term binary, n long")
     return counts.groupBy("lang", "is_word", "term").agg(F.sum("n").alias("n"))
 
 
 def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """A reference for each ``lang`` from all its plain documents. Null is a language too."""
+    """A reference for each ``lang`` from all its plain documents. Null is a language too.
+
+    A language gets one if those hold ``min_language_words``, whatever the size of the others.
+    """
     n_words = F.zeroifnull(F.sum(F.when(F.col("is_word"), F.col("n"))))
-    counts, totals = store_with(_plain_counts(docs, rules), n_words=n_words)
+    counts = store(_plain_counts(docs, rules))
     sizes = counts.groupBy("lang").agg(n_words.alias("n_words"))
-    common = sizes.where(F.col("n_words") >= max(1, rules.min_language_share * totals["n_words"]))
+    common = sizes.where(F.col("n_words") >= max(1, rules.min_language_words))
     limit = max(rules.n_common_words, len(CHARACTER_CLASSES))
     leading = top_per_group(counts, ["lang", "is_word"], [F.desc("n"), "term"], limit)
     terms = F.sort_array(F.collect_list(F.struct("rank", "is_word", "term", "n")))
@@ -211,6 +219,26 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> l
     return references
 
 
+def _word_counts(
+    words: Words, known: pd.Index, own_bins: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """For each language in turn, each text's counts of its ``known`` words, and last of all others.
+
+    A histogram of all languages' words at once would grow with their number.
+    """
+    found = known.get_indexer(words.hashes())
+    row, found = arrays.owners(words.bounds)[found >= 0], found[found >= 0]
+    row, sizes = row[arrays.stable_order(found)], np.bincount(found, minlength=len(known))
+    starts, n_words = arrays.bounds_of(sizes), words.counts()
+    for bins in own_bins:
+        n_bins = len(bins) + 1
+        cells = row[arrays.ranges(starts[bins], sizes[bins])] * n_bins
+        cells += np.repeat(np.arange(len(bins)), sizes[bins])
+        counts = np.bincount(cells, minlength=len(n_words) * n_bins).reshape(-1, n_bins)
+        counts[:, -1] = n_words - counts.sum(1)
+        yield counts
+
+
 def apply_quality_rules(
     docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()
 ) -> DataFrame:
@@ -221,30 +249,39 @@ def apply_quality_rules(
     ``n_repeat_words``. A text is kept unless it is ``base_failed``, for being short or repetitive,
     or is too far from every reference. So a wrong or missing language tag costs it nothing.
 
+    A text whose ``lang`` has no reference is spared the word test, as the common words of other
+    languages say nothing about it. In a table without that column, no text is spared.
+
     A null text is empty and fails. Every row gets a result, whatever its id. Of equally near
     languages the first is named. Without references only the counting rules decide.
     """
     vocabulary = pd.Index(sorted({word for reference in references for word in reference.words}))
-    own_bins = [vocabulary.get_indexer(reference.words) + 1 for reference in references]
+    own_bins = [vocabulary.get_indexer(reference.words) for reference in references]
     known = pd.Index(Texts.of(list(vocabulary)).words().hashes())
+    names = pa.array([reference.lang for reference in references] or [None], pa.string())
+    tags = pd.Index(sorted({reference.lang or "" for reference in references}))
+    is_tagged = "lang" in docs.columns
 
-    def judge_texts(texts: Texts) -> Columns:
+    def judge_texts(texts: Texts, lang: pa.Array) -> Columns:
         base, classes = _counting_rules(texts, rules), _class_counts(texts)
-        words = texts.lower().words()
-        common = _histograms(words.bounds, known.get_indexer(words.hashes()) + 1, len(known) + 1)
-        distances = np.zeros((max(len(references), 1), 2, texts.n_texts))
-        for own, reference, bins in zip(distances, references, own_bins):
-            counts = np.column_stack([common[:, bins], base["n_words"] - common[:, bins].sum(1)])
-            own[0] = jensen_shannon_distance(classes, reference.class_shares)
-            own[1] = jensen_shannon_distance(counts, reference.word_shares)
-        excess = (distances / rules.limits(classes.sum(1), base["n_words"])).max(1)
-        nearest = np.lexsort((distances.sum(1), excess > 1), axis=0)[0]
-        names = pa.array([reference.lang for reference in references] or [None], pa.string())
+        limits = rules.limits(classes.sum(1), base["n_words"])
+        if is_tagged:
+            limits[1, tags.get_indexer(lang.to_pylist()) < 0] = np.inf
+        nearest, distances = np.zeros(texts.n_texts, int), np.zeros((2, texts.n_texts))
+        passes = np.ones(texts.n_texts, bool)
+        word_counts = _word_counts(texts.lower().words(), known, own_bins)
+        for number, (reference, counts) in enumerate(zip(references, word_counts)):
+            histograms = (classes, reference.class_shares), (counts, reference.word_shares)
+            own = np.array([jensen_shannon_distance(*pair) for pair in histograms])
+            fits = (own <= limits).all(0)
+            # A language within the limits goes before one that is only nearer.
+            wins = (number == 0) | np.where(fits == passes, own.sum(0) < distances.sum(0), fits)
+            nearest[wins], distances[:, wins], passes[wins] = number, own[:, wins], fits[wins]
         return base | {
-            "kept": ~base["base_failed"] & (excess.min(0) <= 1),
+            "kept": ~base["base_failed"] & passes,
             "nearest_lang": names.take(nearest),
-            "class_distance": distances[nearest, 0, np.arange(texts.n_texts)],
-            "word_distance": distances[nearest, 1, np.arange(texts.n_texts)],
+            "class_distance": distances[0],
+            "word_distance": distances[1],
         }
 
     schema = (
@@ -252,4 +289,5 @@ def apply_quality_rules(
         "base_failed boolean, kept boolean, "
         "nearest_lang string, class_distance double, word_distance double"
     )
-    return docs.select("doc_id", per_text(judge_texts, schema, "text"))
+    tagged = docs.select("doc_id", "text", _language(docs))
+    return tagged.select("doc_id", per_text(judge_texts, schema, "text", "lang"))

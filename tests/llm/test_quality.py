@@ -16,6 +16,7 @@ from tests.llm.samples import documents, junk, odd_documents, ordered, prose
 
 COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 OTHER_WORDS = "der die und den von zu das mit sich auf".split()
+TAGGED = "doc_id long, text string, lang string"
 QUICK = Training(shard_size=100, steps_per_round=2_000)
 
 
@@ -65,6 +66,24 @@ def test_divergent_texts_go_and_prose_of_any_language_stays(spark, references):
     assert rows(judged.where("doc_id >= 59"), "doc_id", "nearest_lang") == [(59, "en"), (60, None)]
 
 
+def test_a_small_language_keeps_its_reference_beside_a_large_one(spark):
+    small = table(spark, TAGGED, [(n, prose(n, 300, OTHER_WORDS), "de") for n in range(4)])
+    large = table(spark, TAGGED, [(9, prose(9, 3000), "en")] * 500)
+    learned = learn_references(small.union(large))
+    assert [own.lang for own in learned] == ["de", "en"]
+    judged = apply_quality_rules(small.union(small.replace("de", "en", "lang")), learned)
+    assert rows(judged, "kept", "nearest_lang") == [(True, "de")] * 8
+
+
+def test_a_language_without_a_reference_is_spared_only_the_word_test(spark, references):
+    # Made up for the test: prose with a third language's function words, and corrupted text.
+    text = prose(0, 300, "ja on ei se että oli hän mutta kun niin".split())
+    docs = [(1, text, "fi"), (2, text, "en"), (3, text, None), (4, junk(0, 300), "fi")]
+    judged = apply_quality_rules(table(spark, TAGGED, docs), references)
+    assert keyed(judged, "doc_id", "kept") == {1: True, 2: False, 3: False, 4: False}
+    assert learn_references(table(spark, TAGGED, [(1, text, "fi")])) == []
+
+
 def test_a_text_below_the_minimum_lengths_is_not_compared(spark, references):
     docs = documents(spark, [(1, junk(0, 30))])
     lenient = QualityRules(min_chars_for_classes=1000)
