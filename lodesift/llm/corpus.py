@@ -33,6 +33,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text, which lie between ASCII white space, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of a row: its id, which ranks last if it is null, and a hash of its text."""
     return [

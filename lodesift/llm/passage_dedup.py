@@ -180,15 +180,11 @@ def _borrowed_spans(docs: DataFrame, min_words: int, group_size: int) -> DataFra
 
 def _cut_words(texts: Texts, found: pa.Array) -> Columns:
     spans, words = Spans.merged(found), texts.words()
-    base = words.bounds[spans.row]
-    next_word = np.append(words.starts, len(texts.data))[base + spans.end]
-    ends = np.minimum(next_word, texts.bounds[spans.row + 1])
-    kept = shared_text.without_bytes(texts, words.starts[base + spans.start], ends, spans.bounds)
     return {
         "n_words": words.counts(),
         "n_removed": spans.sizes(),
         "spans": spans.to_arrow(),
-        "kept": kept.to_arrow(),
+        "kept": shared_text.without_words(words, spans).to_arrow(),
     }
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodesift.llm import arrays
 from lodesift.llm.batches import Columns, flat_map_texts, from_lists, take_columns, to_lists
 from lodesift.llm.corpus import KEY
-from lodesift.llm.texts import Texts
+from lodesift.llm.texts import Texts, Words
 from lodesift.scale.joins import skew_join
 
 PIECE = ["anchor", "digest"]
@@ -176,13 +176,18 @@ class Spans(NamedTuple):
     end: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def covering(cls, row: np.ndarray, start: np.ndarray, end: np.ndarray, n_rows: int) -> "Spans":
+        """The maximal runs that the given spans cover."""
+        row, start, end = arrays.merge_spans(row, start, end)
+        return cls(row, start, end, np.searchsorted(row, np.arange(n_rows + 1)))
+
     @classmethod
     def merged(cls, lists: pa.Array) -> "Spans":
         """The maximal runs that a column of ``SPANS_TYPE`` covers."""
         spans, bounds = from_lists(lists)
         starts, ends = (side.to_numpy() for side in spans.flatten())
-        row, starts, ends = arrays.merge_spans(arrays.owners(bounds), starts, ends)
-        return cls(row, starts, ends, np.searchsorted(row, np.arange(len(bounds))))
+        return cls.covering(arrays.owners(bounds), starts, ends, len(lists))
 
     def sizes(self) -> np.ndarray:
         """How many symbols of each text are covered."""
@@ -198,3 +203,11 @@ def without_bytes(texts: Texts, starts: np.ndarray, ends: np.ndarray, bounds: np
     kept = zip([0, *ends.tolist()], [*starts.tolist(), len(texts.data)])
     data = b"".join(texts.data[start:end] for start, end in kept)
     return Texts(data, texts.bounds - arrays.bounds_of(ends - starts)[bounds])
+
+
+def without_words(words: Words, spans: Spans) -> Texts:
+    """The texts less some spans of their words. The white space after a span goes with it."""
+    texts, base = words.texts, words.bounds[spans.row]
+    next_word = np.append(words.starts, len(texts.data))[base + spans.end]
+    ends = np.minimum(next_word, texts.bounds[spans.row + 1])
+    return without_bytes(texts, words.starts[base + spans.start], ends, spans.bounds)

@@ -107,6 +107,12 @@ class Words(NamedTuple):
         """A 64-bit fingerprint of each word."""
         return self.texts.hash_slices(self.starts, self.ends)
 
+    def codes(self) -> np.ndarray:
+        """A number from 0 for each word, which just the words with the same bytes share."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.texts.data))
+        words = Texts(self.texts.data, edges).to_arrow().take(np.arange(0, len(edges) - 1, 2))
+        return words.dictionary_encode().indices.to_numpy()
+
     def spelled(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
         """The bytes of the chosen words."""
         return self.texts.slices(self.starts[chosen], self.ends[chosen]).to_arrow()

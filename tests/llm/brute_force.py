@@ -1,11 +1,14 @@
 """The operators' definitions in plain Python, for lists of ``(doc_id, text)``."""
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
+
 LAST = math.inf
 
 
@@ -159,3 +162,63 @@ def url_verdict(url, rules, default: str = "allow") -> tuple:
     plain_path = "/".join(["", *(folder for folder in folders if folder not in ("", ".")), name])
     plain_host = (urlsplit(f"//{host}").hostname or "").removesuffix(".")
     return host, path, *decide(host, path, otherwise=decide(plain_host, plain_path, default)[1])
+
+
+def periodic_runs(words: list[str], min_length: int = 12) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, found by trying every period."""
+    numbers = {word: number for number, word in enumerate(words)}
+    symbols, periods = np.array([numbers[word] for word in words]), {}
+    for period in range(1, len(words) // 2 + 1):
+        equal = np.r_[False, symbols[period:] == symbols[:-period], False]
+        starts, ends = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2).T
+        is_long = ends + period - starts >= max(min_length, 2 * period)
+        for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist()):
+            periods.setdefault((start, end + period - start), period)
+    runs = [(*stretch, period) for stretch, period in periods.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: list[str], runs) -> list[str]:
+    return outside(words, [(start + period, start + length) for start, length, period in runs])
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(values) -> str:
+    return sha256(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def merkle_tree(nodes: list[str]) -> tuple[str, list[list[tuple]]]:
+    """The top, and for each leaf the sibling or None on each level and whether that is left."""
+    proofs, level = [[] for _ in nodes], 0
+    while len(nodes) > 1:
+        for leaf, proof in enumerate(proofs):
+            other = leaf >> level ^ 1
+            proof.append((nodes[other] if other < len(nodes) else None, other % 2 == 0))
+        nodes, level = [sha256(*nodes[at : at + 2]) for at in range(0, len(nodes), 2)], level + 1
+    return nodes[0], proofs
+
+
+def merkle_fold(digest: str, proof) -> str:
+    for sibling, is_left in proof:
+        digest = sha256(sibling, digest) if is_left else sha256(digest, sibling or "")
+    return digest
+
+
+def manifest_entries(records) -> list[tuple]:
+    """The id, leaf, subroot, root and proof of each ``(doc_id, source, lang, n_chars, text)``."""
+    shards = defaultdict(list)
+    for record in records:
+        doc_id, lang = record[0], record[2]
+        shard = lang is not None, (lang or "").encode()
+        shards[shard].append((doc_id is not None, doc_id, merkle_leaf(record)))
+    members = [sorted(shards[shard]) for shard in sorted(shards)]
+    trees = [merkle_tree([leaf for _, _, leaf in own]) for own in members]
+    root, suffixes = merkle_tree([subroot for subroot, _ in trees])
+    return [
+        (doc_id, leaf, subroot, root, (*proof, *suffix))
+        for own, (subroot, proofs), suffix in zip(members, trees, suffixes)
+        for (_, doc_id, leaf), proof in zip(own, proofs)
+    ]
