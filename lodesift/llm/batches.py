@@ -22,11 +22,15 @@ CHUNK_BYTES = 1 << 18
 _ROW_OVERHEAD = 64
 
 
+def chunks_of(sizes: np.ndarray, chunk_size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive rows whose ``sizes`` add up to about ``chunk_size``."""
+    cuts = run_bounds(bounds_of(sizes + _ROW_OVERHEAD)[:-1] // chunk_size)
+    return (slice(start, end) for start, end in pairwise(cuts))
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about ``chunk_bytes`` of text. No text is ever cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD
-    cuts = run_bounds(bounds_of(sizes)[:-1] // chunk_bytes)
-    return (slice(start, end) for start, end in pairwise(cuts))
+    return chunks_of(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 
 
 def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

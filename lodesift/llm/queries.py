@@ -16,12 +16,14 @@ from lodesift.llm import (
     near_dedup,
     packing,
     passage_dedup,
+    piece_codec,
     quality_classifier,
     quality_rules,
     tokenizing,
     url_filter,
 )
-from lodesift.llm.corpus import is_held_out
+from lodesift.llm.corpus import is_held_out, single_spaced
+from lodesift.llm.piece_model import PieceModel
 from lodesift.sources.tables import load_table, load_widened
 
 QUALITY_FOLDS = 5
@@ -48,12 +50,21 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
 
 
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def word_vocabulary(tokenizer_dir: str | None = None) -> tokenizing.Vocabulary:
     """The word-level BPE in a folder of tokenizers, by default that in ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
     return tokenizing.Vocabulary(path, end_id=0, splits_at_white_space=True)
 
 
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The SentencePiece model in a folder of tokenizers, by default that in ``TOKENIZER_DIR``."""
+    return PieceModel.load(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.Classifier:
     """A classifier of ``docs`` fitted to the ``quality`` labels that are not held out."""
     known = labels.where(~is_held_out(QUALITY_FOLDS)).selectExpr("doc_id", "quality AS label")
@@ -86,9 +97,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when the 50-word passages of earlier documents are removed."""
-    kept_words = F.trim(F.regexp_replace("kept", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return passage_dedup.find_repeated_passages(_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced("kept"), 256).alias("kept_sha256")
     )
 
 
@@ -159,3 +169,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = tokenizing.cut_into_pieces(docs, word_vocabulary(), SEQUENCE_LENGTH)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(digested, SEQUENCE_LENGTH)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and digest of each document's SentencePiece ids, and of the text they spell."""
+    model = piece_model()
+    encoded = piece_codec.encode_texts(_documents(spark, data_dir), model)
+    return piece_codec.decode_ids(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -2,11 +2,15 @@
 
 import hashlib
 import math
+import os
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from lodesift.llm import queries, queries_sql
 from lodesift.llm.corpus import store
@@ -128,3 +132,19 @@ def test_packed_pieces_fill_their_sequences_without_gaps(spark, data_dir, docs):
     ends = pieces.groupby("sequence_id")["length"].cumsum()
     assert (pieces["offset"] + pieces["length"] == ends).all() and ends.max() == 2048
     assert pieces["sequence_id"].nunique() <= 1.005 * math.ceil(pieces["length"].sum() / 2048)
+    tokenizer, expected = Tokenizer.from_file(queries.word_vocabulary().path), []
+    for doc_id, text in docs:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        cuts = enumerate(np.split(ids, range(2048, len(ids), 2048)))
+        expected += [(doc_id, n, 2048 * n, len(cut), zlib.crc32(cut)) for n, cut in cuts]
+    described = pieces[["doc_id", "piece", "start", "length", "ids_crc32"]]
+    assert sorted(described.itertuples(index=False, name=None)) == expected
+
+
+def test_piece_round_trip(spark, data_dir, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    assert rows(queries.piece_round_trip(spark, data_dir)) == [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
+        for doc_id, ids in ((doc_id, library.encode(text)) for doc_id, text in docs)
+    ]
