@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodesift.scale.joins import every_piece, join_both_sides, skew_join, tile_size, with_suffix
@@ -60,10 +60,14 @@ class Groups:
         long = rows.groupBy(*keys).agg(size).where(F.col("_size") > tile)
         return cls(rows, keys, member, tile, None if long.isEmpty() else materialize(long))
 
+    def with_rows(self, rows: DataFrame) -> Groups:
+        """Other rows of the same groups and members, in the same tiles."""
+        return replace(self, rows=rows)
+
     def narrowed(self, rows: DataFrame) -> Groups:
         """Like :meth:`of` for rows whose groups are known to be no longer than these."""
         if self.long is None:
-            return replace(self, rows=rows)
+            return self.with_rows(rows)
         return Groups.of(rows, self.keys, self.member)
 
     def split(self) -> tuple[DataFrame, DataFrame | None]:
@@ -73,12 +77,48 @@ class Groups:
         short, long = (skew_join(self.rows, self.long, self.keys, how) for how in ("anti", "semi"))
         return short, long
 
+    @property
+    def tile_keys(self) -> list[str]:
+        """The columns that tell a group's tiles apart. There are none if every group fits one."""
+        return [] if self.long is None else ["_low", "_high"]
+
+    def bundles(self) -> DataFrame:
+        """The keys and a ``bundle`` of about a tile of rows at most, for each ``piece``."""
+        entry = F.struct(*self.rows.drop(*self.keys).columns)
+        pieces = self._in_pieces().groupBy(*self.keys, F.col("_piece").alias("piece"))
+        return pieces.agg(F.collect_list(entry).alias("bundle"))
+
+    def with_later(
+        self, columns: Sequence[str], by: Sequence[str] = (), within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each row with lists ``later_<column>`` of the values of its group's higher members.
+
+        A row of a long group comes once per tile, with that tile's part of the lists. Only rows
+        that agree in the columns ``by`` and ``within`` meet. The result is partitioned by the keys,
+        ``by`` and the ``tile_keys``. No listed value may be null.
+        """
+        task = [*self.keys, *by, *self.tile_keys]
+        descending = Window.partitionBy(*task, *within).orderBy(F.desc(self.member))
+        higher = descending.rowsBetween(Window.unboundedPreceding, -1)
+
+        def later(name: str) -> Column:
+            if self.long is None:
+                return F.collect_list(name).over(higher)
+            lows, highs = (
+                F.collect_list(F.when(F.col("_piece") == F.col(corner), F.col(name))).over(higher)
+                for corner in self.tile_keys
+            )
+            return F.when(F.col("_piece") == F.col("_low"), highs).otherwise(lows)
+
+        rows = spread(self.rows if self.long is None else self._in_tiles(), *task)
+        return rows.withColumns({f"later_{name}": later(name) for name in columns}).drop("_piece")
+
     def pairs(self) -> DataFrame:
         """The keys, then two rows' other columns as ``*_a`` and ``*_b``, the lower member first."""
         rows, on = self.rows, list(self.keys)
         wanted = F.col(f"{self.member}_a") < F.col(f"{self.member}_b")
         if self.long is not None:
-            rows, on = self._in_tiles(), [*on, "_low", "_high"]
+            rows, on = self._in_tiles(), [*on, *self.tile_keys]
             wanted &= F.col("_piece_a") + F.col("_piece_b") == F.col("_low") + F.col("_high")
         rows = spread(rows, *on).hint("merge")
         paired = with_suffix(rows, "_a", keep=on).join(with_suffix(rows, "_b", keep=on), on)
@@ -113,7 +153,7 @@ class Groups:
         With a ``weight`` column, ``dot`` sums the products of the two members' weights. A caller
         with no use for pairs that only a few long groups hold may ``set_aside`` that many.
         """
-        others, longest, n_longest = self._set_aside(set_aside or min_count - 1)
+        others, longest, n_longest = self.set_aside(set_aside or min_count - 1)
         totals = [F.count("*").alias("n")]
         if weight:
             totals.append(F.sum(F.col(f"{weight}_a") * F.col(f"{weight}_b")).alias("dot"))
@@ -129,7 +169,7 @@ class Groups:
         ``wanted`` names the members as ``<member>_a`` and ``<member>_b``, the lower one first.
         """
         first, second = f"{self.member}_a", f"{self.member}_b"
-        others, longest, _ = self._set_aside(MAX_SET_ASIDE)
+        others, longest, _ = self.set_aside(MAX_SET_ASIDE)
         found = skew_join(others.pairs().select(*self.keys, first, second), wanted, [first, second])
         if longest is None:
             return found
@@ -138,20 +178,7 @@ class Groups:
         seconds = with_suffix(members, "_b", self.keys)
         return found.unionByName(with_first.join(seconds, [*self.keys, second], "semi"))
 
-    def _in_tiles(self) -> DataFrame:
-        """Each row once per tile, named by its pieces ``_low`` and ``_high``, of its ``_piece``."""
-        if self.long is None:
-            return self.rows.selectExpr("*", "0L AS _piece", "0L AS _low", "0L AS _high")
-        pieces = F.coalesce(F.ceil(F.col("_size") / self.tile), F.lit(1))
-        copies = skew_join(self.rows, self.long, self.keys, "left").select(
-            *self.rows.columns,
-            F.pmod(F.xxhash64(self.member), pieces).alias("_piece"),
-            every_piece(pieces).alias("_other"),
-        )
-        corners = {"_low": F.least("_piece", "_other"), "_high": F.greatest("_piece", "_other")}
-        return copies.withColumns(corners).drop("_other")
-
-    def _set_aside(self, limit: int) -> tuple[Groups, DataFrame | None, int]:
+    def set_aside(self, limit: int) -> tuple[Groups, DataFrame | None, int]:
         """Split into the other groups, the rows of up to ``limit`` longest, and their number."""
         if self.long is None or limit < 1:
             return self, None, 0
@@ -160,7 +187,26 @@ class Groups:
         others, longest = (
             self.rows.join(F.broadcast(chosen), list(self.keys), how) for how in ("anti", "semi")
         )
-        return replace(self, rows=others), longest, totals["n"]
+        return self.with_rows(others), longest, totals["n"]
+
+    def _in_pieces(self) -> DataFrame:
+        """Each row with its ``_piece`` among the ``_pieces`` of its group."""
+        if self.long is None:
+            return self.rows.selectExpr("*", "1L AS _pieces", "0L AS _piece")
+        pieces = F.coalesce(F.ceil(F.col("_size") / self.tile), F.lit(1))
+        return skew_join(self.rows, self.long, self.keys, "left").select(
+            *self.rows.columns,
+            pieces.alias("_pieces"),
+            F.pmod(F.xxhash64(self.member), pieces).alias("_piece"),
+        )
+
+    def _in_tiles(self) -> DataFrame:
+        """Each row once per tile, named by its pieces ``_low`` and ``_high``, of its ``_piece``."""
+        if self.long is None:
+            return self.rows.selectExpr("*", "0L AS _piece", "0L AS _low", "0L AS _high")
+        copies = self._in_pieces().withColumn("_other", every_piece(F.col("_pieces")))
+        corners = {"_low": F.least("_piece", "_other"), "_high": F.greatest("_piece", "_other")}
+        return copies.withColumns(corners).drop("_other", "_pieces")
 
 
 def add_shared_groups(
