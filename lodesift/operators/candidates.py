@@ -32,7 +32,7 @@ def pair_candidates(items: Level, min_support: int = 1) -> DataFrame:
     The pairs that no basket holds are candidates too, but there are quadratically many. They are
     counted by :func:`candidate_level_counts`, not listed.
     """
-    held = unite_siblings(items.holdings.pair_counts(min_support), items)
+    held = unite_siblings(items.bitmaps.supports(min_support), items)
     return held.select(*items.scope, "items", F.col("n").alias("support"))
 
 
@@ -67,13 +67,13 @@ def next_candidates(level: Level) -> DataFrame:
 
 def held_candidates(level: Level) -> DataFrame:
     """Those of :func:`next_candidates` that some basket holds, with their support as ``n``."""
-    unions = unite_siblings(level.holdings.pair_counts(1), level)
+    unions = unite_siblings(level.bitmaps.supports(1), level)
     return unions if level.k == 1 else prune_candidates(unions, level)
 
 
 def counted_candidates(level: Level) -> DataFrame:
     """:func:`next_candidates` as ``k``, ``items`` and a ``support`` that may be as low as 0."""
-    counts = level.holdings.pair_counts(1)
+    counts = level.bitmaps.supports(1)
     counted = next_candidates(level).join(counts, ["set_no_a", "set_no_b"], "left")
     return counted.select(
         *level.scope, F.lit(level.k + 1).alias("k"), "items", F.zeroifnull("n").alias("support")
@@ -105,7 +105,7 @@ def candidate_level_counts(
         else:
             tallies.append(tally(prefix_groups, k, pairs, "n_generated"))
             tallies.append(tally(next_candidates(level), k, rows, "n_candidates"))
-        level = next_itemset_level(level)
+        level = next_itemset_level(level, is_last=k == max_size)
         tallies.append(tally(level.sets, k, rows, "n_frequent"))
     totals = [F.sum(name).alias(name) for name in measures]
     return reduce(DataFrame.union, tallies).groupBy("k").agg(*totals)
@@ -119,10 +119,10 @@ def trim_baskets(baskets: DataFrame, previous: Level, level: Level) -> DataFrame
     """
     basket, item = ["basket_id", *level.scope], ["item_id", *level.scope]
     if previous.k == 1:
-        live = previous.holdings.rows.groupBy(*basket).count().where("count > 1").drop("count")
+        live = previous.holdings().rows.groupBy(*basket).count().where("count > 1").drop("count")
     else:
         wanted = materialize(next_candidates(previous).select("set_no_a", "set_no_b"))
-        live = previous.holdings.holders(wanted).select(*basket).distinct()
+        live = previous.holdings().holders(wanted).select(*basket).distinct()
     useful = level.sets.select(F.explode("items").alias("item_id"), *level.scope).distinct()
     live = materialize(live)
     kept = skew_join(skew_join(baskets, useful, item, "semi"), live, basket, "semi")

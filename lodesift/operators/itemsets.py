@@ -4,32 +4,36 @@ Baskets are distinct rows of ``basket_id`` and ``item_id``. Itemsets have their
 sorted ``items`` and their ``support``. The columns named in ``scope`` split the baskets into inputs
 that are mined side by side.
 
-Each frequent set has a number, and each level knows which baskets hold which of its sets. Two sets
-are siblings if they extend the same smaller set, and every set of the next level is the union of
-exactly one pair of siblings. So a level is mined by counting the siblings that share a basket: a
-self-join on integers that never lists a basket's combinations. Rare sets get low numbers and pairs
-extend their lower member, which leaves the most popular items with almost nothing to extend.
+Each frequent set has a number, and each level has bitmaps of the baskets that hold its sets. Two
+sets are siblings if they extend the same smaller set, and every set of the next level is the union
+of exactly one pair of siblings. So one intersection of the siblings' bitmaps gives both the next
+level's supports and its bitmaps, and a basket's combinations are never listed. Rare sets get low
+numbers and unions extend their lower member, which leaves the most popular items with almost
+nothing to extend.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from dataclasses import dataclass
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import rare_first_id
 from lodesift.functions.numeric import uniform_hash
+from lodesift.operators.basket_bitmaps import Bitmaps, block_of_basket
 from lodesift.scale.groups import Groups
-from lodesift.scale.joins import join_both_sides, skew_join
-from lodesift.scale.scratch import is_empty, materialize, materialize_counted, release
+from lodesift.scale.joins import join_both_sides, skew_join, tile_size
+from lodesift.scale.scratch import is_empty, materialize, materialize_counted, scratch_scope
 
 MIN_SUPPORT = 10
 MAX_SIZE = 4
 
+_TILES_PER_BLOCK = 4
+
 Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
 """Takes a table's name and a function that builds it, and returns the table as stored."""
 
@@ -47,12 +51,20 @@ class Level:
     min_support: int
     scope: Sequence[str]
     store: Store
-    find_holdings: Callable[[], Groups]
+    find_bitmaps: Callable[[], Bitmaps]
 
     @cached_property
+    def bitmaps(self) -> Bitmaps:
+        """The baskets that hold each set. Computed on first use."""
+        return self.find_bitmaps()
+
     def holdings(self) -> Groups:
-        """The sets that each basket holds, grouped into siblings. Computed on first use."""
-        return self.find_holdings()
+        """A row for each set that a basket holds, grouped into that basket's siblings."""
+        items = self.bitmaps.items
+        if self.k == 1:
+            return items
+        families = self.sets.select("set_no", "parent_no", *self.scope)
+        return items.narrowed(materialize(skew_join(self.bitmaps.holders(), families, "set_no")))
 
     def itemsets(self) -> DataFrame:
         """The sets without their numbers."""
@@ -86,14 +98,16 @@ def first_level(
             "support",
         )
 
-    def find_holdings() -> Groups:
+    def find_bitmaps() -> Bitmaps:
         numbers = sets.withColumn("item_id", F.get("items", 0))
         siblings = ["basket_id", "parent_no", *scope]
-        held = skew_join(baskets, numbers, ["item_id", *scope]).select(*siblings, "set_no")
-        return Groups.of(store("holdings-1", lambda: held), siblings, "set_no")
+        block = block_of_basket(F.col("support"), _TILES_PER_BLOCK * tile_size(sets.sparkSession))
+        held = skew_join(baskets, numbers, ["item_id", *scope]).select(*siblings, "set_no", block)
+        items = Groups.of(store("bitmaps-1", lambda: held), siblings, "set_no")
+        return Bitmaps.of_items(items, min_support)
 
     sets = store("size-1", number_items)
-    return Level(1, sets, min_support, scope, store, find_holdings)
+    return Level(1, sets, min_support, scope, store, find_bitmaps)
 
 
 def unite_siblings(pairs: DataFrame, level: Level) -> DataFrame:
@@ -106,16 +120,27 @@ def unite_siblings(pairs: DataFrame, level: Level) -> DataFrame:
     )
 
 
-def next_itemset_level(level: Level, counted: DataFrame | None = None) -> Level:
+def next_itemset_level(
+    level: Level, counted: DataFrame | None = None, is_last: bool = False
+) -> Level:
     """The frequent sets that are one item larger than those of ``level``.
 
-    A caller that has ``counted`` the united siblings already can pass them.
+    A caller that has ``counted`` the united siblings already can pass them. The bitmaps of a level
+    that ``is_last`` are not written unless they are asked for after all.
     """
-    k = level.k + 1
+    k, min_support = level.k + 1, level.min_support
+
+    @cache
+    def intersections() -> DataFrame:
+        return level.store(f"bitmaps-{k}", lambda: level.bitmaps.intersect(min_support))
 
     def count_siblings() -> DataFrame:
-        unions = counted or unite_siblings(level.holdings.pair_counts(level.min_support), level)
-        return unions.where(F.col("n") >= level.min_support).select(
+        kept = None if is_last else intersections()
+        return unite_siblings(level.bitmaps.supports(min_support, kept), level)
+
+    def number_sets() -> DataFrame:
+        unions = count_siblings() if counted is None else counted
+        return unions.where(F.col("n") >= min_support).select(
             *level.scope,
             rare_first_id("n").alias("set_no"),
             F.col("set_no_a").alias("parent_no"),
@@ -124,26 +149,23 @@ def next_itemset_level(level: Level, counted: DataFrame | None = None) -> Level:
             F.col("n").alias("support"),
         )
 
-    def locate_sets() -> DataFrame:
-        wanted = sets.selectExpr("parent_no AS set_no_a", "sibling_no AS set_no_b", "set_no")
-        useful = sets.select(F.explode(F.array("parent_no", "sibling_no")).alias("set_no"))
-        rows = skew_join(level.holdings.rows, useful, "set_no", "semi")
-        held = replace(level.holdings, rows=rows).holders(wanted)
-        return held.selectExpr("basket_id", "set_no_a AS parent_no", *level.scope, "set_no")
+    def find_bitmaps() -> Bitmaps:
+        return level.bitmaps.of_unions(sets, intersections())
 
-    def find_holdings() -> Groups:
-        held = level.store(f"holdings-{k}", locate_sets)
-        return level.holdings.narrowed(held)
+    sets = level.store(f"size-{k}", number_sets)
+    return Level(k, sets, min_support, level.scope, level.store, find_bitmaps)
 
-    sets = level.store(f"size-{k}", count_siblings)
-    return Level(k, sets, level.min_support, level.scope, level.store, find_holdings)
 
+def levels_from(
+    level: Level, max_size: int | None = MAX_SIZE, all_bitmaps: bool = False
+) -> Iterator[Level]:
+    """``level`` and those after it, up to ``max_size`` or the first one that is empty.
 
-def levels_from(level: Level, max_size: int | None = MAX_SIZE) -> Iterator[Level]:
-    """``level`` and those after it, up to ``max_size`` or the first one that is empty."""
+    A caller that will ask who holds the largest sets saves a pass with ``all_bitmaps``.
+    """
     yield level
     while (max_size is None or level.k < max_size) and not is_empty(level.sets):
-        level = next_itemset_level(level)
+        level = next_itemset_level(level, is_last=level.k + 1 == max_size and not all_bitmaps)
         yield level
 
 
@@ -159,8 +181,10 @@ def frequent_itemsets(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Every set of up to ``max_size`` items (None for any) that ``min_support`` baskets hold."""
-    levels = list(levels_from(first_level(materialize(baskets), min_support, scope), max_size))
-    release(*[level.holdings.rows for level in levels[:-1]])
+    with scratch_scope() as spare:
+        levels = list(levels_from(first_level(materialize(baskets), min_support, scope), max_size))
+        for level in levels:
+            spare(level.sets)
     return itemsets_of(levels)
 
 

@@ -23,7 +23,7 @@ def user_histories(ratings: DataFrame, activity: Activity = BASKET_ACTIVITY) ->
 
 
 def _frequent_orders(level: Level, histories: DataFrame) -> DataFrame:
-    held = skew_join(level.holdings.rows, level.sets.select("set_no", "items"), "set_no")
+    held = skew_join(level.bitmaps.holders(), level.sets.select("set_no", "items"), "set_no")
     members = held.select("basket_id", "set_no", F.explode("items").alias("item_id"))
     return (
         skew_join(members, histories, ["basket_id", "item_id"])
@@ -45,7 +45,7 @@ def frequent_sequences(
     between. ``confidence`` is the ``support`` over that of the sequence without its last item.
     """
     histories = materialize(histories)
-    singles, *larger = levels_from(first_level(histories, min_support), max_size)
+    singles, *larger = levels_from(first_level(histories, min_support), max_size, all_bitmaps=True)
     orders = [_frequent_orders(level, histories) for level in larger]
     sequences = materialize(reduce(DataFrame.union, orders, singles.itemsets()))
     extended = sequences.where("k > 1").withColumn("start", F.slice("items", 1, F.col("k") - 1))

@@ -167,7 +167,7 @@ def mine_all_sizes(
     steps = Steps(baskets.sparkSession, output)
     steps.require_settings(min_support=min_support)
     items = first_level(baskets, min_support, store=steps.table)
-    return itemsets_of(levels_from(items, stop_after))
+    return itemsets_of(levels_from(items, stop_after, all_bitmaps=True))
 
 
 def stored_itemsets(spark: SparkSession, path: str) -> DataFrame:

@@ -50,7 +50,7 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level after the frequent items: the pairs that at least ten active users rated."""
-    return show_itemsets(next_itemset_level(_items_level(spark, data_dir)).itemsets())
+    return show_itemsets(next_itemset_level(_items_level(spark, data_dir), is_last=True).itemsets())
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def pair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-item candidates that frequent triples generate, before any pruning."""
-    triples = next_itemset_level(next_itemset_level(_items_level(spark, data_dir)))
+    triples = next_itemset_level(next_itemset_level(_items_level(spark, data_dir)), is_last=True)
     return show_itemsets(candidates.prefix_candidates(triples.sets))
 
 
