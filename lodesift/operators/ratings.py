@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lodesift.functions.itemsets import rare_first_id
 from lodesift.functions.numeric import is_finite
@@ -18,20 +19,54 @@ from lodesift.scale.scratch import materialize, release
 
 PAIR = ("user_id", "item_id")
 
+# A time and a rating in thousandths share one long, which holds epoch milliseconds and percentages.
+_STEPS_PER_STAR = 1000
+_RATING_BITS = 20
+_ZERO_STARS = 1 << _RATING_BITS - 1
+_TIME_LIMIT = 1 << 63 - _RATING_BITS
+
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The rows that have a user, an item, a time and a finite rating."""
     return ratings.dropna(subset=[*PAIR, "ts"]).where(is_finite("rating"))
 
 
+def _packed_version() -> Column:
+    """A row's time and rating as one long that ranks as they do. Null if that would lose a bit."""
+    ts, rating = F.col("ts").cast("long"), F.col("rating")
+    steps = F.rint(rating * _STEPS_PER_STAR)
+    fits = (steps / _STEPS_PER_STAR == rating) & (F.abs(steps) < _ZERO_STARS)
+    packed = F.shiftleft(ts, _RATING_BITS).bitwiseOR((steps + _ZERO_STARS).try_cast("long"))
+    return F.when(fits & ts.between(-_TIME_LIMIT, _TIME_LIMIT - 1), packed)
+
+
+def _unpacked_version(packed: Column) -> Column:
+    ts = F.shiftright(packed, _RATING_BITS)
+    steps = packed - F.shiftleft(ts, _RATING_BITS) - _ZERO_STARS
+    return F.struct(ts.alias("ts"), (steps / _STEPS_PER_STAR).alias("rating"))
+
+
 def latest_rating(ratings: DataFrame, *extra: Column) -> DataFrame:
     """Each user's latest rating of each item, the higher one on a tie, with ``extra`` aggregates.
 
     Rows without a user, an item, a time or a finite rating are ignored.
+
+    The maximum of a time and a rating together makes Spark sort the table, before and after the
+    shuffle. Packed into one long, they need only a hash aggregate. A second scan finds the rows
+    that cannot be packed exactly, and just those are sorted. So are streams and other column types.
     """
-    latest = F.max(F.struct("ts", "rating"))
-    winner = [latest[name].alias(name) for name in ("rating", "ts")]
-    return usable_ratings(ratings).groupBy(*PAIR).agg(*winner, *extra)
+    usable, latest = usable_ratings(ratings), F.max(F.struct("ts", "rating")).alias("latest")
+    time_type = usable.schema["ts"].dataType
+    can_pack = isinstance(time_type, IntegralType) and ("rating", "double") in usable.dtypes
+    if can_pack and not usable.isStreaming:
+        usual = usable.groupBy(*PAIR).agg(F.max(_packed_version()).alias("packed"), *extra)
+        unusual = usable.where(_packed_version().isNull()).groupBy(*PAIR).agg(latest)
+        winner = F.greatest("latest", _unpacked_version(F.col("packed")))
+        pairs = usual.join(unusual, list(PAIR), "left").withColumn("latest", winner).drop("packed")
+    else:
+        pairs = usable.groupBy(*PAIR).agg(latest, *extra)
+    ts = F.col("latest.ts").cast(time_type).alias("ts")
+    return pairs.select(*PAIR, "latest.rating", ts, *pairs.drop(*PAIR, "latest").columns)
 
 
 def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
