@@ -5,18 +5,15 @@ all of an item's ratings, so it is not the correlation over shared users. Two it
 if they share at least two users and ``sim`` is positive.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.functions.itemsets import rare_first_id
-from lodesift.functions.numeric import at_ranking_precision, highest_first, uniform_hash
+from lodesift.functions.numeric import at_ranking_precision, highest_first
 from lodesift.operators.graphs import label_components
 from lodesift.operators.ratings import RatingMatrix, item_row
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import both_directions, join_both_sides, skew_join, tiled_join
-from lodesift.scale.partitions import spread
 from lodesift.scale.ranking import top_per_group
 from lodesift.scale.scratch import materialize
 
@@ -87,64 +84,6 @@ def neighbor_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return before.join(after, ["item_id", "neighbor_id"], "full").where("NOT old_rank <=> new_rank")
 
 
-def _unit_cells(matrix: RatingMatrix, seed: int) -> DataFrame:
-    """The cells as ``unit`` parts of their item's norm, with a hash of their ``user``."""
-    items = matrix.items.where("norm > 0").select("item_no", "norm", "n_ratings")
-    user, unit = F.xxhash64(F.lit(seed), "user_id"), F.try_divide("centred", "norm")
-    return skew_join(matrix.cells, items, "item_no").withColumns({"user": user, "unit": unit})
-
-
-def sampled_meetings(matrix: RatingMatrix, n_rounds: int, seed: int = 0) -> DataFrame:
-    """Rows ``item_no_a`` < ``item_no_b``, on average ``n_rounds`` times a pair's ``sim`` or more.
-
-    In each round a cell is drawn with its part of its item's norm as the chance, and meets the same
-    user's drawn cells of the same sign. So two items meet at most once per round on average,
-    however many users they share (after Zadeh and Carlsson 2013).
-    """
-    drawn = materialize(
-        _unit_cells(matrix, seed)
-        .withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(n_rounds))))
-        .where(uniform_hash("user", "item_id", "round") < F.abs("unit"))
-        .select(F.xxhash64("user", "round", F.col("unit") > 0).alias("draw"), "item_no")
-    )
-    return Groups.of(drawn, ["draw"], "item_no").pairs().drop("draw")
-
-
-def sampled_neighbor_pairs(
-    matrix: RatingMatrix, min_sim: float = 0.3, sketch_size: int = 4096, seed: int = 0
-) -> DataFrame:
-    """Nearly all of :func:`neighbor_pairs` from ``min_sim`` on, without pairing all cells.
-
-    A pair at ``min_sim`` is expected to have six :func:`sampled_meetings`, and those with three are
-    scored on sketches of about ``sketch_size`` users per item (Daliri et al. 2024). ``sim`` is
-    exact for items with no more users than that, and has a variance of at most 2 / ``sketch_size``
-    for others. ``n_common`` counts the users in both sketches.
-    """
-    meetings = sampled_meetings(matrix, math.ceil(6 / min_sim), seed)
-    promising = meetings.groupBy("item_no_a", "item_no_b").count().where("count >= 3")
-    chance = F.least(F.lit(1.0), sketch_size * F.expr("greatest(unit * unit, 1 / n_ratings)"))
-    entry = F.struct("user", F.struct("unit", chance.alias("chance")))
-    sketches = materialize(
-        _unit_cells(matrix, seed)
-        .where(uniform_hash("user") < chance)
-        .groupBy("item_no", "item_id")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("sketch"))
-    )
-
-    def term(_user: Column, a: Column, b: Column) -> Column:
-        return a["unit"] * b["unit"] / F.least(a["chance"], b["chance"])
-
-    terms = F.array_compact(F.map_values(F.map_zip_with("sketch_a", "sketch_b", term)))
-    sim = F.aggregate("terms", F.lit(0.0), lambda total, each: total + each).alias("sim")
-    return (
-        join_both_sides(spread(promising, "item_no_a", "item_no_b"), sketches, "item_no")
-        # A generator, so that the filters below do not compute the terms again.
-        .withColumn("terms", F.explode(F.array(terms)))
-        .select("item_id_a", "item_id_b", F.size("terms").alias("n_common"), sim)
-        .where((F.col("n_common") >= MIN_COMMON_USERS) & (at_ranking_precision("sim") >= min_sim))
-    )
-
-
 def item_families(matrix: RatingMatrix, min_sim: float = 0.3) -> DataFrame:
     """Group items that chains of strong similarity connect: ``family_id`` and ``family_size``."""
     links = neighbor_pairs(matrix).where(at_ranking_precision("sim") >= min_sim)

@@ -7,6 +7,7 @@ from lodesift.models.neighbor_weights import learn_neighbor_weights
 from lodesift.operators import graphs, neighbors, prediction
 from lodesift.operators.itemsets import MIN_SUPPORT
 from lodesift.operators.ratings import RatingMatrix, active_ratings, hold_out_latest
+from lodesift.operators.strong_pairs import strong_pairs
 from lodesift.plans.item_model_refresh import refresh_item_model
 from lodesift.plans.recommenders import build_item_model
 from lodesift.queries.common import delivered_lines, rating_baskets, rating_matrix, scratch_run
@@ -110,12 +111,9 @@ def neighbor_count_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strong_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all item pairs with a similarity of 0.3 or more, found by sampling."""
-    return neighbors.sampled_neighbor_pairs(rating_matrix(spark, data_dir)).select(
-        F.least("item_id_a", "item_id_b").alias("item_a"),
-        F.greatest("item_id_a", "item_id_b").alias("item_b"),
-        F.col("sim").alias("estimate"),
-    )
+    """Nearly all item pairs with a similarity of 0.3 or more, sampling popular items' users."""
+    found = strong_pairs(rating_matrix(spark, data_dir))
+    return found.selectExpr("item_a", "item_b", "sim AS estimate")
 
 
 def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
