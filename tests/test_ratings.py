@@ -1,6 +1,8 @@
 """Latest ratings, item similarity and prediction, on a matrix small enough to work out by hand."""
 
 import math
+import random
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -9,9 +11,11 @@ from lodesift.operators.activity import Activity
 from lodesift.operators.ratings import (
     RatingMatrix,
     hold_out_latest,
+    item_row,
     item_statistics,
     latest_rating,
 )
+from lodesift.operators.strong_pairs import rating_lists, strong_pairs
 from lodesift.queries.common import rating_matrix
 from lodesift.queries.common_sql import item_model
 from lodesift.queries.neighbors import strong_item_pairs
@@ -19,8 +23,9 @@ from lodesift.scale import links
 from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.scale.scratch import materialize
 from lodesift.sources.reports import read_rating_reports, write_rating_reports
+from tests import brute_force
 from tests.comparison import connect
-from tests.helpers import RATINGS, keyed, report_lines, rows, settings, table
+from tests.helpers import RATINGS, final_plan, keyed, report_lines, rows, settings, table
 from tests.samples import PREDICTION_FOR_U4, STARS
 
 
@@ -28,6 +33,10 @@ def targets(spark, *items):
     return table(spark, "item_id string", [(item,) for item in items])
 
 
+def exact_pairs(matrix):
+    return neighbors.all_similarities(matrix).where("target_id < item_id")
+
+
 @pytest.fixture(scope="module")
 def matrix(spark):
     history = table(spark, RATINGS, [*STARS, ("u1", "T", 1.0, 0)])
@@ -48,6 +57,25 @@ def test_the_latest_usable_rating_wins_and_the_higher_on_a_tie(spark):
     assert rows(latest) == [("U", "a", 9.0, -1), ("u", "a", 3.0, 2)]
 
 
+def test_versions_that_fit_no_long_still_win_or_lose_exactly(spark):
+    times = [0, -1, 2**43 - 1, 2**43, -(2**43), -(2**43) - 1, 2**63 - 1, -(2**63)]
+    stars = [4.1, math.nextafter(4.1, 5), 0.0, 5e-324, -0.001, 524.287, 524.288, -524.288, 1e308]
+    versions = [(ts, rating) for ts in times for rating in stars]
+    duels = list(enumerate(combinations_with_replacement(versions, 2)))
+    history = [(str(n), "a", rating, ts) for n, duel in duels for ts, rating in duel]
+    latest = latest_rating(table(spark, RATINGS, history))
+    assert rows(latest) == sorted((str(n), "a", *max(duel)[::-1]) for n, duel in duels)
+
+
+def test_usual_ratings_are_not_sorted_and_other_types_stay(spark):
+    history = table(spark, RATINGS, [("u", "a", 2.0, 1), ("u", "a", 1.0, 2)]).repartition(2)
+    assert "Sort" not in final_plan(latest_rating(materialize(history)))
+    for columns in (("rating", "int(ts) AS ts"), ("int(rating) AS rating", "timestamp(ts) AS ts")):
+        typed = history.selectExpr("user_id", "item_id", *columns)
+        assert latest_rating(typed).dtypes == typed.dtypes
+        assert rows(latest_rating(typed)) == rows(typed.where("rating = 1"))
+
+
 def test_an_item_that_all_rate_alike_has_a_norm_of_exactly_zero(spark):
     alike = table(spark, RATINGS, [(f"u{n}", "flat", 0.1, 1) for n in range(37)])
     assert rows(item_statistics(alike)) == [("flat", 37, 0.1, 0.0)]
@@ -91,8 +119,7 @@ def test_recommendations_leave_out_rated_items(matrix, small_tiles, monkeypatch,
     assert keyed(found) == pytest.approx({("u4", 1, "T"): PREDICTION_FOR_U4, ("u2", 1, "B"): 3.0})
 
 
-def test_each_target_has_its_own_non_raters(spark, matrix, monkeypatch):
-    monkeypatch.setattr(prediction, "_TARGETS_PER_SCAN", 1)
+def test_each_target_has_its_own_non_raters(spark, matrix):
     found = prediction.unrated_user_ratings(matrix, targets(spark, "A", "B", "B", "unknown", None))
     assert rows(found) == [
         ("A", "u6", "B", -1.0),
@@ -105,6 +132,43 @@ def test_each_target_has_its_own_non_raters(spark, matrix, monkeypatch):
     assert rows(prediction.unrated_user_ratings(matrix, targets(spark))) == []
 
 
+def test_many_targets_meet_long_users_without_shuffling_their_product(spark, small_tiles):
+    baskets = brute_force.random_baskets(seed=5, n_items=40)
+    given = [(f"u{n}", item, n % 5, 1) for n, basket in enumerate(baskets) for item in basket]
+    wide = RatingMatrix.of(table(spark, RATINGS, given))
+    cells = keyed(wide.cells, "user_id", "item_id", "centred")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = prediction.unrated_user_ratings(wide, wide.items)
+        above_last_shuffle = final_plan(found).partition("Exchange")[0]
+    assert above_last_shuffle.count("Generate") == 2
+    assert rows(found) == sorted(
+        (target, user, item, centred)
+        for target in set().union(*baskets)
+        for (user, item), centred in cells.items()
+        if (user, target) not in cells
+    )
+
+
+def test_an_item_s_row_has_its_given_and_centred_ratings(spark, matrix):
+    assert rows(item_row(matrix, targets(spark, "D", "flat", "D", "unknown", None))) == [
+        ("D", "u1", 5.0, 2.0),
+        ("D", "u4", 1.0, -2.0),
+        *[("flat", user, 4.0, 0.0) for user in ("u1", "u2", "u4")],
+    ]
+
+
+def test_dot_products_may_be_negative_zero_or_of_a_single_user(spark, matrix):
+    assert rows(neighbors.co_rating_dot(matrix, targets(spark, "T", "unknown"))) == [
+        ("T", "A", 3, 2 * 2 + 0 * 0 + -2 * -2),
+        ("T", "B", 2, 2 * 1 + -2 * -2),
+        ("T", "C", 2, 2 * -2 + -2 * 2),
+        ("T", "D", 1, 2 * 2),
+        ("T", "E", 1, 2 * -1),
+        ("T", "T", 3, 2 * 2 + 0 * 0 + -2 * -2),
+        ("T", "flat", 2, 0),
+    ]
+
+
 def test_each_target_gets_its_own_report(spark, tmp_path):
     given = [("007", "q", 4.5), ("007", "p", 2.0), ("7", "p", 1.0)]
     given += [("", "a - b", 3.0), ("é /+%*(empty)", "p", -1.0)]
@@ -139,24 +203,34 @@ def test_sampling_finds_nearly_all_strong_pairs(spark, data_dir):
     assert len(found) >= 0.97 * len(true) > 0
 
 
-def test_sampling_lists_far_fewer_pairs_than_the_exact_model(spark, data_dir):
+def test_strong_pairs_shuffle_far_fewer_rows_than_the_exact_model(spark, data_dir):
     whole = rating_matrix(spark, data_dir)
     exact = sum(math.comb(n, 2) for n in keyed(whole.cells.groupBy("user_id").count()).values())
-    assert neighbors.sampled_meetings(whole, n_rounds=20).count() < 0.4 * exact
+    assert rating_lists(whole).count() < 0.1 * exact
 
 
 def test_sketches_estimate_the_similarity_of_popular_items(spark):
     own_taste = "pmod(hash(id, IF(pmod(hash(id, item_id), 4) = 0, item_id, ''), 1), 5)"
     cells = spark.range(40_000).selectExpr("id", "explode(array('a', 'b', 'c')) AS item_id")
     popular = RatingMatrix.of(cells.selectExpr("id user_id", "item_id", f"{own_taste} * 1d rating"))
-    exact = keyed(neighbors.neighbor_pairs(popular).drop("n_common"))
-    assert neighbors.sampled_meetings(popular, n_rounds=20).count() < 3 * 40_000 / 1_000
-    found = materialize(neighbors.sampled_neighbor_pairs(popular))
+    exact = keyed(exact_pairs(popular).drop("n_common"))
+    assert max(keyed(rating_lists(popular).groupBy("item").count()).values()) < 2 * 4096
+    found = materialize(strong_pairs(popular))
     assert keyed(found.where("n_common < 10000").drop("n_common")) == pytest.approx(exact, abs=0.05)
 
 
+def test_strong_pairs_equal_the_exact_ones_with_long_users(spark, small_tiles):
+    rng, baskets = random.Random(0), brute_force.random_baskets(seed=4, n_items=30)
+    given = [(f"u{n}", item) for n, basket in enumerate(baskets) for item in sorted(basket)]
+    whole = RatingMatrix.of(table(spark, RATINGS, [(*own, rng.randint(1, 5), 1) for own in given]))
+    exact = keyed(exact_pairs(whole).where("sim >= 0.3"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert keyed(strong_pairs(whole)) == pytest.approx(exact)
+    assert len(exact) > 20
+
+
 def test_sampling_finds_a_pair_that_one_user_carries(spark):
     history = [("fan", item, 9.0, 1) for item in "ab"] + [("both", item, 3.0, 1) for item in "ab"]
     history += [(f"{item}{n}", item, 2.0, 1) for item in "ab" for n in range(6)]
-    found = neighbors.sampled_neighbor_pairs(RatingMatrix.of(table(spark, RATINGS, history)))
+    found = strong_pairs(RatingMatrix.of(table(spark, RATINGS, history)))
     assert keyed(found, "n_common", "sim") == pytest.approx({2: 36 / 42})

@@ -1,12 +1,17 @@
 """Reading raw files, and tables that grow batch by batch."""
 
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from lodesift.sources.baskets import parse_baskets
 from lodesift.sources.batch_table import BatchTable
 from lodesift.sources.crawl import read_crawl, read_listed_files, read_manifest
 from lodesift.sources.lines import number_lines, read_text_lines
 from lodesift.sources.ratings import audit_rating_files, read_ratings
+from lodesift.sources.results import Run, write_results
 from lodesift.sources.steps import Steps
 from tests.helpers import keyed, rows, settings, table, write_lines
 
@@ -131,3 +136,18 @@ def test_a_batch_table_compacts_itself_when_new_batches_outweigh_it(spark, tmp_p
     assert keyed(latest.read()) == {"a": 5}
     opened = {path.split("/")[-2].partition(".")[0] for path in latest.read().inputFiles()}
     assert opened == {"merged-0000000004", "batch-0000000005"}
+
+
+def test_results_are_saved_by_kind_input_and_time_and_never_replaced(spark, tmp_path):
+    run = Run(str(tmp_path), "games.csv", datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC))
+    scores = table(spark, "item_id string, sim double", [("007", 0.5), ("7", None)])
+    sets = table(spark, "items array<string>", [])
+    stored = write_results(run, {"scores": scores, "sets": sets})
+    names = [f"{kind}_games.csv_20240506T070809.000000Z" for kind in ("scores", "sets")]
+    assert sorted(path.name for path in tmp_path.iterdir()) == names
+    on_disk = pq.read_table(tmp_path / names[0]).sort_by("item_id").to_pydict()
+    assert on_disk == {"item_id": ["007", "7"], "sim": [0.5, None]}
+    assert rows(stored["scores"]) == [("007", 0.5), ("7", None)]
+    assert (rows(stored["sets"]), stored["sets"].dtypes) == ([], sets.dtypes)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_results(run, {"scores": scores})
