@@ -18,14 +18,18 @@ _BATCHES_PER_WEIGHING = 4
 class BatchTable:
     """Appends rows or, given ``keys``, upserts them: a key's row from the latest batch wins.
 
+    In a table that ``adds``, a key's rows of all batches are summed instead.
+
     A batch writes only its own rows. Batches are merged when they are read, and that merge is
     stored whenever the batches since the last one outweigh it, which costs a constant per row on
     average. Looking rows up, as :meth:`add`, :meth:`before` and :meth:`through` do, scans the
     table. Batch numbers must not decrease.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
-        self.keys = list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), adds: bool = False
+    ):
+        self.keys, self._adds = list(keys), adds
         self._steps = Steps(spark, path)
 
     def last_batch(self) -> int | None:
@@ -116,5 +120,7 @@ class BatchTable:
         if not self.keys or n_folders == 1:
             return rows.drop(_BATCH)
         values = [name for name in rows.columns if name not in (*self.keys, _BATCH)]
-        latest = [F.max_by(name, _BATCH).alias(name) for name in values]
-        return rows.groupBy(*self.keys).agg(*latest)
+        if not values:
+            return rows.select(*self.keys).distinct()
+        merge = F.sum if self._adds else partial(F.max_by, ord=_BATCH)
+        return rows.groupBy(*self.keys).agg(*[merge(name).alias(name) for name in values])

@@ -1,19 +1,21 @@
 """Streams of baskets, whole or growing item by item."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
+from lodesift import filesystem
 from lodesift.operators.containment import candidate_support
 from lodesift.operators.itemsets import MIN_SUPPORT
 from lodesift.scale.groups import MAX_SET_ASIDE, add_shared_groups
 from lodesift.scale.joins import skew_join, tile_size, tiled_join
-from lodesift.scale.scratch import materialize, materialize_with
+from lodesift.scale.scratch import is_empty, materialize, materialize_counted, materialize_with
 from lodesift.sources.baskets import parse_basket_items
+from lodesift.sources.batch_table import BatchTable
 from lodesift.streaming.sink import Maintained, start, table_in
 
 _ITEMS = ["item_a", "item_b"]
@@ -35,16 +37,15 @@ def track_candidate_support(
 def track_frequent_pairs(
     ratings: DataFrame, folder: str, min_support: int = MIN_SUPPORT, interval: str | None = None
 ) -> Maintained:
-    """Keep ``frequent_pairs``: ``item_a`` < ``item_b`` with a ``support`` of at least the minimum.
+    """Keep the :class:`FrequentPairs` in ``folder`` current while the users' baskets grow.
 
-    Baskets and pair counts live in the state store, so a batch costs the pairs that it completes
-    and reads no stored table. A basket that outgrows a tile moves from there into tables, where its
-    pairs are counted by many tasks. Only once there are such baskets do batches scan the counts.
+    Baskets and pair counts live in the state store, so a batch costs the pairs that it completes.
+    No batch reads stored pairs, however long some baskets get.
     """
-    tables = _PairTables(ratings, folder, min_support)
+    pairs = FrequentPairs(ratings.sparkSession, folder, min_support)
     gains = _basket_gains(ratings.select("user_id", "item_id").dropna())
     counts = gains.groupBy("user_id", *_ITEMS).agg(F.sum("n").alias("n"))
-    return start(counts, folder, tables.apply, tables.frequent, interval, support=min_support)
+    return start(counts, folder, pairs.apply, pairs, interval, min_support=min_support)
 
 
 def _basket_gains(interactions: DataFrame) -> DataFrame:
@@ -81,56 +82,75 @@ def _basket_gains(interactions: DataFrame) -> DataFrame:
     return by_user.applyInPandasWithState(grow, *schemas, "append", "NoTimeout")
 
 
-class _PairTables:
-    """The tables behind :func:`track_frequent_pairs`, and how a batch updates them.
+class FrequentPairs:
+    """The table of ``item_a`` < ``item_b`` with a ``support`` of at least the minimum.
 
-    The first long baskets, fewer than the minimum support, are set aside: they cannot make a pair
-    frequent on their own, so they are only asked about the pairs of the others.
+    Like a batch table, it stores what changed and merges that when it is read. A basket that has
+    outgrown a tile is kept apart from the ordinary ones, in one of two ways:
+
+    * The first, fewer than the minimum support, are set aside. They cannot make a pair frequent on
+      their own, so a batch only appends their items, and a reader asks them about the other pairs.
+    * A further one lists the pairs that each batch completes in it, in tiles. Only a batch that
+      adds to such a basket reads these baskets' items.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, min_support: int):
-        self.min_support = min_support
-        self.counts = table_in(stream, folder, "pair_counts", _ITEMS)
-        self.long = table_in(stream, folder, "long_baskets")
-        self.aside = table_in(stream, folder, "users_set_aside")
-        self.long_counts = table_in(stream, folder, "long_pair_counts", _ITEMS)
-        self.frequent = table_in(stream, folder, "frequent_pairs", _ITEMS)
+    def __init__(self, spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT):
+        def table(name: str, keys: Sequence[str] = (), adds: bool = False) -> BatchTable:
+            return BatchTable(spark, filesystem.join(folder, name), keys, adds)
+
+        self._min_support = min_support
+        self._counts = table("pair_counts", _ITEMS)
+        self._frequent = table("frequent_pairs", _ITEMS)
+        self._aside = table("users_set_aside")
+        self._aside_items = table("baskets_set_aside", ["user_id", "item_id"])
+        self._long_items = table("long_baskets")
+        self._long_counts = table("long_pair_gains", _ITEMS, adds=True)
+
+    def last_batch(self) -> int | None:
+        """The number of the latest whole batch, or None before the first."""
+        return self._frequent.last_batch()
+
+    def read(self) -> DataFrame:
+        """The frequent pairs as of the latest whole batch."""
+        batch, ordinary = self.last_batch(), self._frequent.read()
+        if self._aside_items.last_batch() is None:
+            return ordinary
+        like, items = ordinary.withColumnRenamed("support", "n"), self._aside_items.read()
+        n_aside = self._aside.through(batch, items.select("user_id")).count()
+        counts = self._counts.through(batch, like).union(self._long_counts.through(batch, like))
+        totals = counts.groupBy(*_ITEMS).agg(F.sum("n").alias("n"))
+        hopeful = totals.where(F.col("n") >= self._min_support - n_aside)
+        held = self._aside_items.through(batch, items).toDF("user_id", "item")
+        return self._frequent_of(add_shared_groups(hopeful, held, ["user_id"], "item"))
 
     def apply(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch of changed pair counts, and of items that long baskets have gained."""
         rows, passed = materialize_with(rows, n=F.count("user_id"))
-        totals = self.counts.write(batch, rows.where("user_id IS NULL").drop("user_id"))
-        if passed["n"] or self.long.last_batch() is not None:
-            arrived = rows.selectExpr("user_id", "item_a AS item_id").dropna()
-            totals = self._with_long_baskets(batch, totals, arrived)
-        frequent = totals.where(F.col("n") >= self.min_support)
-        self.frequent.write(batch, frequent.withColumnRenamed("n", "support"))
-
-    def _with_long_baskets(self, batch: int, changed: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The whole support of every pair that this batch can have changed."""
-        earlier = materialize(self.long.before(batch, arrived, matching=["user_id"]))
-        fresh = self.long.write(batch, arrived.join(earlier, arrived.columns, "anti"))
-        known_users = earlier.select("user_id").distinct()
-        newly_aside = self._set_aside(batch, skew_join(fresh, known_users, "user_id", "anti"))
-        aside = F.broadcast(self.aside.through(batch, newly_aside))
-        gained = _completed_pairs(fresh.join(aside, "user_id", "anti"), earlier)
-        stale = changed.union(self.long_counts.add(batch, gained))
-        stored = self.counts.through(batch, changed).union(self.long_counts.through(batch, changed))
-        summed = stored.groupBy(*_ITEMS).agg(F.sum("n").alias("n"))
-        hopeful = materialize(summed.where(F.col("n") >= self.min_support - aside.count()))
-        asked_anew = fresh.join(aside, "user_id", "semi").select("item_id")
-        for side in _ITEMS:
-            stale = stale.union(skew_join(hopeful, asked_anew.toDF(side), side, "semi"))
-        held = self.long.through(batch, fresh).join(aside, "user_id", "semi")
-        asked = hopeful.join(stale, _ITEMS, "semi")
-        return add_shared_groups(asked, held.toDF("user_id", "item"), ["user_id"], "item")
-
-    def _set_aside(self, batch: int, newcomers: DataFrame) -> DataFrame:
-        """Give the free places to the largest of the baskets that have just become long."""
-        sizes = newcomers.groupBy("user_id").count()
-        taken = self.aside.before(batch, sizes.select("user_id"))
-        free = min(self.min_support - 1, MAX_SET_ASIDE) - taken.count()
+        changed = self._counts.write(batch, rows.where("user_id IS NULL").drop("user_id"))
+        if passed["n"]:
+            self._grow_long_baskets(batch, rows.selectExpr("user_id", "item_a AS item_id").dropna())
+        self._frequent.write(batch, self._frequent_of(changed))
+
+    def _frequent_of(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("n") >= self._min_support).withColumnRenamed("n", "support")
+
+    def _grow_long_baskets(self, batch: int, arrived: DataFrame) -> None:
+        aside = F.broadcast(self._set_aside(batch, arrived))
+        self._aside_items.write(batch, arrived.join(aside, "user_id", "semi"))
+        others = materialize_counted(arrived.join(aside, "user_id", "anti"))
+        if not is_empty(others):
+            earlier = materialize(self._long_items.before(batch, others, matching=["user_id"]))
+            fresh = self._long_items.write(batch, others.join(earlier, others.columns, "anti"))
+            gained = _completed_pairs(fresh, earlier).groupBy(*_ITEMS).agg(F.sum("n").alias("n"))
+            self._long_counts.write(batch, gained)
+
+    def _set_aside(self, batch: int, arrived: DataFrame) -> DataFrame:
+        """The users set aside, once the free places have gone to the largest new long baskets."""
+        taken = self._aside.before(batch, arrived.select("user_id"))
+        free = min(self._min_support - 1, MAX_SET_ASIDE) - taken.count()
+        sizes = arrived.groupBy("user_id").count().join(F.broadcast(taken), "user_id", "anti")
         largest = sizes.orderBy(F.desc("count"), "user_id").limit(free)
-        return self.aside.write(batch, largest.select("user_id"))
+        return taken.union(self._aside.write(batch, largest.select("user_id")))
 
 
 def _completed_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:

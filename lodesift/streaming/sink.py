@@ -1,7 +1,7 @@
 """Starting a stream that writes each micro-batch into batch tables exactly once."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +12,21 @@ from lodesift.sources.batch_table import BatchTable
 from lodesift.sources.steps import Steps
 
 
+class Result(Protocol):
+    """A stored result that grows by numbered batches, such as a batch table."""
+
+    def last_batch(self) -> int | None:
+        """The number of the latest batch, or None before the first."""
+
+    def read(self) -> DataFrame:
+        """The result as of that batch."""
+
+
 class Maintained(NamedTuple):
     """A running query and the table that holds its result."""
 
     query: StreamingQuery
-    table: BatchTable
+    table: Result
 
     def finish(self) -> DataFrame:
         """Wait until the query has ended, and return the table."""
@@ -33,7 +43,7 @@ def start(
     stream: DataFrame,
     folder: str,
     apply: Callable[[int, DataFrame], object],
-    result: BatchTable,
+    result: Result,
     interval: str | None,
     **settings: object,
 ) -> Maintained:

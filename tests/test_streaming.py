@@ -77,6 +77,20 @@ def run_on_rows(spark, tmp_path, run):
     return feed
 
 
+@pytest.fixture
+def looked_up(monkeypatch):
+    """Per batch, how many stored rows lie in the folders that it opens."""
+    before, counts = BatchTable.before, Counter()
+
+    def measured(self, batch, *arguments, **options):
+        folders = self._current_folders(below=batch)
+        counts[batch] += sum(len(pq.read_table(path.removeprefix("file:"))) for path in folders)
+        return before(self, batch, *arguments, **options)
+
+    monkeypatch.setattr(BatchTable, "before", measured)
+    return counts
+
+
 def test_context_counts_add_up_over_files(run_on_files):
     arrivals = [["i feel good", "i feel sad"], ["I feel good"], ["i feel good i feel new"]]
     counts = run_on_files(text.count_context_words, arrivals)
@@ -195,16 +209,8 @@ def test_pairs_stay_exact_when_a_collection_outgrows_the_state(run_on_rows, smal
     ],
 )
 def test_later_batches_look_up_no_more_rows_than_early_ones(
-    spark, tmp_path, monkeypatch, job, n_results
+    spark, tmp_path, looked_up, job, n_results
 ):
-    before, looked_up = BatchTable.before, Counter()
-
-    def measured(self, batch, *arguments, **options):
-        folders = self._current_folders(below=batch)
-        looked_up[batch] += sum(len(pq.read_table(path.removeprefix("file:"))) for path in folders)
-        return before(self, batch, *arguments, **options)
-
-    monkeypatch.setattr(BatchTable, "before", measured)
     (tmp_path / "rows").mkdir()
     for batch in range(11):
         ids = np.arange(60) + 60 * batch
@@ -220,3 +226,23 @@ def test_later_batches_look_up_no_more_rows_than_early_ones(
         running = job(stream, str(tmp_path / "job"))
     assert (running.finish().count(), running.table.last_batch()) == (n_results, 10)
     assert max(looked_up[n] for n in range(5, 12)) <= max(looked_up[n] for n in range(5)) <= 48
+
+
+def test_a_long_basket_and_a_growing_catalogue_make_no_batch_read_more(
+    spark, tmp_path, looked_up, small_tiles
+):
+    (tmp_path / "rows").mkdir()
+    for batch in range(7):
+        ids = np.arange(60) + 60 * batch
+        # Five users share each three items, and one more user takes those of the batch before.
+        users = np.r_[ids // 3, [-1] * 12]
+        items = np.r_[ids // 15 * 3 + ids % 3, np.arange(12) + 12 * (batch - 1)]
+        arrival = pa.table({"user_id": users, "item_id": items})
+        pq.write_table(arrival, tmp_path / "rows" / f"{batch}.parquet")
+    reader = spark.readStream.schema("user_id long, item_id long").option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(str(tmp_path / "rows"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        baskets.track_frequent_pairs(stream, str(tmp_path / "job"), 6).query.awaitTermination()
+    assert [looked_up[batch] for batch in range(8)] == [0, 1, 1, 1, 1, 1, 1, 0]
+    found = keyed(baskets.FrequentPairs(spark, str(tmp_path / "job"), 6).read())
+    assert found == {(a, b): 6 for a in range(72) for b in range(a + 1, a // 3 * 3 + 3)}
