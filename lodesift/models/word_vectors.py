@@ -4,24 +4,23 @@ Counts of nearby words become positive pointwise mutual information, which a tru
 dense. Unlike Spark's Word2Vec, no step holds the vocabulary on one machine.
 """
 
-import math
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import highest_first
 from lodesift.functions.text import word_runs
-from lodesift.functions.vectors import dot, from_matrix, times_matrix, to_matrix, unit_vector
+from lodesift.functions.vectors import dot, times_matrix, unit_vector
+from lodesift.models.inverted_file import Cells
 from lodesift.operators.svd import truncated_svd
-from lodesift.scale.joins import both_directions, join_both_sides, tiled_join
+from lodesift.scale.joins import both_directions, join_both_sides, tiled_join, with_suffix
 from lodesift.scale.ranking import top_per_group
 from lodesift.scale.scratch import materialize, materialize_with
 
+CELLS_PER_WORD = 2
+
 # Cosines depend on the space that the vectors span, which settles long before each vector does.
 _SVD_TOLERANCE = 0.2
-_WORDS_PER_BUCKET = 32
 
 
 def _nearby_counts(lines: DataFrame, window: int) -> DataFrame:
@@ -59,49 +58,30 @@ def fit_word_vectors(
     return materialize(named.select("word", unit_vector("vector").alias("vector"))).dropna()
 
 
-def _buckets(n_words: int, min_cosine: float, recall: float, seed: int) -> Column:
-    """A ``vector``'s bucket in each of several tables: its sides of some random planes.
-
-    There are enough planes for small buckets, and enough tables that two vectors at ``min_cosine``
-    share a bucket with probability ``recall`` (Charikar 2002).
-    """
-    n_planes = max(1, (n_words // _WORDS_PER_BUCKET).bit_length())
-    same_bucket = (1 - math.acos(min_cosine) / math.pi) ** n_planes
-    n_tables = math.ceil(-math.log(1 - recall) / same_bucket)
-
-    @F.arrow_udf("array<long>")
-    def hash_directions(vectors: pa.Array) -> pa.Array:
-        matrix, random = to_matrix(vectors), np.random.default_rng(seed)
-        buckets = np.empty((len(matrix), n_tables), np.int64)
-        for table in range(n_tables):
-            sides = matrix @ random.standard_normal((matrix.shape[1], n_planes)) > 0
-            buckets[:, table] = table << n_planes | sides @ (1 << np.arange(n_planes))
-        return from_matrix(buckets)
-
-    return hash_directions("vector")
-
-
 def candidate_neighbors(
-    vectors: DataFrame,
-    queries: DataFrame,
-    min_cosine: float = 0.6,
-    recall: float = 0.95,
-    seed: int = 0,
+    vectors: DataFrame, queries: DataFrame, n_probes: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """Each query ``word_a`` with each other ``word_b`` that it shares a bucket with."""
-    bucket = F.explode(_buckets(vectors.count(), min_cosine, recall, seed)).alias("bucket")
-    placed = materialize(vectors.select("word", bucket))
-    asked = placed.join(queries.select("word"), "word", "semi").toDF("word_a", "bucket")
-    met = tiled_join(materialize(asked), placed.toDF("word_b", "bucket"), ["bucket"])
-    return met.where("word_a != word_b").select("word_a", "word_b").distinct()
-
+    """Each query ``word_a`` and its ``cosine`` with each ``word_b`` in its ``n_probes`` cells.
 
-def nearest_words(vectors: DataFrame, queries: DataFrame, limit: int = 5) -> DataFrame:
+    Every word is indexed, in ``CELLS_PER_WORD`` cells.
+    """
+    vectors = vectors.select("word", "vector")
+    cells = Cells.fit(vectors, seed)
+    index = materialize(cells.assign(vectors, CELLS_PER_WORD))
+    asked = vectors.join(queries.select("word"), "word", "semi")
+    probes = materialize(cells.assign(asked, n_probes or cells.usual_probes))
+    sides = with_suffix(probes, "_a", ["cell"]), with_suffix(index, "_b", ["cell"])
+    met = tiled_join(*sides, ["cell"]).where("word_a != word_b")
+    return met.select("word_a", "word_b", dot("vector_a", "vector_b").alias("cosine")).distinct()
+
+
+def nearest_words(
+    vectors: DataFrame, queries: DataFrame, limit: int = 5, n_probes: int | None = None
+) -> DataFrame:
     """For each query ``word`` with a vector, the closest ``neighbor`` words by exact ``cosine``.
 
-    Only its :func:`candidate_neighbors` are scored, so a distant neighbour may be missed.
+    Only its :func:`candidate_neighbors` are scored. More probes miss fewer neighbours.
     """
-    pairs = join_both_sides(candidate_neighbors(vectors, queries), vectors, "word")
-    close = pairs.select("word_a", "word_b", dot("vector_a", "vector_b").alias("cosine"))
+    close = candidate_neighbors(vectors, queries, n_probes)
     best = top_per_group(close, ["word_a"], [highest_first("cosine"), "word_b"], limit)
     return best.selectExpr("word_a AS word", "rank", "word_b AS neighbor", "cosine")

@@ -7,18 +7,22 @@ import pytest
 
 from lodesift.models.biases import fit_biases
 from lodesift.models.factors import FactorModel, fit_factors, taste_clusters
+from lodesift.models.inverted_file import Cells
 from lodesift.models.neighbor_weights import learn_neighbor_weights
 from lodesift.models.next_items import fit_next_items
-from lodesift.models.word_vectors import candidate_neighbors, nearest_words
+from lodesift.models.word_vectors import CELLS_PER_WORD, candidate_neighbors, nearest_words
 from lodesift.operators.neighbors import all_similarities, nearest_items
 from lodesift.operators.ratings import RatingMatrix
 from lodesift.plans.recommenders import train_factor_model, train_next_item_model
 from lodesift.queries.neighbors_sql import HELD_OUT_SPLIT
 from lodesift.scale.joins import TILE_SIZE_SETTING
+from lodesift.scale.scratch import materialize
 from lodesift.sources.results import load_model
 from tests.comparison import connect
 from tests.helpers import RATINGS, keyed, rows, settings, table
 
+VECTORS = "word long, vector array<double>"
+
 
 def two_camps(n_users=60, n_items=12, density=0.7):
     """Even users like even items and odd users odd ones, with some noise."""
@@ -96,16 +100,25 @@ def test_items_cluster_by_camp_and_one_without_a_direction_stays_apart(spark):
     assert keyed(clusters, "item_id", "cluster_id") == camps | {"bland": "bland"}
 
 
-def test_nearest_words_are_found_without_meeting_the_vocabulary(spark):
+@pytest.mark.parametrize("n_words, share_met", [(8_000, 0.15), (64_000, 0.08)])
+def test_nearest_words_are_found_without_meeting_the_vocabulary(spark, n_words, share_met):
     rng = np.random.default_rng(0)
-    points = np.repeat(rng.normal(size=(1_000, 24)), 8, axis=0) + 0.6 * rng.normal(size=(8_000, 24))
+    points = np.repeat(rng.normal(size=(n_words // 8, 24)), 8, axis=0)
+    points += 0.6 * rng.normal(size=(n_words, 24))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = table(spark, "word long, vector array<double>", enumerate(points.tolist()))
+    vectors = materialize(table(spark, VECTORS, enumerate(points.tolist())))
     asked = vectors.where("word % 100 = 0")
-    closest = {n: np.argsort(-points @ points[n])[1:6] for n in range(0, 8_000, 100)}
+    closest = {n: np.argsort(-points @ points[n])[1:6] for n in range(0, n_words, 100)}
     found = rows(nearest_words(vectors, asked), "word", "neighbor")
     assert sum(neighbor in closest[word] for word, neighbor in found) >= 0.95 * 5 * len(closest)
-    assert candidate_neighbors(vectors, asked).count() < 0.3 * 8_000 * len(closest)
+    assert candidate_neighbors(vectors, asked).count() < share_met * n_words * len(closest)
+    assert Cells.fit(vectors).assign(vectors, CELLS_PER_WORD).count() == 2 * n_words
+
+
+def test_a_tiny_or_empty_vocabulary_is_searched_whole(spark):
+    vectors = table(spark, VECTORS, [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [-1.0, 0.0])])
+    assert rows(nearest_words(vectors, vectors.limit(1))) == [(1, 1, 2, 1.0), (1, 2, 3, -1.0)]
+    assert rows(nearest_words(table(spark, VECTORS, []), vectors)) == []
 
 
 def test_models_of_no_ratings_are_empty(spark):
