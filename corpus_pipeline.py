@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 is the folder of the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last
 return the columns that they were given. A null text counts as empty, a null id ranks after all
-others, and an empty table passes through empty.
+others, and an empty table passes through empty. Every stage takes a very long text whole, in a task
+that needs some tens of times its size. Only the last cuts it, into pieces that fit a sequence.
 """
 
 import argparse
