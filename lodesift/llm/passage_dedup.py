@@ -1,181 +1,119 @@
 """Removing passages that an earlier document holds, found in a prefix-partitioned suffix tree.
 
-The tree over the corpus's word suffixes is never built whole. As in ERA (Mansour et al. 2011), a
-prefix is lengthened until the suffixes below it fit in memory, and each prefix's subtree is then
-built by itself, from the top down (Tata et al. 2004). An internal node at least ``min_words`` deep
-is a repeat, and consecutive suffixes below such nodes make up a maximal one.
-
-Only text that may repeat enters the tree (see :mod:`shared_text`). A suffix travels as its path:
-64-bit fingerprints of its first 1, 2, 4, ... ``min_words`` words, the depths at which the tree
-branches. Different words are confused only if their fingerprints collide below the same node.
+An internal node of the tree over the corpus's word suffixes spells a passage that repeats and goes
+no further to the right. It is a maximal repeat if the words before its suffixes differ too. Each
+suffix loses the words down to its deepest node that has an earlier document below it.
+
+The tree is never built whole (see :mod:`suffix_tree`), and two filters spare it the suffixes that
+cannot begin a maximal repeat of ``min_words``. One keeps the stretches of text that may repeat (see
+:mod:`shared_text`), and the other the places in them at which different contexts may meet. Neither
+removes a word: that takes a node, and so a comparison of the words themselves. A repeat of more
+than about 300 words may come as several overlapping nodes, as longer stretches are cut.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.llm import arrays, shared_text
-from lodesift.llm.batches import Columns, flat_map_groups, flat_map_texts, per_text, take_columns
-from lodesift.llm.bit_filter import BitFilter
-from lodesift.llm.corpus import KEY, keyed_rows, keyed_texts, store, store_counted
+from lodesift.llm.batches import (
+    Columns,
+    chunks_of,
+    flat_map_texts,
+    from_lists,
+    per_text,
+    take_columns,
+)
+from lodesift.llm.corpus import KEY, keyed_rows, keyed_texts, store
 from lodesift.llm.shared_text import PIECE, SPANS_TYPE, Spans, Windows
+from lodesift.llm.suffix_tree import SUFFIX, deep_nodes
 from lodesift.llm.texts import Texts
 from lodesift.scale.joins import skew_join
-from lodesift.scale.partitions import spread, task_count
-from lodesift.scale.scratch import release
+from lodesift.scale.scratch import scratch_scope
 
 MIN_WORDS = 50
-GROUP_SIZE = 250_000
+GROUP_SIZE = 1 << 14
 
-_FEW_SUFFIXES = 1 << 12
-_SUFFIXES_PER_CALL = 1 << 15
+_STRETCH = 128
+_BYTES_PER_BATCH = 1 << 22
 
 
-class Level(NamedTuple):
-    """The internal nodes at one depth: node ``i`` has ``suffixes[bounds[i]:bounds[i + 1]]``."""
+def _meeting_places(pieces: DataFrame, min_words: int) -> DataFrame:
+    """For each ``piece``, the ``firsts``: words at which a maximal repeat may begin.
 
-    suffixes: np.ndarray
-    bounds: np.ndarray
-
-    def branch(self, edges: np.ndarray, copies: np.ndarray) -> "Level":
-        """The internal nodes one edge further down. A child with a single occurrence is a leaf."""
-        edge = pd.factorize(edges[self.suffixes])[0]
-        order = arrays.stable_order(edge)
-        suffixes = self.suffixes[order]
-        children = arrays.run_bounds(edge[order], arrays.owners(self.bounds)[order])
-        sizes, is_internal = np.diff(children), arrays.part_sums(copies[suffixes], children) > 1
-        return Level(suffixes[np.repeat(is_internal, sizes)], arrays.bounds_of(sizes[is_internal]))
-
-
-def deep_nodes(prefixes: np.ndarray, paths: Sequence[np.ndarray], copies: np.ndarray) -> Level:
-    """Grow the subtree of each run of ``prefixes``, and return its nodes at the paths' end."""
-    level = Level(np.arange(len(prefixes)), arrays.run_bounds(prefixes))
-    for edges in paths:
-        level = level.branch(edges, copies)
-    return level
-
-
-def _edge_depths(min_words: int) -> dict[str, int]:
-    """The column of each edge of a path, with the number of words from the root to its end."""
-    doubling = [1 << power for power in range((min_words - 1).bit_length())]
-    return {f"edge_{depth}": depth for depth in (*doubling, min_words)}
-
-
-def _suffixes(
-    pieces: DataFrame, min_words: int, crowded: Sequence[BitFilter], only_longest: bool = False
-) -> DataFrame:
-    """The ``piece``, ``first`` word, ``copies``, ``earliest`` document and path of each suffix.
-
-    Its ``prefix`` is the shortest that is not among the ``crowded`` ones of that length. With
-    ``only_longest``, just the suffixes that are crowded at all those lengths are listed.
+    The windows with that fingerprint then lie in two documents, and do not all follow one word.
     """
-    depths = _edge_depths(min_words)
-    *upper_edges, last_edge = depths
 
-    def list_suffixes(texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
+    def list_windows(texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
         words = texts.words()
-        starts, bounds = arrays.window_starts(words.bounds, min_words)
-        hashes, known, path = words.hashes(), 1, []
-        for depth in depths.values():
-            hashes, known = arrays.window_hashes(hashes, depth, known), depth
-            path.append(hashes[starts])
-        prefix, longest = path[0].copy(), np.arange(len(starts))
-        for level, of_level in enumerate(crowded):
-            longest = longest[of_level.passing(prefix[longest])]
-            prefix[longest] = path[level + 1][longest]
-        listed = longest if only_longest else slice(None)
-        piece = arrays.owners(bounds)[listed]
-        yield {
-            **take_columns(rows, ["piece", "copies", "earliest"], piece),
-            "first": starts[listed] - words.bounds[piece],
-            "prefix": prefix[listed],
-            # The last fingerprint covers the whole path again, so half of each other will do.
-            **{edge: own[listed].astype(np.int32) for edge, own in zip(upper_edges, path)},
-            last_edge: path[-1][listed],
+        hashes, (starts, bounds) = words.hashes(), arrays.window_starts(words.bounds, min_words)
+        piece = arrays.owners(bounds)
+        yield take_columns(rows, ["piece", "doc", "last_doc"], piece) | {
+            "first": starts - words.bounds[piece],
+            "window": arrays.window_hashes(hashes, min_words)[starts],
+            "before": hashes[starts - 1],
         }
 
-    edges = "".join(f"{edge} int, " for edge in upper_edges) + f"{last_edge} long"
-    schema = f"piece long, first int, copies long, earliest long, prefix long, {edges}"
-    return flat_map_texts(pieces.drop(*PIECE), list_suffixes, schema)
+    schema = "piece long, first int, doc long, last_doc long, window long, before long"
+    windows = flat_map_texts(pieces.drop(*PIECE), list_windows, schema)
+    meets = "min(doc) < max(last_doc) AND (min(first) = 0 OR min(before) < max(before))"
+    meetings = windows.groupBy("window").agg(F.expr(meets).alias("meets")).where("meets")
+    places = skew_join(windows, store(meetings.drop("meets")), "window", "semi")
+    return places.groupBy("piece").agg(F.collect_list("first").alias("firsts"))
 
 
-def partition_by_prefix(pieces: DataFrame, min_words: int, group_size: int) -> DataFrame:
-    """The suffixes of the pieces, each with a ``prefix`` that at most ``group_size`` begin with.
+def _suffixes(pieces: DataFrame) -> DataFrame:
+    """The rows of ``SUFFIX`` that begin at each piece's ``firsts`` and run to its end."""
 
-    The crowded prefixes of each length reach the tasks as a Bloom filter, whose mistakes only make
-    a group smaller. A whole path that is crowded is one deep node. Its suffixes are told the node's
-    ``copies`` and ``earliest`` document, after which they need not meet.
-    """
-    node = F.struct(F.sum("copies").alias("copies"), F.min("earliest").alias("earliest"))
-    filters: list[BitFilter] = []
-    for depth in _edge_depths(min_words).values():
-        groups = _suffixes(pieces, min_words, filters, only_longest=True).groupBy("prefix")
-        sizes = groups.agg(F.count("*").alias("n"), node.alias("node"))
-        crowded, n_crowded = store_counted(sizes.where(F.col("n") > group_size).drop("n"))
-        if not n_crowded:
-            return _suffixes(pieces, min_words, filters)
-        if depth < min_words:
-            filters.append(BitFilter.of(crowded.select("prefix"), n_crowded))
-    scattered = F.when(F.col("node").isNotNull(), F.xxhash64("prefix", "piece"))
-    told = {name: F.coalesce(f"node.{name}", name) for name in ("copies", "earliest")}
-    suffixes = skew_join(_suffixes(pieces, min_words, filters), crowded, "prefix", "left")
-    return suffixes.withColumns(told | {"prefix": F.coalesce(scattered, "prefix")}).drop("node")
-
-
-def _repeats(pieces: DataFrame, min_words: int, group_size: int) -> DataFrame:
-    """The words ``first`` to ``last`` of a ``piece`` that repeat, and their ``earliest`` holder."""
-    edges = list(_edge_depths(min_words))
-
-    def search_subtrees(batch: pa.RecordBatch) -> Columns:
-        paths = [batch[edge].to_numpy() for edge in edges]
-        nodes = deep_nodes(batch["prefix"].to_numpy(), paths, batch["copies"].to_numpy())
-        holders = batch["earliest"].to_numpy()[nodes.suffixes]
-        earliest = np.repeat(np.minimum.reduceat(holders, nodes.bounds[:-1]), np.diff(nodes.bounds))
-        return take_columns(batch, ["piece", "first"], nodes.suffixes) | {"earliest": earliest}
-
-    def chain_suffixes(batch: pa.RecordBatch) -> Columns:
-        ordered = batch.sort_by([("piece", "ascending"), ("first", "ascending")])
-        piece, first, earliest = (column.to_numpy() for column in ordered.columns)
-        chains = arrays.run_bounds(piece, earliest, first - np.arange(len(first)))
-        heads = take_columns(ordered, ordered.column_names, chains[:-1])
-        return heads | {"last": first[chains[1:] - 1] + min_words - 1}
-
-    suffixes = partition_by_prefix(pieces, min_words, group_size)
-    schema = "piece long, first int, earliest long"
-    leaves = flat_map_groups(
-        spread(suffixes, "prefix"), "prefix", search_subtrees, schema, _SUFFIXES_PER_CALL
-    )
-    by_piece = leaves.repartition("piece")
-    return flat_map_groups(
-        by_piece, "piece", chain_suffixes, f"{schema}, last int", _SUFFIXES_PER_CALL
-    )
+    def list_suffixes(_texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
+        respaced = [b" ".join([*text.split(), b""]) for text in rows["text"].to_pylist()]
+        spaced = Texts.of(pa.array(respaced, pa.binary()))
+        words, (firsts, bounds) = spaced.words(), from_lists(rows["firsts"])
+        piece, first = arrays.owners(bounds), firsts.to_numpy()
+        starts, ends = words.starts[words.bounds[piece] + first], spaced.bounds[piece + 1]
+        is_twice = (first == 0) & (rows["doc"].to_numpy() < rows["last_doc"].to_numpy())[piece]
+        for part in chunks_of(ends - starts, _BYTES_PER_BATCH):
+            spans = zip(starts[part].tolist(), ends[part].tolist())
+            yield take_columns(rows, ["piece", "doc"], piece[part]) | {
+                "first": first[part],
+                "is_twice": is_twice[part],
+                "text": [spaced.data[start:end] for start, end in spans],
+            }
 
+    return flat_map_texts(pieces, list_suffixes, SUFFIX)
 
-def _borrowed_spans(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
-    """The ``spans`` of each ``KEY`` that a document with a smaller id holds. They may overlap."""
-    windows = Windows(shared_text.as_words, min_words, gram=max(1, min_words // 2))
+
+def borrowed_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, group_size: int = GROUP_SIZE
+) -> DataFrame:
+    """The nodes by which documents repeat earlier ones, one row for each place. They may overlap.
+
+    The document with that ``KEY`` has, from word ``start`` on, the ``n_words`` that a node spells,
+    and ``source`` is the earliest document below that node.
+    """
+    windows = Windows(shared_text.as_words, min_words, max(1, min_words // 2), _STRETCH)
     pieces = store(shared_text.shared_pieces(keyed_texts(docs), windows))
-    different, n_different = store_counted(
+    different = store(
         pieces.groupBy(*PIECE, "text")
-        .agg(F.count("*").alias("copies"), F.min("doc").alias("earliest"))
+        .agg(F.min("doc").alias("doc"), F.max("doc").alias("last_doc"))
         .withColumn("piece", F.monotonically_increasing_id())
     )
-    # A group that fits in memory is still too large if it would keep one task busy long after the
-    # others. A piece has about half as many suffixes as a window has grams.
-    n_suffixes = n_different * (windows.width - windows.gram + 2) // 2
-    half_a_task = n_suffixes // task_count(docs.sparkSession) // 2
-    group_size = min(group_size, max(_FEW_SUFFIXES, half_a_task))
-    repeats = store(_repeats(different, min_words, group_size))
-    named = repeats.join(different.select("piece", *PIECE), "piece")
+    suffixes = _suffixes(different.join(_meeting_places(different, min_words), "piece"))
+    nodes = store(deep_nodes(suffixes, min_words, group_size))
+    named = nodes.join(different.select("piece", *PIECE), "piece")
     borrowed = skew_join(pieces.drop("text"), named, PIECE).where("earliest < doc")
-    spans = store(shared_text.spans_by_document(borrowed))
-    release(pieces, different, repeats)
-    return spans
+    return borrowed.selectExpr(*KEY, "start + first AS start", "depth n_words", "earliest source")
+
+
+def _borrowed_spans(docs: DataFrame, min_words: int, group_size: int) -> DataFrame:
+    """The ``spans`` of each ``KEY`` that a document with a smaller id holds. They may overlap."""
+    with scratch_scope() as spare:
+        passages = borrowed_passages(docs, min_words, group_size)
+        found = passages.selectExpr("*", "0 AS first", "n_words - 1 AS last")
+        return spare(store(shared_text.spans_by_document(found)))
 
 
 def _cut_words(texts: Texts, found: pa.Array) -> Columns:
@@ -209,7 +147,8 @@ def find_repeated_passages(
     bounds the suffixes of a subtree and does not change the result.
 
     A null text is empty. A null id ranks after all others. Rows with the same id take nothing from
-    each other, and each gets a result.
+    each other, and each gets a result. A very long text is read whole by one task, which needs some
+    tens of times its size.
     """
     cut = _cut_rows(_marked_rows(docs.select("doc_id", "text"), min_words, group_size))
     return cut.select("row.doc_id", "n_words", "n_removed", "spans", "kept")

@@ -25,6 +25,7 @@ PIECE = ["anchor", "digest"]
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 _BLOCK = 1 << 15
+_ANCHORS_PER_CUT = 8
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 
 
@@ -57,6 +58,8 @@ class Windows(NamedTuple):
     read: Callable[[Texts], Symbols]
     width: int
     gram: int
+    stretch: int = 0
+    """If given, adjacent pieces are joined, and no cut is so near either end of what they make."""
 
 
 class _Runs(NamedTuple):
@@ -104,6 +107,18 @@ def _runs(symbols: Symbols, windows: Windows) -> _Runs:
     return _Runs(row[first], starts[first], ends[last], anchor[first], np.diff(bounds))
 
 
+def _joined(runs: _Runs, margin: int) -> _Runs:
+    """Adjacent runs as one. A long one is cut at anchors that its content chooses."""
+    opens = arrays.opens_run(runs.row) | (runs.start != np.roll(runs.end, 1))
+    own = np.cumsum(opens) - 1
+    begin, end = runs.start[opens][own], runs.end[np.roll(opens, -1)][own]
+    is_inside = np.minimum(runs.start - begin, end - runs.start) >= margin
+    opens |= is_inside & (arrays.mix(runs.anchor) % _ANCHORS_PER_CUT == 0)
+    since_cut = runs.start - runs.start[opens][np.cumsum(opens) - 1]
+    opens |= arrays.opens_run(since_cut // (3 * margin))
+    return _Runs(*(column[opens] for column in runs))._replace(end=runs.end[np.roll(opens, -1)])
+
+
 def _cut(texts: DataFrame, windows: Windows) -> DataFrame:
     """The pieces of texts that begin at ``start``, but for those that begin at a ``lone`` place."""
 
@@ -113,7 +128,8 @@ def _cut(texts: DataFrame, windows: Windows) -> DataFrame:
         lone, lone_bounds = from_lists(rows["lone"])
         lone_starts = lone.to_numpy() + symbols.bounds[arrays.owners(lone_bounds)]
         skipped = np.searchsorted(runs.start, lone_starts)
-        row, start, end, anchor, _ = (np.delete(column, skipped) for column in runs)
+        kept = _Runs(*(np.delete(column, skipped) for column in runs))
+        row, start, end, anchor, _ = _joined(kept, windows.stretch) if windows.stretch else kept
         place = start - symbols.bounds[row] + rows["start"].to_numpy()[row]
         step = max(1, 8 * _BLOCK // windows.width)
         for part in (slice(first, first + step) for first in range(0, len(row), step)):

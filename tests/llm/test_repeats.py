@@ -2,14 +2,27 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from lodesift.llm import passage_dedup
 from lodesift.llm.byte_dedup import remove_repeated_bytes
-from lodesift.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
-from tests.helpers import rows, settings, table
+from lodesift.llm.passage_dedup import (
+    borrowed_passages,
+    find_repeated_passages,
+    remove_repeated_passages,
+)
+from lodesift.llm.suffix_tree import SUFFIX, Subtree, partition_by_prefix
+from tests.helpers import keyed, rows, settings, table
 from tests.llm import brute_force
-from tests.llm.samples import documents, odd_documents, ordered, prose, with_clashing_columns
+from tests.llm.samples import (
+    documents,
+    edited,
+    odd_documents,
+    ordered,
+    prose,
+    with_clashing_columns,
+)
 
 
 def boilerplate(n_docs: int, n_words: int) -> list[tuple]:
@@ -57,22 +70,46 @@ def test_a_string_needs_all_200_bytes_within_one_document(spark):
 
 @pytest.mark.parametrize(
     "docs, width, group_size",
-    [(odd_documents(), 50, 10**6), (boilerplate(40, 54), 50, 5), (cycling(30, " "), 9, 60)],
-    ids=["odd rows", "crowded nodes", "two words"],
+    [
+        (odd_documents(), 50, 10**6),
+        (boilerplate(40, 54), 50, 5),
+        (cycling(30, " "), 9, 60),
+        ([(n * 7 % 40, edited(prose(0, 1500), n, n % 12)) for n in range(40)], 50, 500),
+    ],
+    ids=["odd rows", "crowded nodes", "two words", "long near copies"],
 )
 def test_repeated_passages_equal_brute_force(spark, docs, width, group_size):
     found = passage_results(spark, docs, width, group_size)
     assert found == ordered(brute_force.repeated_passages(docs, width))
 
 
+def test_a_subtree_branches_on_whole_words_at_their_true_depths():
+    suffixes = pa.array([b"a b c d ", b"a b c dd ", b"a bb ", b"a b c d e ", b"z "])
+    docs = np.array([3, 2, 1, 3, 0])
+    tree = Subtree.of(suffixes, docs, is_twice=np.array([False, False, True, False, False]))
+    nodes = set(zip(tree.depth[1:], tree.depth[tree.parent[1:]], tree.earliest[1:]))
+    assert nodes == {(1, 0, 1), (2, 1, 1), (3, 1, 2), (4, 3, 3)}
+    assert tree.depth[tree.shared_with_earlier(docs)].tolist() == [3, 1, 0, 3, 0]
+
+
+@pytest.mark.parametrize("group_size", [2, 1000], ids=["above the groups", "within a group"])
+def test_a_maximal_repeat_is_read_from_one_node_of_its_depth(spark, group_size):
+    words = prose(0, 200).split()
+    shared = enumerate((" ".join(words[:size]) for size in (60, 200, 200, 49)), 1)
+    docs = [(n, f"{prose(n, 9)} in{n} {passage} out{n}") for n, passage in shared]
+    found = borrowed_passages(documents(spark, docs), group_size=group_size)
+    deepest = {doc: rest for doc, *rest in rows(found, "doc", "n_words", "start", "source")}
+    assert deepest == {2: [60, 10, 1], 3: [200, 10, 2]}
+    assert found.where("doc = 2").count() == 1
+
+
 def test_prefixes_grow_only_where_their_groups_are_too_large(spark):
-    texts = ["a a", "a b", "b a", "b a", "b b", "c c", "c c", "c c"]
-    schema = "piece long, copies long, earliest long, text string"
-    pieces = table(spark, schema, [(n, 1, 10 + n, text) for n, text in enumerate(texts)])
-    divided = passage_dedup.partition_by_prefix(pieces, min_words=2, group_size=2)
-    groups = divided.groupBy("prefix").agg({"piece": "collect_list"}).collect()
-    assert sorted(sorted(own) for _, own in groups) == [[0, 1], [2, 3], [4], [5], [6], [7]]
-    assert rows(divided.where("piece >= 5"), "copies", "earliest") == [(3, 15)] * 3
+    texts = ["a a", "a b", "b x y", "b a", "b a c", "b x z", "c c", "c c", "c c"]
+    suffixes = [(n, 0, 10 + n, False, f"{text} ".encode()) for n, text in enumerate(texts)]
+    grouped, (upper,) = partition_by_prefix(table(spark, SUFFIX, suffixes), group_size=2)
+    prefixes = {0: b"a", 1: b"a", 3: b"b a", 4: b"b a", 5: b"b x z"}
+    assert keyed(grouped, "piece", "prefix") == prefixes
+    assert rows(upper.where("piece >= 5"), "depth", "earliest") == [(2, 12), *[(2, 16)] * 3]
 
 
 def test_removal_rewrites_only_the_rows_that_lose_words(spark):
