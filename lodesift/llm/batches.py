@@ -98,7 +98,7 @@ def flat_map_texts(
             for part in text_chunks(batch["text"]):
                 yield from function(Texts.of(batch["text"][part]), batch[part])
 
-    return _map_partitions(rows, results, schema, function.__name__)
+    return map_partitions(rows, results, schema, function.__name__)
 
 
 def flat_map_groups(
@@ -117,15 +117,16 @@ def flat_map_groups(
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return map(function, _whole_groups(batches, key, chunk_rows))
 
-    return _map_partitions(rows.sortWithinPartitions(key), results, schema, function.__name__)
+    return map_partitions(rows.sortWithinPartitions(key), results, schema, function.__name__)
 
 
-def _map_partitions(
+def map_partitions(
     rows: DataFrame,
     results: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
     schema: str,
-    name: str,
+    name: str | None = None,
 ) -> DataFrame:
+    """All rows that ``results`` yields for the batches of each partition. Plans show ``name``."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -133,7 +134,7 @@ def _map_partitions(
         yield from (to_batch(columns, arrow_schema) for columns in results(batches))
         _return_memory()
 
-    apply.__name__ = name
+    apply.__name__ = name or results.__name__
     return rows.mapInArrow(apply, fields)
 
 

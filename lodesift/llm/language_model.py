@@ -8,16 +8,15 @@ scored in the longest state that its history ends with.
 Along the path to that state, a token's log probability is a sum: each state passed adds its
 back-off weight, and a further gain if it has seen the token. Each belongs to a gram, a run of
 tokens: the state's words, or those and the token. So a text's score is a sum of weights over its
-grams. States and weights grow with the corpus and stay in tables. The weights are joined, but for
-those of the most frequent grams, which would be hot keys and are few enough to broadcast.
+grams. States and weights grow with the corpus and stay in tables. Grams are counted, and their
+weights looked up, depth by depth in hash buckets (see :mod:`slabs`), and nothing is broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,34 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodesift.llm import arrays
-from lodesift.llm.batches import (
-    Columns,
-    flat_map_groups,
-    flat_map_texts,
-    per_text,
-    text_chunks,
-    to_lists,
-)
-from lodesift.llm.bit_filter import BitFilter
-from lodesift.llm.corpus import store, store_counted, store_with, text_bytes
-from lodesift.llm.texts import Texts
+from lodesift.llm.batches import Columns
+from lodesift.llm.corpus import store, store_with
+from lodesift.llm.slabs import REPLY, Slab, Slabs, reply, unpack
 from lodesift.scale.joins import skew_join
 from lodesift.scale.partitions import spread
 from lodesift.scale.scratch import release
 
-_END = np.uint64(0)
 _ROOT = 0
-
-# Most grams occur once, and a shuffled row for each costs far more than counting it. So a task
-# gathers a load of tallies, and sends those of one bucket as a single row of bytes.
-_TALLY = np.dtype([("context", "<i8"), ("word", "<i8"), ("n", "<i4")])
-_LOAD = 1 << 19
-_MIN_BUCKETS = 1 << 12
-_PARCELS_PER_CHUNK = 512
-
-# Rare weights are joined in parts, so that the disk holds the shuffle of only one at a time.
-_JOIN_PARTS = [f"grams_{number}" for number in range(4)]
+_GRAM = "depth int, gram long, n long, tail long, context long, total long, suffix long"
 
 
 @dataclass(frozen=True)
@@ -71,8 +51,6 @@ class TreeSettings:
     """The Kullback-Leibler divergence from its suffix, in nats, that makes a context a state."""
     discount: float = 0.75
     pseudo_count: float = 0.1
-    hot_share: float = 1e-6
-    """Grams with this share of the training tokens are broadcast. No score depends on it."""
 
 
 class SuffixTree(NamedTuple):
@@ -80,189 +58,90 @@ class SuffixTree(NamedTuple):
 
     states: DataFrame
     """The ``depth`` and ``context`` of each state, the root among them."""
-    weights: DataFrame
-    """The count ``n`` and log10 ``weight`` of each ``gram``, and a single token's ``root_gain``."""
+    weights: list[DataFrame]
+    """For each depth, the count ``n`` and log10 ``weight`` of each ``gram`` that was kept."""
     root_back_off: float
     """The log10 probability of an unknown word at the root."""
     n_tokens: int
     settings: TreeSettings
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words, with A to Z in lower case, and then its end, as a ragged array."""
-    words = texts.lower().words()
-    tokens = np.insert(words.hashes(), words.bounds[1:], _END).view(np.int64)
-    return tokens, words.bounds + np.arange(len(words.bounds))
-
-
-def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The context that is ``context`` followed by ``word``."""
-    return arrays.mix(context ^ word).view(np.int64)
-
-
-def _grams(tokens: np.ndarray, max_depth: int) -> Iterator[np.ndarray]:
-    """For each depth from 0, the gram of each token and that many before it.
-
-    A gram means something only where the token's own text has that much history.
-    """
-    contexts = np.full_like(tokens, _ROOT)
-    for _ in range(max_depth + 1):
-        grams = _extended(contexts, tokens)
-        yield grams
-        contexts = np.roll(grams, 1)
-
-
-def _history(bounds: np.ndarray) -> np.ndarray:
-    """How many tokens of its own text precede each token."""
-    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    """How often, ``n``, each ``word`` follows the root ``context``, and the ``gram`` they make."""
+def _add_up(parcels: DataFrame, least: int) -> DataFrame:
+    """Reply with the count of each gram that reaches ``least``, negated for all slabs but one."""
 
-    def list_words(chunk: Texts, _rows: pa.RecordBatch) -> Iterator[Columns]:
-        words, counts = np.unique(_tokens(chunk)[0], return_counts=True)
-        yield {"word": words, "n": counts}
+    def add_up_bucket(own: pa.Table) -> pa.Table:
+        gram, _ = pd.factorize(unpack(own["keys"], "<i8"))
+        n = np.bincount(gram, unpack(own["counts"], "<u4"))[gram]
+        is_first = np.diff(np.maximum.accumulate(gram), prepend=-1) > 0
+        return reply(own, n >= least, np.where(is_first, n, -n)[n >= least])
 
-    def as_gram(words: pa.Array) -> pa.Array:
-        return pa.array(_extended(_ROOT, words.to_numpy()))
+    return spread(parcels, "bucket").groupBy("bucket").applyInArrow(add_up_bucket, REPLY)
 
-    counts = flat_map_texts(texts, list_words, "word long, n long")
-    names = {"context": F.lit(_ROOT).cast("long"), "gram": F.arrow_udf(as_gram, "long")("word")}
-    return counts.groupBy("word").agg(F.sum("n").alias("n")).withColumns(names)
 
+def _count_grams(docs: DataFrame, settings: TreeSettings) -> tuple[DataFrame, int, int]:
+    """Every word and every longer gram that reaches ``min_count``, the tokens, and the words.
 
-def _add_up(
-    contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, least: int = 1
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each context and word once, with the sum of their counts, if that reaches ``least``."""
-    keys = contexts ^ words
-    order = np.argsort(keys)
-    runs = arrays.run_bounds(keys[order])
-    sums = arrays.part_sums(counts[order], runs)
-    chosen = order[runs[:-1][sums >= least]]
-    return contexts[chosen], words[chosen], sums[sums >= least]
-
-
-def _tallies(texts: Texts, depth: int, usual: BitFilter) -> np.ndarray:
-    """Count the grams that are ``usual`` without their first token, and also without their last.
-
-    That loses no usual gram, as none is more common than its parts.
+    A ``gram`` occurs ``n`` times. Without its first token it is its ``tail``, and without its last
+    its ``context``, which occurs ``total`` times and has the tail ``suffix``. No gram is more
+    common than those two parts, so asking only where both reached the count loses none.
     """
-    tokens, bounds = _tokens(texts)
-    *_, shorter = _grams(tokens, depth - 1)
-    passing = usual.passing(shorter)
-    places = passing[1:][np.diff(passing) == 1]
-    places = places[_history(bounds)[places] >= depth]
-    counted = _add_up(shorter[places - 1], tokens[places], np.ones_like(places))
-    return np.rec.fromarrays(counted, dtype=_TALLY)
-
-
-def _parcels(load: Sequence[np.ndarray], n_buckets: int) -> pa.RecordBatch:
-    """The bytes of the ``tallies`` of each ``bucket``."""
-    tallies = np.concatenate(load)
-    buckets = (tallies["context"] ^ tallies["word"]) % n_buckets
-    order = arrays.stable_order(buckets)
-    runs = arrays.run_bounds(buckets[order])
-    packed = Texts(tallies.take(order).tobytes(), runs * _TALLY.itemsize)
-    return pa.record_batch({"bucket": buckets[order[runs[:-1]]], "tallies": packed.to_arrow()})
-
-
-def _count_successors(
-    texts: DataFrame, n_tokens: int, depth: int, usual: BitFilter, least: int
-) -> DataFrame:
-    """Like :func:`_count_words`, for what follows contexts of ``depth`` words ``least`` times."""
-    n_buckets = max(_MIN_BUCKETS, n_tokens // _LOAD)
-
-    def pack_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load, size = [], 0
-        for batch in batches:
-            for part in text_chunks(batch["text"]):
-                load.append(_tallies(Texts.of(batch["text"][part]), depth, usual))
-                size += len(load[-1])
-                if size >= _LOAD:
-                    yield _parcels(load, n_buckets)
-                    load, size = [], 0
-        if size:
-            yield _parcels(load, n_buckets)
-
-    def add_tallies(parcels: pa.RecordBatch) -> Columns:
-        tallies = np.frombuffer(Texts.of(parcels["tallies"]).data, _TALLY)
-        context, word, n = _add_up(tallies["context"], tallies["word"], tallies["n"], least)
-        return {"context": context, "word": word, "n": n, "gram": _extended(context, word)}
-
-    parcels = spread(texts.mapInArrow(pack_tallies, "bucket long, tallies binary"), "bucket")
-    schema = "context long, word long, n long, gram long"
-    return flat_map_groups(parcels, "bucket", add_tallies, schema, _PARCELS_PER_CHUNK)
-
-
-class _Level(NamedTuple):
-    """What follows the contexts of one depth."""
-
-    successors: DataFrame
-    """The count ``n``, probability ``p`` and log10 ``gain`` of a ``word`` after a ``context``.
-
-    The two make a ``gram``, whose ``tail`` is what remains without its first token.
-    """
-    n_usual: int
-    """How many of them reach ``min_count``."""
-
-
-def _root_level(counts: DataFrame, mass: float, n_usual: int, settings: TreeSettings) -> _Level:
-    n, extra = F.col("n"), settings.pseudo_count
-    columns = {
-        "tail": F.lit(_ROOT).cast("long"),
-        "p": (n + extra) / mass,
-        "gain": F.log10(1 + n / extra),
-    }
-    return _Level(counts.withColumns(columns), n_usual)
-
-
-def _next_level(
-    texts: DataFrame, n_tokens: int, depth: int, previous: _Level, settings: TreeSettings
-) -> _Level:
-    """Smooth what follows the contexts of ``depth`` words, with the ``evidence`` that they diverge.
-
-    Each occurrence is left out of the count that scores it. Otherwise chance alone would make
-    every sparse distribution look divergent.
+    slabs, replies = Slabs.of(docs), {}
+    for depth in range(settings.max_depth + 1):
+        least = settings.min_count if depth else 1
+        replies[depth] = store(_add_up(slabs.ask(depth, replies), least))
+
+    def describe_grams(slab: Slab) -> Columns:
+        """The grams whose count this slab was told as a positive number."""
+        described, shorter = [], None
+        for depth in range(settings.max_depth + 1):
+            grams, (_, known, counts) = slab.grams(depth), slab.answers(depth)
+            own = np.full((3, len(grams.keys)), _ROOT)
+            own[0], own[1, known] = grams.keys, np.abs(counts)
+            context = np.full((3, len(known)), _ROOT)
+            if depth:
+                example = np.empty(len(grams.keys), np.int64)
+                example[grams.which] = grams.tails
+                numbers = slab.grams(depth - 1).which
+                own[2, known] = shorter[0, numbers[example[known]]]
+                context = shorter[:, numbers[example[known] - 1]]
+            columns = np.vstack([np.full(len(known), depth), own[:, known], context])
+            described, shorter = [*described, columns[:, counts > 0]], own
+        return dict(zip(_GRAM.split()[::2], np.hstack(described)))
+
+    found = slabs.apply(describe_grams, _GRAM, replies)
+    grams, totals = store_with(found, n_words=F.count_if(F.col("depth") == 0))
+    release(slabs.rows, *replies.values())
+    return grams, slabs.n_tokens, totals["n_words"]
+
+
+def _smooth(counts: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The probability ``p`` and log10 ``gain`` of the grams of one depth, from the ``shorter``.
+
+    Each also gives ``evidence`` that its context diverges. For that, each occurrence is left out of
+    the count that scores it. Otherwise chance would make every sparse distribution look divergent.
     """
 
     def discounted(count: Column) -> Column:
         return F.when(count >= settings.min_count, count - settings.discount).otherwise(0.0)
 
     n, total, inherited = F.col("n"), F.col("total"), F.col("back_off") * F.col("suffix_p")
-    usual = previous.successors.where(n >= settings.min_count)
-    usual_filter = BitFilter.of(usual.select("gram"), previous.n_usual)
-    counts = _count_successors(texts, n_tokens, depth, usual_filter, settings.min_count)
-    counts, n_usual = store_counted(counts)
-    usual_filter.cells.unpersist()
-
-    candidates = usual.where(n >= 2).selectExpr("gram AS context", "tail AS suffix", "n AS total")
-    claimed = counts.groupBy("context").agg(F.sum(discounted(n)).alias("claimed"))
-    back_off = 1 - F.col("claimed") / total
-    contexts = claimed.join(candidates, "context").withColumn("back_off", back_off)
-    shorter = usual.selectExpr("context AS suffix", "word", "p AS suffix_p", "gram AS tail")
-    successors = store(
-        skew_join(skew_join(counts, contexts, "context"), shorter, ["suffix", "word"]).select(
-            *counts.columns,
-            "tail",
-            "suffix",
-            "total",
-            "back_off",
-            (discounted(n) / total + inherited).alias("p"),
-            F.log10(1 + discounted(n) / total / inherited).alias("gain"),
-            (n / total * F.log1p(discounted(n - 1) / (total - 1) / inherited)).alias("evidence"),
-        )
+    counts = counts.where(total >= 2)
+    back_off = (1 - F.sum(discounted(n)) / F.max(total)).alias("back_off")
+    tails = shorter.where(n >= settings.min_count).selectExpr("gram AS tail", "p AS suffix_p")
+    in_context = skew_join(counts, counts.groupBy("context").agg(back_off), "context")
+    return skew_join(in_context, tails, "tail").select(
+        *["gram", "n", "context", "suffix", "total", "back_off"],
+        (discounted(n) / total + inherited).alias("p"),
+        F.log10(1 + discounted(n) / total / inherited).alias("gain"),
+        (n / total * F.log1p(discounted(n - 1) / (total - 1) / inherited)).alias("evidence"),
     )
-    release(counts)
-    return _Level(successors, n_usual)
 
 
-def _choose_states(levels: Sequence[_Level], settings: TreeSettings) -> list[DataFrame]:
+def _choose_states(levels: Sequence[DataFrame], settings: TreeSettings) -> list[DataFrame]:
     """For each depth from 1, the contexts that diverge or are the suffix of a longer state."""
     states = []
     for level in reversed(levels[1:]):
-        contexts = level.successors.groupBy("context").agg(
+        contexts = level.groupBy("context").agg(
             *[F.first(name).alias(name) for name in ("suffix", "total", "back_off")],
             F.sum("evidence").alias("evidence"),
         )
@@ -276,89 +155,58 @@ def _choose_states(levels: Sequence[_Level], settings: TreeSettings) -> list[Dat
     return states
 
 
-def _gram_weights(levels: Sequence[_Level], states: Sequence[DataFrame]) -> DataFrame:
-    """Each gram's gain, and its back-off weight if it is a state, as a token always follows it."""
-    no_gain = "double(NULL) AS root_gain"
-    terms = [levels[0].successors.selectExpr("gram", "n", "gain AS weight", "gain AS root_gain")]
-    for level, own in zip(levels[1:], states):
-        kept = skew_join(level.successors, own.select("context"), "context", "semi")
-        terms.append(kept.selectExpr("gram", "n", "gain", no_gain))
-        terms.append(own.selectExpr("context", "total", "log10(back_off)", no_gain))
-    merged = {"n": F.max, "weight": F.sum, "root_gain": F.sum}
-    by_gram = reduce(DataFrame.union, terms).groupBy("gram")
-    return by_gram.agg(*[merge(name).alias(name) for name, merge in merged.items()])
+def _gram_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> list[DataFrame]:
+    """Each gram's gain if its context is a state, and its back-off weight if it is one itself."""
+    weights = []
+    for depth, level in enumerate(levels):
+        grams, weight = level.select("gram", "n", "context", "gain"), F.col("gain")
+        if depth:
+            own = states[depth - 1].selectExpr("context", "true AS is_state")
+            grams = skew_join(grams, own, "context", "left")
+            weight = F.when(F.col("is_state"), weight).otherwise(0.0)
+        if depth < len(states):
+            grams = grams.join(states[depth].selectExpr("context gram", "back_off"), "gram", "left")
+            weight += F.zeroifnull(F.log10("back_off"))
+        weights.append(store(grams.select("gram", "n", weight.alias("weight"))))
+    return weights
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Learn from the whole ``text`` of every row, in one pass over them per depth.
+    """Learn from the whole ``text`` of every row, which is read once.
 
     A null text is empty and adds just its end. Repeated rows count as often as they occur. A tree
     fitted to no rows knows no token, and gives each the probability 1 of being unknown.
     """
-    texts = docs.select(text_bytes())
-    words, totals = store_with(
-        _count_words(texts),
-        n=F.zeroifnull(F.sum("n")),
-        n_words=F.count("*"),
-        n_usual=F.count_if(F.col("n") >= settings.min_count),
-    )
-    mass = totals["n"] + settings.pseudo_count * (totals["n_words"] + 1)
-    levels = [_root_level(words, mass, totals["n_usual"], settings)]
-    while len(levels) <= settings.max_depth and levels[-1].n_usual:
-        levels.append(_next_level(texts, totals["n"], len(levels), levels[-1], settings))
+    grams, n_tokens, n_words = _count_grams(docs, settings)
+    n, extra = F.col("n"), settings.pseudo_count
+    mass = n_tokens + extra * (n_words + 1)
+    at_root = {"p": (n + extra) / mass, "gain": F.log10(1 + n / extra)}
+    levels = [grams.where("depth = 0").withColumns(at_root)]
+    for depth in range(1, settings.max_depth + 1):
+        levels.append(store(_smooth(grams.where(F.col("depth") == depth), levels[-1], settings)))
 
     chosen = _choose_states(levels, settings)
-    weights = store(_gram_weights(levels, chosen))
-    release(words, *[level.successors for level in levels[1:]])
+    weights = _gram_weights(levels, chosen)
+    release(grams, *levels)
     states = docs.sparkSession.range(1).selectExpr("0 AS depth", f"{_ROOT}L AS context")
     for depth, own in enumerate(chosen, 1):
         states = states.union(own.select(F.lit(depth), "context"))
-    root_back_off = math.log10(settings.pseudo_count / mass)
-    return SuffixTree(states, weights, root_back_off, totals["n"], settings)
-
-
-def _score_in_place(
-    docs: DataFrame, tree: SuffixTree, hot: DataFrame, rare: BitFilter
-) -> DataFrame:
-    """Each row's sums of the ``hot`` weights, and its grams that may have a ``rare`` one."""
-    hot = hot.select("gram", "weight", "root_gain").toArrow().to_pandas().set_index("gram")
-    shared = docs.sparkSession.sparkContext.broadcast(hot)
-    max_depth, root_back_off = tree.settings.max_depth, tree.root_back_off
-
-    def sum_weights(texts: Texts) -> Columns:
-        weights = shared.value
-        tokens, bounds = _tokens(texts)
-        row_of, history, n_rows = arrays.owners(bounds), _history(bounds), texts.n_texts
-        places, terms, missing = np.arange(len(tokens)), np.full(len(tokens), root_back_off), []
-        for depth, grams in enumerate(_grams(tokens, max_depth)):
-            places = places[history[places] >= depth]
-            found = weights.index.get_indexer(grams[places])
-            at_hot, others, found = places[found >= 0], places[found < 0], found[found >= 0]
-            if not depth:
-                n_known, base_terms = np.bincount(row_of[at_hot], minlength=n_rows), terms.copy()
-                base_terms[at_hot] += weights["root_gain"].to_numpy()[found]
-            terms[at_hot] += weights["weight"].to_numpy()[found]
-            at_rare = others[rare.passing(grams[others])]
-            missing.append((row_of[at_rare], grams[at_rare]))
-            # A gram has a weight only if its tail has one.
-            places = np.concatenate([at_hot, at_rare])
-        row, gram = map(np.concatenate, zip(*missing))
-        order = arrays.stable_order(row)
-        row, gram, asked = row[order], gram[order], {}
-        part_of = gram % len(_JOIN_PARTS)
-        for number, part in enumerate(_JOIN_PARTS):
-            own = np.flatnonzero(part_of == number)
-            asked[part] = to_lists(gram[own], np.searchsorted(row[own], np.arange(n_rows + 1)))
-        return asked | {
-            "n_tokens": np.diff(bounds),
-            "n_known": n_known,
-            "base_score": np.bincount(row_of, base_terms, n_rows),
-            "score": np.bincount(row_of, terms, n_rows),
-        }
+    return SuffixTree(states, weights, math.log10(extra / mass), n_tokens, settings)
+
+
+def _look_up(parcels: DataFrame, weights: DataFrame, n_buckets: int) -> DataFrame:
+    """Reply with the columns that ``weights`` has beside each ``gram``."""
+    names = weights.drop("gram").columns
 
-    schema = "n_tokens long, n_known long, base_score double, score double"
-    schema += "".join(f", {part} array<long>" for part in _JOIN_PARTS)
-    return docs.select("doc_id", per_text(sum_weights, schema, "text"))
+    def look_up_bucket(own: pa.Table, stored: pa.Table) -> pa.Table:
+        row = pd.Index(stored["gram"].to_numpy()).get_indexer(unpack(own["keys"], "<i8"))
+        values = np.column_stack([stored[name].to_numpy() for name in names])
+        return reply(own, row >= 0, values[row[row >= 0]])
+
+    dealt = weights.withColumn("bucket", F.pmod("gram", F.lit(n_buckets)).cast("int"))
+    sides = (spread(rows, "bucket") for rows in (parcels.drop("counts"), dealt))
+    asked, stored = (rows.groupBy("bucket") for rows in sides)
+    return asked.cogroup(stored).applyInArrow(look_up_bucket, REPLY)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -366,24 +214,33 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end.
     ``n_known`` of them occurred in training. ``score`` is the log10 probability of the whole text,
-    and ``base_score`` is that under the root alone. A null text is empty and has just its end.
-    Every row gets a result, whatever its id.
+    and ``base_score`` is that under the root alone. A null text is empty and has just its end. A
+    very long text is scored whole, in a slab of its own size. Every row gets a result, whatever
+    its id.
     """
-    is_hot = F.col("n") >= tree.settings.hot_share * tree.n_tokens
-    rare = tree.weights.where(~is_hot).drop("n")
-    rare_filter = BitFilter.of(rare.select("gram"), rare.count())
-    begun = _score_in_place(docs, tree, tree.weights.where(is_hot), rare_filter)
-    begun = store(begun.withColumn("serial", F.monotonically_increasing_id()))
-    rare_filter.cells.unpersist()
-    at_root = F.col("root_gain")
-    sums = {"n_known": F.count(at_root), "base_score": F.sum(at_root), "score": F.sum("weight")}
-    parts = []
-    for number, part in enumerate(_JOIN_PARTS):
-        asked = begun.select("serial", F.explode(part).alias("gram"))
-        own = rare.where(F.pmod("gram", len(_JOIN_PARTS)) == number)
-        by_row = skew_join(asked, own, "gram").groupBy("serial")
-        parts.append(store(by_row.agg(*[total.alias(name) for name, total in sums.items()])))
-    by_row = reduce(DataFrame.union, parts).groupBy("serial")
-    rest = by_row.agg(*[F.sum(name).alias(f"rest_{name}") for name in sums])
-    totals = [(F.col(name) + F.zeroifnull(f"rest_{name}")).alias(name) for name in sums]
-    return begun.join(rest, "serial", "left").select("doc_id", "n_tokens", *totals)
+    slabs, replies = Slabs.of(docs, n_stored_grams=tree.n_tokens), {}
+    for depth, weights in enumerate(tree.weights):
+        stored = weights.drop("n") if depth else weights
+        replies[depth] = store(_look_up(slabs.ask(depth, replies), stored, slabs.n_buckets))
+    n_depths, unknown, extra = len(tree.weights), tree.root_back_off, tree.settings.pseudo_count
+
+    def sum_weights(slab: Slab) -> Columns:
+        def by_text(depth: int, values: np.ndarray) -> np.ndarray:
+            grams, (_, known, _) = slab.grams(depth), slab.answers(depth)
+            of_gram, of_token = np.zeros(len(grams.keys)), np.zeros(slab.bounds[-1])
+            of_gram[known] = values
+            of_token[grams.places] = of_gram[grams.which]
+            return np.add.reduceat(of_token, slab.bounds[:-1])
+
+        n_tokens, (counts, weights) = np.diff(slab.bounds), slab.answers(0)[-1].reshape(-1, 2).T
+        longer = sum(by_text(depth, slab.answers(depth)[-1]) for depth in range(1, n_depths))
+        return {
+            "doc_id": slab.doc_ids,
+            "n_tokens": n_tokens,
+            "n_known": by_text(0, 1).astype(np.int64),
+            "base_score": n_tokens * unknown + by_text(0, np.log10(1 + counts / extra)),
+            "score": n_tokens * unknown + by_text(0, weights) + longer,
+        }
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return slabs.apply(sum_weights, schema, replies)

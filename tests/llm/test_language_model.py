@@ -3,17 +3,16 @@
 import math
 import random
 from collections import Counter, defaultdict
-from dataclasses import replace
 
 import pytest
 
-from lodesift.llm import bit_filter, language_model
+from lodesift.llm import slabs
 from lodesift.llm.language_model import TreeSettings, fit_suffix_tree, score_texts
 from tests.helpers import keyed, rows
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, ordered
 
-SETTINGS = TreeSettings(hot_share=0.01)
+SETTINGS = TreeSettings()
 
 
 def rhyme(seed: int) -> str:
@@ -76,13 +75,11 @@ def tree(spark):
     return fit_suffix_tree(documents(spark, TRAINING), SETTINGS)
 
 
-@pytest.mark.parametrize("hot_share", [0, 0.01, 2], ids=["all broadcast", "both", "all joined"])
-def test_scores_equal_those_of_the_plain_tree(spark, tree, hot_share):
+def test_scores_equal_those_of_the_plain_tree(spark, tree):
     plain = PlainTree([text for _, text in TRAINING], SETTINGS)
     n_states = keyed(tree.states.groupBy("depth").count(), "depth", "count")
     assert n_states == Counter(map(len, plain.states))
-    split = tree._replace(settings=replace(SETTINGS, hot_share=hot_share))
-    found = keyed(score_texts(documents(spark, UNSEEN), split), "doc_id", "score")
+    found = keyed(score_texts(documents(spark, UNSEEN), tree), "doc_id", "score")
     assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in UNSEEN})
 
 
@@ -97,11 +94,11 @@ def test_rare_contexts_are_states_however_much_other_text_there_is(spark):
     assert keyed(scored, "doc_id", "score") == pytest.approx(expected)
 
 
-def test_overfull_filters_and_small_loads_change_no_score(spark, monkeypatch):
-    monkeypatch.setattr(bit_filter, "MAX_BITS", 64)
-    monkeypatch.setattr(language_model, "_LOAD", 50)
-    plain = PlainTree([text for _, text in TRAINING], SETTINGS)
-    fitted = fit_suffix_tree(documents(spark, TRAINING), SETTINGS)
+@pytest.mark.parametrize("settings", [SETTINGS, TreeSettings(max_depth=2, min_count=1)])
+def test_many_small_slabs_and_buckets_change_no_score(spark, monkeypatch, settings):
+    monkeypatch.setattr(slabs, "SLAB_TOKENS", 50)
+    plain = PlainTree([text for _, text in TRAINING], settings)
+    fitted = fit_suffix_tree(documents(spark, TRAINING), settings)
     found = keyed(score_texts(documents(spark, UNSEEN), fitted), "doc_id", "score")
     assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in UNSEEN})
 
