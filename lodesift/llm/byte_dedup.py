@@ -111,7 +111,8 @@ def remove_repeated_bytes(
     ``group_size`` bounds the memory of a merge and does not change the result.
 
     A null text is empty. Ids play no part and may be null. A repeated row is a second occurrence
-    of its text, and each of the two gets a result.
+    of its text, and each of the two gets a result. A very long text is read whole by one task,
+    which needs some tens of times its size.
     """
     texts = docs.select(doc_id(), *key_columns(), text_bytes())
     spans = _repeated_spans(texts.drop("doc_id"), min_bytes, group_size)

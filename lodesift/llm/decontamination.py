@@ -194,7 +194,8 @@ def find_contamination(
     the words inside an occurrence of a window. Both lists are empty for a clean document.
 
     A null text has no words, in either table. Repeated items count once. An item without an id
-    hits words but is not listed. Every row of ``docs`` gets a result, whatever its id.
+    hits words but is not listed. Every row of ``docs`` gets a result, whatever its id. A very long
+    text is read whole by one task, which needs some tens of times its size.
     """
     windows = store(item_windows(benchmark, overlap))
     found = window_occurrences(docs, windows, overlap)

@@ -122,7 +122,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer words than a
     shingle is one shingle. A null text or one without words is linked with nothing. Every row gets
     a result and is linked by its own text, even if its id is repeated. A null id ranks after all
-    others, so ``component_id`` is null only in a group without any id.
+    others, so ``component_id`` is null only in a group without any id. A very long text is shingled
+    whole by one task, which needs some tens of times its size.
     """
     return _grouped_rows(docs, likeness).select("doc_id", "n_shingles", "component_id")
 

@@ -4,6 +4,9 @@ A language's reference is two histograms over all its plain documents: of charac
 its most common words against all others. A text is compared with each by Jensen-Shannon distance.
 Short texts diverge by chance, so the limit widens as they shrink and a test is skipped below a
 minimum length. Counting rules for length and repetition come first.
+
+References stay in a table, however many tags a corpus has. A text meets that of its own tag and,
+in case the tag is wrong, those of a fixed number of main languages.
 """
 
 import math
@@ -41,6 +44,7 @@ CHARACTER_CLASSES = (
 )
 
 _IN_LINE = bytes(byte != ord("\n") for byte in range(256))
+_BEYOND_ANY_DISTANCE = 4
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,12 @@ class QualityRules:
     """A document with more symbols per word, or one that fails a counting rule, is not plain."""
     min_language_words: int = 1000
     """A language needs so many plain words for a reference. Fewer would describe mostly chance."""
+    min_letter_share: float = 0.5
+    """It also has to look like prose: so many of its characters are letters other than capitals."""
+    n_main_languages: int = 8
+    """So many of the largest languages are tried on every text, whatever its tag."""
+    max_document_share: float = 0.5
+    """A language is no main one if a single document has more of its words than this."""
 
     def limits(self, n_chars: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """The class distance and the word distance allowed to texts of these lengths."""
@@ -80,10 +90,10 @@ class QualityRules:
 class Reference(NamedTuple):
     """What a language usually looks like."""
 
-    lang: str | None
-    class_shares: np.ndarray
-    words: list[str]
-    word_shares: np.ndarray
+    lang: str
+    class_shares: Sequence[float]
+    words: Sequence[bytes]
+    word_shares: Sequence[float]
     """The share of each of ``words``, and last that of all other words."""
 
 
@@ -173,7 +183,10 @@ def _language(docs: DataFrame) -> Column:
 
 
 def _plain_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """How often, ``n``, each ``term`` occurs per ``lang``. It ``is_word`` or a character class."""
+    """How often, ``n``, each ``term`` occurs per ``lang``. It ``is_word`` or a character class.
+
+    The rows of the classes also have the words of the language's ``longest`` document.
+    """
 
     def count_terms(texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
         base = _counting_rules(texts, rules)
@@ -182,104 +195,125 @@ def _plain_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         languages = plain["lang"].dictionary_encode()
         for code, lang in enumerate(languages.dictionary):
             own = Texts.of(plain["text"].filter(languages.indices.to_numpy() == code))
-            words = own.lower().words().spelled().value_counts().flatten()
-            classes = list(CHARACTER_CLASSES), _class_counts(own).sum(0)
-            for is_word, (terms, counts) in ((True, words), (False, classes)):
-                tags = {"lang": pa.repeat(lang, len(terms)), "is_word": [is_word] * len(terms)}
-                yield tags | {"term": terms, "n": counts}
-
-    texts = docs.select(_language(docs), text_bytes())
-    counts = flat_map_texts(texts, count_terms, "lang string, is_word boolean, term binary, n long")
-    return counts.groupBy("lang", "is_word", "term").agg(F.sum("n").alias("n"))
-
-
-def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """A reference for each ``lang`` from all its plain documents. Null is a language too.
-
-    A language gets one if those hold ``min_language_words``, whatever the size of the others.
+            words = own.lower().words()
+            for is_word, longest, terms, counts in (
+                (True, 0, *words.spelled().value_counts().flatten()),
+                (False, words.counts().max(), list(CHARACTER_CLASSES), _class_counts(own).sum(0)),
+            ):
+                tags = {"lang": lang, "is_word": is_word, "longest": longest}
+                repeated = {name: pa.repeat(tag, len(terms)) for name, tag in tags.items()}
+                yield repeated | {"term": terms, "n": counts}
+
+    schema = "lang string, is_word boolean, term binary, n long, longest long"
+    counts = flat_map_texts(docs.select(_language(docs), text_bytes()), count_terms, schema)
+    totals = F.sum("n").alias("n"), F.max("longest").alias("longest")
+    return counts.groupBy("lang", "is_word", "term").agg(*totals)
+
+
+def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """A stored table of each language's :class:`Reference`, from all its plain documents.
+
+    A ``lang`` gets one if those hold ``min_language_words`` and look like prose, whatever the size
+    of the others. Null is a language too, the empty one. Each row also has the language's
+    ``n_words``, and the ``document_share`` of them that its longest document holds.
     """
-    n_words = F.zeroifnull(F.sum(F.when(F.col("is_word"), F.col("n"))))
-    counts = store(_plain_counts(docs, rules))
-    sizes = counts.groupBy("lang").agg(n_words.alias("n_words"))
-    common = sizes.where(F.col("n_words") >= max(1, rules.min_language_words))
-    limit = max(rules.n_common_words, len(CHARACTER_CLASSES))
-    leading = top_per_group(counts, ["lang", "is_word"], [F.desc("n"), "term"], limit)
-    terms = F.sort_array(F.collect_list(F.struct("rank", "is_word", "term", "n")))
-    languages = skew_join(leading, common, "lang").groupBy("lang", "n_words").agg(terms).collect()
+    counts, n = store(_plain_counts(docs, rules)), F.col("n")
+    of_class = [~F.col("is_word") & (F.col("term") == name.encode()) for name in CHARACTER_CLASSES]
+    sizes = counts.groupBy("lang").agg(
+        F.sum(F.when(F.col("is_word"), n)).alias("n_words"),
+        F.sum(F.when(~F.col("is_word"), n)).alias("n_chars"),
+        F.array(*[F.sum(F.when(own, n)) for own in of_class]).alias("classes"),
+        F.max("longest").alias("longest"),
+    )
+    words = counts.where("is_word")
+    leading = top_per_group(words, ["lang"], [F.desc("n"), "term"], rules.n_common_words)
+    common = F.sort_array(F.collect_list(F.struct("rank", "term", "n"))).alias("common")
+    others = "n_words - aggregate(common.n, 0L, (total, n) -> total + n)"
+    languages = sizes.where(F.col("n_words") >= max(1, rules.min_language_words))
+    described = languages.join(leading.groupBy("lang").agg(common), "lang").selectExpr(
+        "lang",
+        "transform(classes, n -> try_divide(n, n_chars)) AS class_shares",
+        "common.term AS words",
+        f"transform(array_append(common.n, {others}), n -> n / n_words) AS word_shares",
+        "n_words",
+        "longest / n_words AS document_share",
+    )
+    letters = F.col("class_shares")[CHARACTER_CLASSES.index("letter")]
+    references = store(described.where(letters >= rules.min_letter_share))
     release(counts)
-    references = []
-    for lang, total, ranked in sorted(languages, key=lambda language: language.lang):
-        classes = {row.term.decode(): row.n for row in ranked if not row.is_word}
-        class_counts = np.array([classes[name] for name in CHARACTER_CLASSES])
-        class_shares = class_counts / class_counts.sum()
-        words = [row for row in ranked if row.is_word][: rules.n_common_words]
-        shares = np.array([row.n for row in words] + [total - sum(row.n for row in words)]) / total
-        spelled = [row.term.decode(errors="replace") for row in words]
-        references.append(Reference(lang or None, class_shares, spelled, shares))
     return references
 
 
-def _word_counts(
-    words: Words, known: pd.Index, own_bins: Sequence[np.ndarray]
-) -> Iterator[np.ndarray]:
-    """For each language in turn, each text's counts of its ``known`` words, and last of all others.
+def _main_languages(references: DataFrame, rules: QualityRules) -> list[Reference]:
+    attested = references.where(F.col("document_share") <= rules.max_document_share)
+    largest = attested.orderBy(F.desc("n_words"), "lang").limit(rules.n_main_languages)
+    return [Reference(*row) for row in largest.select(*Reference._fields).collect()]
 
-    A histogram of all languages' words at once would grow with their number.
-    """
+
+def _distances(
+    texts: Texts, classes: np.ndarray, references: Sequence[Reference]
+) -> Iterator[np.ndarray]:
+    """For each reference in turn, the texts' class distances and word distances."""
+    words = texts.lower().words()
+    common = [Texts.of(pa.array(own.words, pa.binary())).words().hashes() for own in references]
+    known = pd.Index(arrays.distinct(np.concatenate([np.empty(0, np.uint64), *common])))
     found = known.get_indexer(words.hashes())
-    row, found = arrays.owners(words.bounds)[found >= 0], found[found >= 0]
-    row, sizes = row[arrays.stable_order(found)], np.bincount(found, minlength=len(known))
-    starts, n_words = arrays.bounds_of(sizes), words.counts()
-    for bins in own_bins:
-        n_bins = len(bins) + 1
-        cells = row[arrays.ranges(starts[bins], sizes[bins])] * n_bins
-        cells += np.repeat(np.arange(len(bins)), sizes[bins])
-        counts = np.bincount(cells, minlength=len(n_words) * n_bins).reshape(-1, n_bins)
-        counts[:, -1] = n_words - counts.sum(1)
-        yield counts
+    places = np.flatnonzero(found >= 0)
+    for reference, own in zip(references, common):
+        n_bins = len(own) + 1
+        bins = pd.Index(own).get_indexer(known) % n_bins
+        counts = _histograms(places.searchsorted(words.bounds), bins[found[places]], n_bins)
+        counts[:, -1] += words.counts() - counts.sum(1)
+        histograms = (classes, reference.class_shares), (counts, reference.word_shares)
+        yield np.array([jensen_shannon_distance(n, np.array(shares)) for n, shares in histograms])
+
+
+def _comparisons(
+    texts: Texts, classes: np.ndarray, main: Sequence[Reference], own: pa.StructArray
+) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each language with the rows that meet it, and their distances from it."""
+    for reference, distances in zip(main, _distances(texts, classes, main)):
+        yield reference.lang, np.arange(texts.n_texts), distances
+    tags = own.flatten()[0].dictionary_encode().indices.fill_null(-1).to_numpy()
+    for rows in (np.flatnonzero(tags == tag) for tag in range(tags.max() + 1)):
+        reference, tagged = Reference(**own[rows[0]].as_py()), Texts.of(texts.to_arrow().take(rows))
+        yield reference.lang, rows, *_distances(tagged, classes[rows], [reference])
 
 
 def apply_quality_rules(
-    docs: DataFrame, references: Sequence[Reference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Each row's ``doc_id``, its counts, its distances from the nearest language, and ``kept``.
 
     Words lie between ASCII white space. The counts are ``n_words``, their code points
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` that have a word and equal an earlier line, and
     ``n_repeat_words``. A text is kept unless it is ``base_failed``, for being short or repetitive,
-    or is too far from every reference. So a wrong or missing language tag costs it nothing.
+    or is too far from its own language and from all main ones. Of equally near languages the larger
+    main one is named. Where there is none to compare with, only the counting rules decide.
 
     A text whose ``lang`` has no reference is spared the word test, as the common words of other
     languages say nothing about it. In a table without that column, no text is spared.
 
-    A null text is empty and fails. Every row gets a result, whatever its id. Of equally near
-    languages the first is named. Without references only the counting rules decide.
+    A null text is empty and fails. A very long text is judged whole by one task, which needs some
+    tens of times its size. Every row gets a result, whatever its id.
     """
-    vocabulary = pd.Index(sorted({word for reference in references for word in reference.words}))
-    own_bins = [vocabulary.get_indexer(reference.words) for reference in references]
-    known = pd.Index(Texts.of(list(vocabulary)).words().hashes())
-    names = pa.array([reference.lang for reference in references] or [None], pa.string())
-    tags = pd.Index(sorted({reference.lang or "" for reference in references}))
-    is_tagged = "lang" in docs.columns
-
-    def judge_texts(texts: Texts, lang: pa.Array) -> Columns:
+    main = _main_languages(references, rules)
+
+    def judge_texts(texts: Texts, own: pa.StructArray, is_spared: pa.Array) -> Columns:
         base, classes = _counting_rules(texts, rules), _class_counts(texts)
         limits = rules.limits(classes.sum(1), base["n_words"])
-        if is_tagged:
-            limits[1, tags.get_indexer(lang.to_pylist()) < 0] = np.inf
-        nearest, distances = np.zeros(texts.n_texts, int), np.zeros((2, texts.n_texts))
-        passes = np.ones(texts.n_texts, bool)
-        word_counts = _word_counts(texts.lower().words(), known, own_bins)
-        for number, (reference, counts) in enumerate(zip(references, word_counts)):
-            histograms = (classes, reference.class_shares), (counts, reference.word_shares)
-            own = np.array([jensen_shannon_distance(*pair) for pair in histograms])
-            fits = (own <= limits).all(0)
+        limits[1, is_spared.to_numpy(zero_copy_only=False)] = np.inf
+        nearest, distances = np.full(texts.n_texts, None), np.zeros((2, texts.n_texts))
+        best = np.full(texts.n_texts, np.inf)
+        for lang, rows, found in _comparisons(texts, classes, main, own):
             # A language within the limits goes before one that is only nearer.
-            wins = (number == 0) | np.where(fits == passes, own.sum(0) < distances.sum(0), fits)
-            nearest[wins], distances[:, wins], passes[wins] = number, own[:, wins], fits[wins]
+            rank = found.sum(0) + _BEYOND_ANY_DISTANCE * (found > limits[:, rows]).any(0)
+            wins = rank < best[rows]
+            rows = rows[wins]
+            nearest[rows], distances[:, rows], best[rows] = lang or None, found[:, wins], rank[wins]
         return base | {
-            "kept": ~base["base_failed"] & passes,
-            "nearest_lang": names.take(nearest),
+            "kept": ~base["base_failed"] & (distances <= limits).all(0),
+            "nearest_lang": nearest,
             "class_distance": distances[0],
             "word_distance": distances[1],
         }
@@ -289,5 +323,9 @@ def apply_quality_rules(
         "base_failed boolean, kept boolean, "
         "nearest_lang string, class_distance double, word_distance double"
     )
-    tagged = docs.select("doc_id", "text", _language(docs))
-    return tagged.select("doc_id", per_text(judge_texts, schema, "text", "lang"))
+    is_main = F.col("lang").isin([reference.lang for reference in main])
+    smaller = references.where(~is_main).select("lang", F.struct(*Reference._fields).alias("own"))
+    tagged = skew_join(docs.select("doc_id", "text", _language(docs)), smaller, "lang", "left")
+    is_spared = F.lit("lang" in docs.columns) & ~is_main & F.col("own").isNull()
+    judged = per_text(judge_texts, schema, "text", "own", "is_spared")
+    return tagged.withColumn("is_spared", is_spared).select("doc_id", judged)

@@ -24,11 +24,24 @@ def _labels(host: Column | str) -> Column:
     return F.split(host, r"\.")
 
 
+def _without_dot_segments(path: Column) -> Column:
+    """A path in which each ``..`` has taken back the segment before it, and each ``.`` is gone."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        back = F.when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+        return back.when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path.contains("/."), resolved).otherwise(path)
+
+
 def _canonical() -> Column:
     """The ``host`` and ``path`` without the usual disguises, as a browser would request them."""
     host = F.regexp_replace("host", r"(?s)^.*@|\.?(:\d*)?\z", "")
     unescaped = F.try_url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(F.concat(F.lit("/"), F.coalesce(unescaped, "path")), r"/\.?(?=/)", "")
+    resolved = _without_dot_segments(F.coalesce(unescaped, "path"))
+    path = F.regexp_replace(F.concat(F.lit("/"), resolved), "/+", "/")
     return F.struct(host.alias("host"), path.alias("path"))
 
 
@@ -60,13 +73,14 @@ def filter_urls(
     ``rules`` has the columns of ``RULE_SCHEMA``. A rule fits its host and all subdomains where the
     path starts with its own. The longest rule wins, then the longer host, then block over allow.
     If none fits, ``rule`` is null, and the address is tried again without user name, port, escapes
-    and empty path segments. A rule that fits then is its ``evaded_rule`` and gives the verdict.
-    Otherwise the verdict is ``default``.
+    and empty segments, and with ``.`` and ``..`` resolved. A rule that fits then is its
+    ``evaded_rule`` and gives the verdict. Otherwise the verdict is ``default``.
 
     The host is all between the first ``://`` and the next ``/``, ``?`` or ``#``, with A to Z in
     lower case. A ``url`` that is null or lacks ``://`` has an empty host and path. Every row of
     ``pages`` gets a row, repeated or not. A rule without host or verdict is ignored, and one
-    without a path covers the whole host.
+    without a path covers the whole host. A very long address is kept whole, and is expanded only
+    to the depths and lengths that some rule has.
     """
     host, path = ascii_lower("host"), F.coalesce("path", F.lit(""))
     short = F.substring("digest", 1, prefix_bytes)

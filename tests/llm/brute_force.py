@@ -9,6 +9,8 @@ from urllib.parse import unquote, urlsplit
 
 import numpy as np
 
+from lodesift.llm.quality_rules import character_class
+
 LAST = math.inf
 
 
@@ -116,6 +118,48 @@ def text_counts(text) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, fails
 
 
+def jensen_shannon(one: Counter, other: Counter) -> float:
+    divergence = 0
+    for key in one.keys() | other.keys():
+        shares = one[key] / one.total(), other[key] / other.total()
+        divergence += sum(p * math.log2(2 * p / sum(shares)) / 2 for p in shares if p)
+    return math.sqrt(max(divergence, 0))
+
+
+def quality_verdicts(docs) -> list[tuple]:
+    """The id, verdict, nearest language and two distances of each ``(doc_id, text, lang)``."""
+    plain, references, attested = defaultdict(list), {}, []
+    for _, text, lang in docs:
+        n_words, _, n_symbols, *_, fails = text_counts(text)
+        if not fails and n_symbols <= 0.1 * n_words:
+            plain[lang].append(text)
+    for lang, texts in plain.items():
+        words = Counter(spaced_words(lower(" ".join(texts))))
+        classes = Counter(map(character_class, "".join(texts)))
+        if words.total() >= 1000 and 2 * classes["letter"] >= classes.total():
+            references[lang] = classes, words, sorted(words, key=lambda w: (-words[w], w))[:24]
+            if all(2 * len(spaced_words(text)) <= words.total() for text in texts):
+                attested.append((-words.total(), lang))
+
+    def compare(text, lang, tests_words):
+        classes, usual, common = references[lang]
+        words = spaced_words(lower(text))
+        binned = (Counter(w in common and w for w in own) for own in (words, usual.elements()))
+        by_class = jensen_shannon(Counter(map(character_class, text)), classes)
+        by_word, chance = jensen_shannon(*binned), 1.5 / (8 * math.log(2))
+        is_far = len(text) >= 100 and by_class**2 > 0.2**2 + chance * 9 / len(text)
+        if tests_words and len(words) >= 50:
+            is_far |= by_word**2 > 0.25**2 + chance * 24 / len(words)
+        return is_far, by_class + by_word, lang, by_class, by_word
+
+    result, main = [], [lang for _, lang in sorted(attested)[:8]]
+    for doc_id, text, lang in docs:
+        tried = [own for own in (*main, lang) if own in references]
+        is_far, _, *nearest = min(compare(text, own, lang in references) for own in tried)
+        result.append((doc_id, not is_far and not text_counts(text)[-1], *nearest))
+    return result
+
+
 def near_duplicate_groups(docs, width: int = 5, percent: int = 75) -> list[tuple]:
     """Each document's id, number of shingles and smallest reachable id."""
     texts = [spaced_words(lower(text)) for _, text in docs]
@@ -144,6 +188,21 @@ def phrase_places(text, phrases: dict[str, str]) -> list[tuple[int, str]]:
     )
 
 
+def template_score(words, wording, key_phrases, idf, slack: int = 4) -> float:
+    """The best score from 0.6 on that a wording reaches at any place of a text, or 0."""
+    best, phrases = 0, [tuple(plain_words(phrase)) for phrase in key_phrases]
+    for start in range(1 - len(wording) - slack, len(words)):
+        region = words[max(start, 0) : start + len(wording) + slack]
+        if all(phrase in windows(region, len(phrase)) for phrase in phrases):
+            placed = (
+                word
+                for at, word in enumerate(wording, start)
+                if word in words[max(at, 0) : max(at + slack + 1, 0)]
+            )
+            best = max(best, sum(map(idf.get, placed)) / sum(map(idf.get, wording)))
+    return best if best >= 0.6 else 0
+
+
 def url_verdict(url, rules, default: str = "allow") -> tuple:
     """The host, path, deciding rule and verdict."""
 
@@ -158,8 +217,10 @@ def url_verdict(url, rules, default: str = "allow") -> tuple:
     rest = (url or "").partition("://")[2]
     host = re.split("[/?#]", rest)[0]
     host, path = lower(host), re.split("[?#]", rest[len(host) :])[0]
-    *folders, name = unquote(path).split("/")
-    plain_path = "/".join(["", *(folder for folder in folders if folder not in ("", ".")), name])
+    segments = []
+    for segment in unquote(path).split("/"):
+        segments = {"..": segments[:-1], ".": segments}.get(segment, [*segments, segment])
+    plain_path = re.sub("/+", "/", "/" + "/".join(segments) + "/" * (segment in (".", "..")))
     plain_host = (urlsplit(f"//{host}").hostname or "").removesuffix(".")
     return host, path, *decide(host, path, otherwise=decide(plain_host, plain_path, default)[1])
 

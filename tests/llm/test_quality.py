@@ -1,8 +1,11 @@
 """The quality rules against brute force, and the classifier on held-out documents."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from lodesift.llm import arrays, quality_classifier
 from lodesift.llm.quality_classifier import Training, classify, fit_classifier, keep_likely
 from lodesift.llm.quality_rules import (
     QualityRules,
@@ -10,6 +13,7 @@ from lodesift.llm.quality_rules import (
     jensen_shannon_distance,
     learn_references,
 )
+from lodesift.llm.texts import Texts
 from tests.helpers import keyed, rows, table
 from tests.llm import brute_force
 from tests.llm.samples import documents, junk, odd_documents, ordered, prose
@@ -29,6 +33,11 @@ def mixed(first: int, count: int) -> list[tuple]:
     return [(n, (prose if n % 5 else junk)(n, 80 + n % 90)) for n in range(first, first + count)]
 
 
+def verdicts(docs):
+    judged = apply_quality_rules(docs, learn_references(docs))
+    return rows(judged, "doc_id", "kept", "nearest_lang", "class_distance", "word_distance")
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     corpus = [(prose(n, 300), "en") for n in range(20)] + [(junk(n, 300), "en") for n in (0, 2, 3)]
@@ -53,8 +62,9 @@ def test_the_distance_runs_from_equal_to_disjoint():
 
 
 def test_references_come_from_each_language_s_plain_documents(references):
-    assert [(own.lang, own.words[0]) for own in references] == [(None, "der"), ("en", "the")]
-    assert "|" not in references[1].words
+    common = keyed(references, "lang", "words")
+    assert {lang: words[0] for lang, words in common.items()} == {"": b"der", "en": b"the"}
+    assert b"|" not in common["en"]
 
 
 def test_divergent_texts_go_and_prose_of_any_language_stays(spark, references):
@@ -70,7 +80,7 @@ def test_a_small_language_keeps_its_reference_beside_a_large_one(spark):
     small = table(spark, TAGGED, [(n, prose(n, 300, OTHER_WORDS), "de") for n in range(4)])
     large = table(spark, TAGGED, [(9, prose(9, 3000), "en")] * 500)
     learned = learn_references(small.union(large))
-    assert [own.lang for own in learned] == ["de", "en"]
+    assert rows(learned, "lang") == [("de",), ("en",)]
     judged = apply_quality_rules(small.union(small.replace("de", "en", "lang")), learned)
     assert rows(judged, "kept", "nearest_lang") == [(True, "de")] * 8
 
@@ -81,7 +91,37 @@ def test_a_language_without_a_reference_is_spared_only_the_word_test(spark, refe
     docs = [(1, text, "fi"), (2, text, "en"), (3, text, None), (4, junk(0, 300), "fi")]
     judged = apply_quality_rules(table(spark, TAGGED, docs), references)
     assert keyed(judged, "doc_id", "kept") == {1: True, 2: False, 3: False, 4: False}
-    assert learn_references(table(spark, TAGGED, [(1, text, "fi")])) == []
+    assert rows(learn_references(table(spark, TAGGED, [(1, text, "fi")]))) == []
+
+
+def test_one_long_junk_document_under_a_new_tag_changes_no_other_verdict(spark):
+    docs = [(n, prose(n, 300), "en") for n in range(60)]
+    docs += [(-1, junk(1, 200), "en"), (-2, prose(0, 200, ["zzz"]), "en")]
+    strays = [(100, junk(5, 50_000), "xx"), (101, prose(1, 50_000, ["zzz"]), "yy")]
+    before, after = (verdicts(table(spark, TAGGED, own)) for own in (docs, docs + strays))
+    assert after[:-2] == before
+    assert [doc_id for doc_id, kept, *_ in after if not kept] == [-2, -1, 100]
+
+
+def test_verdicts_and_distances_under_many_tags_equal_brute_force(spark):
+    # Made up for the test: each tag has function words of its own, and some texts have a wrong tag.
+    tongues = [[word + "aeiou"[n % 5] * (1 + n // 5) for word in OTHER_WORDS] for n in range(30)]
+    texts = [
+        (prose(seed, 200 + 9 * n + seed, own), f"t{n if seed else 29 - n}")
+        for n, own in enumerate(tongues)
+        for seed in range(5)
+    ]
+    texts += [(junk(n, 90), f"t{n}") for n in range(30)] + [(prose(0, 25), None)]
+    docs = [(n, *own) for n, own in enumerate(texts)]
+    found = verdicts(table(spark, TAGGED, docs))
+    assert found == [pytest.approx(row, abs=1e-7) for row in brute_force.quality_verdicts(docs)]
+    assert len({nearest for _, kept, nearest, *_ in found if kept}) > QualityRules.n_main_languages
+
+
+def test_of_equally_near_languages_the_larger_is_named(spark):
+    tags = ["a"] * 2 + ["c"] * 3 + ["b"] * 3
+    found = verdicts(table(spark, TAGGED, [(n, prose(0, 600), tag) for n, tag in enumerate(tags)]))
+    assert {row[1:3] for row in found} == {(True, "b")}
 
 
 def test_a_text_below_the_minimum_lengths_is_not_compared(spark, references):
@@ -93,8 +133,9 @@ def test_a_text_below_the_minimum_lengths_is_not_compared(spark, references):
 
 def test_without_references_only_the_counts_decide(spark):
     nothing = documents(spark, [])
-    assert learn_references(nothing) == rows(apply_quality_rules(nothing, [])) == []
-    judged = apply_quality_rules(documents(spark, [(1, junk(0, 90)), (2, "short")]), [])
+    none = learn_references(nothing)
+    assert rows(none) == rows(apply_quality_rules(nothing, none)) == []
+    judged = apply_quality_rules(documents(spark, [(1, junk(0, 90)), (2, "short")]), none)
     assert keyed(judged, "doc_id", "kept") == {1: True, 2: False}
 
 
@@ -131,3 +172,70 @@ def test_without_examples_all_classes_are_equally_likely(spark):
     blank = fit_classifier(documents(spark, []), labels(spark, []))
     assert rows(classify(documents(spark, [(1, "a")]), blank)) == [(1, (0.5, 0.5))]
     assert rows(classify(documents(spark, []), blank)) == []
+
+
+def plain_shares(text: str, training: Training) -> np.ndarray:
+    """Each bucket's share of a text's mean, from listing its features one by one."""
+    spelled = brute_force.spaced_words(text)
+    signs = [
+        2 if word == before else int(Texts.of([word]).words().hashes()[0])
+        for before, word in zip([None, *spelled], spelled)
+    ]
+    kinds = [brute_force.windows([*signs, 1], 1), brute_force.windows(signs, 2)]
+    for size in training.char_ngrams:
+        grams = (brute_force.windows(map(ord, f" {word} "), size) for word in spelled)
+        kinds.append([gram for own in grams for gram in own])
+    shares = np.zeros(1 << training.bucket_bits)
+    for features in kinds:
+        for feature in features:
+            hashes = np.array(feature, np.uint64)
+            while len(hashes) > 1:
+                hashes = arrays.window_hashes(hashes, 2)
+            bucket = int(hashes[0]) * int(arrays.GOLDEN_RATIO) % 2**64 >> 64 - training.bucket_bits
+            shares[bucket] += 1 / len(kinds) / len(features)
+    return shares
+
+
+def plain_probabilities(shares, embeddings, weights, biases) -> np.ndarray:
+    odds = np.exp(shares @ embeddings @ weights + biases)
+    return odds / odds.sum()
+
+
+def test_scores_equal_the_softmax_of_the_listed_features(spark, model):
+    texts = [text for _, text in mixed(2000, 6)] + ["", "a", "a a\tA\n\né 日本語"]
+    found = rows(classify(documents(spark, list(enumerate(texts))), model))
+    expected = [plain_probabilities(plain_shares(text, QUICK), *model[:3]) for text in texts]
+    np.testing.assert_allclose([own for _, own in found], expected, atol=1e-5)
+
+
+def test_training_follows_the_numerical_gradient_of_the_loss(spark):
+    tiny, text = Training(bucket_bits=5, dimensions=3, rounds=1, steps_per_round=3), prose(0, 12)
+    start = fit_classifier(documents(spark, []), labels(spark, []), tiny)
+    parts, shares = [part.astype(float) for part in start[:3]], plain_shares(text, tiny)
+
+    def slope(part, index):
+        losses = []
+        for nudge in (1e-6, -1e-6):
+            part[index] += nudge
+            losses.append(-np.log(plain_probabilities(shares, *parts)[1]))
+            part[index] -= nudge
+        return (losses[0] - losses[1]) / 2e-6
+
+    for rate in (1, 2 / 3, 1 / 3):
+        slopes = [[slope(part, index) for index in np.ndindex(part.shape)] for part in parts]
+        for part, own, pace in zip(parts, slopes, (1, 1, 0.01)):
+            part -= rate * pace * np.reshape(own, part.shape)
+    trained = fit_classifier(documents(spark, [(1, text)]), labels(spark, [(1, 1)]), tiny)
+    for found, expected in zip(trained, parts):
+        np.testing.assert_allclose(found, expected, atol=1e-5)
+
+
+def test_no_more_examples_are_learned_from_than_the_bound(spark):
+    bounded, docs = replace(QUICK, max_examples=120), documents(spark, mixed(0, 600))
+    known = labels(spark, [(n, int(n % 5 > 0)) for n in range(600)])
+    chosen = rows(quality_classifier._examples(docs, known, bounded))
+    assert chosen == rows(quality_classifier._examples(docs.repartition(3), known, bounded))
+    assert len(chosen) == 120
+    unseen = documents(spark, mixed(1000, 200))
+    kept = keep_likely(unseen, fit_classifier(docs, known, bounded), label=1, threshold=0.3)
+    assert len(set(rows(kept)) ^ set(rows(unseen.where("doc_id % 5 > 0")))) <= 10

@@ -12,6 +12,7 @@ from tests.llm.samples import ordered, with_clashing_columns
 
 HOSTS = ["org", "a.b.EXAMPLE.org", "badexample.org", "example.org:80", "x.com", "É.com", ".com", ""]
 PATHS = ["", "/", "/es", "/es/", "/ES/", "/en/12?x=/", "/fr/é", "/de/#x", "?/de/", "/a://b.org/\n"]
+PATHS += ["/./de/..", "/./de/a/..", "/../../de/.", "/a//../de/", "/a/%2E%2e/de/", "/..de/"]
 URLS = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
 URLS += [None, "", "example.org/es/", "://", "://" + "a." * 5_000 + "org/" + "b" * 50_000]
 
@@ -40,12 +41,12 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
 
 def test_a_disguised_address_gets_the_verdict_of_the_rule_that_it_evades(spark):
     urls = ["://x.com:8080/de/", "://me@x.com./de/a", "://x.com//./de/", "://x.com/%64e/"]
-    urls += ["://x.com/de/", "://x.com/%zz"]
+    urls += ["://x.com/a/../de/p", "://x.com/de/", "://x.com/%zz"]
     found = filter_urls(pages(spark, enumerate(urls)), table(spark, RULE_SCHEMA, URL_RULES))
     assert rows(found.drop("host", "path")) == [
-        *[(n, None, "block", "com/de/") for n in range(4)],
-        (4, "com/de/", "block", None),
-        (5, None, "allow", None),
+        *[(n, None, "block", "com/de/") for n in range(5)],
+        (5, "com/de/", "block", None),
+        (6, None, "allow", None),
     ]
 
 
