@@ -112,32 +112,34 @@ def _follow_pivots(crowded: DataFrame) -> DataFrame:
 
 
 def _with_prefix(suffixes: DataFrame, n_words: str) -> DataFrame:
-    """Add the first ``n_words`` as ``prefix``, null if there are fewer, and a ``size``."""
+    """Add the first ``n_words`` as ``prefix``, null if there are fewer, and ``n_bytes``."""
     words = F.expr(f"binary(substring_index(string(text), ' ', {n_words}))")
-    size = F.ceil(F.length("text") / _BYTES_PER_SUFFIX)
-    return suffixes.withColumns({"prefix": F.nullif(words, F.col("text")), "size": size})
+    n_bytes = F.length("text").alias("n_bytes")
+    return suffixes.select("*", F.nullif(words, F.col("text")).alias("prefix"), n_bytes)
 
 
 def partition_by_prefix(suffixes: DataFrame, group_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Rows of ``SUFFIX`` in groups with one ``prefix``, and their nodes that lie above a group.
 
     A group has at most ``group_size`` suffixes, of which a long one counts once per kilobyte. Where
-    there are more, one of the earliest document is the pivot, and every node on its path has that
-    document as its earliest. So each suffix notes the node at which it leaves that path, and goes
-    on with just those that leave it by the same word. Even the whole corpus may share a passage.
+    there are more, the earliest document's longest is the pivot, and every node on its path has
+    that document as its earliest. So each suffix notes the node at which it leaves that path, and
+    goes on with just those that leave it by the same word. A passage or a loop that much of the
+    corpus shares is thus passed in one step.
     """
     numbered = suffixes.withColumn("serial", F.monotonically_increasing_id())
     pending, groups, upper_nodes = store(_with_prefix(numbered, "1")), [], []
+    pivot = F.min_by("serial", F.struct("doc", -F.col("n_bytes"))).alias("serial")
+    size = F.sum(F.ceil(F.col("n_bytes") / _BYTES_PER_SUFFIX)).alias("size")
     while True:
-        totals = F.sum("size").alias("size"), F.min_by("serial", "doc").alias("serial")
-        crowded = pending.groupBy("prefix").agg(*totals).where(F.col("size") > group_size)
+        crowded = pending.groupBy("prefix").agg(size, pivot).where(F.col("size") > group_size)
         chosen, n_crowded = store_counted(crowded.select("serial"))
         if not n_crowded:
             return reduce(DataFrame.union, groups, pending.select(*_COLUMNS, "prefix")), upper_nodes
         described = "prefix", "text AS pivot", "doc AS earliest"
         pivots = store(pending.join(chosen, "serial", "semi").selectExpr(*described))
         groups.append(skew_join(pending, pivots, "prefix", "anti").select(*_COLUMNS, "prefix"))
-        followed = store(_follow_pivots(skew_join(pending, pivots, "prefix")))
+        followed = store(_follow_pivots(skew_join(pending, pivots, "prefix").drop("prefix")))
         upper_nodes.append(followed.select("piece", "first", "depth", "earliest"))
         pending = followed.where("prefix IS NOT NULL").drop("depth", "earliest")
 
