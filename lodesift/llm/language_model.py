@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,11 @@ from lodesift.scale.scratch import release
 _ROOT = 0
 _GRAM = "depth int, gram long, n long, tail long, context long, total long, suffix long"
 
+# What a bucket replies about a gram: its count while fitting, and for scoring these of its columns.
+_COUNT = np.dtype("<i8")
+_ABOUT_WORD = np.dtype([("n", _COUNT), ("weight", "<f4")])
+_ABOUT_GRAM = np.dtype([("weight", "<f4")])
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -71,13 +77,35 @@ def _add_up(parcels: DataFrame, least: int) -> DataFrame:
 
     def add_up_bucket(own: pa.Table) -> pa.Table:
         gram, _ = pd.factorize(unpack(own["keys"], "<i8"))
-        n = np.bincount(gram, unpack(own["counts"], "<u4"))[gram]
+        n = np.bincount(gram, unpack(own["counts"], "<u4")).astype(_COUNT)[gram]
         is_first = np.diff(np.maximum.accumulate(gram), prepend=-1) > 0
         return reply(own, n >= least, np.where(is_first, n, -n)[n >= least])
 
     return spread(parcels, "bucket").groupBy("bucket").applyInArrow(add_up_bucket, REPLY)
 
 
+def _describe_grams(slab: Slab, max_depth: int) -> Columns:
+    """The rows of ``_GRAM`` for the grams whose count this slab was told as a positive number."""
+    described, shorter = [], None
+    for depth in range(max_depth + 1):
+        grams, counts = slab.grams(depth), slab.answers(depth, _COUNT)
+        own = np.flatnonzero(counts > 0)
+        parts = dict.fromkeys(("tail", "context", "total", "suffix"), np.full(len(own), _ROOT))
+        if shorter:
+            (before, totals), tails = shorter, np.empty(len(counts), np.int64)
+            tails[grams.which] = grams.tails
+            tail, context = tails[own], tails[own] - 1
+            parts["tail"], parts["context"] = before.keys[before.which[np.array([tail, context])]]
+            parts["total"] = np.abs(totals[before.which[context]])
+            if depth > 1:
+                shortest = slab.grams(depth - 2)
+                parts["suffix"] = shortest.keys[shortest.which[before.tails[context]]]
+        named = {"depth": np.full(len(own), depth), "gram": grams.keys[own], "n": counts[own]}
+        described.append(named | parts)
+        shorter = grams, counts
+    return {name: np.concatenate([own[name] for own in described]) for name in described[0]}
+
+
 def _count_grams(docs: DataFrame, settings: TreeSettings) -> tuple[DataFrame, int, int]:
     """Every word and every longer gram that reaches ``min_count``, the tokens, and the words.
 
@@ -89,26 +117,7 @@ def _count_grams(docs: DataFrame, settings: TreeSettings) -> tuple[DataFrame, in
     for depth in range(settings.max_depth + 1):
         least = settings.min_count if depth else 1
         replies[depth] = store(_add_up(slabs.ask(depth, replies), least))
-
-    def describe_grams(slab: Slab) -> Columns:
-        """The grams whose count this slab was told as a positive number."""
-        described, shorter = [], None
-        for depth in range(settings.max_depth + 1):
-            grams, (_, known, counts) = slab.grams(depth), slab.answers(depth)
-            own = np.full((3, len(grams.keys)), _ROOT)
-            own[0], own[1, known] = grams.keys, np.abs(counts)
-            context = np.full((3, len(known)), _ROOT)
-            if depth:
-                example = np.empty(len(grams.keys), np.int64)
-                example[grams.which] = grams.tails
-                numbers = slab.grams(depth - 1).which
-                own[2, known] = shorter[0, numbers[example[known]]]
-                context = shorter[:, numbers[example[known] - 1]]
-            columns = np.vstack([np.full(len(known), depth), own[:, known], context])
-            described, shorter = [*described, columns[:, counts > 0]], own
-        return dict(zip(_GRAM.split()[::2], np.hstack(described)))
-
-    found = slabs.apply(describe_grams, _GRAM, replies)
+    found = slabs.apply(partial(_describe_grams, max_depth=settings.max_depth), _GRAM, replies)
     grams, totals = store_with(found, n_words=F.count_if(F.col("depth") == 0))
     release(slabs.rows, *replies.values())
     return grams, slabs.n_tokens, totals["n_words"]
@@ -167,7 +176,7 @@ def _gram_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> l
         if depth < len(states):
             grams = grams.join(states[depth].selectExpr("context gram", "back_off"), "gram", "left")
             weight += F.zeroifnull(F.log10("back_off"))
-        weights.append(store(grams.select("gram", "n", weight.alias("weight"))))
+        weights.append(store(grams.select("gram", "n", weight.cast("float").alias("weight"))))
     return weights
 
 
@@ -194,16 +203,15 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     return SuffixTree(states, weights, math.log10(extra / mass), n_tokens, settings)
 
 
-def _look_up(parcels: DataFrame, weights: DataFrame, n_buckets: int) -> DataFrame:
-    """Reply with the columns that ``weights`` has beside each ``gram``."""
-    names = weights.drop("gram").columns
+def _look_up(parcels: DataFrame, weights: DataFrame, n_buckets: int, about: np.dtype) -> DataFrame:
+    """Reply with the columns of ``weights`` that are the fields of ``about``."""
 
     def look_up_bucket(own: pa.Table, stored: pa.Table) -> pa.Table:
         row = pd.Index(stored["gram"].to_numpy()).get_indexer(unpack(own["keys"], "<i8"))
-        values = np.column_stack([stored[name].to_numpy() for name in names])
-        return reply(own, row >= 0, values[row[row >= 0]])
+        values = np.rec.fromarrays([stored[name].to_numpy() for name in about.names], about)
+        return reply(own, row >= 0, values.take(row[row >= 0]))
 
-    dealt = weights.withColumn("bucket", F.pmod("gram", F.lit(n_buckets)).cast("int"))
+    dealt = weights.selectExpr("gram", *about.names, f"int(pmod(gram, {n_buckets})) AS bucket")
     sides = (spread(rows, "bucket") for rows in (parcels.drop("counts"), dealt))
     asked, stored = (rows.groupBy("bucket") for rows in sides)
     return asked.cogroup(stored).applyInArrow(look_up_bucket, REPLY)
@@ -220,26 +228,25 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """
     slabs, replies = Slabs.of(docs, n_stored_grams=tree.n_tokens), {}
     for depth, weights in enumerate(tree.weights):
-        stored = weights.drop("n") if depth else weights
-        replies[depth] = store(_look_up(slabs.ask(depth, replies), stored, slabs.n_buckets))
+        about = _ABOUT_GRAM if depth else _ABOUT_WORD
+        replies[depth] = store(_look_up(slabs.ask(depth, replies), weights, slabs.n_buckets, about))
     n_depths, unknown, extra = len(tree.weights), tree.root_back_off, tree.settings.pseudo_count
 
     def sum_weights(slab: Slab) -> Columns:
-        def by_text(depth: int, values: np.ndarray) -> np.ndarray:
-            grams, (_, known, _) = slab.grams(depth), slab.answers(depth)
-            of_gram, of_token = np.zeros(len(grams.keys)), np.zeros(slab.bounds[-1])
-            of_gram[known] = values
-            of_token[grams.places] = of_gram[grams.which]
+        def by_text(of_token: np.ndarray) -> np.ndarray:
             return np.add.reduceat(of_token, slab.bounds[:-1])
 
-        n_tokens, (counts, weights) = np.diff(slab.bounds), slab.answers(0)[-1].reshape(-1, 2).T
-        longer = sum(by_text(depth, slab.answers(depth)[-1]) for depth in range(1, n_depths))
+        words, word = slab.answers(0, _ABOUT_WORD), slab.grams(0).which
+        terms = (words["weight"].astype(float) + unknown)[word]
+        for depth in range(1, n_depths):
+            grams = slab.grams(depth)
+            terms[grams.places] += slab.answers(depth, _ABOUT_GRAM)["weight"][grams.which]
         return {
             "doc_id": slab.doc_ids,
-            "n_tokens": n_tokens,
-            "n_known": by_text(0, 1).astype(np.int64),
-            "base_score": n_tokens * unknown + by_text(0, np.log10(1 + counts / extra)),
-            "score": n_tokens * unknown + by_text(0, weights) + longer,
+            "n_tokens": np.diff(slab.bounds),
+            "n_known": by_text(np.sign(words["n"])[word]),
+            "base_score": by_text((np.log10(1 + words["n"] / extra) + unknown)[word]),
+            "score": by_text(terms),
         }
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,7 +61,7 @@ class Slab:
         planes = np.frombuffer(row["codes"][0].as_buffer(), np.uint8).reshape(_CODE.itemsize, -1)
         codes = np.stack(planes, axis=1).view(_CODE).ravel()
         words, places = np.frombuffer(row["words"][0].as_buffer(), "<i8"), np.arange(len(codes))
-        self._grams, self._answers = [Grams(words, places, codes, places)], {}
+        self._grams, self._known = [Grams(words, places, codes, places)], {}
 
     def grams(self, depth: int) -> Grams:
         """The grams that the slab asks about at that depth."""
@@ -69,7 +70,9 @@ class Slab:
             if depth == 1:
                 tails = np.delete(shorter.places, self.bounds[:-1])
             else:
-                known = self.answers(depth - 1)[0][shorter.which]
+                is_known = np.zeros(len(shorter.keys), bool)
+                is_known[self.known(depth - 1)] = True
+                known = is_known[shorter.which]
                 tails = 1 + np.flatnonzero(known[:-1] & known[1:] & (np.diff(shorter.places) == 1))
             places, contexts = shorter.places[tails], shorter.keys[shorter.which[tails - 1]]
             keys = arrays.mix(contexts).view(np.int64) + words.keys[words.which[places]]
@@ -90,16 +93,22 @@ class Slab:
             "counts": _cut(counts, bounds),
         }
 
-    def answers(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each gram is known, the numbers of the known ones, and the values for those."""
-        if depth not in self._answers:
-            is_own = pc.equal(self._replies["depth"], depth)
-            replies = self._replies.filter(is_own).sort_by("bucket")
+    def known(self, depth: int) -> np.ndarray:
+        """The numbers of the grams of a depth that their buckets know, in the replies' order."""
+        if depth not in self._known:
             order = self._by_bucket(self.grams(depth).keys)
-            found, is_known = order[unpack(replies["known"], bool)], np.zeros(len(order), bool)
-            is_known[found] = True
-            self._answers[depth] = is_known, found, unpack(replies["values"], "<f8")
-        return self._answers[depth]
+            self._known[depth] = order[unpack(self._replied(depth, "known"), bool)]
+        return self._known[depth]
+
+    def answers(self, depth: int, kind: DTypeLike) -> np.ndarray:
+        """The value that came back for each gram of a depth, which is zero for an unknown one."""
+        values = np.zeros(len(self.grams(depth).keys), kind)
+        values[self.known(depth)] = unpack(self._replied(depth, "values"), kind)
+        return values
+
+    def _replied(self, depth: int, column: str) -> pa.ChunkedArray:
+        rows = np.flatnonzero(self._replies["depth"].to_numpy() == depth)
+        return self._replies[column].take(rows[self._replies["bucket"].to_numpy()[rows].argsort()])
 
     def _by_bucket(self, keys: np.ndarray) -> np.ndarray:
         narrow = np.min_scalar_type(self._n_buckets)
@@ -107,19 +116,19 @@ class Slab:
 
 
 def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of each part of an array, of which a row may have several numbers."""
-    return Texts(values.tobytes(), bounds * values[:1].nbytes).to_arrow()
+    """The bytes of each part of an array."""
+    return Texts(values.tobytes(), bounds * values.itemsize).to_arrow()
 
 
-def unpack(column: pa.ChunkedArray, kind: object) -> np.ndarray:
+def unpack(column: pa.ChunkedArray, kind: DTypeLike) -> np.ndarray:
     """The numbers in a binary column of parcels or replies, one row after another."""
     return np.frombuffer(b"".join(Texts.of(chunk).data for chunk in column.chunks), kind)
 
 
 def reply(parcels: pa.Table, is_known: np.ndarray, values: np.ndarray) -> pa.Table:
-    """The rows of ``REPLY`` for some parcels, given a row of ``values`` for each known key."""
+    """The rows of ``REPLY`` for some parcels, given one of ``values`` for each known key."""
     bounds = arrays.bounds_of(pc.binary_length(parcels["keys"]).to_numpy() // 8)
-    packed = _cut(values.astype("<f8"), np.flatnonzero(is_known).searchsorted(bounds))
+    packed = _cut(values, np.flatnonzero(is_known).searchsorted(bounds))
     addressed = parcels.select(["slab", "bucket"])
     return addressed.append_column("known", _cut(is_known, bounds)).append_column("values", packed)
 
