@@ -1,5 +1,7 @@
 """The standard wording of well-known licence notices."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -18,6 +20,32 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+# The conditions that Creative Commons licences add to attribution, their spellings, the versions.
+_CC_LICENSES = ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND"))
+_CONDITION_NAMES = {
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# SPDX identifiers with their labels. Those of Creative Commons are the usual abbreviations.
+_SPDX_LABELS = {
+    "AGPL-3.0": "agpl-3",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "CC0-1.0": "cc0",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+}
+
 
 def _gnu_notices(label: str, name: str, version: str) -> tuple[Template, Template]:
     key_phrases = (name, f"version {version}")
@@ -29,6 +57,25 @@ def _gnu_notices(label: str, name: str, version: str) -> tuple[Template, Templat
     return Template(label, grant, key_phrases), Template(label, mention, key_phrases)
 
 
+def _creative_commons(*conditions: str) -> Iterator[Template]:
+    """A Creative Commons licence by its name, its address and its abbreviation, in any version."""
+    code = "-".join(["BY", *conditions])
+    label = f"cc-{code.lower()}"
+    for words in product(*(_CONDITION_NAMES[condition] for condition in conditions)):
+        name = "-".join(["Creative Commons Attribution", *words])
+        yield Template(label, f"{name} License", (name,))
+    # Without a version, "cc by" is ordinary English.
+    short = [f"CC {code}"] if conditions else [f"CC BY {version}" for version in _CC_VERSIONS]
+    for phrase in (f"creativecommons.org/licenses/{code}", *short):
+        if phrase.lower().replace("-", " ") not in BASE_PHRASES:
+            yield Template(label, phrase, (phrase,))
+
+
+def _spdx_line(label: str, identifier: str) -> Template:
+    line = f"SPDX-License-Identifier: {identifier}"
+    return Template(label, line, (line,))
+
+
 # The sentences by which each licence asks to be announced, or with which its text begins.
 TEMPLATES = (
     Template(
@@ -71,20 +118,7 @@ TEMPLATES = (
         ("unencumbered software", "public domain"),
     ),
     Template("cc0", "CC0 1.0 Universal Public Domain Dedication", ("CC0 1.0",)),
-    Template(
-        "cc-by",
-        "licensed under a Creative Commons Attribution 4.0 International License",
-        ("Creative Commons Attribution 4.0",),
-    ),
-    Template(
-        "cc-by-sa",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-        ("Creative Commons Attribution-ShareAlike",),
-    ),
-    Template(
-        "cc-by-nc",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        ("Creative Commons Attribution-NonCommercial",),
-    ),
+    *(template for conditions in _CC_LICENSES for template in _creative_commons(*conditions)),
+    *(_spdx_line(label, identifier) for identifier, label in _SPDX_LABELS.items()),
     Template("all-rights-reserved", "All rights reserved", ("All rights reserved",)),
 )

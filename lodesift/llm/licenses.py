@@ -1,15 +1,16 @@
 """Finding licence notices through a positional index of their rarest words.
 
 Each template is indexed under its words of highest inverse document frequency. Wherever a text has
-such a word, its postings say where the template would begin. A place on which several postings
-agree is a candidate, and only there are the template's key phrases and wording checked. The corpus
-is scanned twice, once for the frequencies and once for the notices, and is never shuffled.
+such a word, its postings say where the template would begin. A place on which postings of
+enough weight agree is a candidate, and only there are the template's key phrases and wording
+checked. That finds every match that a scan of all places would. The corpus is read twice, once for
+the frequencies and once for the notices, and is never shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import numpy as np
@@ -26,17 +27,19 @@ from lodesift.llm.texts import ALPHANUMERIC, Texts, Words
 
 NOTICE_TYPE = "struct<start: long, n_words: long, label: string, is_base: boolean, score: double>"
 
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Matching:
     """How closely a text must follow a template. Base phrases must stand word for word."""
 
     min_score: float = 0.6
-    """The share of a template's IDF weight that must be there, in order."""
+    """The share of a template's IDF weight that must stand in place."""
     slack: int = 4
-    """By how many words insertions and deletions may shift the parts of a notice."""
+    """A word stands in place if insertions have moved it on by no more than this."""
     indexed_share: float = 0.5
-    """The share of a template's words, the rarest, under which it is indexed."""
+    """The share of a template's words, the rarest, under which it is indexed at the least."""
 
 
 class _Pattern(NamedTuple):
@@ -45,6 +48,11 @@ class _Pattern(NamedTuple):
     key_phrases: list[list[int]]
     is_base: bool
 
+    def refines(self, other: "_Pattern") -> bool:
+        """Whether it has the other's label, or key phrases that spell out all of the other's."""
+        said = (any(_holds(own, key) for own in self.key_phrases) for key in other.key_phrases)
+        return self.label == other.label or all(said)
+
 
 class _Notice(NamedTuple):
     start: int
@@ -54,6 +62,10 @@ class _Notice(NamedTuple):
     score: float
 
 
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return any(words[at : at + len(phrase)] == phrase for at in range(len(words)))
+
+
 def _words(texts: Texts) -> Words:
     return texts.lower().words(ALPHANUMERIC)
 
@@ -84,76 +96,85 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pd.Index, wordings: list[s
 
 
 class _Index:
-    """The postings of the templates' rare words: each a pattern and an offset in it."""
+    """The postings of the templates' rare words: each a pattern, an offset in it and a weight."""
 
     def __init__(self, patterns: list[_Pattern], idf: np.ndarray, matching: Matching):
-        self._patterns, self._idf, self._matching = patterns, idf, matching
-        postings = []
+        self._patterns, self._idf, self._min_score = patterns, idf, matching.min_score
+        postings, quorums = [], []
         for number, pattern in enumerate(patterns):
-            n_indexed = max(2, math.ceil(matching.indexed_share * len(pattern.words)))
-            rarest = np.argsort(-idf[pattern.words], kind="stable")[:n_indexed]
-            postings += [(pattern.words[offset], number, offset) for offset in rarest]
-        word, self._pattern, self._offset = np.array(sorted(postings), np.int64).reshape(-1, 3).T
+            shares = idf[pattern.words] / idf[pattern.words].sum()
+            rarest = np.argsort(-shares, kind="stable")
+            # Enough words are indexed that the others cannot reach the score on their own.
+            may_lack = 0 if pattern.words in pattern.key_phrases else 1 - matching.min_score
+            n_needed = 1 + np.searchsorted(np.cumsum(shares[rarest]), may_lack + _ROUNDING)
+            indexed = rarest[: max(n_needed, math.ceil(matching.indexed_share * len(shares)))]
+            postings += [(pattern.words[at], number, at, shares[at]) for at in indexed]
+            quorums.append(shares[indexed].sum() - may_lack - _ROUNDING)
+        *numbers, self._share = np.array(sorted(postings)).reshape(-1, 4).T
+        word, self._pattern, self._offset = np.array(numbers, np.int64)
         self._bounds = np.searchsorted(word, np.arange(len(idf) + 1))
         self._slack = np.array([0 if p.is_base else matching.slack for p in patterns], np.int64)
-        self._quorum = np.array([min(2, len(p.words)) for p in patterns], np.int64)
+        self._quorum = np.array(quorums)
 
-    def _candidates(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The row, pattern and start on which enough postings agree, give or take the slack."""
+    def _candidates(self, ids: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """The row, pattern and start for which enough weight of indexed words stands in place."""
         places = np.flatnonzero(ids >= 0)
         sizes = np.diff(self._bounds)[ids[places]]
         posting, places = arrays.ranges(self._bounds[ids[places]], sizes), np.repeat(places, sizes)
         row, pattern = np.searchsorted(bounds, places, "right") - 1, self._pattern[posting]
-        start = places - self._offset[posting]
+        start = places - self._offset[posting] - bounds[row]
         votes = ((row * len(self._patterns) + pattern) << 32) + start
-        ballot = np.sort(votes)
-        votes, first = np.unique(votes, return_index=True)
-        slack = self._slack[pattern[first]]
-        support = np.searchsorted(ballot, votes + slack, "right") - np.searchsorted(ballot, votes)
-        chosen = first[support >= self._quorum[pattern[first]]]
-        return zip(row[chosen].tolist(), pattern[chosen].tolist(), start[chosen].tolist())
-
-    def _verify(self, pattern: _Pattern, region: list[int]) -> tuple[int, int, float] | None:
-        """The start, end and score of the notice in ``region``, if it has every key phrase."""
-        for phrase in pattern.key_phrases:
-            if not any(region[at : at + len(phrase)] == phrase for at in range(len(region))):
-                return None
-        matcher = SequenceMatcher(None, pattern.words, region, autojunk=False)
-        *blocks, _ = matcher.get_matching_blocks()
-        found = [word for at, _, size in blocks for word in pattern.words[at : at + size]]
+        order = np.argsort(votes)
+        ballot, running = votes[order], np.append(0, np.cumsum(self._share[posting[order]]))
+        reach = ballot.searchsorted(votes + self._slack[pattern], "right")
+        chosen = running[reach] - running[ballot.searchsorted(votes)] >= self._quorum[pattern]
+        agreed = set(zip(row[chosen].tolist(), pattern[chosen].tolist(), start[chosen].tolist()))
+        return {(r, p, s - shift) for r, p, s in agreed for shift in range(self._slack[p] + 1)}
+
+    def _verify(self, number: int, text: np.ndarray, start: int) -> _Notice | None:
+        """The notice of a pattern that would begin at ``start``, which may lie before the text."""
+        pattern, reach, first = self._patterns[number], self._slack[number] + 1, max(start, 0)
+        region = text[first : max(first, start + len(pattern.words) + reach - 1)].tolist()
+        if not all(_holds(region, phrase) for phrase in pattern.key_phrases):
+            return None
+        padded, places, found = [-1] * (first - start) + region, [], []
+        for offset, word in enumerate(pattern.words):
+            if word in padded[offset : offset + reach]:
+                places.append(start + padded.index(word, offset))
+                found.append(word)
         score = self._idf[found].sum() / self._idf[pattern.words].sum()
-        if score < self._matching.min_score:
+        if not places or score < self._min_score:
             return None
-        return blocks[0].b, blocks[-1].b + blocks[-1].size, score
+        n_words = max(places) + 1 - min(places)
+        return _Notice(min(places), n_words, pattern.label, pattern.is_base, score)
+
+    def _most_specific(self, matches: set[tuple[int, _Notice]]) -> list[_Notice]:
+        """The notices in order, less each that overlaps a better one whose pattern refines its."""
+
+        def rank(match: tuple[int, _Notice]) -> tuple:
+            pattern, notice = self._patterns[match[0]], match[1]
+            matched = round(notice.score * len(pattern.words), 9)
+            return -sum(map(len, pattern.key_phrases)), -matched, notice.n_words, notice
+
+        kept, claims = [], defaultdict(list)
+        for number, notice in sorted(matches, key=rank):
+            pattern = self._patterns[number]
+            places = range(notice.start, notice.start + notice.n_words)
+            if pattern.is_base:
+                kept.append(notice)
+            elif not any(other.refines(pattern) for place in places for other in claims[place]):
+                kept.append(notice)
+                for place in places:
+                    claims[place].append(pattern)
+        return sorted(kept, key=lambda notice: (notice.start, -notice.n_words, notice.label))
 
     def notices(self, ids: np.ndarray, bounds: np.ndarray) -> list[list[_Notice]]:
         """The notices of each text of a ragged array of word numbers, -1 for an unknown word."""
-        found: list[list[_Notice]] = [[] for _ in bounds[1:]]
-        reached: dict[tuple[int, int], int] = {}
+        matches: list[set] = [set() for _ in bounds[1:]]
         for row, number, start in self._candidates(ids, bounds):
-            pattern, slack = self._patterns[number], self._slack[number]
-            first = max(start - slack, reached.get((row, number), bounds[row]))
-            last = min(start + len(pattern.words) + 2 * slack, bounds[row + 1])
-            if match := self._verify(pattern, ids[first:last].tolist()):
-                begin, end, score = match
-                place = first + begin - bounds[row]
-                notice = _Notice(place, end - begin, pattern.label, pattern.is_base, score)
-                found[row].append(notice)
-                if not pattern.is_base:
-                    reached[row, number] = first + end
-        return [_without_echoes(own) for own in found]
-
-
-def _without_echoes(notices: list[_Notice]) -> list[_Notice]:
-    """The notices in order, less the templates that begin inside another of the same label."""
-    kept, ends = [], {}
-    for notice in sorted(notices, key=lambda each: (each.start, -each.n_words, each.label)):
-        if notice.is_base:
-            kept.append(notice)
-        elif notice.start >= ends.get(notice.label, 0):
-            kept.append(notice)
-            ends[notice.label] = notice.start + notice.n_words
-    return kept
+            if notice := self._verify(number, ids[bounds[row] : bounds[row + 1]], start):
+                matches[row].add((number, notice))
+        return [self._most_specific(own) if own else [] for own in matches]
 
 
 def scan_licenses(
@@ -166,8 +187,12 @@ def scan_licenses(
 
     Words are runs of letters and digits, with A to Z in lower case, counted from 0. A notice has
     the fields of ``NOTICE_TYPE``. Every place of a base phrase is one, with the score 1, even where
-    places overlap. A null text has no words and no notices. Every row gets a result, whatever its
-    id, and repeated rows count as often as they occur towards the frequencies.
+    places overlap. Of overlapping templates the most specific wins, so that a notice of
+    "Attribution-ShareAlike" is not also one of "Attribution".
+
+    A null text has no words and no notices. A very long text is scanned whole by one task, which
+    needs some tens of times its size. Every row gets a result, whatever its id, and repeated rows
+    count as often as they occur towards the frequencies.
     """
     base = [Template(label, phrase, (phrase,)) for phrase, label in base_phrases.items()]
     wordings = [" ".join([each.text, *each.key_phrases]) for each in (*base, *templates)]

@@ -1,5 +1,11 @@
 """Licence notices in made-up texts."""
 
+import math
+import random
+from collections import Counter, defaultdict
+
+import pytest
+
 from lodesift.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from lodesift.llm.licenses import scan_licenses
 from tests.helpers import keyed, rows
@@ -33,7 +39,8 @@ def test_base_phrases_are_found_wherever_they_stand(spark):
 
 def test_each_template_is_found_once_and_taken_for_no_other(spark):
     texts = [f"{prose(1, 30)} {template.text.upper()}\n{prose(2, 30)}" for template in TEMPLATES]
-    assert labels(spark, texts) == [[template.label] for template in TEMPLATES]
+    bases = [dict(brute_force.phrase_places(text, BASE_PHRASES)).values() for text in texts]
+    assert labels(spark, texts) == [[own.label, *base] for own, base in zip(TEMPLATES, bases)]
 
 
 def test_rewording_is_tolerated_but_key_phrases_are_not_optional(spark):
@@ -49,6 +56,45 @@ def test_rewording_is_tolerated_but_key_phrases_are_not_optional(spark):
     assert labels(spark, texts) == [["mit"], [], [], ["gpl-3", reserved], [reserved] * 2]
 
 
+def test_the_most_specific_licence_is_named_in_any_form(spark):
+    notices = {
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License": ["cc-by-nc-nd"],
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License": ["cc-by-nc-sa"],
+        "Creative Commons Attribution-NoDerivatives 4.0 International": ["cc-by-nd"],
+        "licensed under a Creative Commons Attribution 3.0 Unported License": ["cc-by"],
+        "CC BY-NC-ND 4.0": ["cc-by-nc-nd", "cc-by-nc"],
+        "CC BY-ND 4.0, but the images CC BY 3.0": ["cc-by-nd", "cc-by"],
+        "see https://creativecommons.org/licenses/by-sa/2.5/": ["cc-by-sa"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3"],
+        "# SPDX-License-Identifier: MIT": ["mit"],
+        "I was put on cc by mistake": [],
+    }
+    assert labels(spark, list(notices)) == list(notices.values())
+
+
+def test_the_index_finds_what_a_scan_of_every_place_does(spark):
+    rng, texts = random.Random(0), []
+    wordings = [brute_force.plain_words(template.text) for template in TEMPLATES]
+    for wording in wordings * 3 + wordings[:15] * 12:
+        changed = (rng.choices([[word], [], ["the", word]], [12, 1, 1])[0] for word in wording)
+        texts.append(" ".join([prose(len(texts), rng.randrange(3)), *sum(changed, [])]))
+    corpus = [*map(brute_force.plain_words, [*texts, *BASE_PHRASES]), *wordings]
+    holders = Counter(word for words in corpus for word in set(words))
+    idf = {word: math.log1p(len(corpus) / n) for word, n in holders.items()}
+    expected = defaultdict(list)
+    for doc_id, words in enumerate(corpus[: len(texts)]):
+        for template, wording in zip(TEMPLATES, wordings):
+            if score := brute_force.template_score(words, wording, template.key_phrases, idf):
+                expected[doc_id, template.label].append(pytest.approx(score))
+    scanned = scan_licenses(documents(spark, list(enumerate(texts))))
+    notices = scanned.selectExpr("doc_id", "inline(notices)").where("NOT is_base")
+    found = keyed(notices, "doc_id", "label", "score")
+    assert all(score in expected[key] for key, score in found.items())
+    for doc_id, label in expected.keys() - found.keys():
+        assert any(n == doc_id and finer.startswith(f"{label}-") for n, finer in found)
+    assert 50 < sum(score < 1 for score in found.values()) < len(found) < len(texts)
+
+
 def test_callers_may_bring_their_own_templates(spark):
     own = [Template("house", "for use within the house only", ("house only",))]
     assert labels(spark, ["For use in the house only", "cc by nc"], own, {}) == [["house"], []]
