@@ -15,7 +15,7 @@ weights looked up, depth by depth in hash buckets (see :mod:`slabs`), and nothin
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodesift.llm.batches import Columns
-from lodesift.llm.corpus import store, store_with
+from lodesift.llm.corpus import store
 from lodesift.llm.slabs import REPLY, Slab, Slabs, reply, unpack
 from lodesift.scale.joins import skew_join
 from lodesift.scale.partitions import spread
@@ -37,7 +37,7 @@ _ROOT = 0
 _GRAM = "depth int, gram long, n long, tail long, context long, total long, suffix long"
 
 # What a bucket replies about a gram: its count while fitting, and for scoring these of its columns.
-_COUNT = np.dtype("<i8")
+_COUNT, _RANK = np.dtype("<i8"), np.dtype("<u4")
 _ABOUT_WORD = np.dtype([("n", _COUNT), ("weight", "<f4")])
 _ABOUT_GRAM = np.dtype([("weight", "<f4")])
 
@@ -73,19 +73,31 @@ class SuffixTree(NamedTuple):
 
 
 def _add_up(parcels: DataFrame, least: int) -> DataFrame:
-    """Reply with the count of each gram that reaches ``least``, negated for all slabs but one."""
+    """Reply with the count of each gram that reaches ``least``, negated for all slabs but one.
+
+    The reply also has each such gram's rank in its bucket, by which its weight is found later.
+    """
 
     def add_up_bucket(own: pa.Table) -> pa.Table:
-        gram, _ = pd.factorize(unpack(own["keys"], "<i8"))
-        n = np.bincount(gram, unpack(own["counts"], "<u4")).astype(_COUNT)[gram]
-        is_first = np.diff(np.maximum.accumulate(gram), prepend=-1) > 0
-        return reply(own, n >= least, np.where(is_first, n, -n)[n >= least])
+        gram, keys = pd.factorize(unpack(own["keys"], "<i8"))
+        counts = np.bincount(gram, unpack(own["counts"], "<u4")).astype(_COUNT)
+        usual, ranks = np.flatnonzero(counts >= least), np.empty(len(keys), _RANK)
+        ranks[usual[keys[usual].argsort()]] = np.arange(len(usual))
+        is_known = (counts >= least)[gram]
+        known = gram[is_known]
+        sign = np.where(np.diff(np.maximum.accumulate(known), prepend=-1) > 0, 1, -1)
+        return reply(own, is_known, values=sign * counts[known], ranks=ranks[known])
 
-    return spread(parcels, "bucket").groupBy("bucket").applyInArrow(add_up_bucket, REPLY)
+    buckets = spread(parcels, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(add_up_bucket, f"{REPLY}, ranks binary")
 
 
 def _describe_grams(slab: Slab, max_depth: int) -> Columns:
-    """The rows of ``_GRAM`` for the grams whose count this slab was told as a positive number."""
+    """The rows of ``_GRAM`` for the grams whose count this slab was told as a positive number.
+
+    A ``gram`` occurs ``n`` times. Without its first token it is its ``tail``, and without its last
+    its ``context``, which occurs ``total`` times and has the tail ``suffix``.
+    """
     described, shorter = [], None
     for depth in range(max_depth + 1):
         grams, counts = slab.grams(depth), slab.answers(depth, _COUNT)
@@ -106,21 +118,17 @@ def _describe_grams(slab: Slab, max_depth: int) -> Columns:
     return {name: np.concatenate([own[name] for own in described]) for name in described[0]}
 
 
-def _count_grams(docs: DataFrame, settings: TreeSettings) -> tuple[DataFrame, int, int]:
-    """Every word and every longer gram that reaches ``min_count``, the tokens, and the words.
+def _count_grams(slabs: Slabs, settings: TreeSettings) -> dict[int, DataFrame]:
+    """By depth, the replies about every counted word and every longer gram with ``min_count``.
 
-    A ``gram`` occurs ``n`` times. Without its first token it is its ``tail``, and without its last
-    its ``context``, which occurs ``total`` times and has the tail ``suffix``. No gram is more
-    common than those two parts, so asking only where both reached the count loses none.
+    No gram is more common than its parts, so asking only where both reached that loses none. Words
+    come last, as no other depth waits for them.
     """
-    slabs, replies = Slabs.of(docs), {}
-    for depth in range(settings.max_depth + 1):
-        least = settings.min_count if depth else 1
+    replies = {}
+    for depth in (*range(1, settings.max_depth + 1), 0):
+        least = max(1, settings.min_count if depth else 1)
         replies[depth] = store(_add_up(slabs.ask(depth, replies), least))
-    found = slabs.apply(partial(_describe_grams, max_depth=settings.max_depth), _GRAM, replies)
-    grams, totals = store_with(found, n_words=F.count_if(F.col("depth") == 0))
-    release(slabs.rows, *replies.values())
-    return grams, slabs.n_tokens, totals["n_words"]
+    return replies
 
 
 def _smooth(counts: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -134,15 +142,15 @@ def _smooth(counts: DataFrame, shorter: DataFrame, settings: TreeSettings) -> Da
         return F.when(count >= settings.min_count, count - settings.discount).otherwise(0.0)
 
     n, total, inherited = F.col("n"), F.col("total"), F.col("back_off") * F.col("suffix_p")
-    counts = counts.where(total >= 2)
     back_off = (1 - F.sum(discounted(n)) / F.max(total)).alias("back_off")
     tails = shorter.where(n >= settings.min_count).selectExpr("gram AS tail", "p AS suffix_p")
+    left_out = F.try_divide(discounted(n - 1), total - 1)
     in_context = skew_join(counts, counts.groupBy("context").agg(back_off), "context")
     return skew_join(in_context, tails, "tail").select(
         *["gram", "n", "context", "suffix", "total", "back_off"],
         (discounted(n) / total + inherited).alias("p"),
         F.log10(1 + discounted(n) / total / inherited).alias("gain"),
-        (n / total * F.log1p(discounted(n - 1) / (total - 1) / inherited)).alias("evidence"),
+        (n / total * F.log1p(left_out / inherited)).alias("evidence"),
     )
 
 
@@ -180,57 +188,47 @@ def _gram_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> l
     return weights
 
 
-def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Learn from the whole ``text`` of every row, which is read once.
-
-    A null text is empty and adds just its end. Repeated rows count as often as they occur. A tree
-    fitted to no rows knows no token, and gives each the probability 1 of being unknown.
-    """
-    grams, n_tokens, n_words = _count_grams(docs, settings)
-    n, extra = F.col("n"), settings.pseudo_count
-    mass = n_tokens + extra * (n_words + 1)
-    at_root = {"p": (n + extra) / mass, "gain": F.log10(1 + n / extra)}
-    levels = [grams.where("depth = 0").withColumns(at_root)]
+def _grow(slabs: Slabs, counted: Mapping[int, DataFrame], settings: TreeSettings) -> SuffixTree:
+    halves = slabs.gather(partial(_describe_grams, max_depth=settings.max_depth), _GRAM, counted)
+    grams, n, extra = DataFrame.union(*halves), F.col("n"), settings.pseudo_count
+    words = grams.where("depth = 0")
+    mass = slabs.n_tokens + extra * (words.count() + 1)
+    levels = [words.withColumns({"p": (n + extra) / mass, "gain": F.log10(1 + n / extra)})]
     for depth in range(1, settings.max_depth + 1):
         levels.append(store(_smooth(grams.where(F.col("depth") == depth), levels[-1], settings)))
 
     chosen = _choose_states(levels, settings)
     weights = _gram_weights(levels, chosen)
-    release(grams, *levels)
-    states = docs.sparkSession.range(1).selectExpr("0 AS depth", f"{_ROOT}L AS context")
+    release(*halves, *levels)
+    states = words.sparkSession.range(1).selectExpr("0 AS depth", f"{_ROOT}L AS context")
     for depth, own in enumerate(chosen, 1):
         states = states.union(own.select(F.lit(depth), "context"))
-    return SuffixTree(states, weights, math.log10(extra / mass), n_tokens, settings)
+    return SuffixTree(states, weights, math.log10(extra / mass), slabs.n_tokens, settings)
 
 
-def _look_up(parcels: DataFrame, weights: DataFrame, n_buckets: int, about: np.dtype) -> DataFrame:
-    """Reply with the columns of ``weights`` that are the fields of ``about``."""
+def _look_up(asked: DataFrame, tree: SuffixTree, depth: int, n_buckets: int) -> DataFrame:
+    """Reply with the weights of one depth, to parcels or to the replies that the tree grew from."""
+    about = _ABOUT_GRAM if depth else _ABOUT_WORD
 
     def look_up_bucket(own: pa.Table, stored: pa.Table) -> pa.Table:
-        row = pd.Index(stored["gram"].to_numpy()).get_indexer(unpack(own["keys"], "<i8"))
+        keys = stored["gram"].to_numpy()
+        if "ranks" in own.column_names:
+            is_known, rows = unpack(own["known"], bool), keys.argsort()[unpack(own["ranks"], _RANK)]
+        else:
+            found = pd.Index(keys).get_indexer(unpack(own["keys"], "<i8"))
+            is_known, rows = found >= 0, found[found >= 0]
         values = np.rec.fromarrays([stored[name].to_numpy() for name in about.names], about)
-        return reply(own, row >= 0, values.take(row[row >= 0]))
+        return reply(own, is_known, values=values.take(rows))
 
-    dealt = weights.selectExpr("gram", *about.names, f"int(pmod(gram, {n_buckets})) AS bucket")
-    sides = (spread(rows, "bucket") for rows in (parcels.drop("counts"), dealt))
-    asked, stored = (rows.groupBy("bucket") for rows in sides)
-    return asked.cogroup(stored).applyInArrow(look_up_bucket, REPLY)
+    bucket = F.pmod("gram", F.lit(n_buckets)).cast("int").alias("bucket")
+    sides = asked.drop("counts", "values"), tree.weights[depth].select("gram", *about.names, bucket)
+    questions, weights = (spread(rows, "bucket").groupBy("bucket") for rows in sides)
+    return store(questions.cogroup(weights).applyInArrow(look_up_bucket, REPLY))
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
-
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end.
-    ``n_known`` of them occurred in training. ``score`` is the log10 probability of the whole text,
-    and ``base_score`` is that under the root alone. A null text is empty and has just its end. A
-    very long text is scored whole, in a slab of its own size. Every row gets a result, whatever
-    its id.
-    """
-    slabs, replies = Slabs.of(docs, n_stored_grams=tree.n_tokens), {}
-    for depth, weights in enumerate(tree.weights):
-        about = _ABOUT_GRAM if depth else _ABOUT_WORD
-        replies[depth] = store(_look_up(slabs.ask(depth, replies), weights, slabs.n_buckets, about))
-    n_depths, unknown, extra = len(tree.weights), tree.root_back_off, tree.settings.pseudo_count
+def _scores(slabs: Slabs, weights: Mapping[int, DataFrame], tree: SuffixTree) -> DataFrame:
+    """Sum the ``weights`` that the slabs were sent, after which neither is needed any more."""
+    n_depths, unknown, extra = len(weights), tree.root_back_off, tree.settings.pseudo_count
 
     def sum_weights(slab: Slab) -> Columns:
         def by_text(of_token: np.ndarray) -> np.ndarray:
@@ -250,4 +248,50 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         }
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return slabs.apply(sum_weights, schema, replies)
+    halves = slabs.gather(sum_weights, schema, weights)
+    release(slabs.rows, *weights.values())
+    return DataFrame.union(*halves)
+
+
+def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
+    """Learn from the whole ``text`` of every row, which is read once.
+
+    A null text is empty and adds just its end. Repeated rows count as often as they occur. A tree
+    fitted to no rows knows no token, and gives each the probability 1 of being unknown.
+    """
+    slabs = Slabs.of(docs, is_counted=F.lit(True))
+    counted = _count_grams(slabs, settings)
+    tree = _grow(slabs, counted, settings)
+    release(slabs.rows, *counted.values())
+    return tree
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end.
+    ``n_known`` of them occurred in training. ``score`` is the log10 probability of the whole text,
+    and ``base_score`` is that under the root alone. A null text is empty and has just its end. A
+    very long text is scored whole, in a slab of its own size. Every row gets a result, whatever
+    its id.
+    """
+    slabs, weights = Slabs.of(docs, F.lit(False), n_stored_grams=tree.n_tokens), {}
+    for depth in range(len(tree.weights)):
+        weights[depth] = _look_up(slabs.ask(depth, weights), tree, depth, slabs.n_buckets)
+    return _scores(slabs, weights, tree)
+
+
+def fit_and_score(
+    docs: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()
+) -> tuple[SuffixTree, DataFrame]:
+    """The tree of the rows for which ``is_training`` holds, and the scores of all rows under it.
+
+    That equals :func:`fit_suffix_tree` and :func:`score_texts`, but asks about each gram only once.
+    """
+    slabs, weights = Slabs.of(docs, is_counted=is_training), {}
+    counted = _count_grams(slabs, settings)
+    tree = _grow(slabs, counted, settings)
+    for depth, replies in counted.items():
+        weights[depth] = _look_up(replies, tree, depth, slabs.n_buckets)
+        release(replies)
+    return tree, _scores(slabs, weights, tree)

@@ -105,8 +105,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree fitted to nine tenths of them."""
     docs, held_out = _documents(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
-    tree = language_model.fit_suffix_tree(docs.where(~held_out))
-    return language_model.score_texts(docs, tree).select(
+    tree, scores = language_model.fit_and_score(docs, is_training=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -19,23 +19,24 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lodesift.llm import arrays
 from lodesift.llm.batches import Columns, map_partitions, text_chunks, to_batch, to_lists
-from lodesift.llm.corpus import doc_id, store_with, text_bytes
+from lodesift.llm.corpus import doc_id, store, store_with, text_bytes
 from lodesift.llm.texts import Texts
 from lodesift.scale.partitions import spread, task_count
 
-SLAB_TOKENS = 1 << 20
-REPLY = "slab long, bucket int, known binary, values binary"
+SLAB_TOKENS = 1 << 19
+REPLY = "slab long, bucket int, n_keys int, known binary, values binary"
 
 _END = np.uint64(0)
 _CODE = np.dtype("<u4")
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 4
+_SLABS_PER_BUCKET = 2
 
 
 class Grams(NamedTuple):
@@ -57,6 +58,7 @@ class Slab:
     def __init__(self, row: pa.RecordBatch | pa.Table, replies: pa.Table | None, n_buckets: int):
         self.number, self.doc_ids = row["slab"][0].as_py(), row["doc_ids"][0].values
         self.bounds = arrays.bounds_of(row["sizes"][0].values.to_numpy())
+        self._is_counted = row["is_counted"][0].values.to_numpy(zero_copy_only=False)
         self._replies, self._n_buckets = replies, n_buckets
         planes = np.frombuffer(row["codes"][0].as_buffer(), np.uint8).reshape(_CODE.itemsize, -1)
         codes = np.stack(planes, axis=1).view(_CODE).ravel()
@@ -82,13 +84,15 @@ class Slab:
 
     def parcels(self, depth: int) -> Columns:
         """For each ``bucket``, the ``keys`` of its grams and their ``counts`` in this ``slab``."""
-        grams = self.grams(depth)
+        grams, is_counted = self.grams(depth), np.repeat(self._is_counted, np.diff(self.bounds))
         order = self._by_bucket(grams.keys)
-        keys, counts = grams.keys[order], np.bincount(grams.which).astype(_CODE)[order]
+        counts = np.bincount(grams.which[is_counted[grams.places]], minlength=len(order))
+        keys, counts = grams.keys[order], counts.astype(_CODE)[order]
         bounds = arrays.run_bounds(keys % self._n_buckets)
         return {
             "slab": np.full(len(bounds) - 1, self.number),
             "bucket": keys[bounds[:-1]] % self._n_buckets,
+            "n_keys": np.diff(bounds),
             "keys": _cut(keys, bounds),
             "counts": _cut(counts, bounds),
         }
@@ -125,23 +129,26 @@ def unpack(column: pa.ChunkedArray, kind: DTypeLike) -> np.ndarray:
     return np.frombuffer(b"".join(Texts.of(chunk).data for chunk in column.chunks), kind)
 
 
-def reply(parcels: pa.Table, is_known: np.ndarray, values: np.ndarray) -> pa.Table:
-    """The rows of ``REPLY`` for some parcels, given one of ``values`` for each known key."""
-    bounds = arrays.bounds_of(pc.binary_length(parcels["keys"]).to_numpy() // 8)
-    packed = _cut(values, np.flatnonzero(is_known).searchsorted(bounds))
-    addressed = parcels.select(["slab", "bucket"])
-    return addressed.append_column("known", _cut(is_known, bounds)).append_column("values", packed)
+def reply(parcels: pa.Table, is_known: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """The rows of ``REPLY`` for some parcels. Each further column has a value per known key."""
+    bounds = arrays.bounds_of(parcels["n_keys"].to_numpy())
+    known_bounds = np.flatnonzero(is_known).searchsorted(bounds)
+    address = {name: parcels[name] for name in ("slab", "bucket", "n_keys")}
+    packed = {name: _cut(values, known_bounds) for name, values in columns.items()}
+    return pa.table(address | {"known": _cut(is_known, bounds)} | packed)
 
 
-def _pack(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> Columns:
+def _pack(parts: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> Columns:
     """One slab. The bytes of its codes are stored by significance, so the high ones compress."""
-    doc_ids, sizes, tokens = zip(*parts)
+    texts, sizes, tokens = zip(*parts)
     sizes, (codes, words) = np.concatenate(sizes), pd.factorize(np.concatenate(tokens))
-    whole = np.array([0, len(sizes)])
+    texts, whole = pa.concat_batches(texts), np.array([0, len(sizes)])
     return {
-        "doc_ids": to_lists(pa.concat_arrays(doc_ids), whole),
+        "doc_ids": to_lists(texts["doc_id"], whole),
+        "is_counted": to_lists(texts["is_counted"], whole),
         "sizes": to_lists(sizes, whole),
         "n_tokens": [len(codes)],
+        "n_counted": [sizes[texts["is_counted"].to_numpy(zero_copy_only=False)].sum()],
         "words": [words.astype("<u8").tobytes()],
         "codes": [codes.astype(_CODE).view(np.uint8).reshape(len(codes), -1).T.tobytes()],
     }
@@ -153,29 +160,44 @@ class Slabs(NamedTuple):
     rows: DataFrame
     n_tokens: int
     n_buckets: int
+    middle: int
+    """About half of the slabs have a lower number."""
 
     @classmethod
-    def of(cls, docs: DataFrame, n_stored_grams: int = 0) -> Slabs:
-        """Cut ``docs`` into slabs, with buckets that also have room for ``n_stored_grams``."""
+    def of(cls, docs: DataFrame, is_counted: Column, n_stored_grams: int = 0) -> Slabs:
+        """Cut ``docs`` into slabs, with buckets that also have room for ``n_stored_grams``.
+
+        Every row asks about its grams. Only one that ``is_counted`` adds to their counts and to
+        ``n_tokens``.
+        """
 
         def fill_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             parts, size = [], 0
             for rows in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
                 words = Texts.of(rows["text"]).lower().words()
                 tokens = np.insert(words.hashes(), words.bounds[1:], _END)
-                parts.append((pa.concat_arrays([rows["doc_id"]]), words.counts() + 1, tokens))
+                parts.append((rows.drop_columns("text"), words.counts() + 1, tokens))
                 if (size := size + len(tokens)) >= SLAB_TOKENS:
                     yield _pack(parts)
                     parts, size = [], 0
             if parts:
                 yield _pack(parts)
 
-        schema = "doc_ids array<long>, sizes array<long>, n_tokens long, words binary, codes binary"
-        slabs = map_partitions(docs.select(doc_id(), text_bytes()), fill_slabs, schema)
-        numbered = slabs.withColumn("slab", F.monotonically_increasing_id())
-        rows, totals = store_with(numbered, n=F.zeroifnull(F.sum("n_tokens")))
+        schema = (
+            "doc_ids array<long>, is_counted array<boolean>, sizes array<long>, n_tokens long, "
+            "n_counted long, words binary, codes binary"
+        )
+        texts = docs.select(doc_id(), is_counted.eqNullSafe(True).alias("is_counted"), text_bytes())
+        slabs = map_partitions(texts, fill_slabs, schema)
+        rows, totals = store_with(
+            slabs.withColumn("slab", F.monotonically_increasing_id()),
+            **{name: F.zeroifnull(F.sum(name)) for name in ("n_tokens", "n_counted")},
+            middle=F.zeroifnull(F.ceil(F.avg("slab"))),
+        )
+        n_slabs = max(totals["n_tokens"], n_stored_grams) // SLAB_TOKENS
         fewest = _BUCKETS_PER_TASK * task_count(docs.sparkSession)
-        return cls(rows, totals["n"], max(fewest, max(totals["n"], n_stored_grams) // SLAB_TOKENS))
+        n_buckets = max(fewest, n_slabs // _SLABS_PER_BUCKET)
+        return cls(rows, totals["n_counted"], n_buckets, totals["middle"])
 
     def apply(
         self, function: Callable[[Slab], Columns], schema: str, replies: Mapping[int, DataFrame]
@@ -192,13 +214,25 @@ class Slabs(NamedTuple):
 
         if not replies:
             return map_partitions(self.rows, in_place, schema)
-        mail = [own.withColumn("depth", F.lit(depth)) for depth, own in replies.items()]
+        needed = StructType.fromDDL(REPLY).names
+        mail = [own.select(*needed, F.lit(depth).alias("depth")) for depth, own in replies.items()]
         sides = (spread(rows, "slab") for rows in (self.rows, reduce(DataFrame.union, mail)))
         slabs, letters = (rows.groupBy("slab") for rows in sides)
         return slabs.cogroup(letters).applyInArrow(with_replies, schema)
 
+    def gather(
+        self, function: Callable[[Slab], Columns], schema: str, replies: Mapping[int, DataFrame]
+    ) -> list[DataFrame]:
+        """:meth:`apply`, stored in halves so that the disk holds only one's shuffle at a time."""
+        stored = []
+        for half in (F.col("slab") < self.middle, F.col("slab") >= self.middle):
+            own = {depth: rows.where(half) for depth, rows in replies.items()}
+            slabs = self._replace(rows=self.rows.where(half))
+            stored.append(store(slabs.apply(function, schema, own)))
+        return stored
+
     def ask(self, depth: int, replies: Mapping[int, DataFrame]) -> DataFrame:
         """The parcels of all slabs at a depth, given the ``replies`` at the depths before."""
         needed = {shorter: replies[shorter] for shorter in range(1, depth)}
-        schema = "slab long, bucket int, keys binary, counts binary"
+        schema = "slab long, bucket int, n_keys int, keys binary, counts binary"
         return self.apply(lambda slab: slab.parcels(depth), schema, needed)

@@ -5,9 +5,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodesift.llm import slabs
-from lodesift.llm.language_model import TreeSettings, fit_suffix_tree, score_texts
+from lodesift.llm.language_model import TreeSettings, fit_and_score, fit_suffix_tree, score_texts
 from tests.helpers import keyed, rows
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, ordered
@@ -98,9 +99,11 @@ def test_rare_contexts_are_states_however_much_other_text_there_is(spark):
 def test_many_small_slabs_and_buckets_change_no_score(spark, monkeypatch, settings):
     monkeypatch.setattr(slabs, "SLAB_TOKENS", 50)
     plain = PlainTree([text for _, text in TRAINING], settings)
-    fitted = fit_suffix_tree(documents(spark, TRAINING), settings)
-    found = keyed(score_texts(documents(spark, UNSEEN), fitted), "doc_id", "score")
-    assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in UNSEEN})
+    docs = documents(spark, TRAINING + UNSEEN)
+    fitted, scores = fit_and_score(docs, F.col("doc_id") < 100, settings)
+    expected = {doc_id: plain.score(text) for doc_id, text in TRAINING + UNSEEN}
+    assert keyed(scores, "doc_id", "score") == pytest.approx(expected)
+    assert rows(score_texts(docs, fitted)) == rows(scores)
 
 
 def test_only_telling_contexts_are_states_and_each_has_a_proper_distribution():
