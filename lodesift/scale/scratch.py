@@ -50,13 +50,14 @@ def scratch_path(spark: SparkSession) -> str:
     return filesystem.join(_own_roots[owner], uuid.uuid4().hex)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a scratch table. Stored tables pass through."""
     if rows in _table_paths or rows in _saved_tables:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
     table = spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
     _table_paths[table] = path
     if (scope := _open_scope.get()) is not None:
