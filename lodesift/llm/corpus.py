@@ -73,13 +73,13 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_CLEANUP_SETTING)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write a scratch table to the shared folder, and have Spark free the shuffles behind it.
 
     A job then needs the disk of its largest step, not that of all its steps together.
     """
     with _freeing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, compression)
 
 
 def store_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -127,7 +127,7 @@ def _count_grams(slabs: Slabs, settings: TreeSettings) -> dict[int, DataFrame]:
     replies = {}
     for depth in (*range(1, settings.max_depth + 1), 0):
         least = max(1, settings.min_count if depth else 1)
-        replies[depth] = store(_add_up(slabs.ask(depth, replies), least))
+        replies[depth] = store(_add_up(slabs.ask(depth, replies), least), compression="zstd")
     return replies
 
 
@@ -172,20 +172,17 @@ def _choose_states(levels: Sequence[DataFrame], settings: TreeSettings) -> list[
     return states
 
 
-def _gram_weights(levels: Sequence[DataFrame], states: Sequence[DataFrame]) -> list[DataFrame]:
+def _gram_weights(level: DataFrame, depth: int, states: Sequence[DataFrame]) -> DataFrame:
     """Each gram's gain if its context is a state, and its back-off weight if it is one itself."""
-    weights = []
-    for depth, level in enumerate(levels):
-        grams, weight = level.select("gram", "n", "context", "gain"), F.col("gain")
-        if depth:
-            own = states[depth - 1].selectExpr("context", "true AS is_state")
-            grams = skew_join(grams, own, "context", "left")
-            weight = F.when(F.col("is_state"), weight).otherwise(0.0)
-        if depth < len(states):
-            grams = grams.join(states[depth].selectExpr("context gram", "back_off"), "gram", "left")
-            weight += F.zeroifnull(F.log10("back_off"))
-        weights.append(store(grams.select("gram", "n", weight.cast("float").alias("weight"))))
-    return weights
+    grams, weight = level.select("gram", "n", "context", "gain"), F.col("gain")
+    if depth:
+        own = states[depth - 1].selectExpr("context", "true AS is_state")
+        grams = skew_join(grams, own, "context", "left")
+        weight = F.when(F.col("is_state"), weight).otherwise(0.0)
+    if depth < len(states):
+        grams = grams.join(states[depth].selectExpr("context AS gram", "back_off"), "gram", "left")
+        weight += F.zeroifnull(F.log10("back_off"))
+    return grams.select("gram", "n", weight.cast("float").alias("weight"))
 
 
 def _grow(slabs: Slabs, counted: Mapping[int, DataFrame], settings: TreeSettings) -> SuffixTree:
@@ -197,9 +194,10 @@ def _grow(slabs: Slabs, counted: Mapping[int, DataFrame], settings: TreeSettings
     for depth in range(1, settings.max_depth + 1):
         levels.append(store(_smooth(grams.where(F.col("depth") == depth), levels[-1], settings)))
 
-    chosen = _choose_states(levels, settings)
-    weights = _gram_weights(levels, chosen)
-    release(*halves, *levels)
+    chosen, weights = _choose_states(levels, settings), []
+    for depth, level in enumerate(levels):
+        weights.append(store(_gram_weights(level, depth, chosen)))
+        release(*halves, level)
     states = words.sparkSession.range(1).selectExpr("0 AS depth", f"{_ROOT}L AS context")
     for depth, own in enumerate(chosen, 1):
         states = states.union(own.select(F.lit(depth), "context"))
