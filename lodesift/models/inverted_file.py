@@ -23,6 +23,7 @@ MAX_CELLS = 8192
 SAMPLE_PER_CELL = 32
 
 _CELLS_PER_ROOT = 4
+_MIN_VECTORS_PER_CELL = 16
 _PROBES_PER_ROOT = 1.25
 _PASSES = 8
 _SCORES_PER_CALL = 1 << 22
@@ -45,10 +46,11 @@ class Cells(NamedTuple):
     def fit(cls, vectors: DataFrame, seed: int = 0) -> Cells:
         """Cells for a ``vector`` column, from a sample of about ``SAMPLE_PER_CELL`` for each."""
         n_vectors = max(1, vectors.count())
-        n_cells = min(MAX_CELLS, _CELLS_PER_ROOT * math.isqrt(n_vectors))
+        most = min(MAX_CELLS, math.ceil(n_vectors / _MIN_VECTORS_PER_CELL))
+        n_cells = min(most, _CELLS_PER_ROOT * math.isqrt(n_vectors))
         drawn = vectors.select("vector", uniform_hash("vector", seed=seed).alias("lot"))
-        chosen = drawn.where(F.col("lot") < SAMPLE_PER_CELL * n_cells / n_vectors).toArrow()
-        sample = to_matrix(chosen.sort_by("lot")["vector"].combine_chunks())
+        chosen = drawn.where(F.col("lot") < SAMPLE_PER_CELL * n_cells / n_vectors).distinct()
+        sample = to_matrix(chosen.toArrow().sort_by("lot")["vector"].combine_chunks())
         centres = sample[:n_cells]
         for _ in range(_PASSES if len(sample) else 0):
             sums = np.zeros_like(centres)
