@@ -1,6 +1,6 @@
 """The array kernels against plain Python, on generated inputs."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from lodesift.llm import arrays, bwt
 from lodesift.llm.byte_dedup import repeated_ranges
-from lodesift.llm.passage_dedup import deep_nodes
+from lodesift.llm.suffix_tree import Subtree
 from lodesift.llm.texts import ALPHANUMERIC, Texts
 from tests.llm import brute_force
 
@@ -81,8 +81,27 @@ def test_repeated_intervals_cover_the_repeated_strings(texts, width):
     assert list(found) == [(text, *span) for text, _, spans, _ in expected for span in spans]
 
 
-def test_deep_nodes_need_a_whole_common_path_and_two_occurrences():
-    prefixes = np.array([1, 1, 1, 1, 1, 2])
-    paths = [np.array([5, 6, 5, 5, 7, 5]), np.array([8, 8, 9, 8, 9, 8])]
-    suffixes, bounds = deep_nodes(prefixes, paths, copies=np.array([1, 1, 1, 1, 2, 1]))
-    assert [suffixes[start:end].tolist() for start, end in pairwise(bounds)] == [[0, 3], [4]]
+@given(
+    st.lists(
+        st.tuples(
+            st.lists(st.sampled_from(["a", "ab", "a\x00", "abcdefghi"]), min_size=1, max_size=6),
+            st.integers(0, 3),
+            st.booleans(),
+        ),
+        min_size=1,
+    )
+)
+def test_a_subtree_has_a_node_wherever_two_suffixes_part(suffixes):
+    words, docs, is_twice = zip(*suffixes)
+    spelled = pa.array([" ".join([*own, ""]).encode() for own in words])
+    tree = Subtree.of(spelled, np.array(docs), np.array(is_twice))
+    leaves = [own for own, _, twice in suffixes for _ in range(1 + twice)]
+    forks = {tuple(commonprefix(pair)) for pair in combinations(leaves, 2)} - {()}
+    assert sorted(zip(tree.depth[1:], tree.earliest[1:])) == sorted(
+        (len(fork), min(doc for own, doc, _ in suffixes if tuple(own[: len(fork)]) == fork))
+        for fork in forks
+    )
+    assert tree.depth[tree.shared_with_earlier(np.array(docs))].tolist() == [
+        max((len(commonprefix([own, other])) for other, n, _ in suffixes if n < doc), default=0)
+        for own, doc, _ in suffixes
+    ]
