@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodesift.llm import arrays, shared_text
@@ -86,6 +86,29 @@ def _suffixes(pieces: DataFrame) -> DataFrame:
     return flat_map_texts(pieces, list_suffixes, SUFFIX)
 
 
+def _outermost_nodes(nodes: DataFrame, pieces: DataFrame) -> DataFrame:
+    """One row per ``PIECE``, so that many copies never meet many nodes.
+
+    The piece's ``first_doc`` loses the ``older`` nodes, which have an earlier document and lie in
+    no other such node. Any later copy loses the ``whole`` piece, which is a single node.
+    """
+    own = pieces.selectExpr("piece", *PIECE, "doc AS first_doc")
+    is_older, end = F.col("earliest") < F.col("first_doc"), F.col("first") + F.col("depth")
+    in_order = Window.partitionBy("piece", is_older).orderBy("first", F.desc("depth"), "earliest")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    node = F.struct("depth", "first", "earliest")
+    return (
+        nodes.join(own, "piece")
+        .withColumn("reached", reached)
+        .where(end > F.zeroifnull("reached"))
+        .groupBy(*own.columns)
+        .agg(
+            F.collect_list(F.when(is_older, node)).alias("older"),
+            F.array(F.max(node)).alias("whole"),
+        )
+    )
+
+
 def borrowed_passages(
     docs: DataFrame, min_words: int = MIN_WORDS, group_size: int = GROUP_SIZE
 ) -> DataFrame:
@@ -103,8 +126,8 @@ def borrowed_passages(
     )
     suffixes = _suffixes(different.join(_meeting_places(different, min_words), "piece"))
     nodes = store(deep_nodes(suffixes, min_words, group_size))
-    named = nodes.join(different.select("piece", *PIECE), "piece")
-    borrowed = skew_join(pieces.drop("text"), named, PIECE).where("earliest < doc")
+    placed = skew_join(pieces.drop("text"), _outermost_nodes(nodes, different), PIECE)
+    borrowed = placed.selectExpr(*KEY, "start", "inline(IF(doc = first_doc, older, whole))")
     return borrowed.selectExpr(*KEY, "start + first AS start", "depth n_words", "earliest source")
 
 

@@ -98,9 +98,13 @@ def test_a_maximal_repeat_is_read_from_one_node_of_its_depth(spark, group_size):
     shared = enumerate((" ".join(words[:size]) for size in (60, 200, 200, 49)), 1)
     docs = [(n, f"{prose(n, 9)} in{n} {passage} out{n}") for n, passage in shared]
     found = borrowed_passages(documents(spark, docs), group_size=group_size)
-    deepest = {doc: rest for doc, *rest in rows(found, "doc", "n_words", "start", "source")}
-    assert deepest == {2: [60, 10, 1], 3: [200, 10, 2]}
-    assert found.where("doc = 2").count() == 1
+    assert rows(found, "doc", "start", "n_words", "source") == [(2, 10, 60, 1), (3, 10, 200, 2)]
+
+
+def test_each_copy_of_a_loop_is_one_passage(spark):
+    docs = documents(spark, [(n, "la di " * (100 - n % 3)) for n in range(30)])
+    found = rows(borrowed_passages(docs), "doc", "start", "n_words", "source")
+    assert found == [(n, 0, 200 - 2 * (n % 3), 0) for n in range(1, 30)]
 
 
 def test_prefixes_grow_only_where_their_groups_are_too_large(spark):
