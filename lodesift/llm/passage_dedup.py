@@ -8,7 +8,7 @@ The tree is never built whole (see :mod:`suffix_tree`), and two filters spare it
 cannot begin a maximal repeat of ``min_words``. One keeps the stretches of text that may repeat (see
 :mod:`shared_text`), and the other the places in them at which different contexts may meet. Neither
 removes a word: that takes a node, and so a comparison of the words themselves. A repeat of more
-than about 300 words may come as several overlapping nodes, as longer stretches are cut.
+than about 300 words, or of a loop, may come as several overlapping nodes, as such text is cut.
 """
 
 from collections.abc import Iterator

@@ -108,8 +108,12 @@ def _runs(symbols: Symbols, windows: Windows) -> _Runs:
 
 
 def _joined(runs: _Runs, margin: int) -> _Runs:
-    """Adjacent runs as one. A long one is cut at anchors that its content chooses."""
+    """Adjacent runs as one. A long one is cut at anchors that its content chooses.
+
+    The laps of a loop stay apart, as they are alike wherever it stands and so are indexed once.
+    """
     opens = arrays.opens_run(runs.row) | (runs.start != np.roll(runs.end, 1))
+    opens |= ~arrays.opens_run(runs.anchor)
     own = np.cumsum(opens) - 1
     begin, end = runs.start[opens][own], runs.end[np.roll(opens, -1)][own]
     is_inside = np.minimum(runs.start - begin, end - runs.start) >= margin

@@ -101,10 +101,12 @@ def test_a_maximal_repeat_is_read_from_one_node_of_its_depth(spark, group_size):
     assert rows(found, "doc", "start", "n_words", "source") == [(2, 10, 60, 1), (3, 10, 200, 2)]
 
 
-def test_each_copy_of_a_loop_is_one_passage(spark):
+def test_a_copy_of_a_loop_takes_a_passage_per_lap_not_per_word(spark):
     docs = documents(spark, [(n, "la di " * (100 - n % 3)) for n in range(30)])
-    found = rows(borrowed_passages(docs), "doc", "start", "n_words", "source")
-    assert found == [(n, 0, 200 - 2 * (n % 3), 0) for n in range(1, 30)]
+    spans = borrowed_passages(docs).selectExpr("doc", "start + n_words AS end").toPandas()
+    ends = spans.groupby("doc")["end"]
+    assert ends.max().to_dict() == {n: 200 - 2 * (n % 3) for n in range(1, 30)}
+    assert ends.count().max() <= 200 // 50
 
 
 def test_prefixes_grow_only_where_their_groups_are_too_large(spark):
