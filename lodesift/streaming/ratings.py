@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodesift import filesystem
 from lodesift.functions.numeric import is_finite
 from lodesift.operators.ratings import (
     PAIR,
@@ -13,8 +12,16 @@ from lodesift.operators.ratings import (
 )
 from lodesift.plans.recommenders import ItemModel
 from lodesift.scale.scratch import materialize
-from lodesift.sources.lines import read_text_lines, with_line_numbers
-from lodesift.sources.ratings import FIELDS, VALID, parse_once, parse_ratings, rejected_lines
+from lodesift.sources.lines import with_line_numbers, with_read_order
+from lodesift.sources.ratings import (
+    FIELDS,
+    VALID,
+    parse_once,
+    parse_ratings,
+    rejected_lines,
+    valid_ratings,
+    without_valid_text,
+)
 from lodesift.streaming.sink import Maintained, start, table_in, upsert
 
 SECONDS_PER_WEEK = 604_800
@@ -24,21 +31,21 @@ def ingest_rating_lines(lines: DataFrame, folder: str, interval: str | None = No
     """Append each valid rating to ``ratings`` once, and each rejected line to ``quarantine``.
 
     The state store remembers every rating, so a repeat is dropped however late it comes and no
-    stored table is read. A stream cannot number its lines, so a file with a rejected line is opened
-    once more for the quarantine.
+    stored table is read. A stream cannot number its lines, and the state store loses their order.
+    So a second scan sends each line's status around the store, and the batch numbers those rows.
     """
     ratings, quarantine = (table_in(lines, folder, name) for name in ("ratings", "quarantine"))
 
     def apply(batch: int, rows: DataFrame) -> None:
-        unseen = materialize(rows)
-        flawed = unseen.select("flawed_file").dropna().collect()
-        reread = read_text_lines(rows.sparkSession, [filesystem.escape_glob(f) for (f,) in flawed])
-        quarantine.write(batch, rejected_lines(parse_once(reread)))
-        ratings.write(batch, unseen.where("flawed_file IS NULL").select(*FIELDS))
-
-    flawed_file = F.when(F.col("status") != VALID, F.col("file_path")).alias("flawed_file")
-    arrivals = parse_ratings(lines).select(*FIELDS, flawed_file)
-    return start(arrivals.dropDuplicates(), folder, apply, ratings, interval)
+        stored = materialize(with_read_order(rows))
+        quarantine.write(batch, rejected_lines(stored.where("status IS NOT NULL")))
+        ratings.write(batch, stored.where("status IS NULL").select(*FIELDS))
+
+    parsed = parse_ratings(lines)
+    unseen = valid_ratings(parsed).dropDuplicates()
+    statuses = without_valid_text(parsed).drop(*FIELDS)
+    arrivals = unseen.unionByName(statuses, allowMissingColumns=True)
+    return start(arrivals, folder, apply, ratings, interval)
 
 
 def keep_latest_ratings(ratings: DataFrame, folder: str, interval: str | None = None) -> Maintained:

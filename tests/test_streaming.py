@@ -111,6 +111,31 @@ def test_ingest_drops_late_repeats_and_quarantines_bad_lines_once(spark, tmp_pat
     assert rows(quarantine, "line_no", "line_text", "reason") == [(2, "broken", "field_count")]
 
 
+def test_ingest_numbers_bad_lines_across_many_files_and_the_splits_of_a_large_one(spark, tmp_path):
+    large = [f"u{n},a,4,1" if n % 97 else f"u{n},a,many,1" for n in range(1, 1001)]
+    files = {"large [1].csv": large} | {f"{n}.gz": ["u1,a,4,1"] * n + [""] * 2 for n in range(12)}
+    for name, lines in files.items():
+        write_lines(tmp_path / "landing" / name, lines)
+    stream = stream_text_lines(spark, str(tmp_path / "landing"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        assert ratings.ingest_rating_lines(stream, str(tmp_path / "job")).finish().count() == 990
+    quarantine = BatchTable(spark, str(tmp_path / "job" / "quarantine")).read()
+    assert keyed(quarantine, "file_path", "line_no", "line_text", "reason") == {
+        (f"file:{tmp_path}/landing/{name}", number, line): "bad_rating" if line else "field_count"
+        for name, lines in files.items()
+        for number, line in enumerate(lines, 1)
+        if not line.endswith("4,1")
+    }
+
+
+def test_ingest_takes_numbered_lines_that_come_from_no_file(spark, tmp_path, run_on_rows):
+    arrivals = [[("feed", 7, "u,a,4,1")], [("feed", 8, "u,a,4,1"), ("feed", 9, ",a,4,1")]]
+    schema = "source string, line_no long, line_text string"
+    assert rows(run_on_rows(ratings.ingest_rating_lines, schema, arrivals)) == [("u", "a", 4.0, 1)]
+    quarantine = BatchTable(spark, str(tmp_path / "job" / "quarantine")).read()
+    assert rows(quarantine) == [("feed", 9, ",a,4,1", "empty_id")]
+
+
 def test_a_late_row_never_replaces_a_newer_rating(run_on_rows):
     assert rows(run_on_rows(ratings.keep_latest_ratings, RATINGS, REVISIONS)) == [
         ("p", "a", 0.1, 6, 3),
