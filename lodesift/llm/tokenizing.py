@@ -97,14 +97,7 @@ class _WordEncoder:
         return ids, arrays.bounds_of(found["size"])[words.bounds]
 
 
-def _without_cache(tokenizer: Tokenizer) -> Tokenizer:
-    """A model's own cache is of no use for new words, and stays in a worker after the model."""
-    if hasattr(tokenizer.model, "_resize_cache"):
-        tokenizer.model._resize_cache(0)
-    return tokenizer
-
-
-def _checked_definition(vocabulary: Vocabulary) -> str:
+def _checked_tokenizer(vocabulary: Vocabulary) -> Tokenizer:
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -112,7 +105,7 @@ def _checked_definition(vocabulary: Vocabulary) -> str:
         ways = (encode(Texts.of([_PROBE]), tokenizer) for encode in (_encode_texts, _WordEncoder()))
         if not np.array_equal(*(ids for ids, _ in ways)):
             raise ValueError(f"{vocabulary.path} does not split at white space")
-    return tokenizer.to_str()
+    return tokenizer
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -122,19 +115,16 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     pieces and a rest. ``ids`` is binary, four little-endian bytes per id. A null or empty text is
     one piece of just the end id. Every row is a document, whatever its id.
     """
-    definition, per_task = _checked_definition(vocabulary), {}
+    context = docs.sparkSession.sparkContext
+    tokenizer = context.broadcast(_checked_tokenizer(vocabulary))
     # A Python worker keeps a broadcast value from task to task, and with it the words it has met.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    # They only save time: a new worker begins without any and gives the same ids.
+    per_worker = context.broadcast({})
 
     def encode(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        kept = per_worker.value
         if not vocabulary.splits_at_white_space:
-            if not kept:
-                kept["tokenizer"] = Tokenizer.from_str(definition)
-            return _encode_texts(texts, kept["tokenizer"])
-        if not per_task:
-            per_task["tokenizer"] = _without_cache(Tokenizer.from_str(definition))
-        return kept.setdefault("encoder", _WordEncoder())(texts, per_task["tokenizer"])
+            return _encode_texts(texts, tokenizer.value)
+        return per_worker.value.setdefault("encoder", _WordEncoder())(texts, tokenizer.value)
 
     def tokenize(texts: Texts, rows: pa.RecordBatch) -> Iterator[Columns]:
         ids, bounds = encode(texts)
