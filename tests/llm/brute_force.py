@@ -283,3 +283,16 @@ def manifest_entries(records) -> list[tuple]:
         for own, (subroot, proofs), suffix in zip(members, trees, suffixes)
         for (_, doc_id, leaf), proof in zip(own, proofs)
     ]
+
+
+def fewest_sequences(lengths, capacity: int, fills: tuple[int, ...] = ()) -> int:
+    """The best packing's size, by trying each piece in every open sequence and in a new one."""
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    tries = [(*fills, first)] + [
+        (*fills[:place], fill + first, *fills[place + 1 :])
+        for place, fill in enumerate(fills)
+        if fill + first <= capacity
+    ]
+    return min(fewest_sequences(rest, capacity, tried) for tried in tries)

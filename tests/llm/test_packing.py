@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from lodesift.llm.packing_plan import best_fit_patterns, exact_patterns, plan_pa
 from lodesift.llm.queries import word_vocabulary
 from lodesift.llm.tokenizing import ID_TYPE, Vocabulary, cut_into_pieces
 from tests.helpers import rows, table
+from tests.llm import brute_force
 from tests.llm.samples import documents, odd_documents, ordered
 
 PIECES = "doc_id long, piece int, length long"
@@ -46,6 +48,21 @@ def test_best_fit_on_counts_equals_best_fit_piece_by_piece(counts):
     assert sorted(map(sum, best_fit_patterns(counts, 30).elements())) == sorted(fills)
 
 
+def test_every_choice_of_up_to_six_small_pieces_is_packed_optimally():
+    for n_pieces in range(7):
+        for lengths in combinations_with_replacement(range(1, 9), n_pieces):
+            planned = plan_patterns(Counter(lengths), 8).total()
+            assert planned == brute_force.fewest_sequences(lengths, 8), lengths
+
+
+def test_pieces_that_rarely_fit_exactly_take_at_most_one_sequence_too_many():
+    rng = random.Random(0)
+    for _ in range(200):
+        lengths = rng.choices(range(300, 1100), k=8)
+        planned = plan_patterns(Counter(lengths), 2048).total()
+        assert planned - brute_force.fewest_sequences(lengths, 2048) in (0, 1), lengths
+
+
 def test_gaps_are_filled_by_singles_pairs_and_triples_while_they_last():
     exact, left = exact_patterns({100: 1, 93: 3, 7: 2, 60: 1, 20: 2, 55: 2, 15: 4}, 100)
     assert exact == {(100,): 1, (93, 7): 2, (60, 20, 20): 1, (55, 15, 15, 15): 1}
