@@ -5,13 +5,13 @@ a :class:`PrefixTable` once, and gathers the ids of all texts from those. The mo
 and is no larger than its file. Nothing is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodesift.llm import arrays
@@ -116,6 +116,17 @@ class _Decoder:
         )
 
 
+def _broadcast(spark: SparkSession, model: PieceModel) -> Callable[[], PieceModel]:
+    """A function that fetches the model in a task.
+
+    The pieces travel as plain tuples. A broadcast names the classes of its values instead of
+    carrying them, and executors need not have this package.
+    """
+    pieces = spark.sparkContext.broadcast([tuple(piece) for piece in model.pieces])
+    options = model._replace(pieces=[])
+    return lambda: options._replace(pieces=[Piece(*piece) for piece in pieces.value])
+
+
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole text, without begin or end ids.
 
@@ -124,10 +135,10 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     takes linear time in one task and some tens of times its size in memory. Every row gets a
     result, whatever its id, and other columns play no part.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    fetch_model = _broadcast(docs.sparkSession, model)
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
+        encoder = _Encoder(fetch_model())
         for batch in batches:
             for rows in (batch[part] for part in text_chunks(batch["text"], _CHUNK_BYTES)):
                 yield rows.select(["doc_id"]).append_column("ids", encoder.encode(rows["text"]))
@@ -143,10 +154,10 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     give an empty text. Begin and end ids are invisible, an id that is null or not in the model
     reads as the unknown piece, and each byte that makes no character becomes U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    fetch_model = _broadcast(encoded.sparkSession, model)
 
     def decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _Decoder(shared.value)
+        decoder = _Decoder(fetch_model())
         for batch in batches:
             sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
             for rows in (batch[part] for part in chunks_of(sizes)):

@@ -1,8 +1,10 @@
 """Encoding and decoding against the sentencepiece library, on a real and on made-up models."""
 
 import os
+import pickle
 import random
 import struct
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -119,3 +121,11 @@ def test_a_model_of_another_type_is_refused(tmp_path):
 def test_empty_tables_and_texts_have_no_ids(spark, path):
     assert round_trip(spark, [], path) == []
     assert round_trip(spark, [(1, None)], path) == [(1, (), "")]
+
+
+def test_the_broadcast_model_names_nothing_that_an_executor_would_have_to_import(spark, path):
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        round_trip(spark, [(1, "a")], path)
+    sent = [pickle.dumps(call.args[0]) for call in broadcast.call_args_list]
+    assert [b"lodesift" in value for value in sent] == [False, False]
