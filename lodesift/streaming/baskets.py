@@ -16,6 +16,7 @@ from lodesift.scale.joins import skew_join, tile_size, tiled_join
 from lodesift.scale.scratch import is_empty, materialize, materialize_counted, materialize_with
 from lodesift.sources.baskets import parse_basket_items
 from lodesift.sources.batch_table import BatchTable
+from lodesift.streaming.lanes import STATE_LANE, in_lanes
 from lodesift.streaming.sink import Maintained, start, table_in
 
 _ITEMS = ["item_a", "item_b"]
@@ -52,7 +53,7 @@ def _basket_gains(interactions: DataFrame) -> DataFrame:
     """The pairs that each batch completes in ordinary baskets, with ``n`` 1 and no ``user_id``.
 
     A basket that outgrows a tile takes its pairs back, with ``n`` -1. Its items are from then on
-    passed through one by one, as ``user_id`` and ``item_a``.
+    passed through one by one, as ``user_id`` and ``item_a``, by many tasks if they come in masses.
     """
     (_, user), (_, item) = interactions.dtypes
     limit = tile_size(interactions.sparkSession)
@@ -63,22 +64,25 @@ def _basket_gains(interactions: DataFrame) -> DataFrame:
         return pd.DataFrame({"user_id": None, "item_a": ends.min(0), "item_b": ends.max(0), "n": n})
 
     def grow(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (old,) = state.getOption or ([],)
+        user_id, lane = key
+        (old,) = state.getOption or ([] if lane == STATE_LANE else None,)
         basket = None if old is None else dict.fromkeys(old)
-        for arrived in (part["item_id"].tolist() for part in rows):
+        for part in rows:
+            arrived = part["item_id"].tolist()
             if basket is not None:
                 basket |= dict.fromkeys(arrived)
-                if len(basket) <= limit:
+                if len(basket) <= limit and not any(part["is_hot"]):
                     continue
                 yield pairs(old, 0, -1)
                 arrived, basket = list(basket), None
-            yield pd.DataFrame({"user_id": key[0], "item_a": arrived, "item_b": None, "n": 1})
-        state.update((None if basket is None else list(basket),))
+            yield pd.DataFrame({"user_id": user_id, "item_a": arrived, "item_b": None, "n": 1})
+        if lane == STATE_LANE:
+            state.update((None if basket is None else list(basket),))
         if basket is not None and len(basket) > max(len(old), 1):
             yield pairs(list(basket), len(old), 1)
 
     schemas = f"user_id {user}, item_a {item}, item_b {item}, n long", f"basket array<{item}>"
-    by_user = interactions.groupBy("user_id")
+    by_user = in_lanes(interactions, "user_id", "item_id").groupBy("user_id", "lane")
     return by_user.applyInPandasWithState(grow, *schemas, "append", "NoTimeout")
 
 

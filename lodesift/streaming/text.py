@@ -15,6 +15,7 @@ from lodesift.operators.near_duplicates import similar_pairs_exact
 from lodesift.operators.set_similarity import check_threshold
 from lodesift.scale.joins import skew_join, tile_size
 from lodesift.scale.scratch import materialize, materialize_with
+from lodesift.streaming.lanes import STATE_LANE, in_lanes
 from lodesift.streaming.sink import Maintained, start, table_in, upsert
 
 _SCOPE = ["collection_id"]
@@ -65,7 +66,7 @@ def _match_in_state(members: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs that each batch completes within ordinary collections.
 
     The documents of a collection that outgrows a tile are passed through instead, as ``doc_a`` with
-    its ``text`` and whether it ``is_new`` in this batch.
+    its ``text`` and whether it ``is_new`` in this batch, by many tasks if they come in masses.
     """
     (_, collection), (_, doc), _ = members.dtypes
     limit = tile_size(members.sparkSession)
@@ -80,20 +81,24 @@ def _match_in_state(members: DataFrame, threshold: float) -> DataFrame:
         return {"doc_a": ends.min(0), "doc_b": ends.max(0), "jaccard": jaccard[similar]}
 
     def add(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        collection_id, lane = key
         ids, texts, is_large = state.getOption or ([], [], False)
-        n_old, row = len(ids), blank | {"collection_id": key[0]}
+        n_old, row = len(ids), blank | {"collection_id": collection_id}
         for part in rows:
             ids, texts = ids + part["doc_id"].tolist(), texts + part["text"].tolist()
-            is_large = is_large or len(ids) + sum(map(len, texts)) / _CHARS_PER_ROW > limit
+            size = len(ids) + sum(map(len, texts)) / _CHARS_PER_ROW
+            is_large = is_large or size > limit or any(part["is_hot"])
             if is_large:
                 is_new = np.arange(len(ids)) >= n_old
                 yield pd.DataFrame(row | {"doc_a": ids, "text": texts, "is_new": is_new})
                 ids, texts, n_old = [], [], 0
-        state.update((ids, texts, is_large))
+        if lane == STATE_LANE:
+            state.update((ids, texts, is_large))
         if len(ids) > 1:
             yield pd.DataFrame(row | completed(ids, texts, n_old))
 
-    return members.groupBy("collection_id").applyInPandasWithState(
+    dealt = in_lanes(members, "collection_id", "doc_id", 1 + F.length("text") / _CHARS_PER_ROW)
+    return dealt.groupBy("collection_id", "lane").applyInPandasWithState(
         add,
         f"collection_id {collection}, doc_a {doc}, doc_b {doc}, jaccard double, "
         "text string, is_new boolean",

@@ -17,7 +17,7 @@ from lodesift.plans.recommenders import ItemModel, build_item_model
 from lodesift.sources.batch_table import BatchTable
 from lodesift.sources.lines import stream_text_lines
 from lodesift.sources.results import load_model
-from lodesift.streaming import baskets, ratings, text
+from lodesift.streaming import baskets, lanes, ratings, text
 from tests import brute_force
 from tests.helpers import RATINGS, keyed, rows, settings, table, write_lines
 from tests.samples import PREDICTION_FOR_U4, STARS, made_up_texts
@@ -271,3 +271,46 @@ def test_a_long_basket_and_a_growing_catalogue_make_no_batch_read_more(
     assert [looked_up[batch] for batch in range(8)] == [0, 1, 1, 1, 1, 1, 1, 0]
     found = keyed(baskets.FrequentPairs(spark, str(tmp_path / "job"), 6).read())
     assert found == {(a, b): 6 for a in range(72) for b in range(a + 1, a // 3 * 3 + 3)}
+
+
+def test_a_hot_key_sends_its_state_one_row_from_each_reading_task(spark, small_tiles):
+    # Key -1 has a third of the rows. Key -2 has as many, but they repeat just a tile of members.
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 ELSE id END AS key"
+    given = spark.range(0, 360, 1, 4).selectExpr(key, "IF(id % 3 = 1, id % 18, id) AS member")
+    dealt = lanes.in_lanes(given, "key", "member")
+    assert rows(dealt, "key", "member") == rows(given)
+    sizes = Counter(rows(dealt.selectExpr("least(key, 0)", "is_hot", "lane")))
+    home = lanes.STATE_LANE
+    in_state = {(-1, True, home): 4, (-2, False, home): 120, (0, False, home): 120}
+    assert sizes == in_state | {(-1, True, task): 29 for task in range(4)}
+    assert rows(lanes.in_lanes(given.where("member < 0"), "key", "member")) == []
+
+
+def test_a_task_weighs_its_rows_in_bounded_stretches(monkeypatch):
+    monkeypatch.setattr(lanes, "_STRETCH_BYTES", 100)
+    batches = [pa.record_batch({"n": np.arange(5) + 5 * number}) for number in range(7)]
+    found = [stretch["n"].to_pylist() for stretch in lanes._stretches(iter(batches))]
+    assert found == [list(range(15)), list(range(15, 30)), list(range(30, 35))]
+
+
+def test_a_basket_in_the_state_takes_its_pairs_back_when_it_turns_hot(run_on_rows, small_tiles):
+    steps = [
+        {"p": "ab", "q": "abc", "r": "cd"},
+        {"p": "abcdefgh", "q": "d" * 9},
+        {"p": "a", "r": "h"},
+    ]
+    arrivals = [[(user, item) for user in step for item in step[user]] for step in steps]
+    job = partial(baskets.track_frequent_pairs, min_support=2)
+    found = run_on_rows(job, "user_id string, item_id string", arrivals)
+    expected = brute_force.supports(list(map(set, ["abcdefgh", "abcd", "cdh"])), 2, minimum=2)
+    assert keyed(found) == {items: n for items, n in expected.items() if len(items) == 2}
+
+
+def test_a_collection_in_the_state_joins_its_documents_that_go_past_it(run_on_rows, small_tiles):
+    texts = made_up_texts()[56:68] + made_up_texts()[63:65]
+    documents = [(2**62 + number, 7, own) for number, own in enumerate(texts)]
+    arrivals = [documents[6:9], documents[:6] + documents[9:13], documents[13:]]
+    schema = "doc_id long, collection_id long, text string"
+    found = run_on_rows(text.match_arriving_documents, schema, arrivals)
+    sets = {doc_id: brute_force.shingles(own) for doc_id, _, own in documents}
+    assert keyed(found, "doc_a", "doc_b", "jaccard") == brute_force.jaccard_pairs(sets, 0.5)
