@@ -12,7 +12,11 @@ from lodesift.scale.scratch import materialize
 from lodesift.sources.steps import Steps
 
 _BATCH = "_batch"
-_BATCHES_PER_WEIGHING = 4
+_MIN_BATCHES_PER_MERGE = 4
+
+
+def _number(step: str) -> int:
+    return int(step.rpartition("-")[2])
 
 
 class BatchTable:
@@ -24,13 +28,23 @@ class BatchTable:
     stored whenever the batches since the last one outweigh it, which costs a constant per row on
     average. Looking rows up, as :meth:`add`, :meth:`before` and :meth:`through` do, scans the
     table. Batch numbers must not decrease.
+
+    A writer that ``tidies`` removes, at each merge, those of its own folders that the merge before
+    had replaced. That leaves what a replay needs, and gives readers the time between two merges.
+    Such a table cannot be asked about batches from before its last merge but one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), adds: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        adds: bool = False,
+        tidies: bool = False,
     ):
-        self.keys, self._adds = list(keys), adds
+        self.keys, self._adds, self._tidies = list(keys), adds, tidies
         self._steps = Steps(spark, path)
+        self._weights: dict[str, int] = {}
 
     def last_batch(self) -> int | None:
         """The number of the latest batch, or None for a table without batches."""
@@ -45,7 +59,7 @@ class BatchTable:
         """Store a batch, unless one with that number is stored, and return it as stored."""
         numbered = rows.withColumn(_BATCH, F.lit(batch).cast("long"))
         folder = self._steps.run(f"batch-{batch:010d}", numbered.write.parquet)
-        if self._is_due_for_compaction():
+        if self._is_due_for_compaction(folder):
             self.compact()
         return self._scan([folder], like=rows).drop(_BATCH)
 
@@ -91,17 +105,24 @@ class BatchTable:
         if (last := self.last_batch()) is not None:
             merged = self.read().withColumn(_BATCH, F.lit(last).cast("long"))
             self._steps.run(f"merged-{last:010d}", merged.write.parquet)
+            self._weights.clear()
+            if self._tidies and (earlier := self._folders("merged", below=last)):
+                self._discard_replaced_by(max(earlier))
+
+    def _discard_replaced_by(self, merge: int) -> None:
+        kept = f"merged-{merge:010d}"
+        self._steps.discard_own(lambda step: step != kept and _number(step) <= merge)
 
-    def _is_due_for_compaction(self) -> bool:
-        oldest, *later = self._current_folders()
-        if not later or len(later) % _BATCHES_PER_WEIGHING:
-            return False
-        weigh = partial(filesystem.size, self._steps.spark)
-        return sum(map(weigh, later)) >= weigh(oldest)
+    def _is_due_for_compaction(self, written: str) -> bool:
+        """The table is listed and weighed once per merge. After that, only each new batch is."""
+        for folder in [written] if self._weights else self._current_folders():
+            self._weights[folder.rpartition("/")[2]] = filesystem.size(self._steps.spark, folder)
+        oldest, *later = self._weights.values()
+        return len(later) >= _MIN_BATCHES_PER_MERGE and sum(later) >= oldest
 
     def _folders(self, kind: str, below: float = float("inf")) -> dict[int, str]:
         finished = self._steps.finished(f"{kind}-*").items()
-        numbered = {int(name.rpartition("-")[2]): folder for name, folder in finished}
+        numbered = {_number(step): folder for step, folder in finished}
         return {number: folder for number, folder in numbered.items() if number < below}
 
     def _current_folders(self, below: float = float("inf")) -> list[str]:

@@ -1,14 +1,14 @@
 """Outputs that are written step by step and survive a stop at any moment.
 
 Every attempt at a step writes into a new folder and ends by creating an empty marker file there.
-Folders without the marker are ignored. Nothing is renamed, replaced or deleted, so this is as safe
-on an object store as on HDFS. One job at a time may write to a root.
+Folders without the marker are ignored. Nothing is renamed or replaced, so this is as safe on an
+object store as on HDFS. One job at a time may write to a root.
 """
 
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ class Steps:
 
     spark: SparkSession
     root: str
+    _made: dict[str, str] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def finished(self, pattern: str = "*") -> dict[str, str]:
         """The folder of each finished step whose name matches a glob pattern, in name order."""
@@ -38,8 +39,20 @@ class Steps:
         folder = filesystem.join(self.root, f"{step}.{uuid.uuid4().hex[:12]}")
         write(folder)
         filesystem.write_note(self.spark, filesystem.join(folder, _MARKER))
+        self._made[step] = folder
         return folder
 
+    def discard_own(self, is_obsolete: Callable[[str], bool]) -> None:
+        """Remove the obsolete ones of the steps that this very object ran. No others are touched.
+
+        The marker goes first, so a stop halfway leaves a folder that is ignored.
+        """
+        for step in list(filter(is_obsolete, self._made)):
+            folder = self._made.pop(step)
+            for path in (filesystem.join(folder, _MARKER), folder):
+                system, location = filesystem.resolve(self.spark, path)
+                system.delete(location, True)
+
     def table(self, step: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A step whose output is one table. ``build`` is not called if it is finished."""
         folder = self.run(step, lambda path: build().write.parquet(path))

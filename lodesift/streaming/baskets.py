@@ -100,7 +100,7 @@ class FrequentPairs:
 
     def __init__(self, spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT):
         def table(name: str, keys: Sequence[str] = (), adds: bool = False) -> BatchTable:
-            return BatchTable(spark, filesystem.join(folder, name), keys, adds)
+            return BatchTable(spark, filesystem.join(folder, name), keys, adds, tidies=True)
 
         self._min_support = min_support
         self._counts = table("pair_counts", _ITEMS)

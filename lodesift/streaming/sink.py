@@ -35,8 +35,8 @@ class Maintained(NamedTuple):
 
 
 def table_in(stream: DataFrame, folder: str, name: str, keys: Sequence[str] = ()) -> BatchTable:
-    """One of the tables in a streaming job's folder."""
-    return BatchTable(stream.sparkSession, filesystem.join(folder, name), keys)
+    """One of the tables in a streaming job's folder, which the job keeps tidy while it runs."""
+    return BatchTable(stream.sparkSession, filesystem.join(folder, name), keys, tidies=True)
 
 
 def start(
@@ -56,9 +56,10 @@ def start(
     """
     if settings:
         Steps(stream.sparkSession, folder).require_settings(**settings)
+    last_applied = result.last_batch()
 
     def handle(rows: DataFrame, batch: int) -> None:
-        if result.last_batch() == batch:
+        if batch == last_applied:
             # Spark only commits the state of a batch whose rows were all computed.
             rows.write.format("noop").mode("append").save()
             return

@@ -1,6 +1,7 @@
 """Reading raw files, and tables that grow batch by batch."""
 
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -138,6 +139,37 @@ def test_a_batch_table_compacts_itself_when_new_batches_outweigh_it(spark, tmp_p
     assert opened == {"merged-0000000004", "batch-0000000005"}
 
 
+def test_a_tidy_table_removes_only_its_own_folders_that_no_replay_needs(spark, tmp_path):
+    def batch(number):
+        return table(spark, "word string, n long", [("a", number), (f"w{number}", 1)])
+
+    def steps():
+        names = [path.name.partition(".")[0].split("-") for path in tmp_path.iterdir()]
+        return sorted((kind, int(number)) for kind, number in names)
+
+    BatchTable(spark, str(tmp_path), ["word"], tidies=True).write(0, batch(0))
+    latest = BatchTable(spark, str(tmp_path), ["word"], tidies=True)
+    for number in (1, 2, 3):
+        latest.write(number, batch(number))
+        begun_earlier = latest.read()
+        latest.compact()
+    assert steps() == [("batch", 0), ("batch", 3), ("merged", 2), ("merged", 3)]
+    expected = {"a": 3, "w0": 1, "w1": 1, "w2": 1, "w3": 1}
+    assert keyed(begun_earlier) == keyed(latest.read()) == expected
+    replaying = BatchTable(spark, str(tmp_path), ["word"], tidies=True)
+    assert keyed(replaying.before(3, batch(3))) == {"a": 2, "w0": 1, "w1": 1, "w2": 1}
+    assert keyed(replaying.write(3, batch(9))) == {"a": 3, "w3": 1}
+
+
+def test_a_writer_lists_its_table_once_between_two_merges(spark, tmp_path):
+    latest = BatchTable(spark, str(tmp_path), ["id"])
+    latest.write(0, spark.range(50_000).selectExpr("id", "xxhash64(id) AS n"))
+    with patch.object(latest, "_folders", side_effect=AssertionError("listed again")):
+        for batch in range(1, 6):
+            latest.write(batch, table(spark, "id long, n long", [(0, batch)]))
+    assert rows(latest.read().where("id = 0")) == [(0, 5)]
+
+
 def test_results_are_saved_by_kind_input_and_time_and_never_replaced(spark, tmp_path):
     run = Run(str(tmp_path), "games.csv", datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC))
     scores = table(spark, "item_id string, sim double", [("007", 0.5), ("7", None)])
