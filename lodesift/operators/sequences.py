@@ -1,18 +1,34 @@
 """Frequent sequences: the orders in which many users come to the same items.
 
-A user has one time per item, and so follows at most one order of any set of items. Every frequent
-sequence is therefore an order of a frequent set, and only the holders of those sets are looked at.
+All who follow a sequence have its rarest item, its root. So each history sends each of its items
+the list of its commoner ones, and a root's sequences are counted where its lists arrive. Only
+counts leave that task: nothing is shuffled per user and sequence.
+
+A popular root's users are dealt into blocks. No block sees a whole support, so those roots take one
+pass per size, in which the blocks extend the sequences that proved frequent in the pass before.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodesift.functions.itemsets import rare_first_id
+from lodesift.functions.vectors import from_matrix
 from lodesift.operators.activity import BASKET_ACTIVITY, Activity, keep_active
-from lodesift.operators.itemsets import MAX_SIZE, MIN_SUPPORT, Level, first_level, levels_from
-from lodesift.scale.joins import skew_join
-from lodesift.scale.scratch import materialize
+from lodesift.operators.itemsets import MAX_SIZE, MIN_SUPPORT, frequent_items
+from lodesift.scale.groups import Groups
+from lodesift.scale.joins import every_piece, skew_join, tile_size
+from lodesift.scale.partitions import spread
+from lodesift.scale.ranking import number_rows
+from lodesift.scale.scratch import is_empty, materialize, materialize_counted
+
+_TILES_PER_BLOCK = 16
+_EXTENSIONS_AT_ONCE = 1 << 19
 
 
 def user_histories(ratings: DataFrame, activity: Activity = BASKET_ACTIVITY) -> DataFrame:
@@ -22,20 +38,162 @@ def user_histories(ratings: DataFrame, activity: Activity = BASKET_ACTIVITY) ->
     return materialize(keep_active(firsts, activity).withColumnRenamed("user_id", "basket_id"))
 
 
-def _frequent_orders(level: Level, histories: DataFrame) -> DataFrame:
-    held = skew_join(level.bitmaps.holders(), level.sets.select("set_no", "items"), "set_no")
-    members = held.select("basket_id", "set_no", F.explode("items").alias("item_id"))
-    return (
-        skew_join(members, histories, ["basket_id", "item_id"])
-        .groupBy("basket_id", "set_no")
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "item_id"))).alias("steps"))
-        .where(F.size(F.array_distinct("steps.ts")) == level.k)
-        .groupBy(F.lit(level.k).alias("k"), F.col("steps.item_id").alias("items"))
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= level.min_support)
+class _Followers(NamedTuple):
+    """Which of the ``sequences`` each follower has, and at what ``steps`` of its history.
+
+    It may go on with the ``items`` at ``item_steps`` from its ``start`` up to its ``end``.
+    """
+
+    sequences: np.ndarray
+    which: np.ndarray
+    steps: np.ndarray
+    is_known: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    items: np.ndarray
+    item_steps: np.ndarray
+
+
+def _followers_of_roots(lists: pa.RecordBatch) -> _Followers:
+    """One follower per root and history, which a long history sends in several lists."""
+    roots, root = np.unique(lists["item_no"].to_numpy(), return_inverse=True)
+    is_known = lists["basket_id"].is_null().to_numpy(zero_copy_only=False)
+    basket = lists["basket_id"].dictionary_encode().indices.fill_null(0).to_numpy()
+    history = np.where(is_known, len(lists) + np.arange(len(lists)), basket)
+    _, first, follower = np.unique(root << 32 | history, return_index=True, return_inverse=True)
+    owner = np.repeat(follower, lists["later_item_no"].value_lengths().to_numpy())
+    items, steps = (lists[name].flatten().to_numpy() for name in ("later_item_no", "later_step"))
+    order, sizes = np.lexsort((items, owner)), np.bincount(owner)
+    own = root[first], lists["step"].to_numpy()[first, None], is_known[first]
+    end = np.cumsum(sizes)
+    return _Followers(roots[:, None], *own, end - sizes, end, items[order], steps[order])
+
+
+def _extensions(shorter: _Followers, needed: float, max_size: int) -> Iterator[tuple]:
+    """Longer sequences and their counts. Those that are known or have ``needed`` grow further."""
+    size, choices = shorter.steps.shape[1] + 1, shorter.end - shorter.start
+    portion = np.cumsum(np.bincount(shorter.which, choices))[shorter.which] // _EXTENSIONS_AT_ONCE
+    for number in np.unique(portion[choices > 0]):
+        chosen = np.flatnonzero(portion == number)
+        who = np.repeat(chosen, choices[chosen])
+        entry = shorter.start[who] + np.arange(len(who)) - np.searchsorted(who, who)
+        is_untied = (shorter.steps[who] != shorter.item_steps[entry, None]).all(axis=1)
+        who, entry = who[is_untied], entry[is_untied]
+        item, step = shorter.items[entry], shorter.item_steps[entry]
+        steps = np.column_stack([shorter.steps[who], step])
+        slot = shorter.which[who] * size + (steps < step[:, None]).sum(axis=1)
+        _, first, which, n = np.unique_all(slot << 32 | np.unique_inverse(item).inverse_indices)
+        n_known = np.bincount(which[shorter.is_known[who]], minlength=len(n))
+        members = np.column_stack([shorter.sequences[shorter.which[who[first]]], item[first]])
+        sequences = np.take_along_axis(members, steps[first].argsort(axis=1), axis=1)
+        yield sequences, n - n_known
+        kept = ((n >= needed) | (n_known > 0))[which]
+        if size != max_size and kept.any():
+            who = who[kept]
+            own = which[kept], np.sort(steps[kept], axis=1), shorter.is_known[who]
+            siblings = np.arange(1, len(who) + 1), np.searchsorted(who, who, side="right")
+            longer = _Followers(sequences, *own, *siblings, item[kept], step[kept])
+            yield from _extensions(longer, needed, max_size)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted lists in batches that never part the lists of one root and block."""
+    unfinished = []
+    for batch in batches:
+        root, block = batch["item_no"].to_numpy(), batch["block"].to_numpy()
+        if last := int(np.argmax((root == root[-1]) & (block == block[-1]))):
+            yield pa.concat_batches([*unfinished, batch[:last]])
+            unfinished = []
+        unfinished.append(batch[last:])
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def _counts(lists: DataFrame, max_size: int, needed: int | None = None) -> DataFrame:
+    """The sequences ``item_nos`` that ``n`` >= ``needed`` lists follow, of roots with one block.
+
+    Without ``needed``, the blocks' partial counts of the sequences of just ``max_size`` that extend
+    known ones. A known sequence comes as a list without a ``basket_id``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_blocks(batches):
+            for found, n in _extensions(_followers_of_roots(batch), needed or np.inf, max_size):
+                wanted = n >= (needed or 1)
+                if wanted.any() and (needed or found.shape[1] == max_size):
+                    yield pa.record_batch({"item_nos": from_matrix(found[wanted]), "n": n[wanted]})
+
+    by_root = spread(lists, "item_no", "block").sortWithinPartitions("item_no", "block")
+    return by_root.mapInArrow(count, "item_nos array<long>, n long")
+
+
+def _lists(histories: Groups, longest: DataFrame | None) -> DataFrame:
+    """Each item of a history with the commoner ones. Times travel as their ranks, ``step``.
+
+    The ``longest`` histories are too few to make a pair frequent, so they list only those of their
+    pairs that one of the other histories has too.
+    """
+    step = F.dense_rank().over(Window.partitionBy("basket_id").orderBy("ts"))
+    ranked = histories.with_rows(spread(histories.rows, "basket_id").withColumn("step", step))
+    own = ["item_no", "blocks", "basket_id", "step"]
+    lists = ranked.with_later(["item_no", "step"]).select(*own, "later_item_no", "later_step")
+    if longest is not None:
+        steps = number_rows(longest.select("ts").distinct(), ["ts"], "step")
+        asked = materialize(skew_join(longest, steps.selectExpr("ts", "int(step) AS step"), "ts"))
+        shared = skew_join(histories.rows, asked.select("item_no").distinct(), "item_no", "semi")
+        proposed = histories.with_rows(shared).pairs().select("item_no_a", "item_no_b").distinct()
+        roots = skew_join(proposed.toDF("item_no", "other_no"), asked.select(*own), "item_no")
+        others = asked.selectExpr("basket_id", "item_no AS other_no", "step AS other_step")
+        held = skew_join(roots, others, ["basket_id", "other_no"])
+        lists = lists.union(held.select(*own, F.array("other_no"), F.array("other_step")))
+    block = F.pmod(F.xxhash64("basket_id"), "blocks")
+    return lists.where("size(later_item_no) > 0").withColumn("block", block).drop("blocks")
+
+
+def _known_lists(known: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each sequence as a list of its own, for every block of its root."""
+    rooted = skew_join(known.withColumn("item_no", F.array_min("item_nos")), catalog, "item_no")
+    return rooted.withColumn("block", every_piece(F.col("blocks"))).selectExpr(
+        "item_no",
+        "block",
+        "int(array_position(item_nos, item_no)) AS step",
+        "array_remove(item_nos, item_no) AS later_item_no",
+        "array_remove(sequence(1, size(item_nos)), int(array_position(item_nos, item_no)))"
+        " AS later_step",
     )
 
 
+def _followed(
+    histories: Groups, catalog: DataFrame, needed: int, max_size: int
+) -> Iterator[DataFrame]:
+    """Tables of the sequences ``item_nos`` that ``n`` >= ``needed`` of the histories follow."""
+    others, longest, _ = histories.set_aside(needed - 1)
+    first_popular = catalog.where("blocks > 1").agg(F.min("item_no")).first()[0]
+    is_popular = F.lit(False) if first_popular is None else F.col("item_no") >= first_popular
+    yield _counts(_lists(others, longest).where(~is_popular), max_size, needed)
+    if first_popular is None:
+        return
+    longest = None if longest is None else longest.where(is_popular)
+    lists = materialize(_lists(others.with_rows(others.rows.where(is_popular)), longest))
+    size, guided = 2, lists
+    while True:
+        totals = _counts(guided, size).groupBy("item_nos").agg(F.sum("n").alias("n"))
+        known = materialize_counted(totals.where(F.col("n") >= needed))
+        yield known
+        if size == max_size or is_empty(known):
+            return
+        guided = lists.unionByName(_known_lists(known, catalog), allowMissingColumns=True)
+        size += 1
+
+
+def _named(counts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Counted sequences as their size, their items' ids and their support."""
+    members = counts.select("*", F.posexplode("item_nos").alias("place", "item_no"))
+    items = F.sort_array(F.collect_list(F.struct("place", "item_id")))["item_id"].alias("items")
+    named = skew_join(members, catalog, "item_no").groupBy(*counts.columns).agg(items)
+    return named.select(F.size("items"), "items", "n")
+
+
 def frequent_sequences(
     histories: DataFrame, min_support: int = MIN_SUPPORT, max_size: int = MAX_SIZE
 ) -> DataFrame:
@@ -44,10 +202,18 @@ def frequent_sequences(
     A history follows a sequence if it has all its items at strictly rising times, whatever lies
     between. ``confidence`` is the ``support`` over that of the sequence without its last item.
     """
+    if min_support < 1:
+        raise ValueError("min_support must be at least 1")
     histories = materialize(histories)
-    singles, *larger = levels_from(first_level(histories, min_support), max_size, all_bitmaps=True)
-    orders = [_frequent_orders(level, histories) for level in larger]
-    sequences = materialize(reduce(DataFrame.union, orders, singles.itemsets()))
+    blocks = F.ceil(F.col("support") / (_TILES_PER_BLOCK * tile_size(histories.sparkSession)))
+    numbers = {"item_no": rare_first_id("support"), "blocks": blocks}
+    catalog = materialize(frequent_items(histories, min_support).withColumns(numbers))
+    sequences = catalog.selectExpr("1 AS k", "array(item_id) AS items", "support")
+    if max_size is None or max_size > 1:
+        timed = skew_join(histories, catalog, "item_id").select("basket_id", "ts", *numbers)
+        everyone = Groups.of(materialize(timed), ["basket_id"], "item_no")
+        counts = reduce(DataFrame.union, _followed(everyone, catalog, min_support, max_size))
+        sequences = materialize(sequences.union(_named(counts, catalog)))
     extended = sequences.where("k > 1").withColumn("start", F.slice("items", 1, F.col("k") - 1))
     starts = sequences.selectExpr("items AS start", "support AS start_support")
     return skew_join(extended, starts, "start").selectExpr(

@@ -1,9 +1,11 @@
 """Building small tables and files, and reading results back."""
 
 import gzip
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RATINGS = "user_id string, item_id string, rating double, ts long"
+# Plans as for tables that are too large to be broadcast or to fit one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
@@ -66,6 +73,29 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """The ``rows`` and ``bytes`` that a block shuffled, and the ``most_rows`` that a task read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    totals = SimpleNamespace(rows=0, bytes=0, most_rows=0)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for number in range(tasks.size()):
+            if (metrics := tasks.apply(number).taskMetrics()).isDefined():
+                sent, read = metrics.get().shuffleWriteMetrics(), metrics.get().shuffleReadMetrics()
+                totals.rows += sent.recordsWritten()
+                totals.bytes += sent.bytesWritten()
+                totals.most_rows = max(totals.most_rows, read.recordsRead())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
