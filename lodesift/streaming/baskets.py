@@ -1,8 +1,10 @@
 """Streams of baskets, whole or growing item by item."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import chain
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from pyspark.sql.streaming.state import GroupState
 from lodesift import filesystem
 from lodesift.operators.containment import candidate_support
 from lodesift.operators.itemsets import MIN_SUPPORT
-from lodesift.scale.groups import MAX_SET_ASIDE, add_shared_groups
+from lodesift.operators.neighbors import co_occurrences
+from lodesift.scale.groups import MAX_SET_ASIDE, Groups, add_shared_groups
 from lodesift.scale.joins import skew_join, tile_size, tiled_join
 from lodesift.scale.scratch import is_empty, materialize, materialize_counted, materialize_with
 from lodesift.sources.baskets import parse_basket_items
@@ -19,7 +22,11 @@ from lodesift.sources.batch_table import BatchTable
 from lodesift.streaming.lanes import STATE_LANE, in_lanes
 from lodesift.streaming.sink import Maintained, start, table_in
 
+USER_SHARDS = 2048
+
 _ITEMS = ["item_a", "item_b"]
+# Supports are stored anew once this share of all items has arrived since they last were.
+_RECOUNT_SHARE = 0.125
 
 
 def track_candidate_support(
@@ -36,61 +43,73 @@ def track_candidate_support(
 
 
 def track_frequent_pairs(
-    ratings: DataFrame, folder: str, min_support: int = MIN_SUPPORT, interval: str | None = None
+    ratings: DataFrame,
+    folder: str,
+    min_support: int = MIN_SUPPORT,
+    interval: str | None = None,
+    n_shards: int = USER_SHARDS,
 ) -> Maintained:
     """Keep the :class:`FrequentPairs` in ``folder`` current while the users' baskets grow.
 
-    Baskets and pair counts live in the state store, so a batch costs the pairs that it completes.
-    No batch reads stored pairs, however long some baskets get.
+    Baskets live in the state store, in ``n_shards`` entries. A batch rewrites the entries of its
+    users, so more shards suit small batches or very many users, and fewer suit large batches.
     """
     pairs = FrequentPairs(ratings.sparkSession, folder, min_support)
-    gains = _basket_gains(ratings.select("user_id", "item_id").dropna())
-    counts = gains.groupBy("user_id", *_ITEMS).agg(F.sum("n").alias("n"))
-    return start(counts, folder, pairs.apply, pairs, interval, min_support=min_support)
+    gains = _basket_gains(ratings.select("user_id", "item_id").dropna(), n_shards)
+    settings = {"min_support": min_support, "n_shards": n_shards}
+    return start(gains, folder, pairs.apply, pairs, interval, **settings)
 
 
-def _basket_gains(interactions: DataFrame) -> DataFrame:
-    """The pairs that each batch completes in ordinary baskets, with ``n`` 1 and no ``user_id``.
+def _basket_gains(interactions: DataFrame, n_shards: int) -> DataFrame:
+    """Each ``user_id`` with each ``item_id`` that is new to an ordinary basket.
 
-    A basket that outgrows a tile takes its pairs back, with ``n`` -1. Its items are from then on
-    passed through one by one, as ``user_id`` and ``item_a``, by many tasks if they come in masses.
+    A basket that outgrows a tile leaves the state and gives all its items as ``is_long``. Further
+    ones are from then on passed through, repeats included, by many tasks if they come in masses.
     """
     (_, user), (_, item) = interactions.dtypes
     limit = tile_size(interactions.sparkSession)
 
-    def pairs(basket: list, n_old: int, n: int) -> pd.DataFrame:
-        later, earlier = np.tril_indices(len(basket) - n_old, n_old - 1, len(basket))
-        ends = np.array(basket, object)[[earlier, later + n_old]]
-        return pd.DataFrame({"user_id": None, "item_a": ends.min(0), "item_b": ends.max(0), "n": n})
+    def gains(baskets: dict, part: pd.DataFrame) -> Iterator[tuple]:
+        columns = (part[name].tolist() for name in ("user_id", "item_id", "is_hot"))
+        for user_id, item_id, is_hot in zip(*columns):
+            basket = baskets.setdefault(user_id, set())
+            if basket is None:
+                yield user_id, item_id, True
+            elif is_hot or (len(basket) >= limit and item_id not in basket):
+                yield from ((user_id, own, True) for own in basket | {item_id})
+                baskets[user_id] = None
+            elif item_id not in basket:
+                basket.add(item_id)
+                yield user_id, item_id, False
 
     def grow(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, lane = key
-        (old,) = state.getOption or ([] if lane == STATE_LANE else None,)
-        basket = None if old is None else dict.fromkeys(old)
+        if key[1] != STATE_LANE:
+            yield from (part[["user_id", "item_id"]].assign(is_long=True) for part in rows)
+            return
+        users, held = state.getOption or ((), ())
+        baskets = {who: None if own is None else set(own) for who, own in zip(users, held)}
         for part in rows:
-            arrived = part["item_id"].tolist()
-            if basket is not None:
-                basket |= dict.fromkeys(arrived)
-                if len(basket) <= limit and not any(part["is_hot"]):
-                    continue
-                yield pairs(old, 0, -1)
-                arrived, basket = list(basket), None
-            yield pd.DataFrame({"user_id": user_id, "item_a": arrived, "item_b": None, "n": 1})
-        if lane == STATE_LANE:
-            state.update((None if basket is None else list(basket),))
-        if basket is not None and len(basket) > max(len(old), 1):
-            yield pairs(list(basket), len(old), 1)
-
-    schemas = f"user_id {user}, item_a {item}, item_b {item}, n long", f"basket array<{item}>"
-    by_user = in_lanes(interactions, "user_id", "item_id").groupBy("user_id", "lane")
-    return by_user.applyInPandasWithState(grow, *schemas, "append", "NoTimeout")
+            if gained := list(gains(baskets, part)):
+                yield pd.DataFrame(gained, columns=["user_id", "item_id", "is_long"])
+        state.update((list(baskets), [own and list(own) for own in baskets.values()]))
+
+    output = f"user_id {user}, item_id {item}, is_long boolean"
+    kept = f"users array<{user}>, baskets array<array<{item}>>"
+    shard = F.pmod(F.xxhash64("user_id"), F.lit(n_shards))
+    dealt = in_lanes(interactions, "user_id", "item_id").withColumn("shard", shard)
+    by_shard = dealt.groupBy("shard", "lane")
+    return by_shard.applyInPandasWithState(grow, output, kept, "update", "NoTimeout")
 
 
 class FrequentPairs:
     """The table of ``item_a`` < ``item_b`` with a ``support`` of at least the minimum.
 
-    Like a batch table, it stores what changed and merges that when it is read. A basket that has
-    outgrown a tile is kept apart from the ordinary ones, in one of two ways:
+    Like a batch table, it stores what changed and merges that when it is read. Most pairs stay
+    rare, so ordinary baskets store their items rather than their pairs. A batch counts and stores
+    the supports whenever the uncounted items reach a fixed share of all, which costs a constant per
+    item on average. Until then, a reader counts the pairs among the items of the grown baskets.
+
+    A basket that has outgrown a tile is kept apart from the ordinary ones, in one of two ways:
 
     * The first, fewer than the minimum support, are set aside. They cannot make a pair frequent on
       their own, so a batch only appends their items, and a reader asks them about the other pairs.
@@ -103,8 +122,9 @@ class FrequentPairs:
             return BatchTable(spark, filesystem.join(folder, name), keys, adds, tidies=True)
 
         self._min_support = min_support
-        self._counts = table("pair_counts", _ITEMS)
+        self._items = table("ordinary_baskets")
         self._frequent = table("frequent_pairs", _ITEMS)
+        self._progress = table("progress", ["measure"])
         self._aside = table("users_set_aside")
         self._aside_items = table("baskets_set_aside", ["user_id", "item_id"])
         self._long_items = table("long_baskets")
@@ -112,29 +132,64 @@ class FrequentPairs:
 
     def last_batch(self) -> int | None:
         """The number of the latest whole batch, or None before the first."""
-        return self._frequent.last_batch()
+        return self._progress.last_batch()
 
     def read(self) -> DataFrame:
         """The frequent pairs as of the latest whole batch."""
-        batch, ordinary = self.last_batch(), self._frequent.read()
-        if self._aside_items.last_batch() is None:
-            return ordinary
-        like, items = ordinary.withColumnRenamed("support", "n"), self._aside_items.read()
-        n_aside = self._aside.through(batch, items.select("user_id")).count()
-        counts = self._counts.through(batch, like).union(self._long_counts.through(batch, like))
+        progress = dict(self._progress.read().collect())
+        batch = progress["batch"]
+        stored = self._frequent.read()
+        items, updates = self._items.read().where(F.col("batch") <= batch), []
+        if progress["n_uncounted"]:
+            grown = items.where(F.col("batch") > progress["counted_batch"])
+            changed = _among(items, _among(items, grown, "user_id"), "item_id")
+            updates.append(self._count(changed))
+        if self._aside_items.last_batch() is not None:
+            updates.append(self._count_in_long_baskets(batch, items.drop("batch")))
+        if not updates:
+            return stored
+        # Supports only rise, and no part counts a user twice, so the highest count is the true one.
+        counts = reduce(DataFrame.union, updates, stored)
+        return counts.groupBy(*_ITEMS).agg(F.max("support").alias("support"))
+
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch of the items that baskets have gained, and the supports if they are due."""
+        is_long = F.col("is_long")
+        rows, n = materialize_with(rows, long=F.count_if(is_long), ordinary=F.count_if(~is_long))
+        ordinary = rows.where(~is_long).drop("is_long")
+        self._items.write(batch, ordinary.withColumn("batch", F.lit(batch).cast("long")))
+        if n["long"]:
+            self._grow_long_baskets(batch, rows.where(is_long).drop("is_long").distinct())
+        earlier = [] if self.last_batch() is None else self._progress.read().collect()
+        progress = Counter(dict(earlier))
+        progress.update(n_items=n["ordinary"], n_uncounted=n["ordinary"])
+        progress["batch"] = batch
+        if progress["n_uncounted"] >= _RECOUNT_SHARE * progress["n_items"]:
+            self._frequent.write(batch, self._count(self._items.read()))
+            progress["counted_batch"], progress["n_uncounted"] = batch, 0
+        measures = F.create_map(*map(F.lit, chain(*progress.items()))).cast("map<string, long>")
+        one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+        self._progress.write(batch, one_row.select(F.explode(measures).alias("measure", "value")))
+
+    def _count(self, items: DataFrame) -> DataFrame:
+        baskets = items.selectExpr("user_id AS basket_id", "item_id")
+        pairs = co_occurrences(baskets, self._min_support).where("item_id < other_id")
+        return pairs.select("item_id", "other_id", "n_common").toDF(*_ITEMS, "support")
+
+    def _count_in_long_baskets(self, batch: int, items: DataFrame) -> DataFrame:
+        """The frequent pairs among the long baskets' items. ``items`` are the ordinary baskets'."""
+        aside = self._aside_items.through(batch, items)
+        long = aside.union(self._long_items.through(batch, items))
+        ordinary = _among(_among(items, long, "item_id"), long, "user_id", "anti")
+        ordinary = materialize(ordinary.toDF("user_id", "item"))
+        counts = Groups.of(ordinary, ["user_id"], "item").pair_counts(1)
+        counts = counts.union(self._long_counts.through(batch, counts))
         totals = counts.groupBy(*_ITEMS).agg(F.sum("n").alias("n"))
+        n_aside = self._aside.through(batch, items.select("user_id")).count()
         hopeful = totals.where(F.col("n") >= self._min_support - n_aside)
-        held = self._aside_items.through(batch, items).toDF("user_id", "item")
+        held = aside.toDF("user_id", "item")
         return self._frequent_of(add_shared_groups(hopeful, held, ["user_id"], "item"))
 
-    def apply(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch of changed pair counts, and of items that long baskets have gained."""
-        rows, passed = materialize_with(rows, n=F.count("user_id"))
-        changed = self._counts.write(batch, rows.where("user_id IS NULL").drop("user_id"))
-        if passed["n"]:
-            self._grow_long_baskets(batch, rows.selectExpr("user_id", "item_a AS item_id").dropna())
-        self._frequent.write(batch, self._frequent_of(changed))
-
     def _frequent_of(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n") >= self._min_support).withColumnRenamed("n", "support")
 
@@ -157,6 +212,10 @@ class FrequentPairs:
         return taken.union(self._aside.write(batch, largest.select("user_id")))
 
 
+def _among(rows: DataFrame, others: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    return skew_join(rows, others.select(key).distinct(), key, how)
+
+
 def _completed_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """A row for each pair that a user holds thanks to a ``fresh`` interaction."""
     partners = fresh.selectExpr("user_id", "item_id AS other", "true AS is_fresh").union(

@@ -314,3 +314,21 @@ def test_a_collection_in_the_state_joins_its_documents_that_go_past_it(run_on_ro
     found = run_on_rows(text.match_arriving_documents, schema, arrivals)
     sets = {doc_id: brute_force.shingles(own) for doc_id, _, own in documents}
     assert keyed(found, "doc_a", "doc_b", "jaccard") == brute_force.jaccard_pairs(sets, 0.5)
+
+
+def test_the_state_has_no_entry_per_user_or_pair(spark, tmp_path):
+    rated = spark.range(20_000).selectExpr("id div 5 AS user_id", "id % 2000 AS item_id")
+    rated.write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema(rated.schema).parquet(str(tmp_path / "rows"))
+    running = baskets.track_frequent_pairs(stream, str(tmp_path / "job"))
+    found = keyed(running.finish())
+    assert found == {(a, b): 10 for a in range(2000) for b in range(a + 1, a // 5 * 5 + 5)}
+    assert 0 < sum(step.numRowsTotal for step in running.query.lastProgress.stateOperators) < 4000
+
+
+def test_a_small_batch_shows_in_the_supports_at_once(run_on_rows):
+    history = [(f"u{n}", item) for n in range(20) for item in "ab"] + [("u0", "c"), ("v", "a")]
+    arrivals = [history, [("u1", "c"), ("u0", "c"), ("v", "b")]]
+    job = partial(baskets.track_frequent_pairs, min_support=2)
+    found = run_on_rows(job, "user_id string, item_id string", arrivals)
+    assert keyed(found) == {("a", "b"): 21, ("a", "c"): 2, ("b", "c"): 2}
