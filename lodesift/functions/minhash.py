@@ -68,6 +68,20 @@ def agreement(first: Column | str, second: Column | str) -> Column:
     return F.array_size(agreeing) / F.array_size(first)
 
 
+def sketch(signature: str, n_hashes: int) -> Column:
+    """Two bits of each position of a signature, packed into longs (Li and König 2010)."""
+    pack = "aggregate(slice({}, {}, 64), 0L, (bits, x) -> shiftleft(bits, 1) | bit_get(x, {}))"
+    starts = range(1, n_hashes + 1, 64)
+    return F.array(*[F.expr(pack.format(signature, at, bit)) for at in starts for bit in (1, 2)])
+
+
+def most_agreement(first: str, second: str, n_hashes: int) -> Column:
+    """From two sketches, a share that the :func:`agreement` of their signatures cannot exceed."""
+    differing = "bit_count(({0}[{2}] ^ {1}[{2}]) | ({0}[{2} + 1] ^ {1}[{2} + 1]))"
+    words = (differing.format(first, second, at // 32) for at in range(0, n_hashes, 64))
+    return (n_hashes - F.expr(" + ".join(words))) / n_hashes
+
+
 def band_width(n_hashes: int, threshold: float, miss_rate: float) -> int:
     """The widest band at which a pair right at the threshold is missed at most ``miss_rate``.
 

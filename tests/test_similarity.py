@@ -1,5 +1,6 @@
 """Shingles, signatures and similarity searches against comparing every pair."""
 
+import random
 from itertools import combinations
 from statistics import mean
 
@@ -15,7 +16,7 @@ from lodesift.plans.documents import SignatureIndex, compare_documents
 from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.sources.results import Run
 from tests import brute_force
-from tests.helpers import basket_table, keyed, only, rows, settings, table
+from tests.helpers import basket_table, keyed, only, rows, settings, shuffles, table
 from tests.samples import made_up_texts
 
 TEXTS = made_up_texts()
@@ -114,3 +115,15 @@ def test_similar_baskets_are_exact_despite_popular_items(spark, small_tiles):
     baskets = brute_force.random_baskets(seed=5, n_baskets=120, n_items=400)
     expected = brute_force.jaccard_pairs(dict(enumerate(baskets)), 0.5)
     assert keyed(similar_baskets(basket_table(spark, baskets))) == expected
+
+
+def test_near_copies_do_not_travel_once_per_pair(spark):
+    # Random letters, made up for the test.
+    template = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=3000))
+    texts = {n: f"{template[: 20 * n]}#{template[20 * n :]}" for n in range(150)}
+    revisions = table(spark, "doc_id long, text string", texts.items())
+    with shuffles(spark) as shuffled:
+        found = keyed(near_duplicates.similar_pairs_approx(revisions), "doc_a", "doc_b", "jaccard")
+    sets = {n: brute_force.shingles(text) for n, text in texts.items()}
+    assert found == brute_force.jaccard_pairs(sets, 0.8)
+    assert shuffled.bytes < len(found) * len(template) / 8
