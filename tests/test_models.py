@@ -19,7 +19,7 @@ from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.scale.scratch import materialize
 from lodesift.sources.results import load_model
 from tests.comparison import connect
-from tests.helpers import RATINGS, keyed, rows, settings, table
+from tests.helpers import RATINGS, keyed, rows, settings, shuffles, table
 
 VECTORS = "word long, vector array<double>"
 
@@ -154,3 +154,13 @@ def test_short_lists_are_filled_with_popular_items(spark):
     found = rows(fit_next_items(pairs).recommend(pairs, limit=3), "user_id", "rank", "item_id")
     lists = {user: "".join(item for who, _, item in found if who == user) for user in baskets}
     assert lists == {"p": "cd", "q": "d", "r": "bcd", "s": "abc", "t": ""}
+
+
+def test_an_iteration_shuffles_less_than_one_vector_per_rating(spark):
+    ids = "id div 20 AS user_id", "(id div 20 + id % 20 * 7) % 199 AS item_id"
+    ratings = spark.range(20_000).selectExpr(*ids, "double(pmod(hash(id), 5)) AS rating")
+    with shuffles(spark) as once:
+        fit_factors(ratings, iterations=1)
+    with shuffles(spark) as twice:
+        fit_factors(ratings, iterations=2)
+    assert twice.bytes - once.bytes < 20_000 * 8 * 8
