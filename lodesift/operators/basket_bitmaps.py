@@ -155,11 +155,22 @@ class Bitmaps:
         aside = self.aside.of_unions(unions) if self.aside else None
         return replace(self, aside=aside, families=families.with_rows(words.drop(*_UNION)))
 
-    def holders(self) -> DataFrame:
-        """A ``basket_id`` and a ``set_no`` for every bit that is set."""
+    def merged(self) -> Bitmaps:
+        """Bitmaps of unions in which one set per word stands for all sets with the same root."""
+        united = F.min("set_no").alias("set_no"), F.bit_or("bits").alias("bits")
+        words = self.families.rows.groupBy(*_WORD).agg(*united)
+        return replace(self, families=self.families.with_rows(words))
+
+    def holders(self, needless: DataFrame | None = None) -> DataFrame:
+        """A ``basket_id`` and a ``set_no`` for every bit that is set.
+
+        Baskets that are listed as ``needless`` may be left out.
+        """
         if self.families is None:
             return self.items.rows.select("basket_id", "set_no")
         seats = _seated(self.seated.rows).withColumnRenamed("set_no", "root_no")
+        if needless is not None:
+            seats = skew_join(seats, needless, needless.columns, "anti")
         by_word = seats.groupBy(*_WORD).agg(F.collect_list(F.struct("basket_id", "bits")))
         found = (
             skew_join(self.families.rows, by_word.toDF(*_WORD, "seats"), _WORD)

@@ -121,10 +121,23 @@ def trim_baskets(baskets: DataFrame, previous: Level, level: Level) -> DataFrame
     if previous.k == 1:
         live = previous.holdings().rows.groupBy(*basket).count().where("count > 1").drop("count")
     else:
-        wanted = materialize(next_candidates(previous).select("set_no_a", "set_no_b"))
-        live = previous.holdings().holders(wanted).select(*basket).distinct()
+        live = _candidate_holders(previous, level)
     useful = level.sets.select(F.explode("items").alias("item_id"), *level.scope).distinct()
+    kept = materialize(skew_join(baskets, useful, item, "semi"))
     live = materialize(live)
-    kept = skew_join(skew_join(baskets, useful, item, "semi"), live, basket, "semi")
     emptied = live.join(kept.select(*basket).distinct(), basket, "anti")
-    return kept.unionByName(emptied, allowMissingColumns=True)
+    return skew_join(kept, live, basket, "semi").unionByName(emptied, allowMissingColumns=True)
+
+
+def _candidate_holders(previous: Level, level: Level) -> DataFrame:
+    """The baskets that hold one of the :func:`next_candidates` of ``previous``.
+
+    Those with a frequent set of ``level`` do. That leaves baskets with few siblings to pair.
+    """
+    basket = ["basket_id", *level.scope]
+    sure = level.bitmaps.merged().holders()
+    if level.scope:
+        sure = skew_join(sure, level.sets.select("set_no", *level.scope), "set_no")
+    sure = materialize(sure.select(*basket).distinct())
+    wanted = materialize(next_candidates(previous).select("set_no_a", "set_no_b"))
+    return sure.union(previous.holdings(needless=sure).holders(wanted).select(*basket).distinct())

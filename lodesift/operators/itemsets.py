@@ -58,13 +58,17 @@ class Level:
         """The baskets that hold each set. Computed on first use."""
         return self.find_bitmaps()
 
-    def holdings(self) -> Groups:
-        """A row for each set that a basket holds, grouped into that basket's siblings."""
+    def holdings(self, needless: DataFrame | None = None) -> Groups:
+        """A row for each set that a basket holds, grouped into that basket's siblings.
+
+        Baskets that are listed as ``needless``, by ``basket_id`` and scope, may be left out.
+        """
         items = self.bitmaps.items
         if self.k == 1:
             return items
         families = self.sets.select("set_no", "parent_no", *self.scope)
-        return items.narrowed(materialize(skew_join(self.bitmaps.holders(), families, "set_no")))
+        held = skew_join(self.bitmaps.holders(needless), families, "set_no")
+        return items.narrowed(materialize(held))
 
     def itemsets(self) -> DataFrame:
         """The sets without their numbers."""
