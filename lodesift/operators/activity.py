@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import utc_year
-from lodesift.scale.joins import skew_join
+from lodesift.scale.joins import with_group_size
 from lodesift.scale.scratch import materialize, materialize_with, release
 
 
@@ -38,11 +38,9 @@ def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _keep_common(rows: DataFrame, keys: Sequence[str], minimum: int) -> DataFrame:
-    """Count first and join back. A window would sort the hottest key's rows in one task."""
     if minimum <= 1:
         return rows
-    # Not a semi join, which Spark would push below a preceding distinct and so compute that twice.
-    return skew_join(rows, _sizes(rows, keys).where(F.col("n") >= minimum).drop("n"), keys)
+    return with_group_size(rows, keys, minimum).where(F.col("_size") >= minimum).drop("_size")
 
 
 def drop_rare_items(pairs: DataFrame, min_users: int, scope: Sequence[str] = ()) -> DataFrame:

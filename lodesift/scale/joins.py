@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodesift.scale.partitions import spread
@@ -11,6 +11,8 @@ from lodesift.scale.scratch import materialize
 TILE_SIZE_SETTING = "spark.lodesift.tileSize"
 DEFAULT_TILE_SIZE = 1024
 
+_TILES_PER_PIECE = 64
+
 
 def tile_size(spark: SparkSession, cost: int = 1) -> int:
     """How many rows of one key may meet in one task, for pairs ``cost`` times dearer than usual."""
@@ -61,6 +63,35 @@ def every_piece(pieces: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], lot: Column, min_rows: int = 0) -> DataFrame:
+    """The few keys whose rows should be dealt to several tasks, and into how many ``_pieces``.
+
+    Sizes are estimated from one row per tile, drawn by the hash ``lot``. So a key may be missed,
+    which costs balance only, but one that is listed has at least ``min_rows`` for certain.
+    """
+    drawn = rows.where(lot % tile_size(rows.sparkSession) == 0)
+    sizes = drawn.groupBy(*keys).agg(F.count("*").alias("_tiles"))
+    hot = sizes.where(F.col("_tiles") >= max(_TILES_PER_PIECE, min_rows))
+    pieces = F.ceil(F.col("_tiles") / _TILES_PER_PIECE)
+    return F.broadcast(hot.select(*keys, pieces.alias("_pieces")))
+
+
+def with_group_size(rows: DataFrame, keys: Sequence[str], exact_below: int) -> DataFrame:
+    """Add ``_size``, the number of rows with the same non-null keys, in one balanced shuffle.
+
+    A hot key's rows are dealt to many tasks, and all get one estimate of ``exact_below`` or more.
+    """
+    rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    # This draw can be neither pushed down nor narrowed, so it shares the shuffles below ``rows``.
+    lot = F.xxhash64(*rows.columns, F.monotonically_increasing_id())
+    stable = [name for name, kind in rows.dtypes if name in keys or kind not in ("float", "double")]
+    marked = rows.join(hot_keys(rows, keys, lot, exact_below), list(keys), "left")
+    dealt = marked.withColumn("_piece", F.pmod(F.xxhash64(*stable), "_pieces"))
+    estimate = F.col("_pieces") * _TILES_PER_PIECE * tile_size(rows.sparkSession)
+    size = F.coalesce(estimate, F.count("*").over(Window.partitionBy(*keys, "_piece")))
+    return spread(dealt, *keys, "_piece").select(*rows.columns, size.alias("_size"))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], cost: int = 1) -> DataFrame:
     """Inner many-to-many join in which no task produces more than a tile of any key's output.
 

@@ -13,7 +13,7 @@ from lodesift.operators.activity import (
 )
 from lodesift.queries import activity
 from tests.comparison import connect
-from tests.helpers import final_plan, rows, table
+from tests.helpers import AS_IF_LARGE, final_plan, rows, settings, shuffles, table
 
 TWO_EACH = Activity(min_item_users=2, min_user_items=2)
 PAIRS = "user_id string, item_id string"
@@ -73,3 +73,15 @@ def test_distinct_raters_are_estimated_per_utc_year(spark, data_dir):
     for found, true in zip(rows(activity.distinct_raters(spark, data_dir)), expected, strict=True):
         assert found[:3] == true[:3]
         assert found[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize(
+    "sides, active",
+    [(("user_id", "item_id"), "user_id < 20000"), (("item_id", "user_id"), "user_id < 10000")],
+)
+def test_a_hot_item_or_user_is_not_filtered_in_one_task(spark, small_tiles, sides, active):
+    pairs = spark.range(40_002).selectExpr("id div 2", "IF(id % 2 = 0, -1, id div 4)").toDF(*sides)
+    with settings(spark, AS_IF_LARGE), shuffles(spark) as shuffled:
+        kept = rows(keep_active(pairs, TWO_EACH))
+    assert kept == rows(pairs.where(active))
+    assert shuffled.most_rows < 15_000
