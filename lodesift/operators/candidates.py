@@ -57,12 +57,19 @@ def next_candidates(level: Level) -> DataFrame:
 
     Besides its ``items``, each has the two siblings ``set_no_a`` and ``set_no_b`` that make it up.
     Pairing siblings gives the same sets as pruning :func:`prefix_candidates`, but never pairs all
-    the partners of a popular item with each other.
+    the partners of a popular item with each other. The siblings themselves are two of a union's
+    subsets, so only those without one of their shared items are looked up.
     """
     sets = level.sets.select(*level.scope, "parent_no", "set_no", "items")
-    unions = Groups.of(sets, ["parent_no", *level.scope], "set_no").pairs()
-    items = F.sort_array(F.array_union("items_a", "items_b")).alias("items")
-    return prune_candidates(unions.select(*level.scope, "set_no_a", "set_no_b", items), level)
+    frequent = level.sets.select(*level.scope, F.col("items").alias("subset"))
+    shared_first = F.array_union(F.array_intersect("items_a", "items_b"), "items_a")
+    items = F.array_union(shared_first, "items_b").alias("items")
+    siblings = Groups.of(sets, ["parent_no", *level.scope], "set_no").pairs()
+    unions = siblings.select(*level.scope, "set_no_a", "set_no_b", items)
+    for place in range(level.k - 1):
+        subset = F.sort_array(F.array_remove("items", F.get("items", place)))
+        unions = skew_join(unions.withColumn("subset", subset), frequent, frequent.columns, "semi")
+    return unions.drop("subset").withColumn("items", F.sort_array("items"))
 
 
 def held_candidates(level: Level) -> DataFrame:
