@@ -13,8 +13,8 @@ from pyspark.sql.types import IntegralType
 
 from lodesift.functions.itemsets import rare_first_id
 from lodesift.functions.numeric import is_finite
-from lodesift.operators.activity import RATING_ACTIVITY, Activity, drop_inactive_users, keep_active
-from lodesift.scale.joins import skew_join
+from lodesift.operators.activity import RATING_ACTIVITY, Activity, keep_active
+from lodesift.scale.joins import salted_join, skew_join
 from lodesift.scale.scratch import materialize, release
 
 PAIR = ("user_id", "item_id")
@@ -140,7 +140,7 @@ def item_means(ratings: DataFrame) -> DataFrame:
 
 def center_ratings(ratings: DataFrame, means: DataFrame) -> DataFrame:
     """Add the columns of ``means`` and ``centred``, the rating less its item's ``mean_rating``."""
-    both = skew_join(ratings, means, "item_id")
+    both = salted_join(ratings, means, "item_id", salt="user_id")
     return both.withColumn("centred", F.col("rating") - F.col("mean_rating"))
 
 
@@ -159,15 +159,12 @@ class RatingMatrix(NamedTuple):
 
     @classmethod
     def of_history(cls, ratings: DataFrame, activity: Activity = RATING_ACTIVITY) -> RatingMatrix:
-        """The matrix of :func:`active_ratings`, which are not stored on the way."""
+        """The matrix of :func:`active_ratings`, whose times are left behind on the way."""
         latest = materialize(latest_rating(ratings).drop("ts"))
-        counts = latest.groupBy("item_id").count().where(F.col("count") >= activity.min_item_users)
-        catalog = materialize(counts.select("item_id", rare_first_id("count").alias("item_no")))
-        active = drop_inactive_users(skew_join(latest, catalog, "item_id"), activity.min_user_items)
-        centred = center_ratings(active, item_means(active))
-        cells = materialize(centred.select(*PAIR, "item_no", "rating", "centred"))
-        release(latest, catalog)
-        return cls(cells, materialize(item_statistics(cells, F.max("item_no").alias("item_no"))))
+        active = materialize(keep_active(latest, activity))
+        matrix = cls.of(active)
+        release(latest, active)
+        return matrix
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:

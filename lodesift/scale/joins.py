@@ -129,3 +129,19 @@ def _salt(rows: DataFrame, hot: DataFrame, on: Sequence[str], own: str, other: s
         F.pmod(F.xxhash64(*stable), own_pieces).alias(own),
         every_piece(other_pieces).alias(other),
     )
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, salt: str) -> DataFrame:
+    """Inner join with one row per key, in which a hot key's rows are dealt out by their ``salt``.
+
+    :func:`skew_join` leaves a key in one task until it fills hundreds of megabytes, compressed.
+    This join bounds the task from the start, at the price of reading ``rows`` twice.
+    """
+    hot = hot_keys(rows, [key], F.xxhash64(key, salt))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    own, every = F.pmod(F.xxhash64(salt), pieces), every_piece(pieces)
+    left, right = (
+        side.join(hot, key, "left").select(*side.columns, piece.alias("_piece"))
+        for side, piece in ((rows, own), (per_key, every))
+    )
+    return skew_join(left, right, [key, "_piece"]).drop("_piece")

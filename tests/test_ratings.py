@@ -10,7 +10,9 @@ from lodesift.operators import neighbors, prediction
 from lodesift.operators.activity import Activity
 from lodesift.operators.ratings import (
     RatingMatrix,
+    center_ratings,
     hold_out_latest,
+    item_means,
     item_row,
     item_statistics,
     latest_rating,
@@ -25,7 +27,17 @@ from lodesift.scale.scratch import materialize
 from lodesift.sources.reports import read_rating_reports, write_rating_reports
 from tests import brute_force
 from tests.comparison import connect
-from tests.helpers import RATINGS, final_plan, keyed, report_lines, rows, settings, table
+from tests.helpers import (
+    AS_IF_LARGE,
+    RATINGS,
+    final_plan,
+    keyed,
+    report_lines,
+    rows,
+    settings,
+    shuffles,
+    table,
+)
 from tests.samples import PREDICTION_FOR_U4, STARS
 
 
@@ -234,3 +246,12 @@ def test_sampling_finds_a_pair_that_one_user_carries(spark):
     history += [(f"{item}{n}", item, 2.0, 1) for item in "ab" for n in range(6)]
     found = strong_pairs(RatingMatrix.of(table(spark, RATINGS, history)))
     assert keyed(found, "n_common", "sim") == pytest.approx({2: 36 / 42})
+
+
+def test_a_hot_item_is_not_centred_in_one_task(spark, small_tiles):
+    columns = "id AS user_id", "IF(id < 20000, -1, id div 2) AS item_id", "double(id % 2) AS rating"
+    given = spark.range(40_000).selectExpr(*columns)
+    with settings(spark, AS_IF_LARGE), shuffles(spark) as shuffled:
+        centred = keyed(center_ratings(given, item_means(given)), "user_id", "centred")
+    assert centred == {user: user % 2 - 0.5 for user in range(40_000)}
+    assert shuffled.most_rows < 15_000
