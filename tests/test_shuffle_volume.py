@@ -4,7 +4,9 @@ broadcast."""
 import pytest
 
 from lodesift.operators.activity import Activity
-from lodesift.operators.ratings import active_ratings
+from lodesift.operators.neighbors import neighbor_pairs
+from lodesift.operators.ratings import RatingMatrix, active_ratings
+from lodesift.scale.groups import Groups
 from lodesift.scale.scratch import materialize
 from tests.helpers import AS_IF_LARGE, RATINGS, rows, settings, shuffles, table
 
@@ -36,3 +38,19 @@ def test_repeated_ratings_do_not_make_an_item_hot(spark, small_tiles):
     popular = [(f"u{user}", "hot", float(ts), ts) for user in range(1500) for ts in (1, 2)]
     active = active_ratings(table(spark, RATINGS, repeated + popular), Activity(2, 1))
     assert rows(active) == sorted(popular[1::2])
+
+
+def test_pairs_that_only_one_user_has_are_not_shuffled(spark):
+    ids = "id div 200 AS user_id", "IF(id % 200 < 2, id % 200, id) AS item_id"
+    matrix = RatingMatrix.of(spark.range(2000).selectExpr(*ids, "double(id div 200) AS rating"))
+    with shuffles(spark) as shuffled:
+        found = rows(neighbor_pairs(matrix), "n_common", "sim")
+    assert found == [(10, pytest.approx(1.0))]
+    assert shuffled.rows < 20_000
+
+
+@pytest.mark.parametrize("min_count", [1, 3])
+def test_lanes_count_the_pairs_of_long_groups_once(spark, small_tiles, min_count):
+    users = Groups.of(niche_ratings(spark, 40, 2, 16).drop("ts"), ["user_id"], "item_id")
+    in_lanes = users.pair_counts(min_count, "rating", rare_first=True)
+    assert rows(in_lanes) == rows(users.pair_counts(min_count, "rating"))
