@@ -1,12 +1,12 @@
 """The strongest singular values and vectors of one large sparse matrix.
 
 Block Lanczos iteration grows an orthonormal basis, which is a table with one short vector per
-column of the matrix. Each pass multiplies the newest block by the matrix and its transpose, as two
-joins. All that is collected is a triangular factor as wide as the basis, so neither side of the
-matrix has to fit on one machine.
+column of the matrix. Each pass multiplies the newest block by the matrix and its transpose, whose
+cells stay in place. All that is collected is a triangular factor as wide as the basis, so neither
+side of the matrix has to fit on one machine.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lodesift.functions.numeric import uniform_hash
 from lodesift.functions.vectors import from_matrix, times_matrix, to_matrix
-from lodesift.scale.pinned import Pinned
+from lodesift.scale.blocks import BlockMatrix, Rule
 from lodesift.scale.scratch import materialize, materialize_with, release
 
 # Directions beyond the wanted ones save passes, and a pass costs far more than a wider block.
@@ -25,7 +25,7 @@ _MAX_COLLECTED_FACTORS = 32
 # Relative to the largest of its kind, anything below this is float noise.
 _NEGLIGIBLE = 1e-13
 
-_Operator = Callable[[DataFrame, int], DataFrame]
+_PRODUCT = Rule(np.multiply)
 
 
 class Decomposition(NamedTuple):
@@ -57,23 +57,19 @@ def truncated_svd(
     directions = F.sequence(F.lit(1), F.lit(rank + _SPARE_DIRECTIONS))
     random = F.transform(directions, lambda number: uniform_hash("j", number, seed=seed) - 0.5)
     start = materialize(cells.select("j").distinct().withColumn("vector", random))
-    with Pinned(cells, ["j"], salt="i") as by_column, Pinned(cells, ["i"], salt="j") as by_row:
-
-        def image_of(block: DataFrame, width: int) -> DataFrame:
-            return _multiply(by_row, _multiply(by_column, block, "i", width), "j", width)
-
-        squares, columns = _block_lanczos(image_of, start, rank, tolerance, max_passes)
+    with BlockMatrix(cells) as matrix:
+        squares, columns = _block_lanczos(matrix, start, rank, tolerance, max_passes)
         values = np.sqrt(squares)
         inverse = np.diag(np.divide(1, values, out=np.zeros(rank), where=values > 0))
         scaled = columns.withColumn("vector", times_matrix("vector", inverse))
-        rows = _multiply(by_column, scaled, "i", rank)
+        rows = materialize(matrix.to_rows(scaled, _PRODUCT))
     return Decomposition((unit * values).tolist(), rows, columns)
 
 
 def _block_lanczos(
-    image_of: _Operator, table: DataFrame, rank: int, tolerance: float, max_passes: int
+    matrix: BlockMatrix, table: DataFrame, rank: int, tolerance: float, max_passes: int
 ) -> tuple[np.ndarray, DataFrame]:
-    """The leading eigenvalues and eigenvectors of a symmetric operator, from a random ``table``."""
+    """The leading eigenvalues and eigenvectors of the Gram matrix, from a random ``table``."""
     # Each vector holds `size` entries of the basis, then those of the image of its newest block.
     size = 0
     factor, projected = _triangular_factor(table), np.zeros((0, 0))
@@ -81,7 +77,7 @@ def _block_lanczos(
         to_block = _new_directions(factor, size)
         if not (width := to_block.shape[1]):
             break
-        grown = materialize(_grow(image_of, table, size, to_block))
+        grown = materialize(_grow(matrix, table, size, to_block))
         release(table)
         table, size = grown, size + width
         factor = _triangular_factor(table)
@@ -100,21 +96,15 @@ def _block_lanczos(
     return squares, vectors
 
 
-def _multiply(cells: Pinned, vectors: DataFrame, onto: str, width: int) -> DataFrame:
-    """The matrix (onto ``i``) or its transpose (onto ``j``) times a block of vectors."""
-    sums = ", ".join(f"sum(value * vector[{place}])" for place in range(width))
-    return cells.join(vectors).groupBy(onto).agg(F.expr(f"array({sums})").alias("vector"))
-
-
-def _grow(image_of: _Operator, table: DataFrame, size: int, to_block: np.ndarray) -> DataFrame:
+def _grow(matrix: BlockMatrix, table: DataFrame, size: int, to_block: np.ndarray) -> DataFrame:
     """Replace the image by the next block of the basis, and append that block's own image."""
-    width = to_block.shape[1]
     parts = table.select(
         "j",
         F.slice("vector", 1, size).alias("basis"),
         times_matrix("vector", to_block).alias("block"),
     )
-    both = parts.join(image_of(parts.selectExpr("j", "block AS vector"), width), "j")
+    image = matrix.there_and_back(parts.selectExpr("j", "block AS vector"), _PRODUCT)
+    both = parts.join(image, "j")
     return both.select("j", F.concat("basis", "block", "vector").alias("vector"))
 
 

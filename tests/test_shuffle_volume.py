@@ -6,6 +6,7 @@ import pytest
 from lodesift.operators.activity import Activity
 from lodesift.operators.neighbors import neighbor_pairs
 from lodesift.operators.ratings import RatingMatrix, active_ratings
+from lodesift.operators.svd import truncated_svd
 from lodesift.scale.groups import Groups
 from lodesift.scale.scratch import materialize
 from tests.helpers import AS_IF_LARGE, RATINGS, rows, settings, shuffles, table
@@ -54,3 +55,10 @@ def test_lanes_count_the_pairs_of_long_groups_once(spark, small_tiles, min_count
     users = Groups.of(niche_ratings(spark, 40, 2, 16).drop("ts"), ["user_id"], "item_id")
     in_lanes = users.pair_counts(min_count, "rating", rare_first=True)
     assert rows(in_lanes) == rows(users.pair_counts(min_count, "rating"))
+
+
+def test_a_decomposition_shuffles_no_rows_per_cell_and_pass(spark):
+    cells = niche_ratings(spark, 600, 20).drop("ts").toDF("i", "j", "value")
+    with shuffles(spark) as shuffled:
+        truncated_svd(cells, rank=2)
+    assert shuffled.rows < 4.5 * cells.count()
