@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodesift.operators.containment import candidate_support, containing_baskets, number_sets
+from lodesift.operators.containment import candidate_support, containing_baskets
+from lodesift.scale.groups import Groups
 from lodesift.scale.joins import skew_join
-from lodesift.scale.partitions import spread
+from lodesift.scale.partitions import spread_by_size
 from lodesift.scale.ranking import top_per_group
 from lodesift.scale.scratch import materialize
 
@@ -87,21 +88,40 @@ def support_sweep(
     )
 
 
-def complete_baskets(rules: DataFrame, carts: DataFrame, limit: int = 3) -> DataFrame:
-    """Suggest the best items that a cart lacks, by the top ``confidence`` of a rule that fires."""
-    carts = materialize(carts)
+def _offers(rules: DataFrame) -> DataFrame:
+    """The rules, stored with their antecedent's ``set_no``. One rule of each ``is_first``."""
     renamed = rules.selectExpr("antecedent AS items", "consequent AS item_id", "confidence")
-    rules = materialize(renamed)
-    antecedents = number_sets(rules)
-    offers = materialize(skew_join(rules, antecedents, "items").drop("items"))
-    firing = spread(containing_baskets(antecedents, carts), "basket_id", "set_no")
-    best = (
-        skew_join(firing, offers, "set_no")
-        .groupBy("basket_id", "item_id")
-        .agg(F.max("confidence").alias("confidence"))
-        .join(carts, ["basket_id", "item_id"], "anti")
+    together = spread_by_size(renamed, "items")
+    numbered = together.withColumn("rule_no", F.monotonically_increasing_id())
+    lowest = F.min("rule_no").over(Window.partitionBy("items"))
+    marks = {"set_no": lowest, "is_first": F.col("rule_no") == lowest}
+    return materialize(numbered.withColumns(marks).drop("rule_no"))
+
+
+def complete_baskets(rules: DataFrame, carts: DataFrame, limit: int = 3) -> DataFrame:
+    """Suggest the best items that a cart lacks, by the top ``confidence`` of a rule that fires.
+
+    A cart's offers and its own items meet in one task, which only the best leave. A very long cart
+    is dealt by item into several lanes.
+    """
+    carts, offers = materialize(carts), _offers(rules)
+    firing = containing_baskets(offers.where("is_first").select("items", "set_no"), carts)
+    offered = skew_join(firing, offers.select("set_no", "item_id", "confidence"), "set_no")
+    own = carts.dropna(subset="basket_id").selectExpr("basket_id", "item_id", "true AS is_own")
+    both = offered.drop("set_no").unionByName(own, allowMissingColumns=True)
+    groups, task = Groups.of(carts, ["basket_id"], "item_id"), ["basket_id"]
+    if groups.long is not None:
+        lane = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("_size") / groups.tile**0.5))
+        both = skew_join(both, groups.long, "basket_id", "left").withColumn("lane", lane)
+        task.append("lane")
+    lacking = (
+        spread_by_size(both, *task)
+        .groupBy(*task, "item_id")
+        .agg(F.max("confidence").alias("confidence"), F.max("is_own").alias("is_own"))
+        .where("is_own IS NULL")
     )
-    ranked = top_per_group(best, ["basket_id"], [F.desc("confidence"), "item_id"], limit)
+    order = [F.desc("confidence"), "item_id"]
+    ranked = top_per_group(lacking, ["basket_id"], order, limit)
     return ranked.select("basket_id", "rank", "item_id", "confidence")
 
 

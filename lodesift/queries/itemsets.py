@@ -18,6 +18,7 @@ from lodesift.queries.common import (
     show_rules,
 )
 from lodesift.scale.ranking import number_rows
+from lodesift.scale.ranking import Numbering
 from lodesift.scale.scratch import materialize, scratch_path
 from lodesift.sources.baskets import parse_basket_items, parse_baskets
 from lodesift.sources.reports import ITEMSET_REPORT_ORDER
@@ -168,7 +169,10 @@ def support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three items to add to each basket line, by the rules mined from the ratings."""
     carts = parse_basket_items(load_table(spark, data_dir, "basket_lines"))
-    return rules.complete_baskets(_all_rules(rating_baskets(spark, data_dir)), carts)
+    baskets = rating_baskets(spark, data_dir)
+    items = Numbering(baskets, "item_id")
+    mined = _all_rules(materialize(items.encode(baskets)))
+    return items.decode(rules.complete_baskets(mined, items.encode(carts)))
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodesift.scale.joins import skew_join
 from lodesift.scale.scratch import materialize
 
 
@@ -36,3 +37,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         next_number += size
     shift = F.get(F.lit(shifts).cast("array<long>"), F.col("_range"))
     return placed.withColumn(name, F.col("_serial") + shift).drop(*place)
+
+
+class Numbering:
+    """Small numbers that stand in for the ids in one column of ``rows``, and sort as they do."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._column = column
+        self._numbers = number_rows(rows.select(column).dropna().distinct(), [column], "_other")
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with numbers for ids. Those with an unknown id are left out."""
+        return self._replace(rows, self._numbers)
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """The rows with ids for numbers."""
+        return self._replace(rows, self._numbers.toDF("_other", self._column))
+
+    def _replace(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        both = skew_join(rows, others, self._column)
+        return both.withColumn(self._column, F.col("_other")).drop("_other")

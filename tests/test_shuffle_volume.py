@@ -6,8 +6,10 @@ import pytest
 from lodesift.operators.activity import Activity
 from lodesift.operators.neighbors import neighbor_pairs
 from lodesift.operators.ratings import RatingMatrix, active_ratings
+from lodesift.operators.rules import complete_baskets
 from lodesift.operators.svd import truncated_svd
 from lodesift.scale.groups import Groups
+from lodesift.scale.ranking import Numbering
 from lodesift.scale.scratch import materialize
 from tests.helpers import AS_IF_LARGE, RATINGS, rows, settings, shuffles, table
 
@@ -62,3 +64,20 @@ def test_a_decomposition_shuffles_no_rows_per_cell_and_pass(spark):
     with shuffles(spark) as shuffled:
         truncated_svd(cells, rank=2)
     assert shuffled.rows < 4.5 * cells.count()
+
+
+def test_the_offers_to_a_cart_are_shuffled_once(spark):
+    rule = "array(0L) AS antecedent", "id AS consequent", "id / 100 AS confidence"
+    carts = spark.range(2000).selectExpr("id div 2 AS basket_id", "id % 2 * 24 AS item_id")
+    with shuffles(spark) as shuffled:
+        found = rows(complete_baskets(spark.range(1, 25).selectExpr(*rule), carts))
+    assert found == [(cart, n, 24 - n, (24 - n) / 100) for cart in range(1000) for n in (1, 2, 3)]
+    assert shuffled.rows < 1.7 * 24_000
+
+
+def test_numbers_sort_like_their_ids_and_lead_back_to_them(spark):
+    known = table(spark, "id string, n int", [("b", 1), ("é", 2), ("B", 3), ("b", 4)])
+    numbering = Numbering(known, "id")
+    encoded = numbering.encode(known.union(table(spark, "id string, n int", [("new", 5)])))
+    assert rows(encoded) == [(1, 3), (2, 1), (2, 4), (3, 2)]
+    assert rows(numbering.decode(encoded)) == rows(known)
