@@ -7,6 +7,7 @@ from lodesift.operators.activity import Activity
 from lodesift.operators.neighbors import neighbor_pairs
 from lodesift.operators.ratings import RatingMatrix, active_ratings
 from lodesift.operators.rules import complete_baskets
+from lodesift.operators.set_similarity import rarest_keys
 from lodesift.operators.svd import truncated_svd
 from lodesift.scale.groups import Groups
 from lodesift.scale.ranking import Numbering
@@ -81,3 +82,14 @@ def test_numbers_sort_like_their_ids_and_lead_back_to_them(spark):
     encoded = numbering.encode(known.union(table(spark, "id string, n int", [("new", 5)])))
     assert rows(encoded) == [(1, 3), (2, 1), (2, 4), (3, 2)]
     assert rows(numbering.decode(encoded)) == rows(known)
+
+
+def test_the_details_of_a_set_do_not_travel_with_each_key(spark):
+    details = "id div 200 AS id", "0 AS block", "150 AS overlap", "xxhash64(id div 200) AS size"
+    keys = spark.range(60_000).selectExpr(*details, "pmod(hash(id), 15000) AS key")
+    with shuffles(spark) as with_every_key:
+        expected = rarest_keys(keys)
+    with shuffles(spark) as once:
+        found = rarest_keys(keys, per_block=["size", "overlap"])
+    assert rows(found) == rows(expected)
+    assert once.bytes < 0.9 * with_every_key.bytes
