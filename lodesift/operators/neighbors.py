@@ -101,7 +101,7 @@ def co_occurrences(baskets: DataFrame, min_common: int = MIN_COMMON_USERS) -> Da
     counts = baskets.groupBy("item_id").count().where(F.col("count") >= min_common)
     items = materialize(counts.select(rare_first_id("count").alias("item_no"), "item_id", "count"))
     held = materialize(skew_join(baskets, items, "item_id").select("basket_id", "item_no"))
-    pairs = Groups.of(held, ["basket_id"], "item_no").pair_counts(min_common)
+    pairs = Groups.of(held, ["basket_id"], "item_no").pair_counts(min_common, rare_first=True)
     pairs = both_directions(pairs, "item_no", ("item_no", "other_no"))
     pairs = skew_join(pairs, items.toDF("item_no", "item_id", "n_item"), "item_no")
     pairs = skew_join(pairs, items.toDF("other_no", "other_id", "n_other"), "other_no")

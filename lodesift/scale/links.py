@@ -1,15 +1,31 @@
 """Scoring users against a table of short per-item lists, without shuffling every term."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import skew_join
-from lodesift.scale.partitions import spread
+from lodesift.scale.partitions import spread_by_size, task_count
 from lodesift.scale.scratch import materialize_with
 
 MAX_BROADCAST_LINKS = 500_000
 
+_ROWS_PER_TASK = 1 << 17
+
+
+def _with_home(rows: DataFrame) -> DataFrame:
+    """Add a ``_home`` per user, which users with many items in common probably share.
+
+    It is the lowest hash of the user's items. Popular ones are passed over, so no home is crowded.
+    """
+    popular = Groups.of(rows, ["item_id"], "user_id").long
+    marked, lot = rows, F.xxhash64("item_id")
+    if popular is not None:
+        marked = skew_join(rows, popular, "item_id", "left")
+        lot = F.when(F.col("_size").isNull(), lot)
+    lowest = F.coalesce(F.min(lot).over(Window.partitionBy("user_id")), F.xxhash64("user_id"))
+    return spread_by_size(marked, "user_id").select(*rows.columns, F.hash(lowest).alias("_home"))
+
 
 def follow_links(rows: DataFrame, links: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate per ``user_id`` and ``target_id`` over the links from that user's items.
@@ -19,22 +35,28 @@ def follow_links(rows: DataFrame, links: DataFrame, *totals: Column) -> DataFram
 
     Each row turns into dozens of terms. So rows are brought together by user first, and the terms
     are added up in the task that makes them. Only users with very many rows are spread over tasks.
+    Links that are too many to broadcast travel as lists. Users with like items go to the same task,
+    so that the copies of a list lie side by side in the shuffle, which compresses them.
     """
     # A link from each item to itself reveals the user's own items, without a join of all terms.
     own = rows.select("item_id").distinct().selectExpr("*", "item_id AS target_id", "1 AS _own")
     links, size = materialize_with(links.unionByName(own, allowMissingColumns=True), n=F.count("*"))
+    n_tasks = task_count(rows.sparkSession, rows.count() / _ROWS_PER_TASK)
+    can_broadcast = size["n"] <= MAX_BROADCAST_LINKS
 
     def aggregate(part: DataFrame, *partitioning: str) -> DataFrame:
-        if size["n"] <= MAX_BROADCAST_LINKS:
-            terms = spread(part, *partitioning).join(F.broadcast(links), "item_id")
+        if can_broadcast:
+            terms = part.repartition(n_tasks, *partitioning).join(F.broadcast(links), "item_id")
         else:
-            entry = F.struct(*links.drop("item_id").columns)
-            lists = links.groupBy("item_id").agg(F.collect_list(entry).alias("_list"))
-            listed = spread(skew_join(part, lists, "item_id"), *partitioning)
-            terms = listed.select(*part.columns, F.inline("_list"))
-        sums = terms.groupBy("user_id", "target_id").agg(*totals, F.max("_own").alias("_own"))
-        return sums.where("_own IS NULL").drop("_own")
+            fields = links.drop("item_id").columns
+            lists = links.groupBy("item_id").agg(F.collect_list(F.struct(*fields)).alias("_list"))
+            lists = lists.select("item_id", *[F.col("_list")[name].alias(name) for name in fields])
+            listed = skew_join(part, lists, "item_id").repartition(n_tasks, *partitioning)
+            terms = listed.select(*part.columns, F.inline(F.arrays_zip(*fields)))
+        keys = [*part.drop(*rows.columns).columns, "user_id", "target_id"]
+        sums = terms.groupBy(*keys).agg(*totals, F.max("_own").alias("_own"))
+        return sums.where("_own IS NULL").drop("_own", "_home")
 
     short, long = Groups.of(rows, ["user_id"], "item_id").split()
-    sums = aggregate(short, "user_id")
+    sums = aggregate(short, "user_id") if can_broadcast else aggregate(_with_home(short), "_home")
     return sums if long is None else sums.union(aggregate(long, "user_id", "item_id"))

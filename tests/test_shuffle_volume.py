@@ -2,6 +2,7 @@
 broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodesift.operators.activity import Activity
 from lodesift.operators.neighbors import neighbor_pairs
@@ -9,6 +10,7 @@ from lodesift.operators.ratings import RatingMatrix, active_ratings
 from lodesift.operators.rules import complete_baskets
 from lodesift.operators.set_similarity import rarest_keys
 from lodesift.operators.svd import truncated_svd
+from lodesift.scale import links
 from lodesift.scale.groups import Groups
 from lodesift.scale.ranking import Numbering
 from lodesift.scale.scratch import materialize
@@ -93,3 +95,15 @@ def test_the_details_of_a_set_do_not_travel_with_each_key(spark):
         found = rarest_keys(keys, per_block=["size", "overlap"])
     assert rows(found) == rows(expected)
     assert once.bytes < 0.9 * with_every_key.bytes
+
+
+def test_users_with_like_items_share_the_copies_of_their_lists(spark, monkeypatch):
+    pairs = niche_ratings(spark, 2000, 10).select("user_id", "item_id")
+    ends = "id div 100 AS item_id", "1000 + id % 100 AS target_id"
+    lists = spark.range(30_000).selectExpr(*ends, "xxhash64(id) AS weight")
+    best, digest = F.max("weight").alias("best"), "bit_xor(xxhash64(user_id, target_id, best))"
+    expected = rows(links.follow_links(pairs, lists, best).selectExpr(digest))
+    monkeypatch.setattr(links, "MAX_BROADCAST_LINKS", 0)
+    with settings(spark, {"spark.sql.shuffle.partitions": "48"}), shuffles(spark) as shuffled:
+        assert rows(links.follow_links(pairs, lists, best).selectExpr(digest)) == expected
+    assert shuffled.bytes < 4 * 100 * pairs.count()
