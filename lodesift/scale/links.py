@@ -27,11 +27,14 @@ def _with_home(rows: DataFrame) -> DataFrame:
     return spread_by_size(marked, "user_id").select(*rows.columns, F.hash(lowest).alias("_home"))
 
 
-def follow_links(rows: DataFrame, links: DataFrame, *totals: Column) -> DataFrame:
+def follow_links(
+    rows: DataFrame, links: DataFrame, *totals: Column, own_target: str = "item_id"
+) -> DataFrame:
     """Aggregate per ``user_id`` and ``target_id`` over the links from that user's items.
 
     ``rows`` are unique per ``user_id`` and ``item_id``. ``links`` lead from each ``item_id`` to a
     bounded number of other items, ``target_id``. Targets that the user already has are left out.
+    The column ``own_target`` of the rows names their item the way that ``target_id`` does.
 
     Each row turns into dozens of terms. So rows are brought together by user first, and the terms
     are added up in the task that makes them. Only users with very many rows are spread over tasks.
@@ -39,7 +42,7 @@ def follow_links(rows: DataFrame, links: DataFrame, *totals: Column) -> DataFram
     so that the copies of a list lie side by side in the shuffle, which compresses them.
     """
     # A link from each item to itself reveals the user's own items, without a join of all terms.
-    own = rows.select("item_id").distinct().selectExpr("*", "item_id AS target_id", "1 AS _own")
+    own = rows.selectExpr("item_id", f"{own_target} AS target_id", "true AS _own").distinct()
     links, size = materialize_with(links.unionByName(own, allowMissingColumns=True), n=F.count("*"))
     n_tasks = task_count(rows.sparkSession, rows.count() / _ROWS_PER_TASK)
     can_broadcast = size["n"] <= MAX_BROADCAST_LINKS

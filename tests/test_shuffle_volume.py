@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lodesift.operators.activity import Activity
 from lodesift.operators.neighbors import neighbor_pairs
+from lodesift.operators.prediction import recommend
 from lodesift.operators.ratings import RatingMatrix, active_ratings
 from lodesift.operators.rules import complete_baskets
 from lodesift.operators.set_similarity import rarest_keys
@@ -107,3 +108,13 @@ def test_users_with_like_items_share_the_copies_of_their_lists(spark, monkeypatc
     with settings(spark, {"spark.sql.shuffle.partitions": "48"}), shuffles(spark) as shuffled:
         assert rows(links.follow_links(pairs, lists, best).selectExpr(digest)) == expected
     assert shuffled.bytes < 4 * 100 * pairs.count()
+
+
+def test_only_the_best_scores_of_a_user_are_shuffled(spark):
+    matrix = RatingMatrix.of(niche_ratings(spark, 1000, 5))
+    ends = "id div 150 AS target_id", "id % 150 AS item_id", "1 + hash(id) / 4e9 AS sim"
+    nearest = spark.range(150 * 150).selectExpr(*ends).where("pmod(item_id - target_id, 4) = 1")
+    with shuffles(spark) as shuffled:
+        found = rows(recommend(matrix, nearest, limit=2), "user_id", "rank")
+    assert found == [(user, rank) for user in range(1000) for rank in (1, 2)]
+    assert shuffled.rows < 70_000
