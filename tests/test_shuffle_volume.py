@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lodesift.operators.activity import Activity
 from lodesift.operators.neighbors import neighbor_pairs
-from lodesift.operators.prediction import recommend
+from lodesift.operators.prediction import Predictor, recommend
 from lodesift.operators.ratings import RatingMatrix, active_ratings
 from lodesift.operators.rules import complete_baskets
 from lodesift.operators.set_similarity import rarest_keys
@@ -118,3 +118,14 @@ def test_only_the_best_scores_of_a_user_are_shuffled(spark):
         found = rows(recommend(matrix, nearest, limit=2), "user_id", "rank")
     assert found == [(user, rank) for user in range(1000) for rank in (1, 2)]
     assert shuffled.rows < 70_000
+
+
+def test_a_request_is_not_shuffled_once_per_item_of_its_user(spark):
+    matrix = RatingMatrix.of(niche_ratings(spark, 200, 2, niche_size=60))
+    ends = "id div 120 AS target_id", "id % 120 AS item_id", "0.5D AS sim"
+    predictor = Predictor.of(matrix, spark.range(120 * 120).selectExpr(*ends))
+    requests = spark.range(200 * 60).selectExpr("id div 60 AS user_id", "id % 120 AS item_id")
+    with shuffles(spark) as shuffled:
+        predicted = rows(predictor.predict(requests).dropna(), "user_id", "item_id")
+    assert predicted == rows(requests.join(matrix.cells, requests.columns, "anti"))
+    assert shuffled.rows < 20 * len(predicted)
