@@ -4,6 +4,7 @@ broadcast."""
 import pytest
 from pyspark.sql import functions as F
 
+from lodesift.models.biases import fit_biases
 from lodesift.operators.activity import Activity
 from lodesift.operators.neighbors import neighbor_pairs
 from lodesift.operators.prediction import Predictor, recommend
@@ -13,9 +14,10 @@ from lodesift.operators.set_similarity import rarest_keys
 from lodesift.operators.svd import truncated_svd
 from lodesift.scale import links
 from lodesift.scale.groups import Groups
+from lodesift.scale.joins import TILE_SIZE_SETTING
 from lodesift.scale.ranking import Numbering
 from lodesift.scale.scratch import materialize
-from tests.helpers import AS_IF_LARGE, RATINGS, rows, settings, shuffles, table
+from tests.helpers import AS_IF_LARGE, RATINGS, keyed, rows, settings, shuffles, table
 
 
 @pytest.fixture(autouse=True)
@@ -129,3 +131,12 @@ def test_a_request_is_not_shuffled_once_per_item_of_its_user(spark):
         predicted = rows(predictor.predict(requests).dropna(), "user_id", "item_id")
     assert predicted == rows(requests.join(matrix.cells, requests.columns, "anti"))
     assert shuffled.rows < 20 * len(predicted)
+
+
+def test_biases_are_fitted_without_shuffling_users_in_every_step(spark):
+    ratings = niche_ratings(spark, 3000, 2, niche_size=8).where("item_id < 3 OR user_id < 1500")
+    with shuffles(spark) as shuffled:
+        plain = keyed(fit_biases(ratings).biases)
+    assert shuffled.rows < 3 * ratings.count()
+    with settings(spark, {TILE_SIZE_SETTING: "24"}):
+        assert keyed(fit_biases(ratings).biases) == pytest.approx(plain, abs=2e-8)
