@@ -47,7 +47,11 @@ def truncated_svd(
     It stops once every squared singular value is within ``tolerance`` of a true one by its
     residual. The values are then usually far closer than that.
     """
-    cells, totals = materialize_with(cells.select("i", "j", "value"), largest=F.max(F.abs("value")))
+    cells, totals = materialize_with(
+        cells.select("i", "j", "value"),
+        largest=F.max(F.abs("value")),
+        is_tall=F.approx_count_distinct("i") >= F.approx_count_distinct("j"),
+    )
     if totals["largest"] is None:
         nothing = F.array().cast("array<double>").alias("vector")
         return Decomposition([], cells.select("i", nothing), cells.select("j", nothing))
@@ -57,7 +61,7 @@ def truncated_svd(
     directions = F.sequence(F.lit(1), F.lit(rank + _SPARE_DIRECTIONS))
     random = F.transform(directions, lambda number: uniform_hash("j", number, seed=seed) - 0.5)
     start = materialize(cells.select("j").distinct().withColumn("vector", random))
-    with BlockMatrix(cells) as matrix:
+    with BlockMatrix(cells, totals["is_tall"]) as matrix:
         squares, columns = _block_lanczos(matrix, start, rank, tolerance, max_passes)
         values = np.sqrt(squares)
         inverse = np.diag(np.divide(1, values, out=np.zeros(rank), where=values > 0))

@@ -140,3 +140,10 @@ def test_biases_are_fitted_without_shuffling_users_in_every_step(spark):
     assert shuffled.rows < 3 * ratings.count()
     with settings(spark, {TILE_SIZE_SETTING: "24"}):
         assert keyed(fit_biases(ratings).biases) == pytest.approx(plain, abs=2e-8)
+
+
+def test_the_rows_of_a_tall_matrix_keep_their_vectors(spark):
+    cells = niche_ratings(spark, 4000, 2).drop("ts").toDF("i", "j", "value")
+    with shuffles(spark) as shuffled:
+        truncated_svd(cells, rank=5)
+    assert shuffled.bytes < 6 * 4000 * 16 * 8
