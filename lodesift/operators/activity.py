@@ -46,9 +46,14 @@ def deal_by_item(ratings: DataFrame, activity: Activity, scope: Sequence[str] =
 
 
 def distinct_interactions(ratings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The distinct pairs of a non-null user and a non-null item."""
+    """The distinct pairs of a non-null user and a non-null item.
+
+    Repeats are few, so they are merged after the shuffle. Before it, a task would have to hold all
+    the pairs of its part of the input.
+    """
     pairs = ratings.select(*scope, "user_id", "item_id")
-    return pairs.where("user_id IS NOT NULL AND item_id IS NOT NULL").distinct()
+    known = pairs.where("user_id IS NOT NULL AND item_id IS NOT NULL")
+    return (known if known.isStreaming else spread_by_size(known, *known.columns)).distinct()
 
 
 def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodesift.models.biases import fit_biases
-from lodesift.operators.activity import Activity
+from lodesift.operators.activity import Activity, distinct_interactions
 from lodesift.operators.neighbors import neighbor_pairs
 from lodesift.operators.prediction import Predictor, recommend
 from lodesift.operators.ratings import RatingMatrix, active_ratings
@@ -15,6 +15,7 @@ from lodesift.operators.svd import truncated_svd
 from lodesift.scale import links
 from lodesift.scale.groups import Groups
 from lodesift.scale.joins import TILE_SIZE_SETTING
+from lodesift.scale.partitions import TASK_BYTES_SETTING
 from lodesift.scale.ranking import Numbering
 from lodesift.scale.scratch import materialize
 from tests.helpers import AS_IF_LARGE, RATINGS, keyed, rows, settings, shuffles, table
@@ -147,3 +148,18 @@ def test_the_rows_of_a_tall_matrix_keep_their_vectors(spark):
     with shuffles(spark) as shuffled:
         truncated_svd(cells, rank=5)
     assert shuffled.bytes < 6 * 4000 * 16 * 8
+
+
+def most_rows_in_a_task(spark, step):
+    """What the busiest task of a step reads of some ratings, and of four times as many."""
+    for n_users in (2000, 8000):
+        ratings = niche_ratings(spark, n_users, n_users // 50)
+        with settings(spark, {TASK_BYTES_SETTING: "25000"}), shuffles(spark) as shuffled:
+            result = materialize(step(ratings))
+        assert result.count() == ratings.count()
+        yield shuffled.most_rows
+
+
+def test_more_interactions_are_merged_in_more_tasks(spark):
+    fewer, more = most_rows_in_a_task(spark, distinct_interactions)
+    assert more < 1.5 * fewer
