@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodesift.scale.partitions import spread
+from lodesift.scale.partitions import spread, spread_by_size
 from lodesift.scale.scratch import materialize
 
 TILE_SIZE_SETTING = "spark.lodesift.tileSize"
@@ -89,7 +89,7 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], exact_below: int) -> D
     dealt = marked.withColumn("_piece", F.pmod(F.xxhash64(*stable), "_pieces"))
     estimate = F.col("_pieces") * _TILES_PER_PIECE * tile_size(rows.sparkSession)
     size = F.coalesce(estimate, F.count("*").over(Window.partitionBy(*keys, "_piece")))
-    return spread(dealt, *keys, "_piece").select(*rows.columns, size.alias("_size"))
+    return spread_by_size(dealt, *keys, "_piece").select(*rows.columns, size.alias("_size"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], cost: int = 1) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodesift.models.biases import fit_biases
-from lodesift.operators.activity import Activity, distinct_interactions
+from lodesift.operators.activity import Activity, distinct_interactions, drop_inactive_users
 from lodesift.operators.neighbors import neighbor_pairs
 from lodesift.operators.prediction import Predictor, recommend
 from lodesift.operators.ratings import RatingMatrix, active_ratings
@@ -163,3 +163,8 @@ def most_rows_in_a_task(spark, step):
 def test_more_interactions_are_merged_in_more_tasks(spark):
     fewer, more = most_rows_in_a_task(spark, distinct_interactions)
     assert more < 1.5 * fewer
+
+
+def test_more_users_are_filtered_in_more_tasks(spark):
+    fewer, more = most_rows_in_a_task(spark, lambda pairs: drop_inactive_users(pairs, 2))
+    assert more < 1.5 * fewer
