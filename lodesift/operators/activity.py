@@ -53,7 +53,8 @@ def distinct_interactions(ratings: DataFrame, scope: Sequence[str] = ()) -> Data
     """
     pairs = ratings.select(*scope, "user_id", "item_id")
     known = pairs.where("user_id IS NOT NULL AND item_id IS NOT NULL")
-    return (known if known.isStreaming else spread_by_size(known, *known.columns)).distinct()
+    in_place = known.isStreaming or ITEM_PIECE in scope
+    return (known if in_place else spread_by_size(known, *known.columns)).distinct()
 
 
 def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +104,8 @@ def user_baskets(
     ratings: DataFrame, activity: Activity = BASKET_ACTIVITY, scope: Sequence[str] = ()
 ) -> DataFrame:
     """One basket per active user, as stored rows of ``basket_id`` (the user) and ``item_id``."""
-    active = keep_active(distinct_interactions(ratings, scope), activity, scope)
+    dealt = deal_by_item(ratings.select(*scope, "user_id", "item_id"), activity, scope)
+    active = keep_active(distinct_interactions(dealt, [*scope, ITEM_PIECE]), activity, scope)
     return materialize(active.withColumnRenamed("user_id", "basket_id"))
 
 

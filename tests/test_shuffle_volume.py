@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodesift.models.biases import fit_biases
-from lodesift.operators.activity import Activity, distinct_interactions, drop_inactive_users
+from lodesift.operators.activity import (
+    Activity,
+    distinct_interactions,
+    drop_inactive_users,
+    user_baskets,
+)
 from lodesift.operators.neighbors import neighbor_pairs
 from lodesift.operators.prediction import Predictor, recommend
 from lodesift.operators.ratings import RatingMatrix, active_ratings
@@ -168,3 +173,11 @@ def test_more_interactions_are_merged_in_more_tasks(spark):
 def test_more_users_are_filtered_in_more_tasks(spark):
     fewer, more = most_rows_in_a_task(spark, lambda pairs: drop_inactive_users(pairs, 2))
     assert more < 1.5 * fewer
+
+
+def test_baskets_are_made_in_two_shuffles(spark):
+    ratings = niche_ratings(spark, 600, 10)
+    with shuffles(spark) as shuffled:
+        baskets = user_baskets(ratings, Activity(2, 2))
+    assert rows(baskets) == rows(ratings, "user_id", "item_id")
+    assert shuffled.rows < 2.1 * ratings.count()
